@@ -21,14 +21,16 @@ def join_per_key(
     spread_by: str,
     keys: Sequence[str] = ("symbol",),
     how: str = "left",
+    is_cheap: bool = False,
 ) -> DataFrame:
     """Attach one row of `facts` to all rows of its key, without gathering a hot key in one task.
 
     The facts are counted and broadcast if they are few. Otherwise the join is salted by
     `spread_by`, an integer column that is unique within a key. Neighbouring values share a salt,
     and a fact is copied only to the salts that its key uses, so short keys cost nothing extra.
+    Facts are stored before they are counted, unless computing them twice `is_cheap`.
     """
-    facts = materialize(facts)
+    facts = facts if is_cheap else materialize(facts)
     if facts.count() <= task_rows(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(facts), keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(floor_div(spread_by, ROWS_PER_SALT)), F.lit(SALTS)))

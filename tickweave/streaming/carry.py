@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickweave.functions.numbers import floor_div
 from tickweave.functions.prices import ROWS_PER_BAR
 from tickweave.operators.bars import OHLCV, merged_ohlcv
+from tickweave.plans.lookups import join_per_key
 from tickweave.plans.ordering import Ordering, latest, running_sum
 from tickweave.sources.folders import Folder
 from tickweave.sources.sinks import start
@@ -76,13 +77,19 @@ def start_with_history(
     sink: str,
     checkpoint: str,
     follow: bool = False,
+    has_copies: bool = False,
 ) -> StreamingQuery:
-    """Append `compute(rows)` for each batch, preceded by each symbol's last `history` distinct ticks.
+    """Append `compute(rows)` for each batch, preceded by each symbol's last `history` ticks.
 
-    The column `is_new` tells the batch's rows from the history.
+    The column `is_new` tells the batch's rows from the history. If the stream `has_copies`, an
+    offset that was seen before, in this batch or an earlier one, is left out.
     """
 
     def step(batch: DataFrame, carry: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if has_copies:
+            seen = carry.groupBy("symbol").agg(F.max("offset_no").alias("_seen"))
+            checked = join_per_key(batch.distinct(), seen, "offset_no", is_cheap=True)
+            batch = checked.filter(F.col("_seen").isNull() | (F.col("offset_no") > F.col("_seen"))).drop("_seen")
         rows = batch.withColumn("is_new", F.lit(True)).unionByName(carry.withColumn("is_new", F.lit(False)))
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("offset_no")))
         recent = rows.withColumn("_age", age).filter(F.col("_age") <= history)
