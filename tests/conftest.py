@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
 from tickweave.session import TASK_ROWS_SETTING, build_session
 
@@ -45,3 +46,10 @@ def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths meant for huge ones: cut keys and salted joins."""
     with settings(spark, {TASK_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)

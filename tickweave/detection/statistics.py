@@ -26,26 +26,43 @@ SPANS_PER_CHUNK = 32
 
 
 def score_returns(series: DataFrame, lookback: int = 60, threshold: float = 4) -> DataFrame:
-    """The `zscore` of each return against the `lookback` returns before it, and whether it is `flagged`."""
-    move = F.col("log_return")
+    """The `zscore` of each return against the `lookback` returns before it, and whether it is `flagged`.
+
+    Spark recomputes a sliding frame for every row. Here the rows are cut into tiles of `lookback`,
+    so that each frame is the end of one tile plus the start of the next. Both parts are running
+    aggregates, and their moments merge without loss of precision (Chan, Golub and LeVeque, 1979).
+    """
+    priced = positive_prices(series).select("symbol", "idx", "price")
+    ordering, move = Ordering(priced), F.col("log_return")
+
+    def moments(frame: WindowSpec) -> Column:
+        parts = {"rows": F.count, "mean": F.avg, "variance": F.var_pop}
+        return F.struct(*[F.zeroifnull(part(move).over(frame)).alias(name) for name, part in parts.items()])
 
     def history(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        past = window.rowsBetween(-lookback, -1)
-        return rows.withColumn("log_return", log_return_over(window)).withColumns(
-            {
-                "_oldest": F.lag(move, lookback).over(window),
-                "_mean": F.avg(move).over(past),
-                "_deviation": F.stddev_samp(move).over(past),
-            }
+        tile = Window.partitionBy(*ordering.block_keys, floor_div("_row", lookback))
+        return (
+            rows.withColumns({"log_return": log_return_over(window), "_row": F.row_number().over(window)})
+            .withColumn("_older", moments(tile.orderBy(F.desc("idx")).rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_newer", moments(tile.orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_older", F.lag("_older", lookback).over(window))
         )
 
-    priced = positive_prices(series).select("symbol", "idx", "price")
-    rows = Ordering(priced).sliding(priced, history, before=lookback + 1).filter(move.isNotNull())
-    raw = F.try_divide(move - F.col("_mean"), "_deviation")
-    known = F.col("_oldest").isNotNull() & (F.col("_deviation") >= SMALLEST_DEVIATION)
-    zscore = F.when(known, F.when(F.abs(raw) < SMALLEST_ZSCORE, 0.0).otherwise(raw))
-    scored = rows.select("symbol", "idx", "log_return", zscore.alias("zscore"))
-    return scored.withColumn("flagged", F.coalesce(F.abs("zscore") > threshold, F.lit(False)))
+    older, newer = F.col("_older"), F.col("_newer")
+    drift = newer["mean"] - older["mean"]
+    mean = older["mean"] + drift * newer["rows"] / lookback
+    within = older["rows"] * older["variance"] + newer["rows"] * newer["variance"]
+    deviation = F.sqrt((within + drift * drift * older["rows"] * newer["rows"] / lookback) / (lookback - 1))
+    known = (older["rows"] + newer["rows"] == lookback) & (deviation >= SMALLEST_DEVIATION)
+    rows = ordering.sliding(priced, history, before=lookback + 1).filter(move.isNotNull())
+    scored = rows.select("symbol", "idx", "log_return", F.when(known, F.try_divide(move - mean, deviation)).alias("zscore"))
+    size = F.abs("zscore")
+    return scored.withColumns(
+        {
+            "zscore": F.when(size < SMALLEST_ZSCORE, 0.0).otherwise(F.col("zscore")),
+            "flagged": F.coalesce(size > threshold, F.lit(False)),
+        }
+    )
 
 
 def unusual_volumes(series: DataFrame, lookback: int = 60, surge: float = 4, drought: float = 0.125) -> DataFrame:

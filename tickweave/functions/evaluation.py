@@ -17,6 +17,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters read instead of recomputing.
 
     Spark pushes a filter below a plain projection by copying the projected expression into it.
-    It leaves a generator's output alone, so the value is exploded from a one-element array.
+    It leaves a generator's output alone, so the column is exploded from a one-element array.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.evaluation import bind
+from tickweave.functions.evaluation import bind, with_column_once
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -29,22 +29,20 @@ def is_json(text: Column) -> Column:
     return _when_whole(text, "string", lambda value: F.lit(True)).isNotNull()
 
 
-def parse_fields(text: Column, fields: Mapping[str, str]) -> Column:
-    """A struct of top-level fields, or null unless the text is a well-formed JSON object.
+def with_fields(rows: DataFrame, name: str, text: Column, fields: Mapping[str, str]) -> DataFrame:
+    """Add a struct of the text's top-level fields; it is null unless the text is a well-formed object.
 
-    `fields` maps names to `string`, `bigint` or `double`. A field of the wrong JSON type is null
-    and leaves the others intact; of a repeated name the last one counts. A flat, well-typed object
-    is parsed once. Only the rare other texts get a second, more careful reading.
+    `fields` maps names to `string`, `bigint` or `double`. A number field of the wrong JSON type is
+    null and leaves the others intact; of a repeated name the last one counts. A flat, well-typed
+    object is parsed once. Only the rare other texts get a second, more careful reading.
     """
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in fields.items())
-    options = {**STRICT, "columnNameOfCorruptRecord": "_corrupt"}
+    schema = ", ".join(f"`{field}` {data_type}" for field, data_type in {**fields, "_corrupt": "string"}.items())
+    parsed = rows.withColumn(name, F.from_json(text, schema, {**STRICT, "columnNameOfCorruptRecord": "_corrupt"}))
+    quick = F.col(name)
     ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-
-    def choose(quick: Column) -> Column:
-        trusted = quick["_corrupt"].isNull() & ends_at_first_brace & F.is_valid_utf8(text)
-        return F.when(trusted, quick.dropFields("_corrupt")).otherwise(_parse_mixed(text, fields))
-
-    return bind(F.from_json(text, f"{schema}, _corrupt string", options), choose)
+    trusted = quick["_corrupt"].isNull() & ends_at_first_brace & F.is_valid_utf8(text)
+    checked = F.when(trusted, quick.dropFields("_corrupt")).otherwise(_parse_mixed(text, fields))
+    return with_column_once(parsed, name, checked)
 
 
 def string_field(text: Column, name: str) -> Column:
@@ -83,7 +81,7 @@ def _when_whole(text: Column, data_type: str, result: Callable[[Column], Column]
 
 
 def _parse_mixed(text: Column, fields: Mapping[str, str]) -> Column:
-    """`parse_fields` for any text: numbers are read as variants and then checked by type."""
+    """The fields of any text: numbers are read as variants and then checked by type."""
     schema = ", ".join(
         f"`{name}`: {'variant' if data_type in NUMBER_TYPES else data_type}"
         for name, data_type in fields.items()

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from tickweave.anomalies import placement, scenarios
 from tickweave.anomalies.export import export_scattered, export_training_set, store_ground_truth
-from tickweave.anomalies.injection import Injected, apply_scenario
+from tickweave.anomalies.injection import apply_scenario
 from tickweave.anomalies.shapes import SHAPES, Shape, Shapes, only
 from tickweave.anomalies.specs import STATUS_COLUMNS, check_specs, labels_of, lay_out, overlap_groups
-from tickweave.jobs.inputs import clean_series, priced_rows, tick_series
+from tickweave.jobs.inputs import SERIES_COLUMNS, priced_rows, stored_series, tick_series, whole_scenario
 from tickweave.operators.bars import OHLCV, row_bars, time_bars
 from tickweave.operators.labels import bars_with_label_types, number_labels
 from tickweave.plans.scratch import materialize, new_folder
 from tickweave.sources.tables import read_table
 
-SERIES_COLUMNS = ("symbol", "idx", "price", "volume")
 TRAINING_COLUMNS = ("symbol", "idx", "row_id", "day_no", "price", "volume")
 
 
@@ -89,7 +88,7 @@ def inject_custom_shape(
 
 def inject_at_day_ends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """End every trading day of every series with a closing imbalance."""
-    series = _stored_series(spark, data_dir, "symbol", "idx", "day_no", "price", "volume")
+    series = stored_series(spark, data_dir, "symbol", "idx", "day_no", "price", "volume")
     injected = apply_scenario(series, scenarios.at_day_ends(series), only("closing_imbalance"))
     store_ground_truth(injected, output or new_folder(spark, "injected"))
     return injected.series.drop("label_count")
@@ -118,26 +117,26 @@ def scenario_training_set(spark: SparkSession, data_dir: str, output: str | None
 
 def standard_scenario_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the standard sixteen anomalies to every series, as far as they fit, and export the result."""
-    series = _stored_series(spark, data_dir, *TRAINING_COLUMNS)
+    series = stored_series(spark, data_dir, *TRAINING_COLUMNS)
     injected = apply_scenario(series, scenarios.for_every_symbol(series, scenarios.STANDARD_SCENARIO))
     return export_training_set(injected, output or new_folder(spark, "training-set")).select(*TRAINING_COLUMNS)
 
 
 def random_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scatter random anomalies over every series, export the result and return its labels."""
-    scattered = placement.inject_random(_stored_series(spark, data_dir, *SERIES_COLUMNS, "day_no"))
+    scattered = placement.inject_random(stored_series(spark, data_dir, *SERIES_COLUMNS, "day_no"))
     return export_scattered(scattered, output or new_folder(spark, "training-set"))
 
 
 def place_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept up to eight well-spaced candidates per series, in the order they were proposed."""
-    series = _stored_series(spark, data_dir, "symbol", "idx", "day_no")
+    series = stored_series(spark, data_dir, "symbol", "idx", "day_no")
     return _placed(spark, data_dir, series).select("candidate_id", "symbol", *placement.PLACEMENT_COLUMNS)
 
 
 def inject_placed_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the accepted candidates, which reproduces a training set from its recorded draws."""
-    series = _stored_series(spark, data_dir, *SERIES_COLUMNS, "day_no")
+    series = stored_series(spark, data_dir, *SERIES_COLUMNS, "day_no")
     scattered = placement.inject_placed(series.drop("day_no"), _placed(spark, data_dir, series))
     scattered.labels.write.parquet(f"{output or new_folder(spark, 'injected')}/labels")
     return scattered.series
@@ -158,22 +157,13 @@ def crash_test_live_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_bars(crashed, order_by=("idx",), extra=[F.sum("label_count").alias("crash_ticks")])
 
 
-def whole_scenario(spark: SparkSession, data_dir: str, *columns: str) -> Injected:
-    """The given columns of the clean series with all specs of the built-in kinds applied."""
-    return apply_scenario(_stored_series(spark, data_dir, *columns), read_table(spark, data_dir, "injection_specs"))
-
-
-def _stored_series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return materialize(clean_series(spark, data_dir).select(*columns))
-
-
 def _checked_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_specs(priced_rows(spark, data_dir), read_table(spark, data_dir, "injection_specs"))
 
 
 def _inject_kinds(spark: SparkSession, data_dir: str, shapes: Shapes, output: str | None) -> DataFrame:
     specs = read_table(spark, data_dir, "injection_specs").filter(F.col("kind").isin(list(shapes)))
-    injected = apply_scenario(_stored_series(spark, data_dir, *SERIES_COLUMNS), specs, shapes)
+    injected = apply_scenario(stored_series(spark, data_dir, *SERIES_COLUMNS), specs, shapes)
     store_ground_truth(injected, output or new_folder(spark, "injected"))
     return injected.series.select(*SERIES_COLUMNS)
 

@@ -7,11 +7,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.anomalies.injection import Injected, apply_scenario
 from tickweave.operators.records import decode_ticks, with_symbol
 from tickweave.operators.series import index_rows
 from tickweave.plans.ordering import Ordering
+from tickweave.plans.scratch import materialize
 from tickweave.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
 
+SERIES_COLUMNS = ("symbol", "idx", "price", "volume")
+
 # When position 0 of a stored series is taken to have traded.
 SERIES_START = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -49,6 +53,16 @@ def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_rows(priced_rows(spark, data_dir), ("row_id",))
 
 
+def stored_series(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the clean series, stored so that they can be read several times."""
+    return materialize(clean_series(spark, data_dir).select(*columns))
+
+
+def whole_scenario(spark: SparkSession, data_dir: str, *columns: str) -> Injected:
+    """Some columns of the clean series, with all specs of the built-in kinds applied."""
+    return apply_scenario(stored_series(spark, data_dir, *columns), read_table(spark, data_dir, "injection_specs"))
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded series that already hold anomalies."""
     return read_table(spark, data_dir, "training_series")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.prices import log_return
-from tickweave.jobs.inputs import clean_series, priced_rows, tick_series
+from tickweave.jobs.inputs import SERIES_COLUMNS, clean_series, priced_rows, stored_series, tick_series
 from tickweave.operators import series
 from tickweave.operators.bars import day_bars, row_bars
-from tickweave.plans.scratch import new_folder, store
+from tickweave.plans.scratch import materialize, new_folder, store
 from tickweave.sources.tables import read_table
 
 # The base market: starting price, yearly drift and volatility, and mean volume per row.
@@ -44,8 +44,7 @@ def day_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebase_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring every series to the base market's starting price after its first minute."""
-    rebased = series.rebase_price(clean_series(spark, data_dir), REBASE_POSITION, START_PRICE)
-    return rebased.select("symbol", "idx", "price", "volume")
+    return series.rebase_price(stored_series(spark, data_dir, *SERIES_COLUMNS), REBASE_POSITION, START_PRICE)
 
 
 def compound_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def compound_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the volume of each row from how far its price moved."""
     returns = series.log_returns(priced_rows(spark, data_dir).select("row_id", "symbol", "price"), ("row_id",))
-    volumes = series.volume_from_activity(returns, MEAN_VOLUME, position="row_id")
+    volumes = series.volume_from_activity(materialize(returns.drop("price")), MEAN_VOLUME, position="row_id")
     return volumes.select("row_id", "symbol", "log_return", F.col("volume").alias("expected_volume"))
 
 

@@ -6,25 +6,29 @@ of it works on batches and streams alike.
 
 from __future__ import annotations
 
+import operator
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.evaluation import bind, with_column_once
+from tickweave.functions.evaluation import with_column_once
 from tickweave.functions.json_text import parse_value, string_field
 
 FRAME_TYPE = "struct<type: string, data: array<string>>"
 FRAME_TAGS = ("frame_id", "trade_no")
 OFFSETS_PER_FRAME = 1 << 20
 
-STRING_OPENING_WITH_BRACE = r'"(\{|\\u007[bB])'
+# How a JSON string that begins with a brace can be spelt.
+BRACE_STRING_OPENINGS = ('"{', r'"\u007b', r'"\u007B')
 
 
 def classify_frames(frames: DataFrame) -> DataFrame:
-    """Add each frame's `status` and `trades`.
+    """Add each frame's `status`, and the `elements` of its data array as text.
 
     The status is `trade` for a usable frame. Otherwise it names the first thing wrong: `empty`,
-    `malformed`, `no_type`, `other_type` or `no_data`. For a usable frame, `trades` is its data array
-    as JSON texts, with null in place of every element that is not an object.
+    `malformed`, `no_type`, `other_type` or `no_data`. `is_trade` tells which elements are trades.
     """
     text, frame = F.col("frame_text"), F.col("_frame")
     status = (
@@ -35,28 +39,29 @@ def classify_frames(frames: DataFrame) -> DataFrame:
         .when(frame["data"].isNull(), "no_data")
         .otherwise("trade")
     )
-    trades = F.when(frame["type"] == "trade", _objects_only(frame["data"], text))
-    parsed = with_column_once(frames, "_frame", parse_value(text, FRAME_TYPE))
-    return parsed.withColumns({"status": status, "trades": trades}).drop("_frame")
+    outcome = F.struct(status.alias("status"), _without_brace_strings(frame["data"], text).alias("elements"))
+    parsed = frames.withColumn("_frame", parse_value(text, FRAME_TYPE))
+    return with_column_once(parsed, "_frame", outcome).select(*frames.columns, "_frame.*")
+
+
+def is_trade(element: Column) -> Column:
+    """Whether one of a frame's `elements` is a JSON object."""
+    return element.startswith("{")
 
 
 def filter_trade_frames(frames: DataFrame) -> DataFrame:
-    """The well-formed frames of type `trade`, with their `trades`."""
+    """The well-formed frames of type `trade`, with their `elements`."""
     return classify_frames(frames).filter(F.col("status") == "trade").drop("status")
 
 
 def explode_trades(trade_frames: DataFrame) -> DataFrame:
     """One record per trade, keyed by its symbol. The value keeps all of the trade's fields."""
+    value = F.col("record_value")
     trades = trade_frames.select(
-        "frame_id", "received_at", F.posexplode("trades").alias("trade_no", "record_value")
-    )
-    return trades.filter(F.col("record_value").isNotNull()).select(
-        "frame_id",
-        "trade_no",
-        string_field(F.col("record_value"), "s").alias("record_key"),
-        "record_value",
-        F.col("received_at").alias("record_ts"),
+        "frame_id", F.col("received_at").alias("record_ts"), F.posexplode("elements").alias("trade_no", "record_value")
     )
+    keyed = with_column_once(trades.filter(is_trade(value)), "record_key", _symbol_of(value))
+    return keyed.select("frame_id", "trade_no", "record_key", "record_value", "record_ts")
 
 
 def frames_to_records(frames: DataFrame) -> DataFrame:
@@ -70,15 +75,26 @@ def frames_to_records(frames: DataFrame) -> DataFrame:
     return explode_trades(filter_trade_frames(frames)).withColumn("offset_no", offset)
 
 
-def _objects_only(elements: Column, text: Column) -> Column:
-    """Blank out the elements that are not objects.
+def _without_brace_strings(elements: Column, text: Column) -> Column:
+    """Blank out string elements that begin with a brace, as without their quotes they look like objects.
 
-    String elements arrive without their quotes, so one that begins with a brace would pass for an
-    object. The rare frame that has such a string is parsed again with that brace taken out.
+    The rare frame that may have one is parsed again with those braces taken out.
     """
-    defused = F.regexp_replace(text, STRING_OPENING_WITH_BRACE, '"')
-    unambiguous = F.when(text.rlike(STRING_OPENING_WITH_BRACE), parse_value(defused, FRAME_TYPE)["data"])
-    return bind(
-        F.coalesce(unambiguous, elements),
-        lambda kinds: F.zip_with(elements, kinds, lambda each, kind: F.when(kind.startswith("{"), each)),
+    suspect = reduce(operator.or_, map(text.contains, BRACE_STRING_OPENINGS))
+    defused = F.regexp_replace(text, "|".join(map(re.escape, BRACE_STRING_OPENINGS)), '"_')
+    checked = F.zip_with(
+        elements, parse_value(defused, FRAME_TYPE)["data"], lambda element, twin: F.when(is_trade(twin), element)
     )
+    return F.when(suspect, checked).otherwise(elements)
+
+
+def _symbol_of(trade: Column) -> Column:
+    """A trade's `s` if that is a string.
+
+    `from_json` has rewritten the trade without spaces. If it is flat and has no escapes, as nearly
+    all are, the symbol can be cut out without parsing it again.
+    """
+    rest = F.substring_index(trade, '"s":', -1)
+    quoted = F.when(rest.startswith('"'), F.substring_index(F.substring_index(rest, '"', 2), '"', -1))
+    is_flat = F.octet_length(F.substring_index(trade, "{", -1)) == F.octet_length(trade) - 1
+    return F.when(is_flat & ~trade.contains("\\"), quoted).otherwise(string_field(trade, "s"))

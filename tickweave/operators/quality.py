@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.times import DAY, HOUR, add_steps, floor_time, millis_within
-from tickweave.operators.frames import classify_frames
+from tickweave.operators.frames import classify_frames, is_trade
 from tickweave.operators.records import parse_trades, with_symbol
 from tickweave.plans.ordering import Ordering, running_max
 
@@ -19,7 +19,8 @@ SKETCH_REGISTER_BITS = 14
 
 def frame_counts_by_hour(frames: DataFrame) -> DataFrame:
     """Frames and their trades per UTC hour and frame status."""
-    trades = F.zeroifnull(F.array_size(F.array_compact("trades"))).cast("bigint")
+    used = F.when(F.col("status") == "trade", F.array_size(F.filter("elements", is_trade)))
+    trades = F.zeroifnull(used).cast("bigint")
     return (
         classify_frames(frames)
         .select(floor_time("received_at", HOUR).alias("hour_start"), "status", trades.alias("_trades"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.evaluation import with_column_once
-from tickweave.functions.json_text import is_json, object_entries, parse_fields, to_json_with_nulls
+from tickweave.functions.json_text import is_json, object_entries, to_json_with_nulls, with_fields
 from tickweave.functions.times import add_steps
 
 # The fields of a trade: symbol, price, epoch milliseconds and volume.
@@ -31,7 +31,7 @@ def with_symbol(records: DataFrame) -> DataFrame:
 def parse_trades(records: DataFrame) -> DataFrame:
     """Add `symbol`, the trade's typed fields, and whether the value is a `well_formed` object."""
     trade = F.col("_trade")
-    payload = parse_fields(F.col("record_value").cast("string"), TRADE_FIELDS)
+    parsed = with_fields(with_symbol(records), "_trade", F.col("record_value").cast("string"), TRADE_FIELDS)
     fields = {
         "price": trade["p"],
         "volume": trade["v"],
@@ -39,7 +39,7 @@ def parse_trades(records: DataFrame) -> DataFrame:
         "ticker": trade["s"],
         "well_formed": trade.isNotNull(),
     }
-    return with_column_once(with_symbol(records), "_trade", payload).withColumns(fields).drop("_trade")
+    return parsed.withColumns(fields).drop("_trade")
 
 
 def decode_ticks(records: DataFrame, keep: Sequence[str] = (), drop_invalid: bool = False) -> DataFrame:

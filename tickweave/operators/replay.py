@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.csv_text import csv_fields, csv_lines, field_position
 from tickweave.functions.evaluation import with_column_once
-from tickweave.functions.json_text import parse_fields, string_field
+from tickweave.functions.json_text import string_field, with_fields
 from tickweave.functions.numbers import parse_decimal, parse_integer
 from tickweave.functions.times import iso_text
 from tickweave.operators.records import encode_records, key_text, stamp_ticks
@@ -75,7 +75,7 @@ def decode_replay(records: DataFrame) -> DataFrame:
         doubtful = row[field].isNotNull() & F.col("_has_number")
         return F.when(doubtful, string_field(text, field)).otherwise(row[field])
 
-    parsed = with_column_once(records, "_row", parse_fields(text, schema))
+    parsed = with_fields(records, "_row", text, schema)
     texts = F.struct(*[only_if_string(field).alias(name) for name, field in TEXT_FIELDS.items()])
     checked = with_column_once(parsed.withColumn("_has_number", text.rlike(UNQUOTED_NUMBER)), "_texts", texts)
     named = checked.select(

@@ -45,7 +45,8 @@ def rebase_price(series: DataFrame, start: int, level: float) -> DataFrame:
     anchors = series.filter((F.col("idx") == start) & (F.col("price") != 0))
     factors = anchors.select("symbol", (level / F.col("price")).alias("_factor"))
     factor = F.coalesce(F.when(F.col("idx") >= start, F.col("_factor")), F.lit(1.0))
-    return join_per_key(series, factors, "idx").withColumn("price", F.col("price") * factor).drop("_factor")
+    anchored = join_per_key(series, factors, "idx", is_cheap=True)
+    return anchored.withColumn("price", F.col("price") * factor).drop("_factor")
 
 
 def positive_prices(rows: DataFrame) -> DataFrame:

@@ -106,24 +106,29 @@ class Ordering:
         """Whether any key is long enough to be cut."""
         return len(self._cuts) > 0
 
+    @property
+    def block_keys(self) -> list[str]:
+        """The columns that identify one block of one key."""
+        return [*self.keys, self._block] if self.is_cut else self.keys
+
     @property
     def window(self) -> WindowSpec:
         """The ordered rows of one block of one key."""
-        return Window.partitionBy(*self._block_keys).orderBy(*self.order)
+        return Window.partitionBy(*self.block_keys).orderBy(*self.order)
 
     def blocked(self, rows: DataFrame) -> DataFrame:
         """Number the blocks up front, so that several calculations in a row share one shuffle."""
         if not self.is_cut or self._block in rows.columns:
             return rows
         # A binary search, one projection per level; each level sees only its own share of the cuts.
-        number = F.lit(0)
+        rows, number = rows.withColumn("_place", self._place), F.lit(0)
         for level in reversed(range(len(self._cuts).bit_length())):
             pivots = self._cuts[(1 << level) - 1 :: 2 << level]
             table = pa.table({"pivots": pa.ListArray.from_arrays([0, len(pivots)], pivots)})
             pivot = F.get(rows.sparkSession.createDataFrame(table).scalar(), number)
-            rows = rows.withColumn(self._block, 2 * number + F.when(pivot < self._place, 1).otherwise(0))
+            rows = rows.withColumn(self._block, 2 * number + F.when(pivot < F.col("_place"), 1).otherwise(0))
             number = F.col(self._block)
-        return with_column_once(rows, self._block, number)
+        return with_column_once(rows.drop("_place"), self._block, number)
 
     def staged(self, rows: DataFrame) -> DataFrame:
         """Store costly rows if a calculation on them would read them twice, as it does for cut keys."""
@@ -144,8 +149,8 @@ class Ordering:
             totals.append(each.total(order).alias(f"_carry_{name}"))
             carries[f"_carry_{name}"] = each.in_order(carry).over(earlier_blocks)
             results[name] = F.coalesce(each.combine(carry, own), own, carry)
-        per_block = self._of_cut_keys(blocked).groupBy(*self._block_keys).agg(*totals).withColumns(carries)
-        carried = join_null_safe(blocked, F.broadcast(per_block), self._block_keys, "left")
+        per_block = self._of_cut_keys(blocked).groupBy(*self.block_keys).agg(*totals).withColumns(carries)
+        carried = join_null_safe(blocked, F.broadcast(per_block), self.block_keys, "left")
         return self._like(rows, carried.withColumns(results).drop(*carries))
 
     def numbered(self, rows: DataFrame, name: str, **columns: Running) -> DataFrame:
@@ -175,10 +180,6 @@ class Ordering:
         computed = compute(padded, self.window).filter(~F.col("_borrowed")).drop("_borrowed")
         return self._like(rows, computed)
 
-    @property
-    def _block_keys(self) -> list[str]:
-        return [*self.keys, self._block] if self.is_cut else self.keys
-
     def _like(self, given: DataFrame, result: DataFrame) -> DataFrame:
         return result if self._block in given.columns else result.drop(self._block)
 
@@ -209,7 +210,7 @@ class Ordering:
 
     def _edge_copies(self, blocked: DataFrame, reach: int, inward: list[Column]) -> DataFrame:
         """The `reach` rows at one edge of each block, copied into every block that sees them."""
-        depth = F.row_number().over(Window.partitionBy(*self._block_keys).orderBy(*inward))
+        depth = F.row_number().over(Window.partitionBy(*self.block_keys).orderBy(*inward))
         edges = self._of_cut_keys(blocked).withColumn("_depth", depth).filter(F.col("_depth") <= reach)
         outward = Window.partitionBy(*self.keys).orderBy(*inward).rowsBetween(-reach, -1)
         takers = F.array_remove(F.collect_set(self._block).over(outward), F.col(self._block))

@@ -9,6 +9,7 @@ kept in a versioned table. Batches must arrive in offset order, as they do from
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from tickweave.sources.folders import Folder
 from tickweave.sources.sinks import start
 from tickweave.sources.versioned import VersionedTable
 
-Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+Cache = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame, DataFrame, Cache], tuple[DataFrame, DataFrame]]
 
 ALERT_SCHEMA = (
     "offset_no bigint, symbol string, record_ts timestamp, price double, previous_price double, price_change double"
@@ -41,7 +43,9 @@ LATEST_PRICE_SCHEMA = (
 def start_with_carry(
     rows: DataFrame, step: Step, carry_schema: str, sink: str, checkpoint: str, follow: bool = False
 ) -> StreamingQuery:
-    """Run `step(batch, carry) -> (output, next carry)` on each micro-batch and append its output once.
+    """Run `step(batch, carry, cache) -> (output, next carry)` on each micro-batch and append its output once.
+
+    `cache(rows)` keeps rows that the step uses twice until the batch is done.
 
     The output is stored before the carry, and both under the batch's number. A batch that is
     repeated after a failure therefore starts from the same carry and skips what is there already.
@@ -53,14 +57,16 @@ def start_with_carry(
     def process(batch: DataFrame, number: int) -> None:
         if carries.has(str(number)):
             return
-        batch.persist()
-        try:
-            output, carry = step(batch, carries.read(carry_schema))
+        with ExitStack() as cleanup:
+
+            def cache(reused: DataFrame) -> DataFrame:
+                cleanup.callback(reused.unpersist)
+                return reused.persist()
+
+            output, carry = step(batch, carries.read(carry_schema), cache)
             outputs.write_once(f"batch={number}", output)
             carries.commit(carry, str(number))
-            carries.trim()
-        finally:
-            batch.unpersist()
+        carries.trim()
 
     return start(rows.writeStream.foreachBatch(process), f"{checkpoint}/progress", follow)
 
@@ -85,12 +91,12 @@ def start_with_history(
     offset that was seen before, in this batch or an earlier one, is left out.
     """
 
-    def step(batch: DataFrame, carry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def step(batch: DataFrame, carry: DataFrame, cache: Cache) -> tuple[DataFrame, DataFrame]:
         if has_copies:
             seen = carry.groupBy("symbol").agg(F.max("offset_no").alias("_seen"))
             checked = join_per_key(batch.distinct(), seen, "offset_no", is_cheap=True)
             batch = checked.filter(F.col("_seen").isNull() | (F.col("offset_no") > F.col("_seen"))).drop("_seen")
-        rows = batch.withColumn("is_new", F.lit(True)).unionByName(carry.withColumn("is_new", F.lit(False)))
+        rows = cache(batch.withColumn("is_new", F.lit(True)).unionByName(carry.withColumn("is_new", F.lit(False))))
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("offset_no")))
         recent = rows.withColumn("_age", age).filter(F.col("_age") <= history)
         return compute(rows), recent.select(*ticks.columns)
@@ -118,13 +124,19 @@ def start_count_bars(
 ) -> StreamingQuery:
     """Append a bar for every `size` priced ticks of a symbol. The carry is each symbol's last bar."""
 
-    def step(batch: DataFrame, carry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def step(batch: DataFrame, carry: DataFrame, cache: Cache) -> tuple[DataFrame, DataFrame]:
         # The carried bar stands for all earlier ticks in the running count.
-        pieces = batch.unionByName(
-            carry.withColumn("_weight", F.col("bar_idx") * size + F.col("ticks")).drop("bar_idx"),
-            allowMissingColumns=True,
+        earlier = carry.withColumn("_weight", F.col("bar_idx") * size + F.col("ticks")).drop("bar_idx")
+        one_tick_bars = cache(batch).select(
+            "symbol",
+            *[F.col("offset_no").alias(name) for name in ("first_offset", "last_offset")],
+            *[F.col("price").alias(name) for name in OHLCV[:4]],
+            "volume",
+            *[F.lit(1).cast("bigint").alias(name) for name in ("ticks", "_weight")],
+            F.lit(True).alias("_grew"),
         )
-        bars = (
+        pieces = one_tick_bars.unionByName(earlier, allowMissingColumns=True)
+        bars = cache(
             Ordering(pieces, ("last_offset",))
             .running(pieces, _seen=running_sum(F.col("_weight")))
             .groupBy("symbol", floor_div(F.col("_seen") - 1, size).alias("bar_idx"))
@@ -140,15 +152,8 @@ def start_count_bars(
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bar_idx")))
         return finished, bars.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age", "_grew")
 
-    one_tick_bars = ticks.dropna(subset=["symbol", "price"]).select(
-        "symbol",
-        *[F.col("offset_no").alias(name) for name in ("first_offset", "last_offset")],
-        *[F.col("price").alias(name) for name in OHLCV[:4]],
-        "volume",
-        *[F.lit(1).cast("bigint").alias(name) for name in ("ticks", "_weight")],
-        F.lit(True).alias("_grew"),
-    )
-    return start_with_carry(one_tick_bars, step, f"{COUNT_BAR_SCHEMA}, ticks bigint", sink, checkpoint, follow)
+    priced = ticks.dropna(subset=["symbol", "price"]).select("offset_no", "symbol", "price", "volume")
+    return start_with_carry(priced, step, f"{COUNT_BAR_SCHEMA}, ticks bigint", sink, checkpoint, follow)
 
 
 def start_latest_prices(

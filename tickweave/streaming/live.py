@@ -41,7 +41,7 @@ def start_live_bars(
 
 def run_live_flow(
     frames: DataFrame,
-    watchlist: DataFrame,
+    watchlist: DataFrame | None,
     topic: Topic,
     sink: str,
     checkpoint: str,
