@@ -42,7 +42,10 @@ def add_rows(folder: Path, name: str, rows: Iterable[Sequence] | pa.Table) -> No
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(rows, SCHEMAS[name])
-    pq.write_table(content, table / f"part-{len(list(table.iterdir()))}.parquet")
+    name = f"part-{len(list(table.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(content, table / f".{name}")
+    (table / f".{name}").rename(table / name)
 
 
 def record(offset: int, key: str | None, value: str | bytes | None, seconds: float = 0) -> tuple:

@@ -31,5 +31,5 @@ def field_position(header: Column, name: Column | str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted, rest = (F.regexp_extract(field, rf'(?s)"({QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)).otherwise(field)

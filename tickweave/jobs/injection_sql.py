@@ -10,6 +10,9 @@ SWING_KINDS = "'momentum_ignition', 'flash_crash', 'flash_spike'"
 BUILT_IN_KINDS = f"'gap', 'fat_finger', 'liquidity_halt', 'spoofing_oscillation', 'closing_imbalance', {SWING_KINDS}"
 STORED_SPECS = "SELECT * FROM injection_specs"
 
+FRACTIONS = ("pct", "magnitude", "reversal_fac", "amplitude_pct", "vol_mult", "drop_pct", "spike_pct", "recover_by")
+NO_PARAMETERS = f"SELECT NULL::INT AS duration, {', '.join(f'NULL::DOUBLE AS {x}' for x in FRACTIONS)} WHERE false"
+
 LENGTHS = "lengths AS (SELECT symbol, count(*) AS n FROM series GROUP BY 1)"
 
 DEFAULT_DURATION = "CASE WHEN kind = 'liquidity_halt' THEN 15 WHEN kind LIKE 'flash%' THEN 50 ELSE 10 END"
@@ -39,7 +42,7 @@ def labelled(specs: str, kinds: str = BUILT_IN_KINDS) -> str:
                        ELSE 'ok' END AS status
         FROM (
             SELECT * REPLACE (coalesce(n, 0) AS n), coalesce(duration, {DEFAULT_DURATION})::BIGINT AS d
-            FROM (({specs}) UNION ALL BY NAME ({STORED_SPECS} WHERE false)) LEFT JOIN lengths USING (symbol)
+            FROM (({specs}) UNION ALL BY NAME ({NO_PARAMETERS})) LEFT JOIN lengths USING (symbol)
         )
     ),
     labels AS (SELECT *, {LABEL} FROM checked WHERE status = 'ok')
