@@ -14,17 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.anomalies.scenarios import Anomaly, for_every_symbol
-from tickweave.anomalies.segments import segments_of
+from tickweave.anomalies.segments import EXTENTS, segments_of
 from tickweave.anomalies.shapes import SHAPES, Shapes, only, relative_price
 from tickweave.anomalies.specs import OK, STATUS_COLUMNS, check_specs, labels_of, lay_out
 from tickweave.functions.numbers import floor_div
+from tickweave.plans.chunks import explode_range
 from tickweave.plans.intervals import link_intervals
-from tickweave.plans.ordering import Ordering, latest, running_product
+from tickweave.plans.ordering import Ordering
 from tickweave.plans.scratch import materialize
+from tickweave.session import task_rows
 
 # Clusters of touching injections that begin within the same stretch are folded together.
 GROUP_STRETCH = 4096
 SPECS_PER_FOLD = 100_000
+OVERLAY_CELL = 128
 
 
 class Injected(NamedTuple):
@@ -35,6 +38,13 @@ class Injected(NamedTuple):
     rejected: DataFrame
 
 
+class _Size(NamedTuple):
+    """How many specs were accepted, and how many overlay cells their series have."""
+
+    specs: int
+    cells: int
+
+
 def apply_scenario(
     series: DataFrame,
     specs: DataFrame,
@@ -54,9 +64,11 @@ def apply_scenario(
         raise ValueError(f"The scenario has invalid specs, such as {example.asDict()}.")
     if "label_count" not in series.columns:
         series = series.withColumn("label_count", F.lit(0).cast("bigint"))
-    for number, injections in enumerate(_passes(planned.filter(F.col("status") == OK), specs_per_fold)):
+    accepted = planned.filter(F.col("status") == OK)
+    size = _measure(accepted)
+    for number, injections in enumerate(_passes(accepted, size.specs, specs_per_fold)):
         series = materialize(series) if number else series
-        series = _overlay(series, segments_of(series, injections, shapes), shapes)
+        series = _overlay(series, segments_of(series, injections, shapes, size.specs), shapes, size)
     return Injected(series, labels_of(planned), rejected)
 
 
@@ -76,12 +88,18 @@ inject_fat_finger = partial(inject, "fat_finger")
 inject_closing_imbalance = partial(inject, "closing_imbalance")
 
 
-def _passes(injections: DataFrame, specs_per_fold: int) -> Iterator[DataFrame]:
+def _measure(injections: DataFrame) -> _Size:
+    symbols = injections.groupBy("symbol").agg(F.count("*").alias("specs"), F.max("series_rows").alias("rows"))
+    cells = floor_div("rows", OVERLAY_CELL) + 1
+    return _Size(*symbols.agg(F.zeroifnull(F.sum("specs")), F.zeroifnull(F.sum(cells))).first())
+
+
+def _passes(injections: DataFrame, spec_count: int, specs_per_fold: int) -> Iterator[DataFrame]:
     """The injections with a `group` column, in as many passes as it takes to keep groups small."""
-    reach = F.greatest("price_stop", "volume_stop", "end_idx")
-    linked = link_intervals(injections.withColumn("reach", reach), "start_idx", "reach", "spec_id")
+    clipped = injections.withColumns({name: F.least(name, "series_rows") for name in EXTENTS})
+    linked = link_intervals(clipped.withColumn("reach", F.greatest(*EXTENTS)), "start_idx", "reach", "spec_id", spec_count)
     grouped = linked.withColumn("group", floor_div("group_start", GROUP_STRETCH))
-    if injections.count() <= specs_per_fold:
+    if spec_count <= specs_per_fold:
         yield grouped
         return
     grouped = materialize(grouped)
@@ -94,26 +112,23 @@ def _passes(injections: DataFrame, specs_per_fold: int) -> Iterator[DataFrame]:
         yield queued.filter(F.col("turn").between(first, first + specs_per_fold - 1))
 
 
-def _overlay(series: DataFrame, segments: DataFrame, shapes: Shapes) -> DataFrame:
-    """Give each row the segment in force at its position: an as-of join, done as one ordered scan."""
-    rows = series.withColumn("_slot", 2 * F.col("idx") + 1)
-    ordering = Ordering(rows, order=("_slot",))
-    marks = ordering.staged(segments).select(
-        "symbol",
-        (2 * F.col("idx")).alias("_slot"),
-        F.col("tail_factor").alias("_tail_factor"),
-        F.col("segment").alias("_segment"),
-    )
-    swept = ordering.running(
-        rows.unionByName(marks, allowMissingColumns=True),
-        _factor=running_product(F.col("_tail_factor")),
-        _active=latest(F.col("_segment")),
-    )
-    active, price, volume = F.col("_active"), F.col("price"), F.col("volume")
-    unit = F.when(active["spec"].isNull(), price).otherwise(relative_price(shapes, active["spec"], F.col("idx")))
+def _overlay(series: DataFrame, segments: DataFrame, shapes: Shapes, size: _Size) -> DataFrame:
+    """Apply to each row the segment that holds it, found by an equi join on cells of a fixed width."""
+    # Every row of `cells` begins either at a breakpoint of a spec or at the edge of a cell.
+    few = len(EXTENTS) * size.specs + size.cells <= task_rows(series.sparkSession)
+    first, last = (floor_div(end, OVERLAY_CELL) for end in ("first_idx", "last_idx"))
+    cells = explode_range(segments, "cell", first, last, share_out=not few)
+    cells = cells.toDF(*[f"_{name}" for name in cells.columns])
+    idx, spec = F.col("idx"), F.col("_spec")
+    holds = [
+        F.col("symbol") == F.col("_symbol"),
+        floor_div(idx, OVERLAY_CELL) == F.col("_cell"),
+        idx.between(F.col("_first_idx"), F.col("_last_idx")),
+    ]
+    unit = F.when(spec.isNull(), F.col("price")).otherwise(relative_price(shapes, spec, idx))
     changed = {
-        "price": F.coalesce(unit * active["scale"] * F.col("_factor"), price),
-        "volume": F.coalesce(volume * active["volume_factor"], volume),
-        "label_count": F.col("label_count") + F.zeroifnull(active["label_count"]),
+        "price": unit * F.coalesce("_scale", F.lit(1.0)),
+        "volume": F.col("volume") * F.coalesce("_volume_factor", F.lit(1.0)),
+        "label_count": F.col("label_count") + F.zeroifnull("_label_count"),
     }
-    return swept.filter(F.col("idx").isNotNull()).withColumns(changed).select(*series.columns)
+    return series.join(F.broadcast(cells) if few else cells, holds, "left").withColumns(changed).select(*series.columns)

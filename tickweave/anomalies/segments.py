@@ -13,48 +13,75 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.anomalies.shapes import Shapes, relative_price
+from tickweave.functions.evaluation import with_column_once
+from tickweave.plans.ordering import Ordering, latest, running_product
 
 EXTENTS = ("start_idx", "price_stop", "volume_stop", "end_idx")
-SEGMENT_FIELDS = {
-    "idx": "bigint",
+PIECE_FIELDS = {
+    "until": "bigint",
     "writer": "int",
     "scale": "double",
-    "tail_factor": "double",
     "volume_factor": "double",
     "label_count": "bigint",
+    "tail_factor": "double",
 }
 NO_WRITER = -1
 
 
-def segments_of(series: DataFrame, injections: DataFrame, shapes: Shapes) -> DataFrame:
-    """The segments for laid-out specs whose `group` column keeps touching ones together.
+def segments_of(series: DataFrame, injections: DataFrame, shapes: Shapes, spec_count: int) -> DataFrame:
+    """Segments from `first_idx` to `last_idx` that tile every series with one of the injections.
 
-    A segment runs from its `idx` to the symbol's next one. Its prices are `segment.scale` times
-    the shape `segment.spec` (the original prices if that is null), times the `tail_factor` of this
-    and all earlier segments.
+    The injections are laid-out specs whose `group` column keeps touching ones together. A segment's
+    prices are `scale` times the shape of its `spec`, or times the original prices if it has none.
+    Its volumes are multiplied by `volume_factor`, and `label_count` labels cover it.
     """
-    steps, reads = F.col("steps"), F.col("reads")
+    untouched = {"scale": 1.0, "volume_factor": 1.0, "label_count": 0, "tail_factor": 1.0}
+    remainders = injections.groupBy("symbol").agg(
+        (F.max("series_rows") + 1).alias("until"), *[F.lit(value).alias(name) for name, value in untouched.items()]
+    )
+    pieces = _fold_groups(_gather(series, injections), shapes).unionByName(remainders, allowMissingColumns=True)
+    ordering = Ordering(injections.withColumn("until", F.col("start_idx")), ("until",), row_count=spec_count)
+    chained = ordering.running(
+        ordering.staged(pieces),
+        since=latest(F.col("until")).before(),
+        inherited=running_product(F.col("tail_factor")).before(),
+    )
+    segments = chained.select(
+        "symbol",
+        F.zeroifnull("since").alias("first_idx"),
+        (F.col("until") - 1).alias("last_idx"),
+        "spec",
+        (F.col("scale") * F.coalesce("inherited", F.lit(1.0))).alias("scale"),
+        "volume_factor",
+        "label_count",
+    )
+    return segments.filter(F.col("last_idx") >= 0)
+
+
+def _fold_groups(groups: DataFrame, shapes: Shapes) -> DataFrame:
+    """Each group's pieces. Python finds who wrote what a step reads, and Spark evaluates that shape there."""
+    steps = F.col("steps")
     find_writers = F.pandas_udf(_writers_per_group, "array<int>")
-    fold = F.pandas_udf(_fold_per_group, ", ".join(f"{k} array<{v}>" for k, v in SEGMENT_FIELDS.items()))
+    fold = F.pandas_udf(_fold_per_group, ", ".join(f"{name} array<{kind}>" for name, kind in PIECE_FIELDS.items()))
 
-    def unit_price(read, writer):
+    def unit_price(read: Column, writer: Column) -> Column:
         written = relative_price(shapes, F.get(steps, writer)["spec"], read["at"])
         return F.when(writer == NO_WRITER, read["price"]).otherwise(written)
 
-    units = F.zip_with(reads, find_writers(steps["start_idx"], steps["price_stop"]), unit_price)
+    traced = with_column_once(groups, "writers", find_writers(steps["start_idx"], steps["price_stop"]))
     effects = [steps[name].alias(name) for name in (*EXTENTS, "volume_factor", "level")]
-    folded = _gather(series, injections).select(
-        "symbol", "steps", fold(F.struct(*effects, units.alias("units"))).alias("folded")
-    )
-    rows = folded.select(
-        "symbol", "steps", F.inline(F.arrays_zip(*[F.col("folded")[name].alias(name) for name in SEGMENT_FIELDS]))
+    return (
+        with_column_once(traced, "units", F.zip_with("reads", "writers", unit_price))
+        .select("symbol", "steps", fold(F.struct(*effects, "units")).alias("folded"))
+        .select("symbol", "steps", "folded.*")
+        .select("symbol", "steps", F.inline(F.arrays_zip(*PIECE_FIELDS)))
+        .withColumn("spec", F.get(steps, "writer")["spec"])
+        .drop("steps", "writer")
     )
-    segment = F.struct(F.get(steps, "writer")["spec"].alias("spec"), "scale", "volume_factor", "label_count")
-    return rows.select("symbol", "idx", "tail_factor", segment.alias("segment"))
 
 
 def _gather(series: DataFrame, injections: DataFrame) -> DataFrame:
@@ -88,7 +115,7 @@ def _writers_per_group(starts: pd.Series, stops: pd.Series) -> pd.Series:
 
 
 def _fold_per_group(groups: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame([_fold(group) for group in groups.itertuples()], columns=list(SEGMENT_FIELDS))
+    return pd.DataFrame([_fold(group) for group in groups.itertuples()], columns=list(PIECE_FIELDS))
 
 
 def _last_writers(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -103,7 +130,10 @@ def _last_writers(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
 
 
 def _fold(group) -> tuple[np.ndarray, ...]:
-    """Run a group's steps over its few breakpoints; `units` are its reads before any scaling."""
+    """Run a group's steps over its few breakpoints; `units` are its reads before any scaling.
+
+    The result describes the piece that ends at each breakpoint. The first is not touched by the group.
+    """
     points, slots = np.unique([getattr(group, name) for name in EXTENTS], return_inverse=True)
     scale, tail_factor, volume_factor = np.ones((3, len(points)))
     writer = np.full(len(points), NO_WRITER, dtype=np.int32)
@@ -119,4 +149,4 @@ def _fold(group) -> tuple[np.ndarray, ...]:
             volume_factor[first:volume_after] *= group.volume_factor[step]
             label_count[first:label_after] += 1
     tail_factor[-1], scale[-1] = scale[-1], 1.0
-    return points, writer, scale, tail_factor, volume_factor, label_count
+    return points, *(np.roll(values, 1) for values in (writer, scale, volume_factor, label_count)), tail_factor

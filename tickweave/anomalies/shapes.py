@@ -12,52 +12,67 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickweave.functions.evaluation import bind
 from tickweave.functions.prices import ramp
 
 
+class Spec:
+    """The fields of a spec as Columns: `pos`, the series length `n` and every parameter.
+
+    Within `Shape.price` it also has the resulting `start` and `stop`.
+    """
+
+    def __init__(self, struct: Column) -> None:
+        self._struct = struct
+
+    def __getattr__(self, name: str) -> Column:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return vars(self).setdefault(name, self._struct[name])
+
+
 class Shape:
     """One kind of anomaly. Unless overridden, it lasts `duration` rows or to the end of the series.
 
-    Each method gets `spec`, a struct with the spec's `pos`, the series length `n` and every
-    parameter named in `defaults`. In `price` it also has the resulting `start` and `stop`.
+    `defaults` names the shape's parameters, with the values to use where a spec gives none.
     """
 
     label_type: str
     defaults: Mapping[str, float] = {}
 
-    def last_position(self, spec: Column) -> Column:
+    def last_position(self, spec: Spec) -> Column:
         """The highest `pos` allowed."""
         return spec.n - 1
 
-    def fits(self, spec: Column) -> Column | bool:
+    def fits(self, spec: Spec) -> Column | bool:
         """Whether the series has room for the part of the shape that cannot be shortened."""
         return True
 
-    def start(self, spec: Column) -> Column:
+    def start(self, spec: Spec) -> Column:
         """Where the base is read and the shape, its raised volume and its label begin."""
         return spec.pos
 
-    def stop(self, spec: Column) -> Column:
+    def stop(self, spec: Spec) -> Column:
         """The position after the last overwritten price, at most `n`."""
         return F.least(spec.pos + spec.duration, spec.n)
 
-    def price(self, spec: Column, step: Column) -> Column | float:
+    def price(self, spec: Spec, step: Column) -> Column | float:
         """The price `step` rows after the start, as a multiple of the base."""
         return 1.0
 
-    def level(self, spec: Column) -> Column | float | None:
+    def level(self, spec: Spec) -> Column | float | None:
         """The multiple of the base at which the series resumes; None leaves later prices alone."""
         return None
 
-    def volume_factor(self, spec: Column) -> Column | float:
+    def volume_factor(self, spec: Spec) -> Column | float:
         """What the volumes from the start to `volume_stop` are multiplied by."""
         return 1.0
 
-    def volume_stop(self, spec: Column) -> Column:
+    def volume_stop(self, spec: Spec) -> Column:
         """The position after the last changed volume."""
         return self.label_stop(spec)
 
-    def label_stop(self, spec: Column) -> Column:
+    def label_stop(self, spec: Spec) -> Column:
         """The exclusive end of the label."""
         return self.stop(spec)
 
@@ -162,11 +177,11 @@ class Swing(Shape):
 
     shortest_way_back = 1
 
-    def turn(self, spec: Column) -> Column:
+    def turn(self, spec: Spec) -> Column:
         """The price at the turning point, as a multiple of the base."""
         raise NotImplementedError
 
-    def undone(self, spec: Column) -> Column:
+    def undone(self, spec: Spec) -> Column:
         """The share of the move that the way back undoes."""
         raise NotImplementedError
 
@@ -257,19 +272,25 @@ def only(*kinds: str) -> Shapes:
     return {kind: SHAPES[kind] for kind in kinds}
 
 
-def by_kind(shapes: Shapes, spec: Column, value: Callable[[Shape], object]) -> Column:
-    """`value(shape)` for the shape that `spec.kind` names; null for any other kind."""
-    kind = spec.kind
-    chosen = F.when(kind.isNull(), None)
-    for name, shape in shapes.items():
-        chosen = chosen.when(kind == name, value(shape))
-    return chosen
+def by_kind(shapes: Shapes, struct: Column, value: Callable[[Shape, Spec], object]) -> Column:
+    """`value(shape, spec)` for the shape that a spec's `kind` names; null for any other kind or no spec.
+
+    The choice is made inside a lambda. Inlined, all shapes together would make the surrounding
+    generated method too long for the JVM to compile, which slows down every row.
+    """
+
+    def choose(bound: Column) -> Column:
+        spec, chosen = Spec(bound), F.when(F.lit(False), None)
+        for kind, shape in shapes.items():
+            chosen = chosen.when(spec.kind == kind, value(shape, spec))
+        return chosen
+
+    return F.when(struct.isNotNull(), bind(struct, choose))
 
 
-def relative_price(shapes: Shapes, spec: Column, position: Column) -> Column:
+def relative_price(shapes: Shapes, struct: Column, position: Column) -> Column:
     """The multiple of its base that a spec writes at a position; null without a spec."""
-    step = position - spec.start
-    return by_kind(shapes, spec, lambda shape: shape.price(spec, step)).cast("double")
+    return by_kind(shapes, struct, lambda shape, spec: shape.price(spec, position - spec.start)).cast("double")
 
 
 def _down_if_even(number: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.anomalies.shapes import SHAPES, Shapes, by_kind
+from tickweave.anomalies.shapes import SHAPES, Shape, Shapes, Spec, by_kind
 from tickweave.functions.evaluation import with_column_once
 from tickweave.operators.series import series_lengths
 from tickweave.plans.intervals import link_intervals
@@ -18,6 +18,10 @@ from tickweave.plans.lookups import join_per_key
 OK = "ok"
 STATUS_COLUMNS = ("spec_id", "symbol", "kind", "series_rows", "status")
 LABEL_COLUMNS = ("spec_id", "symbol", "kind", "label_type", "start_idx", "end_idx")
+LAYOUT_TYPE = (
+    "struct<label_type: string, start_idx: bigint, end_idx: bigint, price_stop: bigint, "
+    "volume_stop: bigint, volume_factor: double, level: double>"
+)
 
 
 def check_specs(series: DataFrame, specs: DataFrame, shapes: Shapes = SHAPES) -> DataFrame:
@@ -27,36 +31,15 @@ def check_specs(series: DataFrame, specs: DataFrame, shapes: Shapes = SHAPES) ->
     `bad_duration` and `too_long`. The series is not read if the specs already have `series_rows`.
     """
     if "series_rows" not in specs.columns:
-        specs = join_per_key(specs, series_lengths(series), "spec_id").fillna({"series_rows": 0})
-    spec = F.col("spec")
-    timed_kinds = [kind for kind, shape in shapes.items() if "duration" in shape.defaults]
-    too_short = spec.kind.isin(timed_kinds) & (spec.duration < 1) if timed_kinds else F.lit(False)
-    last_position = by_kind(shapes, spec, lambda shape: shape.last_position(spec))
-    status = (
-        F.when(spec.kind.isNull() | ~spec.kind.isin(list(shapes)), "unknown_kind")
-        .when(spec.n == 0, "no_series")
-        .when(spec.pos.isNull() | ~spec.pos.between(0, last_position), "bad_position")
-        .when(too_short, "bad_duration")
-        .when(~by_kind(shapes, spec, lambda shape: shape.fits(spec)), "too_long")
-        .otherwise(OK)
-    )
-    return with_column_once(specs, "spec", _with_defaults(specs, shapes)).withColumn("status", status)
+        specs = join_per_key(specs, series_lengths(series), "spec_id", is_cheap=True).fillna({"series_rows": 0})
+    status = F.coalesce(by_kind(shapes, F.col("spec"), _status), F.lit("unknown_kind"))
+    return with_column_once(specs.withColumn("spec", _with_defaults(specs, shapes)), "status", status)
 
 
 def lay_out(checked: DataFrame, shapes: Shapes = SHAPES) -> DataFrame:
     """Add the label and the extent of each spec's effects. They are null unless the spec is `ok`."""
-    spec = F.col("_valid")
-    layout = {
-        "label_type": by_kind(shapes, spec, lambda shape: shape.label_type),
-        "start_idx": by_kind(shapes, spec, lambda shape: shape.start(spec)).cast("bigint"),
-        "end_idx": by_kind(shapes, spec, lambda shape: shape.label_stop(spec)).cast("bigint"),
-        "price_stop": by_kind(shapes, spec, lambda shape: shape.stop(spec)).cast("bigint"),
-        "volume_stop": by_kind(shapes, spec, lambda shape: shape.volume_stop(spec)).cast("bigint"),
-        "volume_factor": by_kind(shapes, spec, lambda shape: shape.volume_factor(spec)).cast("double"),
-        "level": by_kind(shapes, spec, lambda shape: shape.level(spec)).cast("double"),
-    }
-    valid = with_column_once(checked, "_valid", F.when(F.col("status") == OK, F.col("spec")))
-    return valid.withColumns(layout).drop("_valid")
+    layout = F.when(F.col("status") == OK, by_kind(shapes, F.col("spec"), _layout))
+    return with_column_once(checked, "_layout", layout).select(*checked.columns, "_layout.*")
 
 
 def labels_of(laid_out: DataFrame) -> DataFrame:
@@ -80,6 +63,19 @@ def overlap_groups(labels: DataFrame) -> DataFrame:
     return groups.filter(F.col("injections") > 1)
 
 
+def _status(shape: Shape, spec: Spec) -> Column:
+    misplaced = spec.pos.isNull() | ~spec.pos.between(0, shape.last_position(spec))
+    status = F.when(spec.n == 0, "no_series").when(misplaced, "bad_position")
+    if "duration" in shape.defaults:
+        status = status.when(spec.duration < 1, "bad_duration")
+    return status.when(F.lit(shape.fits(spec)), OK).otherwise("too_long")
+
+
+def _layout(shape: Shape, spec: Spec) -> Column:
+    parts = (shape.start, shape.label_stop, shape.stop, shape.volume_stop, shape.volume_factor, shape.level)
+    return F.struct(F.lit(shape.label_type), *[F.lit(part(spec)) for part in parts]).cast(LAYOUT_TYPE)
+
+
 def _with_defaults(specs: DataFrame, shapes: Shapes) -> Column:
     parameters = []
     for name in dict.fromkeys(name for shape in shapes.values() for name in shape.defaults):

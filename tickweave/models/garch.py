@@ -21,6 +21,7 @@ from tickweave.plans.chunks import into_chunks
 from tickweave.plans.lookups import join_per_key
 from tickweave.plans.ordering import Ordering
 from tickweave.plans.scratch import materialize
+from tickweave.session import shuffle_partitions
 
 LOWEST = np.array([1e-8, 0.0, 0.0])
 HIGHEST = np.array([np.inf, 0.9999, 0.997])
@@ -72,7 +73,7 @@ def _search_whole(squares: DataFrame, symbols: DataFrame) -> DataFrame:
         return pd.Series(results)
 
     # Fitting costs far more than the bytes suggest, so the partitions are not left to be merged.
-    partitions = int(squares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(squares.sparkSession)
     sequences = _scaled(squares, symbols).repartition(partitions, "symbol").groupBy("symbol").agg(_in_order())
     return sequences.select("symbol", F.pandas_udf(search, "array<double>")("sequence").alias("best"))
 

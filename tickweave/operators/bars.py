@@ -15,12 +15,12 @@ from tickweave.functions.numbers import floor_div
 from tickweave.functions.prices import BARS_PER_DAY, ROWS_PER_BAR
 from tickweave.functions.times import DAY, HOUR, MINUTE, floor_time, millis_within
 from tickweave.operators.series import assign_day
+from tickweave.plans.chunks import explode_range
 from tickweave.plans.ordering import Ordering, latest, running_min
 from tickweave.plans.scratch import materialize
 
 BAR_WIDTH = "15 seconds"
 OHLCV = ("open", "high", "low", "close", "volume")
-MINUTES_PER_STRETCH = 1440
 
 
 def order_key(order_by: Sequence[str]) -> Column:
@@ -107,7 +107,8 @@ def row_bars(
 def day_bars(rows: DataFrame, order_by: str = "idx") -> DataFrame:
     """One bar per symbol and `day_no`, with the relative gap from the previous day's close."""
     bars = rows.groupBy("symbol", "day_no").agg(*ohlcv(order_by), tick_count())
-    linked = Ordering(rows, order=("day_no",)).running(bars, _last_close=latest(F.col("close")).before())
+    ordering = Ordering(rows, order=("day_no",))
+    linked = ordering.running(ordering.staged(bars), _last_close=latest(F.col("close")).before())
     return linked.withColumn("overnight_gap", F.try_divide("open", "_last_close") - 1).drop("_last_close")
 
 
@@ -126,10 +127,7 @@ def gapless_minute_bars(ticks: DataFrame) -> DataFrame:
         _last_close=latest(F.col("close")).before(),
         _first=running_min(now),
     )
-    # Two steps keep the arrays short even when a symbol has been silent for years.
-    stretches = F.sequence(F.coalesce(F.col("_last_traded") + 1, now), now, F.lit(MINUTES_PER_STRETCH))
-    minutes = F.sequence("_stretch", F.least(F.col("_stretch") + (MINUTES_PER_STRETCH - 1), now))
-    filled = linked.withColumn("_stretch", F.explode(stretches)).withColumn("_minute", F.explode(minutes))
+    filled = explode_range(linked, "_minute", F.coalesce(F.col("_last_traded") + 1, now), now)
     has_ticks = F.col("_minute") == now
     return filled.select(
         "symbol",

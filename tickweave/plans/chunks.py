@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import floor_div
+from tickweave.session import shuffle_partitions
+
+RANGE_PIECE = 2048
 
 
 def into_chunks(rows: DataFrame, position: str, size: int, before: int = 0, after: int = 0) -> DataFrame:
@@ -18,3 +21,15 @@ def into_chunks(rows: DataFrame, position: str, size: int, before: int = 0, afte
     first, last = F.greatest(floor_div(at - after, size), F.lit(0)), floor_div(at + before, size)
     chunked = rows.withColumn("chunk", F.explode(F.sequence(first, last)))
     return chunked.withColumn("slot", (at - F.col("chunk") * size).cast("int"))
+
+
+def explode_range(rows: DataFrame, name: str, first: Column, last: Column, share_out: bool = False) -> DataFrame:
+    """One row per integer from `first` to `last`, which must not be lower.
+
+    Ranges are expanded in two steps to keep the arrays short. With `share_out`, a shuffle between
+    the steps spreads a very long range over all tasks.
+    """
+    pieces = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(RANGE_PIECE))))
+    if share_out:
+        pieces = pieces.repartition(shuffle_partitions(rows.sparkSession), "symbol", name)
+    return pieces.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + (RANGE_PIECE - 1), last))))

@@ -100,9 +100,11 @@ def join_covering(points: DataFrame, intervals: DataFrame, keep_uncovered: bool
     return pairs.drop("cell", "mask")
 
 
-def link_intervals(intervals: DataFrame, start: str, end: str, unique_id: str) -> DataFrame:
+def link_intervals(
+    intervals: DataFrame, start: str, end: str, unique_id: str, row_count: int | None = None
+) -> DataFrame:
     """Add `group_start`, shared by a symbol's intervals that overlap or touch, even via others."""
-    ordering = Ordering(intervals, order=(start, unique_id))
+    ordering = Ordering(intervals, order=(start, unique_id), row_count=row_count)
     swept = ordering.running(ordering.blocked(intervals), _reach=running_max(F.col(end)).before())
     opens_group = F.col("_reach").isNull() | (F.col(start) > F.col("_reach"))
     linked = ordering.running(swept, group_start=latest(F.when(opens_group, F.col(start))))

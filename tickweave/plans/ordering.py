@@ -21,7 +21,7 @@ from tickweave.functions.evaluation import with_column_once
 from tickweave.functions.numbers import hash_fraction
 from tickweave.plans.lookups import join_null_safe
 from tickweave.plans.scratch import materialize
-from tickweave.session import task_rows
+from tickweave.session import shuffle_partitions, task_rows
 
 # MAX_BLOCKS bounds everything that this module collects or broadcasts, whatever the input's size.
 MAX_BLOCKS = 1 << 16
@@ -88,17 +88,23 @@ class Ordering:
     """The rows of each key in order, with long keys cut into blocks.
 
     `rows` only guides where the cuts go, so a cheaper superset of the rows to be processed will
-    do. The `order` columns must be non-null and identify a row within its key.
+    do. It is counted unless its `row_count` is known. The `order` columns must be non-null and
+    identify a row within its key.
     """
 
     def __init__(
-        self, rows: DataFrame, order: Sequence[str] = ("idx",), keys: Sequence[str] = ("symbol",)
+        self,
+        rows: DataFrame,
+        order: Sequence[str] = ("idx",),
+        keys: Sequence[str] = ("symbol",),
+        row_count: int | None = None,
     ) -> None:
         self.keys = list(keys)
         self.order = list(order)
         self._block = f"_block_{next(_instance_numbers)}"
         self._key_hash = F.xxhash64(*self.keys) if self.keys else F.lit(0).cast("bigint")
         self._place = F.struct(self._key_hash.alias("_key_hash"), *self.order)
+        self.row_count = rows.count() if row_count is None else row_count
         self._cuts = self._choose_cuts(rows)
 
     @property
@@ -170,15 +176,21 @@ class Ordering:
         It may look at most `before` rows back and `after` rows ahead, nested lags included.
         """
         if not self.is_cut:
-            return compute(rows, self.window)
+            return compute(self._shared_out(rows), self.window)
         blocked = self.blocked(rows)
         padded = blocked.withColumn("_borrowed", F.lit(False))
         for reach, inward in ((before, F.desc), (after, F.asc)):
             if reach:
                 lent = self._edge_copies(blocked, reach, [inward(name) for name in self.order])
                 padded = padded.unionByName(lent.withColumn("_borrowed", F.lit(True)))
-        computed = compute(padded, self.window).filter(~F.col("_borrowed")).drop("_borrowed")
-        return self._like(rows, computed)
+        computed = compute(self._shared_out(padded), self.window)
+        return self._like(rows, computed.filter(~F.col("_borrowed")).drop("_borrowed"))
+
+    def _shared_out(self, rows: DataFrame) -> DataFrame:
+        """The shuffle that the window needs anyway, sized by rows: frames cost more than their bytes suggest."""
+        spark = rows.sparkSession
+        wanted = 1 + BLOCKS_PER_PARTITION * self.row_count // task_rows(spark)
+        return rows.repartition(min(wanted, shuffle_partitions(spark)), *self.block_keys)
 
     def _like(self, given: DataFrame, result: DataFrame) -> DataFrame:
         return result if self._block in given.columns else result.drop(self._block)
@@ -186,11 +198,10 @@ class Ordering:
     def _choose_cuts(self, rows: DataFrame) -> pa.Array:
         """Sorted (key hash, order) values after which a new block begins."""
         spark = rows.sparkSession
-        total, limit = rows.count(), task_rows(spark)
+        total, limit = self.row_count, task_rows(spark)
         if self.keys and total <= limit:
             return pa.array([])
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        blocks = min(BLOCKS_PER_PARTITION * partitions, MAX_BLOCKS // 2)
+        blocks = min(BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_BLOCKS // 2)
         # Without keys, the blocks are the only source of parallelism, however few the rows are.
         block_rows = max(min(total, limit) // BLOCKS_PER_PARTITION, total // blocks, 1)
         stride = min(PROBES_PER_BLOCK, block_rows)

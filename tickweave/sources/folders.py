@@ -31,9 +31,10 @@ class Folder:
         """Whether anything is stored at this path."""
         return self._files.exists(self._location)
 
-    def is_file(self) -> bool:
-        """Whether the path names a single file."""
-        return self.exists() and self._files.getFileStatus(self._location).isFile()
+    def file_bytes(self) -> int | None:
+        """The size of the single file at this path; None for a folder or if nothing is there."""
+        status = self._files.getFileStatus(self._location) if self.exists() else None
+        return status.getLen() if status and status.isFile() else None
 
     def create(self) -> None:
         """Make the folder unless it is there already."""
