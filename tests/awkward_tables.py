@@ -17,6 +17,9 @@ LENGTHS = {"HOT": 900, "hot": 330, "HOT ": 81, "": 200, "Ünï:€": 130, 'q"uo,
 LABEL_TYPES = [shape.label_type for shape in SHAPES.values()]
 FAR = 2**50
 
+# Log returns of two halts, an oscillation, a ramp, a gap, a bad print and a flash move.
+PATTERNS = [[0] * 12, [0] * 70, [0.02, -0.02] * 5, [0.004] * 8, [0.06], [0.1, -0.1], [0.03] * 7 + [-0.02] * 8]
+
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     """Write all input tables but the price files."""
@@ -42,7 +45,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
 
 def _ids(chance: random.Random, count: int) -> list[int]:
     """Rising ids in two dense clumps far apart."""
-    return sorted(chance.sample(range(3 * count), count // 2) + chance.sample(range(FAR, FAR + count), count - count // 2))
+    near = chance.sample(range(3 * count), count // 2)
+    return sorted(near + chance.sample(range(FAR, FAR + count), count - len(near)))
 
 
 def _trade(chance: random.Random, symbol: str, seconds: float) -> dict:
@@ -136,8 +140,7 @@ def _training_series(chance: random.Random):
         for number in range(length):
             if not moves:
                 calm, sign = [chance.gauss(0, 0.0007) for _ in range(15)], chance.choice([-1, 1])
-                patterns = [[0] * 12, [0] * 70, [0.02, -0.02] * 5, [0.004] * 8, [0.06], [0.1, -0.1], [0.03] * 7 + [-0.02] * 8]
-                moves = calm + [sign * move for move in chance.choice(patterns)]
+                moves = calm + [sign * move for move in chance.choice(PATTERNS)]
             price *= 2.718281828 ** moves.pop()
             idx += FAR if number == 700 else chance.choice([1] * 150 + [3])
             volume = chance.choice([float(chance.randrange(8, 14))] * 12 + [None, 0.0, 1.25, 40.0, 90.0])
@@ -145,7 +148,11 @@ def _training_series(chance: random.Random):
 
 
 def _labels(chance: random.Random):
-    ranges = [("hot", LABEL_TYPES[0], 300, FAR), ("HOT", LABEL_TYPES[3], 690, FAR + 740), ("absent", LABEL_TYPES[1], 1, 9)]
+    ranges = [
+        ("hot", LABEL_TYPES[0], 300, FAR),
+        ("HOT", LABEL_TYPES[3], 690, FAR + 740),
+        ("absent", LABEL_TYPES[1], 1, 9),
+    ]
     for _ in range(60):
         symbol = chance.choice(SYMBOLS)
         start = chance.randrange(LENGTHS[symbol] // 2 + 1)

@@ -13,7 +13,7 @@ from tickweave.jobs.bars import minute_vwap
 from tickweave.operators.frames import classify_frames, frames_to_records
 from tickweave.operators.records import decode_ticks, encode_records, inspect_records, parse_trades, stamp_ticks
 from tickweave.operators.watchlist import filter_watchlist, watchlist_symbols
-from tickweave.sources.text_files import read_watchlist_lines
+from tickweave.sources.watchlist_file import read_watchlist_lines
 
 UNREADABLE = (None, None, None, None, False)
 
@@ -137,7 +137,11 @@ def test_validation_puts_every_record_into_exactly_one_table(spark, awkward_dir,
 
 def test_log_lines_show_any_json_and_flag_the_rest(spark):
     values = {
-        '{"b":"1","":" x ","é":null,"a":{"k":[1]},"b":"2"}': (None, ["", "a", "b", "é"], [" x ", '{"k":[1]}', "2", None]),
+        '{"b":"1","":" x ","é":null,"a":{"k":[1]},"b":"2"}': (
+            None,
+            ["", "a", "b", "é"],
+            [" x ", '{"k":[1]}', "2", None],
+        ),
         "{}": (None, [], []),
         "[1]": (None, None, None),
         "null": (None, None, None),

@@ -79,7 +79,12 @@ CASES = {
         {2: 15},
         [(2, 3)],
     ),
-    "odd fat finger": ([Anomaly("fat_finger", 7)], "100 102 100 80 105 125 120 126.5 110 88 82.5 55", {7: 15}, [(7, 8)]),
+    "odd fat finger": (
+        [Anomaly("fat_finger", 7)],
+        "100 102 100 80 105 125 120 126.5 110 88 82.5 55",
+        {7: 15},
+        [(7, 8)],
+    ),
     "gap after a spoof": (
         [SPOOF, Anomaly("gap", 5)],
         "100 102 90 110 90 150 144 132 240 192 180 120",
@@ -199,7 +204,8 @@ def test_a_training_set_is_exported_with_labels_and_rejections(spark, awkward_di
     for path in (tmp_path / "series").glob("*.csv"):
         with path.open(newline="") as file:
             for row in csv.DictReader(file):
-                exported.append((row["Symbol"], int(row[""]), float(row["Price"]), row["Volume"] and float(row["Volume"])))
+                volume = row["Volume"] and float(row["Volume"])
+                exported.append((row["Symbol"], int(row[""]), float(row["Price"]), volume))
     expected = result.select("symbol", "idx", "price", "volume")
     assert sorted(exported) == sorted((*row[:3], "" if row[3] is None else row[3]) for row in tuples(expected))
     labels = f"SELECT * EXCLUDE (label_no) FROM ({injection_sql.SCENARIO_LABELS})"

@@ -175,12 +175,14 @@ def test_live_scores_rank_jumps_above_calm_ticks(spark, large_dir):
 
 def gradient_problems():
     generator = np.random.default_rng(6)
-    for module, steps, inputs in ((autoencoder, 5, len(autoencoder.INPUTS)), (transformer, transformer.STEPS, transformer.INPUTS)):
+    networks = [(autoencoder, 5, len(autoencoder.INPUTS)), (transformer, transformer.STEPS, transformer.INPUTS)]
+    for module, steps, inputs in networks:
         batch = generator.normal(size=(3, steps * inputs)), generator.integers(-1, 3, size=(3, steps))
         yield pytest.param(module.gradient, module.initial_weights(1), batch, id=module.__name__)
     kernel = {"landmarks": generator.normal(size=(4, 3)), "widths": np.ones(3), "projection": np.eye(4)}
     plane = {"direction": generator.random(4), "offset": np.array([0.3])}
-    yield pytest.param(partial(one_class_svm.hinge_gradient, kernel, 0.1), plane, [generator.normal(size=(30, 3))], id="svm")
+    points = generator.normal(size=(30, 3))
+    yield pytest.param(partial(one_class_svm.hinge_gradient, kernel, 0.1), plane, [points], id="svm")
 
 
 @pytest.mark.parametrize(("gradient", "weights", "batch"), list(gradient_problems()))

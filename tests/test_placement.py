@@ -14,7 +14,7 @@ from tickweave.jobs import injection_sql
 from tickweave.jobs.injection import random_training_set
 from tickweave.jobs.inputs import clean_series
 from tickweave.operators.labels import away_from_labels
-from tickweave.sources.text_files import read_series_csv
+from tickweave.sources.series_csv import read_series_csv
 
 
 @pytest.fixture(scope="module")

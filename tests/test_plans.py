@@ -33,7 +33,8 @@ INTERVALS = "symbol string, first_idx bigint, last_idx bigint"
 def rows(spark):
     chance = random.Random(1)
     positions = chance.sample(range(-500, 500), 300) + [2**62, -(2**62)]
-    values = [(chance.choice(["a", "a", None, "b"]), idx, chance.choice([None, None, 0.5, 2.0, -1.0])) for idx in positions]
+    symbols, numbers = ["a", "a", None, "b"], [None, None, 0.5, 2.0, -1.0]
+    values = [(chance.choice(symbols), idx, chance.choice(numbers)) for idx in positions]
     return frame(spark, [*values, ("lone", 0, 1.0)], "symbol string, idx bigint, value double").repartition(3)
 
 

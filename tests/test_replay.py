@@ -17,7 +17,9 @@ from tests.support import add_rows, assert_same, at, frame, settings, stored, tu
 from tickweave.functions.csv_text import csv_fields, csv_lines
 from tickweave.jobs import replay
 from tickweave.jobs.inputs import SERIES_START
-from tickweave.sources.text_files import read_series_csv, write_series_csv
+from tickweave.operators.replay import typed_price_rows
+from tickweave.sources.price_files import read_price_lines
+from tickweave.sources.series_csv import read_series_csv, write_series_csv
 
 # Damaged files, made up for the tests.
 ODD_FILES = [
@@ -69,6 +71,16 @@ def test_files_are_loaded_by_their_own_headers(spark, files_dir):
     assert_same(replay.load_price_csv(spark, files_dir), expected)
 
 
+def test_a_large_file_is_split_between_tasks_and_keeps_its_order(spark, tiny_tasks, tmp_path):
+    prices = random.Random(8).sample(range(10**6), 3000)
+    (tmp_path / "large.csv").write_text("Volume,Price\r\n" + "".join(f'"1,0",{price}\r\n\r\n' for price in prices))
+    (tmp_path / "small.csv").write_text('Note,Price,Volume\n"two\nlines",-1,2')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = typed_price_rows(read_price_lines(spark, str(tmp_path), "A", whole_file_bytes=1000))
+        expected = [(row_no, "A", None, price, None) for row_no, price in enumerate(prices)]
+        assert_same(rows.drop("file_id"), [*expected, (0, "A", None, -1, 2)])
+
+
 def test_replayed_records_hold_every_field_as_text(spark, files_dir):
     expected = {}
     for file, row_no, fields in lines_of(files_dir):
@@ -108,4 +120,5 @@ def test_exported_csv_keeps_any_symbol_and_every_digit(spark, tmp_path):
     write_series_csv(frame(spark, rows, "training_series").coalesce(1), f"{tmp_path}/series")
     assert next((tmp_path / "series").glob("*.csv")).read_text().startswith(",Price,Volume,Symbol\n")
     back = tuples(read_series_csv(spark, f"{tmp_path}/series"))
-    assert sorted((symbol, int(idx), float(price), volume or None) for idx, price, volume, symbol in back) == sorted(rows)
+    typed = [(symbol, int(idx), float(price), volume or None) for idx, price, volume, symbol in back]
+    assert sorted(typed) == sorted(rows)

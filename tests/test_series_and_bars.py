@@ -33,7 +33,8 @@ def test_rebasing_keeps_later_returns(series, start, expected):
 def test_returns_become_prices_and_volumes(spark):
     moves = [("A", 10 * at, step * math.log(2)) for at, step in enumerate([1, -1, 0, 2])] + [("flat", 5, 0.0)]
     paths = compound(frame(spark, moves, "symbol string, id bigint, log_return double"), 100, ["id"])
-    expected = [("A", 0, 200, 1000), ("A", 1, 100, 1000), ("A", 2, 100, 400), ("A", 3, 400, 1600), ("flat", 0, 100, 1000)]
+    expected = [("A", 0, 200, 1000), ("A", 1, 100, 1000), ("A", 2, 100, 400), ("A", 3, 400, 1600)]
+    expected.append(("flat", 0, 100, 1000))
     assert_same(volume_from_activity(paths, 1000).select("symbol", "idx", "price", "volume"), expected)
 
 

@@ -29,7 +29,10 @@ def test_late_ticks_correct_stored_bars_and_touch_only_their_day(spark, tmp_path
     late = frame(spark, [(2, None, at(9), None, 2.0), (9, None, at(0), 12.0, None)], TICKS)
     assert table.merge(late, 3)
     assert not BarTable(spark, str(tmp_path)).merge(late, 3)
-    expected = [(None, at(0), at(15), None, 12, 10, 12, 3, 3, 3, 7), ("A", at(DAY), at(DAY + 15), 3, 3, 3, 3, None, 1, 7, 7)]
+    expected = [
+        (None, at(0), at(15), None, 12, 10, 12, 3, 3, 3, 7),
+        ("A", at(DAY), at(DAY + 15), 3, 3, 3, 3, None, 1, 7, 7),
+    ]
     assert_same(table.read(), expected)
     assert [len(list(version.glob("epoch_day=*"))) for version in sorted(tmp_path.glob("version=*"))] == [2, 1]
 
@@ -63,9 +66,11 @@ def test_topic_addresses():
 
 def test_time_and_tags_survive_the_kafka_row_format(spark):
     topic = KafkaTopic("broker:9092", "trades", tags=("frame_id",))
-    records = frame(spark, [("é", "{}", at(1.5), 2**40)], "record_key string, record_value string, record_ts timestamp, frame_id bigint")
+    schema = "record_key string, record_value string, record_ts timestamp, frame_id bigint"
+    records = frame(spark, [("é", "{}", at(1.5), 2**40)], schema)
     added_by_broker = {"topic": "trades", "partition": 3, "offset": 17, "timestamp": at(9), "timestampType": 0}
-    delivered = topic.to_kafka_rows(records).withColumns({name: F.lit(value) for name, value in added_by_broker.items()})
+    sent = topic.to_kafka_rows(records)
+    delivered = sent.withColumns({name: F.lit(value) for name, value in added_by_broker.items()})
     assert tuples(topic.from_kafka_rows(delivered)) == [(17, "é".encode(), b"{}", "trades", 3, at(1.5), 0, 2**40)]
     foreign = delivered.withColumn("headers", F.when(F.lit(False), F.col("headers")))
     assert tuples(topic.from_kafka_rows(foreign).select("record_ts", "frame_id")) == [(at(9), None)]

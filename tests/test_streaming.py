@@ -109,7 +109,9 @@ def test_a_copy_in_a_later_run_is_recognised(spark, tmp_path):
     ("job", "failing_step"),
     [(live.stream_count_bars, "commit"), (live.stream_jump_alerts, "trim"), (live.stream_latest_prices, "trim")],
 )
-def test_a_batch_that_fails_halfway_is_repeated_harmlessly(spark, awkward_dir, tmp_path, monkeypatch, job, failing_step):
+def test_a_batch_that_fails_halfway_is_repeated_harmlessly(
+    spark, awkward_dir, tmp_path, monkeypatch, job, failing_step
+):
     def fail(*_):
         raise OSError("a failure made up for the test")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tickweave.anomalies.injection import Injected
 from tickweave.anomalies.placement import Scattered
 from tickweave.plans.scratch import materialize, store
-from tickweave.sources.text_files import write_series_csv
+from tickweave.sources.series_csv import write_series_csv
 
 
 def store_ground_truth(injected: Injected, output: str) -> None:

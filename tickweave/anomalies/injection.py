@@ -97,7 +97,8 @@ def _measure(injections: DataFrame) -> _Size:
 def _passes(injections: DataFrame, spec_count: int, specs_per_fold: int) -> Iterator[DataFrame]:
     """The injections with a `group` column, in as many passes as it takes to keep groups small."""
     clipped = injections.withColumns({name: F.least(name, "series_rows") for name in EXTENTS})
-    linked = link_intervals(clipped.withColumn("reach", F.greatest(*EXTENTS)), "start_idx", "reach", "spec_id", spec_count)
+    footprints = clipped.withColumn("reach", F.greatest(*EXTENTS))
+    linked = link_intervals(footprints, "start_idx", "reach", "spec_id", spec_count)
     grouped = linked.withColumn("group", floor_div("group_start", GROUP_STRETCH))
     if spec_count <= specs_per_fold:
         yield grouped

@@ -18,16 +18,17 @@ from tickweave.jobs.catalog import all_jobs, stores_output
 from tickweave.operators.bars import BAR_WIDTH
 from tickweave.operators.frames import FRAME_TAGS
 from tickweave.operators.records import inspect_records
-from tickweave.operators.replay import FILE_TAGS, price_files_to_records
+from tickweave.operators.replay import FILE_TAGS, price_lines_to_records
 from tickweave.operators.series import index_rows
 from tickweave.operators.watchlist import watchlist_symbols
 from tickweave.plans.scratch import materialize
 from tickweave.session import build_session
+from tickweave.sources.price_files import read_price_lines
 from tickweave.sources.sinks import CONSOLE, append_stream
 from tickweave.sources.tables import SCHEMAS, stream_parquet
-from tickweave.sources.text_files import read_price_files, read_watchlist_lines
 from tickweave.sources.topics import topic_at
 from tickweave.sources.versioned import VersionedTable
+from tickweave.sources.watchlist_file import read_watchlist_lines
 from tickweave.streaming.live import run_live_flow, start_ingestion, start_live_bars
 from tickweave.streaming.replay import run_replay_flow
 from tickweave.streaming.windows import LATENESS
@@ -99,8 +100,8 @@ def inject_random(spark: SparkSession, given: Namespace) -> None:
 
 def replay(spark: SparkSession, given: Namespace) -> None:
     """Publish the rows of price CSVs to a topic."""
-    files = read_price_files(spark, given.files, given.ticker, given.start)
-    topic_at(given.topic, FILE_TAGS).publish(price_files_to_records(files, given.delay))
+    lines = read_price_lines(spark, given.files, given.ticker, given.start)
+    topic_at(given.topic, FILE_TAGS).publish(price_lines_to_records(lines, given.delay))
 
 
 def replay_scenario(spark: SparkSession, given: Namespace) -> None:

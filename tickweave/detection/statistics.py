@@ -55,7 +55,8 @@ def score_returns(series: DataFrame, lookback: int = 60, threshold: float = 4) -
     deviation = F.sqrt((within + drift * drift * older["rows"] * newer["rows"] / lookback) / (lookback - 1))
     known = (older["rows"] + newer["rows"] == lookback) & (deviation >= SMALLEST_DEVIATION)
     rows = ordering.sliding(priced, history, before=lookback + 1).filter(move.isNotNull())
-    scored = rows.select("symbol", "idx", "log_return", F.when(known, F.try_divide(move - mean, deviation)).alias("zscore"))
+    zscore = F.when(known, F.try_divide(move - mean, deviation))
+    scored = rows.select("symbol", "idx", "log_return", zscore.alias("zscore"))
     size = F.abs("zscore")
     return scored.withColumns(
         {

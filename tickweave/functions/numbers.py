@@ -9,7 +9,7 @@ INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL_TEXT = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
 
 
-def floor_div(value: Column | str, divisor: int) -> Column:
+def floor_div(value: Column | str, divisor: Column | int) -> Column:
     """Exact integer division that goes down for negative values, as BIGINT."""
     value = F.col(value) if isinstance(value, str) else value
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

@@ -8,6 +8,7 @@ from tickweave.anomalies.placement import DEFAULT_MIN_GAP
 from tickweave.jobs.inputs import ground_truth, history
 from tickweave.operators import labels
 from tickweave.operators.bars import OHLCV, row_bars
+from tickweave.operators.charts import fit_to_chart
 from tickweave.sources.tables import read_table
 
 
@@ -27,6 +28,11 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.coverage_by_type(history(spark, data_dir), ground_truth(spark, data_dir))
 
 
+def chart_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense each recorded series into at most 500 bars with their anomaly types, ready to be drawn."""
+    return fit_to_chart(history(spark, data_dir), ground_truth(spark, data_dir))
+
+
 def exclude_near_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the proposed starts that would crowd an anomaly which is already labelled."""
     candidates = read_table(spark, data_dir, "candidate_starts")

@@ -26,6 +26,20 @@ FROM (SELECT DISTINCT symbol, idx, volume, label_type FROM ({LABEL_TICKS})) JOIN
 GROUP BY 1, 2
 """
 
+CHART_BARS = f"""
+WITH placed AS (
+    SELECT *, (idx - min(idx) OVER whole) // ((max(idx) OVER whole - min(idx) OVER whole) // 500 + 1) AS column_no
+    FROM training_series WINDOW whole AS (PARTITION BY symbol)
+),
+shades AS (
+    SELECT t.symbol, column_no, list_sort(list(DISTINCT label_type)) AS types
+    FROM placed t JOIN anomaly_labels l ON {COVERS} GROUP BY 1, 2
+)
+SELECT symbol, column_no, min(idx) AS first_idx, max(idx) AS last_idx, {ohlcv("idx")},
+       coalesce(any_value(types), []) AS label_types
+FROM placed LEFT JOIN shades USING (symbol, column_no) GROUP BY 1, 2
+"""
+
 EXCLUDE_NEAR_LABELS = """
 SELECT candidate_id, symbol, kind, start_idx FROM candidate_starts c
 WHERE NOT EXISTS (

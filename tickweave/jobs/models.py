@@ -82,11 +82,9 @@ def transformer_detector(spark: SparkSession, data_dir: str, output: str | None
 def anomaly_type_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the type of every labelled interval. `held_out` labels are not trained on."""
     labels = type_classifier.distinct_intervals(ground_truth(spark, data_dir))
-    described = materialize(
-        type_classifier.describe_intervals(history(spark, data_dir), labels).select(
-            "label_id", "symbol", "label_type", (F.col("label_id") % HOLD_OUT_ONE_IN == 0).alias("held_out"), "description"
-        )
-    )
+    held_out = (F.col("label_id") % HOLD_OUT_ONE_IN == 0).alias("held_out")
+    described = type_classifier.describe_intervals(history(spark, data_dir), labels)
+    described = materialize(described.select("label_id", "symbol", "label_type", held_out, "description"))
     model = type_classifier.fit_classifier(described.filter(~F.col("held_out")))
     if model is not None:
         model.save(_model_path(spark, output))

@@ -66,7 +66,8 @@ class RecurrentAutoencoders:
         per_step = {f"{cell}_error": F.col("_errors")[cell] for cell in GATES}
         measured = windows.withColumn("_errors", measure("inputs", "targets"))
         rows = core_rows(measured, CORE, MARGIN, **per_step, _target=F.col("targets"))
-        flags = {f"{cell}_flagged": F.col(f"{cell}_error") > limit for cell, limit in zip(GATES, weights["limits"].tolist())}
+        limits = dict(zip(GATES, weights["limits"].tolist()))
+        flags = {f"{cell}_flagged": F.col(f"{cell}_error") > limit for cell, limit in limits.items()}
         return rows.withColumns({**flags, "truth": F.get(F.lit(list(TRUTHS)), "_target")}).drop("_target")
 
     def save(self, spark: SparkSession, path: str) -> None:

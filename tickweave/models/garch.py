@@ -104,7 +104,8 @@ def _search_in_chunks(squares: DataFrame, symbols: DataFrame, chunk_rows: int) -
             .groupBy("symbol")
             .agg(vector_to_array(Summarizer.sum(F.col("sums"))).alias("sums"))
         )
-        state = materialize(state.join(totals, "symbol").select("symbol", outcome.alias("new")).select("symbol", "new.*"))
+        stepped = state.join(totals, "symbol").select("symbol", outcome.alias("outcome"))
+        state = materialize(stepped.select("symbol", "outcome.*"))
     return state.select("symbol", "best")
 
 

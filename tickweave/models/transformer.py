@@ -62,15 +62,18 @@ class TransformerDetector:
             steps = training.as_matrix(inputs).reshape(-1, STEPS, INPUTS)
             batches = np.array_split(steps, 1 + len(steps) // WINDOWS_PER_SCORING_BATCH)
             chances = np.concatenate([_forward(weights, batch)[0] for batch in batches]).astype(float)
-            return pd.DataFrame({"best": list(chances.argmax(axis=2).astype(np.int32)), "chance": list(chances.max(axis=2))})
-
-        outcome, names = F.col("_outcome"), F.lit(list(CLASSES))
-        predicted = windows.withColumn("_outcome", F.pandas_udf(predict, "best array<int>, chance array<double>")("inputs"))
-        kept = {name: F.array_repeat(name, STEPS) for name in keep}
-        rows = core_rows(
-            predicted, CORE, MARGIN, predicted_type=outcome["best"], confidence=outcome["chance"], truth=F.col("targets"), **kept
-        )
-        return rows.withColumns({name: F.get(names, name) for name in ("predicted_type", "truth")})
+            best = chances.argmax(axis=2).astype(np.int32)
+            return pd.DataFrame({"predicted_type": list(best), "confidence": list(chances.max(axis=2))})
+
+        outcome = F.pandas_udf(predict, "predicted_type array<int>, confidence array<double>")("inputs")
+        per_step = {
+            "predicted_type": F.col("_outcome.predicted_type"),
+            "confidence": F.col("_outcome.confidence"),
+            "truth": F.col("targets"),
+            **{name: F.array_repeat(name, STEPS) for name in keep},
+        }
+        rows = core_rows(windows.withColumn("_outcome", outcome), CORE, MARGIN, **per_step)
+        return rows.withColumns({name: F.get(F.lit(list(CLASSES)), name) for name in ("predicted_type", "truth")})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the transformer as a new Parquet table."""
@@ -129,7 +132,8 @@ def _forward(weights: Weights, steps: np.ndarray):
         of_scores = of_context @ value.swapaxes(2, 3) * attention
         of_scores -= attention * of_scores.sum(axis=3, keepdims=True)
         slopes["distance"] = np.stack([np.bincount(DISTANCE.ravel(), head.ravel()) for head in of_scores.sum(axis=0)])
-        parts = [scale * (of_scores @ key), scale * (of_scores.swapaxes(2, 3) @ query), attention.swapaxes(2, 3) @ of_context]
+        of_scores *= scale
+        parts = [of_scores @ key, of_scores.swapaxes(2, 3) @ query, attention.swapaxes(2, 3) @ of_context]
         of_attended = np.stack(parts).transpose(1, 3, 0, 2, 4).reshape(len(steps), STEPS, -1)
         of_embedded = of_combined[:, :, :WIDTH] + back_dense("attend", embedded, of_attended)
         back_dense("embed", steps, of_embedded * (1 - embedded**2))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.prices import ROWS_PER_BAR
 from tickweave.plans.intervals import CELL_WIDTH, cell_of, interval_cells, join_covering, mask_covers, touched_cells
-from tickweave.plans.lookups import join_per_key
+from tickweave.plans.lookups import join_per_key, salt
 from tickweave.plans.ordering import Ordering
 
 LARGEST_POSITION = 2**63 - 1
@@ -47,7 +47,8 @@ def ticks_with_labels(series: DataFrame, labels: DataFrame) -> DataFrame:
 def bars_with_labels(bars: DataFrame, labels: DataFrame, size: int = ROWS_PER_BAR) -> DataFrame:
     """Each bar of `size` rows once per label that overlaps it, with the number of `covered_rows`.
 
-    A bar without labels comes once, with null label columns.
+    A bar without labels comes once, with null label columns. The labels of a bar are fetched in
+    slices of `label_id`, so that a bar under very many labels is shared between tasks.
     """
     origins = bars.select("symbol", (F.col("bar_idx") * size).alias("idx"))
     origin = F.col("cell") * size
@@ -57,7 +58,10 @@ def bars_with_labels(bars: DataFrame, labels: DataFrame, size: int = ROWS_PER_BA
         .withColumns({"covered_rows": covered, "bar_idx": F.col("cell")})
         .drop("start_idx", "end_idx", "first_idx", "last_idx", "cell")
     )
-    return bars.join(overlaps, ["symbol", "bar_idx"], "left").fillna({"covered_rows": 0})
+    sliced = overlaps.withColumn("_slice", salt("label_id"))
+    slices = sliced.select("symbol", "bar_idx", "_slice").distinct()
+    joined = bars.join(slices, ["symbol", "bar_idx"], "left").join(sliced, slices.columns, "left")
+    return joined.drop("_slice").fillna({"covered_rows": 0})
 
 
 def bars_with_label_types(bars: DataFrame, labels: DataFrame, size: int = ROWS_PER_BAR) -> DataFrame:
@@ -79,8 +83,8 @@ def bars_with_label_types(bars: DataFrame, labels: DataFrame, size: int = ROWS_P
     )
 
 
-def coverage_by_type(series: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rows, their share and their mean volume per symbol and label type; null stands for no label."""
+def ticks_with_label_types(series: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add `label_types`, the distinct types of the labels on each row; it is empty for a normal row."""
     masks = (
         interval_cells(as_intervals(labels), series)
         .groupBy("symbol", "cell", "label_type")
@@ -89,10 +93,15 @@ def coverage_by_type(series: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("label_type", "mask")).alias("_masks"))
     )
     types = F.filter("_masks", lambda each: mask_covers(each["mask"]))["label_type"]
+    joined = series.withColumn("cell", cell_of()).join(masks, ["symbol", "cell"], "left")
+    return joined.select(*series.columns, F.coalesce(types, F.array()).alias("label_types"))
+
+
+def coverage_by_type(series: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows, their share and their mean volume per symbol and label type; null stands for no label."""
     counts = (
-        series.withColumn("cell", cell_of())
-        .join(masks, ["symbol", "cell"], "left")
-        .select("symbol", "volume", F.posexplode_outer(types).alias("_copy", "label_type"))
+        ticks_with_label_types(series, labels)
+        .select("symbol", "volume", F.posexplode_outer("label_types").alias("_copy", "label_type"))
         .groupBy("symbol", "label_type")
         .agg(
             F.count("*").alias("ticks"),

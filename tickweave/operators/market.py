@@ -29,7 +29,7 @@ def volatility_by_hour(bars: DataFrame) -> DataFrame:
     """Realised volatility and the worst drawdown per symbol and UTC hour, from bar closes.
 
     Bars are ordered only within their hour. The return into an hour's first bar is added
-    afterwards, from one summary row per hour.
+    afterwards, from one summary row per hour: under 9,000 a year, however busy the symbol is.
     """
     hour = Window.partitionBy("symbol", "hour_start").orderBy("window_start")
     close = F.col("close")

@@ -1,6 +1,6 @@
 """Replay of price files: CSV rows become keyed JSON records in which every field is a string.
 
-Files come as one row each, with `file_id`, `ticker`, `replay_start` and `csv_text`.
+The input is the files' data lines, as `tickweave.sources.price_files` gives them.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.csv_text import csv_fields, csv_lines, field_position
+from tickweave.functions.csv_text import field_position
 from tickweave.functions.evaluation import with_column_once
 from tickweave.functions.json_text import string_field, with_fields
 from tickweave.functions.numbers import parse_decimal, parse_integer
 from tickweave.functions.times import iso_text
 from tickweave.operators.records import encode_records, key_text, stamp_ticks
 from tickweave.plans.ordering import Ordering, latest, running_sum
-from tickweave.sources.text_files import EXPORT_HEADER
+from tickweave.sources.series_csv import EXPORT_HEADER
 
 # The fields of a price file that have a meaning, by the column that holds their text.
 TEXT_FIELDS = {"index_text": "", "price_text": "Price", "volume_text": "Volume"}
@@ -28,34 +28,17 @@ ROW_INDEX_TEXT = r"\A[0-9]{1,18}\z"
 UNQUOTED_NUMBER = r'"\s*:\s*[-0-9]'
 
 
-def price_file_rows(files: DataFrame) -> DataFrame:
-    """One row per data line, with `row_no`, the file's `header` and the line's `fields`.
+def typed_price_rows(lines: DataFrame) -> DataFrame:
+    """The lines with `idx`, `price` and `volume` as numbers; missing and unreadable fields are null."""
+    texts = {name: _field(field) for name, field in TEXT_FIELDS.items()}
+    return lines.withColumns(texts).select("file_id", "row_no", "ticker", *_typed_fields())
 
-    The columns of `TEXT_FIELDS` are null where the header lacks the field or the line is short.
-    """
-    lines = F.col("_lines")
-    split = with_column_once(files, "_lines", csv_lines(F.col("csv_text"))).drop("csv_text")
-    positions = {name: field_position(F.col("header"), field) for name, field in TEXT_FIELDS.items()}
-    headed = split.withColumn("header", csv_fields(F.get(lines, 0))).withColumns(positions)
-    rows = headed.select("*", F.posexplode(F.slice(lines, 2, F.size(lines))).alias("row_no", "_line"))
-    return (
-        rows.withColumns({"row_no": F.col("row_no").cast("bigint"), "fields": csv_fields(F.col("_line"))})
-        .withColumns({name: F.get("fields", F.col(name)) for name in TEXT_FIELDS})
-        .drop("_lines", "_line")
-    )
-
-
-def typed_price_rows(files: DataFrame) -> DataFrame:
-    """The files' rows with `idx`, `price` and `volume` as numbers; unreadable fields are null."""
-    return price_file_rows(files).select("file_id", "row_no", "ticker", *_typed_fields())
 
-
-def price_files_to_records(files: DataFrame, step_seconds: float = 1) -> DataFrame:
-    """One record per data line, `step_seconds` apart, holding every field of the file's header."""
+def price_lines_to_records(lines: DataFrame, step_seconds: float = 1) -> DataFrame:
+    """One record per line, `step_seconds` apart, holding every field that the file's header names."""
     names = F.array_except("header", F.lit(list(STAMP_FIELDS)))
-    values = F.transform(names, lambda name: F.get("fields", field_position(F.col("header"), name)))
-    rows = stamp_ticks(price_file_rows(files), F.col("replay_start"), step_seconds, position="row_no")
-    return _to_records(rows, F.map_from_arrays(names, values), "row_no", "file_id", "row_no")
+    rows = stamp_ticks(lines, F.col("replay_start"), step_seconds, position="row_no")
+    return _to_records(rows, F.map_from_arrays(names, F.transform(names, _field)), "row_no", *FILE_TAGS)
 
 
 def exported_rows_to_records(exported: DataFrame, start: datetime, step_seconds: float = 1) -> DataFrame:
@@ -117,6 +100,10 @@ def split_passes(records: DataFrame) -> DataFrame:
     return passes.withColumn("missing", F.col("last_idx") - F.col("first_idx") + 1 - F.col("records"))
 
 
+def _field(name: Column | str) -> Column:
+    return F.get("fields", field_position(F.col("header"), name))
+
+
 def _typed_fields() -> list[Column]:
     return [
         parse_integer(F.col("index_text")).alias("idx"),

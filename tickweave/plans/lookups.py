@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import floor_div
@@ -15,6 +15,11 @@ SALTS = 1 << 14
 ROWS_PER_SALT = 1 << 12
 
 
+def salt(unique_id: str) -> Column:
+    """One of `SALTS` numbers, the same for neighbouring ids."""
+    return F.pmod(F.xxhash64(floor_div(unique_id, ROWS_PER_SALT)), F.lit(SALTS))
+
+
 def join_per_key(
     rows: DataFrame,
     facts: DataFrame,
@@ -33,7 +38,7 @@ def join_per_key(
     facts = facts if is_cheap else materialize(facts)
     if facts.count() <= task_rows(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(facts), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(floor_div(spread_by, ROWS_PER_SALT)), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", salt(spread_by))
     copies = join_null_safe(salted.select(*keys, "_salt").distinct(), facts, keys)
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -9,15 +9,19 @@ from pyspark.sql import SparkSession
 TASK_ROWS_SETTING = "spark.tickweave.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where the cluster or the caller has not chosen otherwise.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -25,10 +29,12 @@ def build_session(
     name: str = "tickweave", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in SQL_DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def task_rows(spark: SparkSession) -> int:

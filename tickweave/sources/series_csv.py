@@ -1,9 +1,7 @@
-"""Text files: the watchlist, price CSVs of any layout, and exported series."""
+"""Series exported as CSV, and reading such an export back."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,28 +19,6 @@ CSV_DIALECT = {
 }
 
 
-def read_watchlist_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A subscription file as `line_no`, from 1, and `line_text`."""
-    lines = F.posexplode(F.split("value", r"\r\n|\r|\n")).alias("at", "line_text")
-    numbered = spark.read.text(path, wholetext=True).select(lines)
-    return numbered.select((F.col("at") + 1).cast("bigint").alias("line_no"), "line_text")
-
-
-def read_price_files(
-    spark: SparkSession, path: str, ticker: str | None = None, start: datetime | None = None
-) -> DataFrame:
-    """Price CSVs, one row per file, to be replayed under `ticker` from `start` (default: now).
-
-    Each file is read whole because it has a header of its own. `file_id` is a hash of its path.
-    """
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.lit(ticker).cast("string").alias("ticker"),
-        F.lit(start or datetime.now().astimezone()).alias("replay_start"),
-        F.col("value").alias("csv_text"),
-    )
-
-
 def write_series_csv(series: DataFrame, path: str) -> None:
     """Export series to a new folder of CSV files, each with a header and in series order."""
     (

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.operators.replay import decode_replay, exported_rows_to_records
+from tickweave.sources.series_csv import read_series_csv, write_series_csv
 from tickweave.sources.sinks import drain
-from tickweave.sources.text_files import read_series_csv, write_series_csv
 from tickweave.sources.topics import Topic
 
 
