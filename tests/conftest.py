@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from tests.support import settings
-from tickweave.session import TASK_ROWS_SETTING, build_session
+from tickweave.session import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING, build_session
 
 
 @pytest.fixture(scope="session")
@@ -44,7 +44,8 @@ def large_dir() -> str:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths meant for huge ones: cut keys and salted joins."""
-    with settings(spark, {TASK_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = {TASK_ROWS_SETTING: "4", BROADCAST_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
         yield
 
 

@@ -151,7 +151,7 @@ def test_autoencoders_find_patterns_in_series_they_have_not_seen(spark, data_dir
         assert normal[f"{cell}_flagged"].mean() < 0.05
 
 
-def test_the_transformer_marks_events_of_held_out_symbols(spark, large_dir, tmp_path):
+def test_the_transformer_marks_events_in_held_out_stretches(spark, large_dir, tmp_path):
     rows = models.transformer_detector(spark, large_dir, str(tmp_path)).toPandas()
     assert len(rows) == len(truth_by_sql(large_dir, "point", models.POINT_TYPES))
     rows = rows[rows.held_out]

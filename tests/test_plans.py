@@ -24,7 +24,7 @@ from tickweave.plans.ordering import (
     running_sum,
 )
 from tickweave.plans.scratch import materialize, shared_root
-from tickweave.session import TASK_ROWS_SETTING
+from tickweave.session import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING
 
 INTERVALS = "symbol string, first_idx bigint, last_idx bigint"
 
@@ -103,7 +103,7 @@ def test_first_rows_per_key(spark, rows, tiny_tasks, threshold):
 @pytest.mark.parametrize(("limit", "broadcasts"), [("100", True), ("2", False)])
 def test_facts_are_broadcast_only_when_few(spark, rows, limit, broadcasts):
     facts = {"a": 1, None: 2, "unused": 3}
-    with settings(spark, {TASK_ROWS_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {BROADCAST_ROWS_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = join_per_key(rows, frame(spark, facts.items(), "symbol string, fact int"), "idx")
         assert ("BroadcastHashJoin" in plan_of(joined)) == broadcasts
         assert_same(joined, [(*row, facts.get(row[0])) for row in tuples(rows)])
@@ -126,6 +126,14 @@ def test_interval_joins_equal_a_comparison_of_all_pairs(spark):
     assert_same(mark_covered(left, right, hit=F.lit(True)), [(*point, bool(found)) for point, found in covers.items()])
 
 
+@pytest.mark.parametrize(("length", "join"), [(60, "BroadcastHashJoin"), (16_000, "SortMergeJoin")])
+def test_intervals_are_sized_by_their_cells_not_their_number(spark, length, join):
+    points = frame(spark, [("a", 1)], "symbol string, idx bigint")
+    intervals = frame(spark, [("a", 0, length)], INTERVALS)
+    with settings(spark, {BROADCAST_ROWS_SETTING: "100"}):
+        assert join in plan_of(mark_covered(points, intervals, hit=F.lit(True)))
+
+
 def test_intervals_are_linked_through_others(spark, tiny_tasks):
     spans = [(0, 50), (3, 4), (10, 11), (20, 21), (50, 52), (53, 53), (53, 60), (61, 62)]
     intervals = frame(spark, [("a", *span, at) for at, span in enumerate(spans)], f"{INTERVALS}, id int")

@@ -20,6 +20,7 @@ from tickweave.anomalies.specs import OK, STATUS_COLUMNS, check_specs, labels_of
 from tickweave.functions.numbers import floor_div
 from tickweave.plans.chunks import explode_range
 from tickweave.plans.intervals import link_intervals
+from tickweave.plans.lookups import sized_for_join
 from tickweave.plans.ordering import Ordering
 from tickweave.plans.scratch import materialize
 from tickweave.session import task_rows
@@ -116,10 +117,10 @@ def _passes(injections: DataFrame, spec_count: int, specs_per_fold: int) -> Iter
 def _overlay(series: DataFrame, segments: DataFrame, shapes: Shapes, size: _Size) -> DataFrame:
     """Apply to each row the segment that holds it, found by an equi join on cells of a fixed width."""
     # Every row of `cells` begins either at a breakpoint of a spec or at the edge of a cell.
-    few = len(EXTENTS) * size.specs + size.cells <= task_rows(series.sparkSession)
+    most_cells = len(EXTENTS) * size.specs + size.cells
     first, last = (floor_div(end, OVERLAY_CELL) for end in ("first_idx", "last_idx"))
-    cells = explode_range(segments, "cell", first, last, share_out=not few)
-    cells = cells.toDF(*[f"_{name}" for name in cells.columns])
+    cells = explode_range(segments, "cell", first, last, share_out=size.cells > task_rows(series.sparkSession))
+    cells = sized_for_join(cells.toDF(*[f"_{name}" for name in cells.columns]), most_cells)
     idx, spec = F.col("idx"), F.col("_spec")
     holds = [
         F.col("symbol") == F.col("_symbol"),
@@ -132,4 +133,4 @@ def _overlay(series: DataFrame, segments: DataFrame, shapes: Shapes, size: _Size
         "volume": F.col("volume") * F.coalesce("_volume_factor", F.lit(1.0)),
         "label_count": F.col("label_count") + F.zeroifnull("_label_count"),
     }
-    return series.join(F.broadcast(cells) if few else cells, holds, "left").withColumns(changed).select(*series.columns)
+    return series.join(cells, holds, "left").withColumns(changed).select(*series.columns)

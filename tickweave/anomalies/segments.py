@@ -78,9 +78,9 @@ def _fold_groups(groups: DataFrame, shapes: Shapes) -> DataFrame:
         with_column_once(traced, "units", F.zip_with("reads", "writers", unit_price))
         .select("symbol", "steps", fold(F.struct(*effects, "units")).alias("folded"))
         .select("symbol", "steps", "folded.*")
-        .select("symbol", "steps", F.inline(F.arrays_zip(*PIECE_FIELDS)))
-        .withColumn("spec", F.get(steps, "writer")["spec"])
-        .drop("steps", "writer")
+        .withColumn("spec", F.transform("writer", lambda writer: F.get(steps, writer)["spec"]))
+        .select("symbol", F.inline(F.arrays_zip(*PIECE_FIELDS, "spec")))
+        .drop("writer")
     )
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.anomalies.shapes import FatFinger, Gap, MomentumIgnition, SpoofingOscillation
 from tickweave.detection.evaluation import NORMAL, normal_returns, with_truth
-from tickweave.functions.numbers import hash_fraction
+from tickweave.functions.numbers import floor_div, hash_fraction
 from tickweave.jobs.inputs import ground_truth, history, stream_table
 from tickweave.models import autoregression, type_classifier
 from tickweave.models.autoencoder import RecurrentAutoencoders, pattern_windows
@@ -26,8 +26,9 @@ from tickweave.streaming.scoring import SCORE_SCHEMA, start_scoring
 POINT_TYPES = (Gap.label_type, FatFinger.label_type)
 PATTERN_TYPES = (SpoofingOscillation.label_type, MomentumIgnition.label_type)
 
-# One label or symbol in five is kept out of training, to measure accuracy on.
+# One label or stretch of windows in five is kept out of training, to measure accuracy on.
 HOLD_OUT_ONE_IN = 5
+WINDOWS_PER_STRETCH = 16
 
 
 def sarimax_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,11 +71,15 @@ def recurrent_autoencoder_scores(spark: SparkSession, data_dir: str, output: str
 
 
 def transformer_detector(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Mark every tick as a flash crash, flash spike, halt or none. `held_out` symbols are not trained on."""
+    """Mark every tick as a flash crash, flash spike, halt or none. `held_out` stretches are not trained on."""
+
+    def held_out(shift: int) -> Column:
+        return hash_fraction("symbol", floor_div(F.col("chunk") + shift, WINDOWS_PER_STRETCH)) < 1 / HOLD_OUT_ONE_IN
+
     features = materialize(tick_features(history(spark, data_dir)))
-    held_out = hash_fraction("symbol") < 1 / HOLD_OUT_ONE_IN
-    windows = materialize(event_windows(features, ground_truth(spark, data_dir)).withColumn("held_out", held_out))
-    detector = TransformerDetector.fit(windows.filter(~F.col("held_out")))
+    windows = materialize(event_windows(features, ground_truth(spark, data_dir)).withColumn("held_out", held_out(0)))
+    # A window's margins reach into its neighbours, so those must not be held out either.
+    detector = TransformerDetector.fit(windows.filter(~(held_out(-1) | held_out(0) | held_out(1))))
     detector.save(spark, _model_path(spark, output))
     return detector.score(windows, "held_out")
 

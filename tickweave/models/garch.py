@@ -96,16 +96,17 @@ def _search_in_chunks(squares: DataFrame, symbols: DataFrame, chunk_rows: int) -
     )
     sums = F.pandas_udf(chunk_sums, "array<double>")(F.struct("sequence", "models", "warm_up", "is_last"))
     outcome = F.pandas_udf(conclude, "models array<double>, best array<double>")("models", "sums")
-    state = symbols.select("symbol", F.lit(GRID.ravel()).alias("models"))
+    grid = F.lit(GRID.ravel())
+    state, tasks = symbols.withColumn("models", grid), chunks.withColumn("models", grid)
     for _ in range(SCORING_STEPS + 1):
         totals = (
-            join_per_key(chunks, state, "first_position", is_cheap=True)
-            .select("symbol", array_to_vector(sums).alias("sums"))
+            tasks.select("symbol", array_to_vector(sums).alias("sums"))
             .groupBy("symbol")
             .agg(vector_to_array(Summarizer.sum(F.col("sums"))).alias("sums"))
         )
-        stepped = state.join(totals, "symbol").select("symbol", outcome.alias("outcome"))
+        stepped = state.hint("merge").join(totals, "symbol").select("symbol", outcome.alias("outcome"))
         state = materialize(stepped.select("symbol", "outcome.*"))
+        tasks = join_per_key(chunks, state, "first_position", is_cheap=True)
     return state.select("symbol", "best")
 
 

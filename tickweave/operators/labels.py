@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.prices import ROWS_PER_BAR
-from tickweave.plans.intervals import CELL_WIDTH, cell_of, interval_cells, join_covering, mask_covers, touched_cells
+from tickweave.plans.intervals import (
+    CELL_WIDTH,
+    cell_mask,
+    cell_of,
+    expand_to_cells,
+    interval_cells,
+    join_covering,
+    mask_covers,
+)
 from tickweave.plans.lookups import join_per_key, salt
 from tickweave.plans.ordering import Ordering
 
@@ -54,7 +62,7 @@ def bars_with_labels(bars: DataFrame, labels: DataFrame, size: int = ROWS_PER_BA
     origin = F.col("cell") * size
     covered = F.least("last_idx", origin + (size - 1)) - F.greatest("first_idx", origin) + 1
     overlaps = (
-        touched_cells(as_intervals(labels), origins, size)
+        interval_cells(as_intervals(labels), origins, size)
         .withColumns({"covered_rows": covered, "bar_idx": F.col("cell")})
         .drop("start_idx", "end_idx", "first_idx", "last_idx", "cell")
     )
@@ -71,7 +79,7 @@ def bars_with_label_types(bars: DataFrame, labels: DataFrame, size: int = ROWS_P
     cells = interval_cells(as_intervals(labels), bars.select("symbol", F.explode(cell_starts).alias("idx")), width)
     marks = (
         cells.groupBy("symbol", "cell")
-        .agg(F.bit_count(F.bit_or("mask")).alias("_rows"), F.collect_set("label_type").alias("_types"))
+        .agg(F.bit_count(F.bit_or(cell_mask(width))).alias("_rows"), F.collect_set("label_type").alias("_types"))
         .groupBy("symbol", cell_of("cell", size // width).alias("bar_idx"))
         .agg(
             F.sum("_rows").alias("anomalous_rows"),
@@ -88,7 +96,7 @@ def ticks_with_label_types(series: DataFrame, labels: DataFrame) -> DataFrame:
     masks = (
         interval_cells(as_intervals(labels), series)
         .groupBy("symbol", "cell", "label_type")
-        .agg(F.bit_or("mask").alias("mask"))
+        .agg(F.bit_or(cell_mask()).alias("mask"))
         .groupBy("symbol", "cell")
         .agg(F.collect_list(F.struct("label_type", "mask")).alias("_masks"))
     )
@@ -125,7 +133,8 @@ def away_from_labels(candidates: DataFrame, labels: DataFrame, min_gap: int) ->
         "symbol", shifted("start_idx", -reach).alias("first_idx"), shifted("end_idx", reach).alias("last_idx")
     )
     starts = candidates.select("symbol", F.col("start_idx").alias("idx"))
-    masks = interval_cells(zones, starts).groupBy("symbol", "cell").agg(F.bit_or("mask").alias("_taken"))
+    cells, _ = expand_to_cells(zones, starts)
+    masks = cells.groupBy("symbol", "cell").agg(F.bit_or(cell_mask()).alias("_taken"))
     located = candidates.withColumn("cell", cell_of("start_idx"))
     checked = join_per_key(located, masks, "candidate_id", keys=("symbol", "cell"))
     return checked.filter(~mask_covers("_taken", "start_idx")).select(*candidates.columns)

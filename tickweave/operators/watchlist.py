@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.session import task_rows
+from tickweave.plans.lookups import sized_for_join
 
 OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
@@ -21,9 +21,7 @@ def watchlist_symbols(lines: DataFrame) -> DataFrame:
 def filter_watchlist(rows: DataFrame, watchlist: DataFrame, on: str = "symbol") -> DataFrame:
     """The rows, batch or stream, whose column `on` is exactly a symbol of the watchlist."""
     symbols = watchlist.select(F.col("symbol").alias("_subscribed"))
-    if symbols.count() <= task_rows(rows.sparkSession):
-        symbols = F.broadcast(symbols)
-    return rows.join(symbols, F.col(on) == F.col("_subscribed"), "left_semi")
+    return rows.join(sized_for_join(symbols, symbols.count()), F.col(on) == F.col("_subscribed"), "left_semi")
 
 
 def watchlist_activity(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:

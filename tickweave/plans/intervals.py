@@ -1,8 +1,8 @@
 """Joins between positions and intervals of the same symbol, as equi joins.
 
-Positions are grouped into cells of at most 64. An interval becomes one row per cell that it
-touches, with a bit mask of the positions it covers there. The join key (symbol, cell) spreads a
-hot symbol evenly, and masks of any number of intervals fold into one with `bit_or` before a shuffle.
+Positions are grouped into cells, and an interval becomes one row per cell that it touches. The join
+key (symbol, cell) spreads a hot symbol evenly. In cells of up to 64 positions, what an interval covers
+is a bit mask, and the masks of any number of intervals fold into one with `bit_or` before a shuffle.
 
 Points have the columns `symbol` and `idx`. Intervals have `symbol`, `first_idx` and `last_idx`,
 both ends included.
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import floor_div
+from tickweave.plans.lookups import sized_for_join
 from tickweave.plans.ordering import Ordering, latest, running_max
 
 CELL_WIDTH = 64
@@ -30,34 +31,34 @@ def mask_covers(mask: Column | str, position: Column | str = "idx") -> Column:
     return F.coalesce(F.getbit(mask, F.pmod(position, F.lit(CELL_WIDTH)).cast("int")) == 1, F.lit(False))
 
 
-def interval_cells(intervals: DataFrame, points: DataFrame, width: int = CELL_WIDTH) -> DataFrame:
-    """One row per interval and cell it touches, with `cell` and `mask` added.
-
-    Long intervals are expanded only to cells that hold one of `points`, so an open-ended interval
-    costs no more than the rows under it.
-    """
-    if not 1 <= width <= CELL_WIDTH:
-        raise ValueError(f"A cell holds 1 to {CELL_WIDTH} positions, not {width}.")
+def cell_mask(width: int = CELL_WIDTH) -> Column:
+    """The positions of its `cell` that an interval covers, as bits."""
     origin = F.col("cell") * width
     low = (F.greatest("first_idx", origin) - origin).cast("int")
     high = (F.least("last_idx", origin + (width - 1)) - origin).cast("int")
     ones = F.lit(-1).cast("bigint")
-    from_low = F.call_function("shiftleft", ones, low)
-    up_to_high = F.call_function("shiftrightunsigned", ones, 63 - high)
-    return touched_cells(intervals, points, width).withColumn("mask", from_low.bitwiseAND(up_to_high))
+    return F.call_function("shiftleft", ones, low).bitwiseAND(F.call_function("shiftrightunsigned", ones, 63 - high))
+
 
+def interval_cells(intervals: DataFrame, points: DataFrame, width: int = CELL_WIDTH) -> DataFrame:
+    """One row per interval and `cell` that it touches, sized for the join to the points."""
+    return sized_for_join(*expand_to_cells(intervals, points, width))
 
-def touched_cells(intervals: DataFrame, points: DataFrame, width: int) -> DataFrame:
-    """`interval_cells` without the masks, for cells of any width."""
+
+def expand_to_cells(intervals: DataFrame, points: DataFrame, width: int = CELL_WIDTH) -> tuple[DataFrame, float]:
+    """One row per interval and `cell` that it touches, and an upper bound on the number of those rows.
+
+    Long intervals are expanded only to cells that hold one of `points`, so an open-ended interval
+    costs no more than the rows under it. They find those cells through zones of a matching scale.
+    """
     intervals = intervals.filter(F.col("first_idx") <= F.col("last_idx"))
     first, last = cell_of("first_idx", width), cell_of("last_idx", width)
-    span_bits = F.log2(F.greatest(last.cast("double") - first, F.lit(1)))
-    scale = (F.floor(span_bits / FAN_OUT_BITS) * FAN_OUT_BITS).cast("int")
+    span = F.coalesce(F.try_subtract(last, first).cast("double") + 1, F.lit(2.0**63))
+    scale = (F.floor(F.log2(span) / FAN_OUT_BITS) * FAN_OUT_BITS).cast("int")
+    most_rows, scales = intervals.agg(F.zeroifnull(F.sum(span)), F.collect_set(F.nullifzero(scale))).first()
     short = intervals.filter(scale == 0).withColumn("cell", F.explode(F.sequence(first, last)))
-    long = intervals.withColumn("_scale", scale).filter(F.col("_scale") > 0)
-    scales = long.agg(F.collect_set("_scale")).first()[0]
     if not scales:
-        return short
+        return short, most_rows
 
     def zone(cell: Column) -> Column:
         return F.call_function("shiftright", cell, F.col("_scale"))
@@ -68,17 +69,22 @@ def touched_cells(intervals: DataFrame, points: DataFrame, width: int) -> DataFr
         .withColumn("_scale", F.explode(F.lit(scales)))
         .withColumn("_zone", zone(F.col("cell")))
     )
-    zones = long.withColumn("_zone", F.explode(F.sequence(zone(first), zone(last))))
+    zones = (
+        intervals.filter(scale > 0)
+        .withColumn("_scale", scale)
+        .withColumn("_zone", F.explode(F.sequence(zone(first), zone(last))))
+    )
     reached = zones.join(occupied, ["symbol", "_scale", "_zone"]).filter(F.col("cell").between(first, last))
-    return short.unionByName(reached.drop("_scale", "_zone"))
+    return short.unionByName(reached.drop("_scale", "_zone")), most_rows
 
 
 def mark_covered(points: DataFrame, intervals: DataFrame, **marks: Column) -> DataFrame:
     """Add one boolean per mark: whether an interval that meets its condition covers the point."""
+    mask = cell_mask()
     masks = (
         interval_cells(intervals, points)
         .groupBy("symbol", "cell")
-        .agg(*[F.bit_or(F.when(wanted, F.col("mask"))).alias(name) for name, wanted in marks.items()])
+        .agg(*[F.bit_or(F.when(wanted, mask)).alias(name) for name, wanted in marks.items()])
     )
     joined = points.withColumn("cell", cell_of()).join(masks, ["symbol", "cell"], "left")
     return joined.select(*points.columns, *[mask_covers(name).alias(name) for name in marks])
@@ -92,9 +98,9 @@ def join_covering(points: DataFrame, intervals: DataFrame, keep_uncovered: bool
     """
     cells = interval_cells(intervals, points)
     located = points.withColumn("cell", cell_of())
-    pairs = located.join(cells, ["symbol", "cell"]).filter(mask_covers("mask"))
+    pairs = located.join(cells, ["symbol", "cell"]).filter(F.col("idx").between(F.col("first_idx"), F.col("last_idx")))
     if keep_uncovered:
-        masks = cells.groupBy("symbol", "cell").agg(F.bit_or("mask").alias("mask"))
+        masks = cells.groupBy("symbol", "cell").agg(F.bit_or(cell_mask()).alias("mask"))
         uncovered = located.join(masks, ["symbol", "cell"], "left").filter(~mask_covers("mask"))
         pairs = pairs.unionByName(uncovered, allowMissingColumns=True)
     return pairs.drop("cell", "mask")

@@ -1,4 +1,4 @@
-"""Joins of many rows to a table with one row per key."""
+"""Joins that broadcast only what has been counted, and spread hot keys otherwise."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import floor_div
 from tickweave.plans.scratch import materialize
-from tickweave.session import task_rows
+from tickweave.session import broadcast_rows
 
 SALTS = 1 << 14
 ROWS_PER_SALT = 1 << 12
@@ -36,13 +36,21 @@ def join_per_key(
     Facts are stored before they are counted, unless computing them twice `is_cheap`.
     """
     facts = facts if is_cheap else materialize(facts)
-    if facts.count() <= task_rows(rows.sparkSession):
+    if facts.count() <= broadcast_rows(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(facts), keys, how)
     salted = rows.withColumn("_salt", salt(spread_by))
     copies = join_null_safe(salted.select(*keys, "_salt").distinct(), facts, keys)
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def sized_for_join(rows: DataFrame, most_rows: float) -> DataFrame:
+    """Have the next join broadcast rows that are known to be few, and shuffle them otherwise.
+
+    Spark's own estimate does not see how much an `explode` multiplies rows, so it must not decide.
+    """
+    return F.broadcast(rows) if most_rows <= broadcast_rows(rows.sparkSession) else rows.hint("merge")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi join in which null is a key like any other."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -1,4 +1,4 @@
-"""The Spark session used by the command line, and the library's one tuning setting."""
+"""The Spark session used by the command line, and the library's tuning settings."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.tickweave.taskRows"
 DEFAULT_TASK_ROWS = 250_000
+BROADCAST_ROWS_SETTING = "spark.tickweave.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,10 +40,15 @@ def build_session(
 
 
 def task_rows(spark: SparkSession) -> int:
-    """How many rows one task may sort alone, and how many a lookup table may broadcast."""
+    """How many rows one task may sort alone."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """How many rows the library may broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -30,7 +30,7 @@ SCHEMAS = {
 }
 
 SMALL_FILE_BYTES = 8 << 20
-BYTES_PER_PARSING_TASK = 384 << 10
+BYTES_PER_PARSING_TASK = 128 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for a table whose payloads are about to be parsed."""
+    """`read_table` for a table whose rows are about to be parsed or encoded."""
     return _spread(read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)).file_bytes())
 
 
@@ -67,4 +67,4 @@ def _spread(rows: DataFrame, file_bytes: int | None) -> DataFrame:
     if file_bytes is None or not 2 * BYTES_PER_PARSING_TASK <= file_bytes <= SMALL_FILE_BYTES:
         return rows
     tasks = min(file_bytes // BYTES_PER_PARSING_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, rows.columns[0])
+    return rows.repartition(tasks, *rows.columns[:2])
