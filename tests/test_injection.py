@@ -6,6 +6,7 @@ import csv
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import add_rows, assert_same, frame, query, tuples
@@ -156,6 +157,15 @@ def test_strict_scenarios_refuse_invalid_specs(spark):
         apply_scenario(series, for_every_symbol(series, [Anomaly("flash_crash", 10)]), strict=True)
 
 
+def test_holes_in_a_series_and_repeated_spec_ids_are_errors(spark):
+    series = series_of(spark, "A")
+    with pytest.raises(PySparkException, match="have holes"):
+        injection.inject_gap(series.filter("idx != 5"), 2)
+    twins = frame(spark, [(1, "A", "gap", 2), (1, "A", "fat_finger", 3)], "injection_specs")
+    with pytest.raises(Exception, match="its own spec_id"):
+        apply_scenario(series, twins).series.collect()
+
+
 def test_a_custom_shape_mixes_with_the_built_in_ones(spark):
     class Doubling(Shape):
         label_type = "doubling"

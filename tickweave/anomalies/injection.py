@@ -55,9 +55,9 @@ def apply_scenario(
 ) -> Injected:
     """Apply each symbol's specs in `spec_id` order, each to the result of the earlier ones.
 
-    Specs may overlap. Invalid ones are skipped and reported, or raise an error if `strict`. No task
-    ever holds more than `specs_per_fold` specs: where more than that run into each other, they are
-    applied in several passes, with the same result.
+    Specs may overlap. Invalid ones are skipped and reported, or raise an error if `strict`. At most
+    `specs_per_fold` specs are ever folded together: where more than that run into each other, they
+    are applied in several passes, with the same result.
     """
     planned = materialize(lay_out(check_specs(series, specs, shapes), shapes))
     rejected = planned.filter(F.col("status") != OK).select(*STATUS_COLUMNS)

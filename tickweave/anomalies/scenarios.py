@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.anomalies.shapes import SHAPES
+from tickweave.functions.numbers import floor_div
 from tickweave.operators.series import day_ranges, series_lengths
 
 
@@ -70,5 +71,5 @@ def at_midpoints(series: DataFrame, kind: str, min_rows: int = 1) -> DataFrame:
     """The specs for one anomaly in the middle of every series of at least `min_rows` rows."""
     long_enough = series_lengths(series).filter(F.col("series_rows") >= min_rows)
     return long_enough.withColumns(
-        {"spec_id": F.lit(0).cast("bigint"), "kind": F.lit(kind), "pos": F.shiftright("series_rows", 1)}
+        {"spec_id": F.lit(0).cast("bigint"), "kind": F.lit(kind), "pos": floor_div("series_rows", 2)}
     )

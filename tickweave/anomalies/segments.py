@@ -73,7 +73,7 @@ def _fold_groups(groups: DataFrame, shapes: Shapes) -> DataFrame:
         return F.when(writer == NO_WRITER, read["price"]).otherwise(written)
 
     traced = with_column_once(groups, "writers", find_writers(steps["start_idx"], steps["price_stop"]))
-    effects = [steps[name].alias(name) for name in (*EXTENTS, "volume_factor", "level")]
+    effects = [steps[name].alias(name) for name in ("spec_id", *EXTENTS, "volume_factor", "level")]
     return (
         with_column_once(traced, "units", F.zip_with("reads", "writers", unit_price))
         .select("symbol", "steps", fold(F.struct(*effects, "units")).alias("folded"))
@@ -134,6 +134,8 @@ def _fold(group) -> tuple[np.ndarray, ...]:
 
     The result describes the piece that ends at each breakpoint. The first is not touched by the group.
     """
+    if (group.spec_id[1:] == group.spec_id[:-1]).any():
+        raise ValueError("Each spec of a symbol needs its own spec_id.")
     points, slots = np.unique([getattr(group, name) for name in EXTENTS], return_inverse=True)
     scale, tail_factor, volume_factor = np.ones((3, len(points)))
     writer = np.full(len(points), NO_WRITER, dtype=np.int32)

@@ -77,6 +77,9 @@ class Shape:
         return self.stop(spec)
 
 
+# The built-in shapes follow. Each states its label text, its default parameters and its volume factor.
+
+
 class Gap(Shape):
     """A permanent jump by `pct`."""
 

@@ -21,6 +21,8 @@ Gradient = Callable[..., tuple[float, Weights]]
 
 # The moment decays and the stabiliser of Adam (Kingma and Ba, 2015).
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.99, 1e-8
+
+MIN_BATCHES_PER_PARTITION = 8
 WEIGHTS_SCHEMA = "name string, shape array<int>, values array<double>"
 
 
@@ -43,7 +45,7 @@ def fit(
     total = examples.count()
     if total == 0:
         return weights
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(total / (8 * batch_size)))
+    busy = min(spark.sparkContext.defaultParallelism, 2 + total // (MIN_BATCHES_PER_PARTITION * batch_size))
     shuffled = F.xxhash64(*examples.columns)
     shards = examples.repartition(max(busy, total // task_rows(spark)), shuffled).sortWithinPartitions(shuffled)
     shards = shards.select(*columns).persist()

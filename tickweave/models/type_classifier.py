@@ -13,9 +13,9 @@ from tickweave.operators.labels import as_intervals, shifted
 from tickweave.operators.series import log_return_over, positive_prices
 from tickweave.plans.intervals import join_covering
 from tickweave.plans.ordering import Ordering
-from tickweave.session import task_rows
 
 CONTEXT_ROWS = 20
+LABELS_PER_PARTITION = 100_000
 
 
 def distinct_intervals(labels: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def fit_classifier(described: DataFrame, trees: int = 60, seed: int = 42) -> Pip
     if total == 0:
         return None
     # A fixed layout makes the forest's own sampling repeatable.
-    partitions = 1 + 16 * total // task_rows(described.sparkSession)
+    partitions = 2 + total // LABELS_PER_PARTITION
     examples = _with_vector(described).repartition(partitions, "label_id").sortWithinPartitions("label_id")
     indexer = StringIndexer(inputCol="label_type", outputCol="label", stringOrderType="alphabetAsc")
     return Pipeline(stages=[indexer, RandomForestClassifier(numTrees=trees, maxDepth=8, seed=seed)]).fit(examples)

@@ -26,8 +26,13 @@ def assign_day(
 
 
 def series_lengths(series: DataFrame) -> DataFrame:
-    """`series_rows` per symbol."""
-    return series.groupBy("symbol").agg(F.count("*").alias("series_rows"))
+    """`series_rows` per symbol. If the rows have an `idx`, it must run from 0 without holes."""
+    rows = F.count("*")
+    if "idx" in series.columns:
+        is_dense = (F.min("idx") == 0) & (F.max("idx") == rows - 1)
+        complaint = F.format_string("The positions of symbol '%s' have holes or repeats; use index_rows.", "symbol")
+        rows = F.when(is_dense, rows).otherwise(F.raise_error(complaint))
+    return series.groupBy("symbol").agg(rows.alias("series_rows"))
 
 
 def day_ranges(series: DataFrame) -> DataFrame:

@@ -189,7 +189,7 @@ class Ordering:
     def _shared_out(self, rows: DataFrame) -> DataFrame:
         """The shuffle that the window needs anyway, sized by rows: frames cost more than their bytes suggest."""
         spark = rows.sparkSession
-        wanted = 1 + BLOCKS_PER_PARTITION * self.row_count // task_rows(spark)
+        wanted = 2 + BLOCKS_PER_PARTITION * self.row_count // task_rows(spark)
         return rows.repartition(min(wanted, shuffle_partitions(spark)), *self.block_keys)
 
     def _like(self, given: DataFrame, result: DataFrame) -> DataFrame:
