@@ -31,7 +31,9 @@ CHUNK_ROWS = 1 << 16
 
 GRID = np.array([(20 - alpha - beta, alpha, beta) for beta in range(20) for alpha in range(20 - beta)]) / 20
 STEP_LENGTHS = np.array([0, 2, 1, 0.4, 0.1])
-SCORING_STEPS = 6
+SCORING_STEPS = 7
+SMALLEST_GAIN = 1e-3
+MODELS_AT_ONCE = 30
 
 # The sums kept per model: log likelihood, next variance, three slopes and a 3 x 3 information matrix.
 SUMS = 14
@@ -63,14 +65,7 @@ def fit_garch(returns: DataFrame, min_returns: int = 100, chunk_rows: int = CHUN
 
 def _search_whole(squares: DataFrame, symbols: DataFrame) -> DataFrame:
     def search(sequences: pd.Series) -> pd.Series:
-        results = []
-        for sequence in sequences:
-            models, sums = GRID, _sums(sequence, GRID)
-            for _ in range(SCORING_STEPS):
-                models = _next_models(models, sums)
-                sums = _sums(sequence, models)
-            results.append(_best(models, sums))
-        return pd.Series(results)
+        return pd.Series([_search(sequence) for sequence in sequences])
 
     # Fitting costs far more than the bytes suggest, so the partitions are not left to be merged.
     partitions = shuffle_partitions(squares.sparkSession)
@@ -119,34 +114,42 @@ def _in_order() -> Column:
     return F.sort_array(F.collect_list(F.struct("idx", "square")))["square"].alias("sequence")
 
 
+def _search(squares: np.ndarray) -> np.ndarray:
+    """The whole search for one sequence; it ends early once no step improves on the best model."""
+    models, sums = GRID, _sums(squares, GRID)
+    for step in range(SCORING_STEPS):
+        models = _next_models(models, sums)
+        sums = _sums(squares, models)
+        if step and sums[:, 0].max() - sums[0, 0] < SMALLEST_GAIN:
+            break
+    return _best(models, sums)
+
+
 def _sums(squares: np.ndarray, models: np.ndarray, warm_up: int = 0, is_last: bool = True) -> np.ndarray:
-    """One row of `SUMS` per model. For a fixed beta the variance is linear in omega and alpha."""
+    """One row of `SUMS` per model. The grid only has to be ranked, so its slopes are left at 0."""
     sums = np.zeros((len(models), SUMS))
-    own = squares[warm_up:]
-    for beta in np.unique(models[:, 2]):
-        sharing = models[:, 2] == beta
-        pushes = np.zeros((3, len(squares) + 1))
-        pushes[0, 1:], pushes[1, 1:], pushes[2, 0] = 1, squares, 1
-        parts = _decay(pushes, beta)
-        parts_by_beta = _decay(np.hstack([np.zeros((3, 1)), parts[:, :-1]]), beta)
-        mix = np.column_stack([models[sharing, :2], np.ones(sharing.sum())])
-        variance = mix @ parts[:, warm_up:-1]
-        effects = np.stack(np.broadcast_arrays(*parts[:2, warm_up:-1], mix @ parts_by_beta[:, warm_up:-1]), axis=1)
-        effects /= variance[:, None]
-        surprise = own / variance
-        sums[sharing, 0] = -(np.log(variance) + surprise).sum(axis=1) / 2
-        sums[sharing, 1] = is_last * (mix @ parts[:, -1])
-        sums[sharing, 2:5] = (effects @ (surprise - 1)[:, :, None])[:, :, 0] / 2
-        sums[sharing, 5:] = (effects @ effects.swapaxes(1, 2)).reshape(-1, 9) / 2
+    later_rows, previous_squares = np.append(0, np.ones(len(squares))), np.append(0, squares)
+    for first in range(0, len(models), MODELS_AT_ONCE):
+        omega, alpha, beta = models[first : first + MODELS_AT_ONCE].T[:, :, None]
+        variance = _decay(np.where(later_rows, omega, 1) + alpha * previous_squares, beta)
+        own_variance, own_sums = variance[:, warm_up:-1], sums[first : first + MODELS_AT_ONCE]
+        surprise = squares[warm_up:] / own_variance
+        own_sums[:, 0] = -(np.log(own_variance) + surprise).sum(axis=1) / 2
+        own_sums[:, 1] = is_last * variance[:, -1]
+        if len(models) < len(GRID):
+            causes = np.broadcast_arrays(later_rows, previous_squares, later_rows * np.roll(variance, 1, axis=1))
+            effects = _decay(np.stack(causes), beta)[:, :, warm_up:-1] / own_variance
+            own_sums[:, 2:5] = np.einsum("pmt,mt->mp", effects, surprise - 1) / 2
+            own_sums[:, 5:] = np.einsum("pmt,qmt->mpq", effects, effects).reshape(-1, 9) / 2
     return sums
 
 
-def _decay(values: np.ndarray, beta: float) -> np.ndarray:
-    """Solve `y[t] = values[t] + beta * y[t - 1]` in place along each row, by doubling the reach."""
-    reach = 1
-    while reach < values.shape[1] and beta**reach > 1e-40:
-        values[:, reach:] += beta**reach * values[:, :-reach]
-        reach *= 2
+def _decay(values: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """Solve `y[t] = values[t] + beta * y[t - 1]` in place along the last axis, by doubling the reach."""
+    reach, weight = 1, beta
+    while reach < values.shape[-1] and weight.max() > 1e-30:
+        values[..., reach:] += weight * values[..., :-reach]
+        reach, weight = 2 * reach, weight * weight
     return values
 
 

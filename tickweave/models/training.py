@@ -7,14 +7,17 @@ averages the copies. Only the weights, a few thousand numbers, ever leave the ex
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.session import task_rows
+from tickweave.sources.folders import Folder
 
 Weights = dict[str, np.ndarray]
 Gradient = Callable[..., tuple[float, Weights]]
@@ -72,9 +75,12 @@ def random_matrix(generator: np.random.Generator, rows: int, columns: int) -> np
 
 
 def save_weights(spark: SparkSession, weights: Weights, path: str) -> None:
-    """Store named arrays as a new Parquet table."""
+    """Store named arrays as a new Parquet table, which appears only once it is complete."""
     rows = [(name, list(array.shape), array.ravel().tolist()) for name, array in weights.items()]
-    spark.createDataFrame(rows, WEIGHTS_SCHEMA).repartition(1).write.parquet(path)
+    parent, name = posixpath.split(path.rstrip("/"))
+    table = spark.createDataFrame(pa.table(list(zip(*rows)), ["name", "shape", "values"]), WEIGHTS_SCHEMA)
+    if not Folder(spark, parent or ".").write_once(name, table.coalesce(1)):
+        raise FileExistsError(path)
 
 
 def load_weights(spark: SparkSession, path: str) -> Weights:
