@@ -36,13 +36,12 @@ def with_fields(rows: DataFrame, name: str, text: Column, fields: Mapping[str, s
     null and leaves the others intact; of a repeated name the last one counts. A flat, well-typed
     object is parsed once. Only the rare other texts get a second, more careful reading.
     """
-    schema = ", ".join(f"`{field}` {data_type}" for field, data_type in {**fields, "_corrupt": "string"}.items())
-    parsed = rows.withColumn(name, F.from_json(text, schema, {**STRICT, "columnNameOfCorruptRecord": "_corrupt"}))
-    quick = F.col(name)
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
-    trusted = quick["_corrupt"].isNull() & ends_at_first_brace & F.is_valid_utf8(text)
-    checked = F.when(trusted, quick.dropFields("_corrupt")).otherwise(_parse_mixed(text, fields))
-    return with_column_once(parsed, name, checked)
+    fields = {**fields, "_corrupt": "string"}
+    schema = ", ".join(f"`{field}` {data_type}" for field, data_type in fields.items())
+    quick = F.from_json(text, schema, {**STRICT, "columnNameOfCorruptRecord": "_corrupt"})
+    flawless = F.get(F.filter(F.array(quick), lambda parsed: parsed["_corrupt"].isNull()), 0)
+    trusted = F.when(_ends_at_first_brace(text) & F.is_valid_utf8(text), flawless)
+    return with_column_once(rows, name, F.coalesce(trusted, _parse_mixed(text, fields)))
 
 
 def string_field(text: Column, name: str) -> Column:
@@ -71,6 +70,12 @@ def to_json_with_nulls(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
+def _ends_at_first_brace(text: Column) -> Column:
+    """Whether the only closing brace is the last byte, which rules out junk after an object."""
+    all_but_last = F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    return text.endswith("}") & ~all_but_last.contains("}")
+
+
 def _when_whole(text: Column, data_type: str, result: Callable[[Column], Column]) -> Column:
     """Parse the text as the first element of `[text,null]`, so that trailing junk is an error."""
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STRICT)
