@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
-from tickweave.session import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING, build_session
+from tests.support import TINY_TASKS, settings
+from tickweave.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -43,9 +43,7 @@ def large_dir() -> str:
 
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths meant for huge ones: cut keys and salted joins."""
-    limits = {TASK_ROWS_SETTING: "4", BROADCAST_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    with settings(spark, TINY_TASKS):
         yield
 
 

@@ -16,10 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickweave.session import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING
 from tickweave.sources.tables import SCHEMAS
 
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
+# These make small inputs take the paths meant for huge ones: cut keys and shuffled or salted joins.
+TINY_TASKS = {TASK_ROWS_SETTING: "4", BROADCAST_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(seconds: float) -> datetime:
     """A time so many seconds into 2024."""
@@ -69,7 +75,7 @@ def query(folder: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def tuples(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
+def tuples(result: Rows) -> list[tuple]:
     """The rows of any kind of result, with all times in UTC."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
@@ -78,7 +84,7 @@ def tuples(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     return [tuple(_in_utc(value) for value in row) for row in result]
 
 
-def assert_same(actual: DataFrame | Iterable[Sequence], expected: DataFrame | pa.Table | Iterable[Sequence]) -> None:
+def assert_same(actual: Rows, expected: Rows) -> None:
     """Both hold the same rows in any order. Floats may differ by one part in a billion."""
     if isinstance(actual, DataFrame) and isinstance(expected, pa.Table):
         assert actual.columns == expected.column_names

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same, plan_of, query, settings
+from tests.support import TINY_TASKS, assert_same, plan_of, query, settings
 from tickweave.jobs.catalog import all_jobs
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
@@ -23,17 +25,43 @@ def statement(job) -> str | None:
 STATED = [pytest.param(job, id=name) for name, job in all_jobs().items() if statement(job)]
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_on_the_sample_tables(spark, data_dir, job):
-    result = job(spark, data_dir)
-    assert_same(result, query(data_dir, statement(job)))
-    plan = plan_of(result)
+def run_side_by_side(request, spark, folder) -> dict[Callable, Future]:
+    """The rows and plan of each selected job that uses the fixture. Small jobs leave most cores idle."""
+
+    def run(job):
+        result = job(spark, folder)
+        return result.toArrow(), plan_of(result)
+
+    jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, data_dir):
+    return run_side_by_side(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    unusual = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, {**TINY_TASKS, **unusual}):
+        return run_side_by_side(request, spark, awkward_dir)
+
+
+def check(outcome: Future, expected) -> None:
+    rows, plan = outcome.result()
+    assert rows.column_names == expected.column_names
+    assert len(expected) > 0
+    assert_same(rows, expected)
     assert [name for name in UNSCALABLE_OPERATORS if name in plan] == []
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_on_awkward_tables_with_cut_keys_in_another_time_zone(spark, awkward_dir, tiny_tasks, job):
-    expected = query(awkward_dir, statement(job))
-    assert len(expected) > 0
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.shuffle.partitions": "3"}):
-        assert_same(job(spark, awkward_dir), expected)
+def test_on_the_sample_tables(on_samples, data_dir, job):
+    check(on_samples[job], query(data_dir, statement(job)))
+
+
+@pytest.mark.parametrize("job", STATED)
+def test_on_awkward_tables_with_cut_keys_in_another_time_zone(on_awkward, awkward_dir, job):
+    check(on_awkward[job], query(awkward_dir, statement(job)))

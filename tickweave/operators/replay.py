@@ -84,7 +84,7 @@ def split_passes(records: DataFrame) -> DataFrame:
         .distinct()
     )
     ordering = Ordering(keyed.withColumn("symbol", key_text()), order=("record_ts", "offset_no"))
-    linked = ordering.running(ordering.blocked(rows), _previous=latest(F.col("idx")).before())
+    linked = ordering.running(ordering.blocked(ordering.staged(rows)), _previous=latest(F.col("idx")).before())
     restarts = F.when(F.col("idx") <= F.col("_previous"), 1).otherwise(0)
     passes = (
         ordering.running(linked, pass_no=running_sum(restarts))
