@@ -122,7 +122,11 @@ def test_interval_joins_equal_a_comparison_of_all_pairs(spark):
         for symbol, idx in points
     }
     pairs = [(*point, *ends) for point, found in covers.items() for ends in found or [(None, None)]]
-    assert_same(join_covering(left, right, keep_uncovered=True), pairs)
+    for limit, crowded in (("100000", False), ("100", True)):
+        with settings(spark, {TASK_ROWS_SETTING: limit}):
+            joined = join_covering(left, right, keep_uncovered=True)
+        assert ("bit_or" in plan_of(joined)) == crowded
+        assert_same(joined, pairs)
     assert_same(mark_covered(left, right, hit=F.lit(True)), [(*point, bool(found)) for point, found in covers.items()])
 
 

@@ -43,8 +43,7 @@ class BarTable:
         fresh = materialize(time_bars(ticks, self._width, extra=[tick_count(), *offsets]).withColumns(origin))
         days = fresh.agg(F.collect_set("epoch_day")).first()[0]
         merged = (
-            self._table.read(STORED_BAR_SCHEMA)
-            .filter(F.col("epoch_day").isin(days))
+            self._table.read(STORED_BAR_SCHEMA, days)
             .unionByName(fresh)
             .groupBy("epoch_day", "symbol", "window_start", "window_end")
             .agg(
@@ -55,6 +54,7 @@ class BarTable:
             )
         )
         self._table.commit(merged, label)
+        self._table.trim()
         return True
 
     def read(self) -> DataFrame:

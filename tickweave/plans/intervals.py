@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickweave.functions.numbers import floor_div
 from tickweave.plans.lookups import sized_for_join
 from tickweave.plans.ordering import Ordering, latest, running_max
+from tickweave.session import task_rows
 
 CELL_WIDTH = 64
 FAN_OUT_BITS = 8
@@ -93,17 +94,22 @@ def mark_covered(points: DataFrame, intervals: DataFrame, **marks: Column) -> Da
 def join_covering(points: DataFrame, intervals: DataFrame, keep_uncovered: bool = False) -> DataFrame:
     """One row per point and interval that covers it, and optionally one per uncovered point.
 
-    The uncovered points come from a separate anti join. An outer join would do both at once, but
-    adaptive execution can split a cell that is crowded with intervals only in an inner join.
+    Adaptive execution can split a cell that is crowded with intervals in an inner join, but not in
+    an outer one. If there is such a cell, the uncovered points are therefore found separately.
     """
-    cells = interval_cells(intervals, points)
-    located = points.withColumn("cell", cell_of())
-    pairs = located.join(cells, ["symbol", "cell"]).filter(F.col("idx").between(F.col("first_idx"), F.col("last_idx")))
-    if keep_uncovered:
-        masks = cells.groupBy("symbol", "cell").agg(F.bit_or(cell_mask()).alias("mask"))
-        uncovered = located.join(masks, ["symbol", "cell"], "left").filter(~mask_covers("mask"))
-        pairs = pairs.unionByName(uncovered, allowMissingColumns=True)
-    return pairs.drop("cell", "mask")
+    cells, most_rows = expand_to_cells(intervals, points)
+    right = sized_for_join(cells.withColumnRenamed("symbol", "_symbol"), most_rows)
+    covers = [
+        F.col("symbol") == F.col("_symbol"),
+        cell_of() == F.col("cell"),
+        F.col("idx").between(F.col("first_idx"), F.col("last_idx")),
+    ]
+    if keep_uncovered and _has_crowded_cell(cells, most_rows):
+        uncovered = mark_covered(points, intervals, _covered=F.lit(True)).filter(~F.col("_covered"))
+        pairs = points.join(right, covers).unionByName(uncovered.drop("_covered"), allowMissingColumns=True)
+    else:
+        pairs = points.join(right, covers, "left" if keep_uncovered else "inner")
+    return pairs.drop("_symbol", "cell")
 
 
 def link_intervals(
@@ -115,3 +121,8 @@ def link_intervals(
     opens_group = F.col("_reach").isNull() | (F.col(start) > F.col("_reach"))
     linked = ordering.running(swept, group_start=latest(F.when(opens_group, F.col(start))))
     return linked.select(*intervals.columns, "group_start")
+
+
+def _has_crowded_cell(cells: DataFrame, most_rows: float) -> bool:
+    limit = task_rows(cells.sparkSession) / CELL_WIDTH
+    return most_rows > limit and not cells.groupBy("symbol", "cell").count().filter(F.col("count") > limit).isEmpty()

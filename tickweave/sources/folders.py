@@ -40,12 +40,11 @@ class Folder:
         """Make the folder unless it is there already."""
         self._files.mkdirs(self._location)
 
-    def names(self, prefix: str) -> list[str]:
-        """The sorted names of the entries that start with `prefix`."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._location))
-        return sorted(name for name in names if name.startswith(prefix))
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths, relative to this folder, that match a glob pattern."""
+        found = self._files.globStatus(Folder(self.spark, f"{escape_glob(self.path)}/{pattern}")._location)
+        levels = pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-levels:]) for status in found or ())
 
     def write_once(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Store the rows as the child `name` unless it exists; tell whether they were written.

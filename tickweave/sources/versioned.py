@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,9 +40,9 @@ class VersionedTable:
             raise RuntimeError(f"Another writer is updating {self._folder.path}.")
         self._written_here.append(name)
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current content. A table that may still be empty needs its `schema`."""
-        spark, paths = self._folder.spark, self._current_paths()
+    def read(self, schema: StructType | str | None = None, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The current content, or that of some `partitions`. Where it may be empty, give its `schema`."""
+        spark, paths = self._folder.spark, self._current_paths(partitions)
         if not paths and schema is None:
             raise FileNotFoundError(f"No version has been committed to {self._folder.path}.")
         if not paths:
@@ -51,22 +52,22 @@ class VersionedTable:
 
     def trim(self, keep: int = 3) -> None:
         """Remove superseded versions that this object wrote, but for the newest `keep`."""
-        in_use = self._current_paths()
-        for name in self._written_here[: -max(keep, 1)]:
+        older = self._written_here[: -max(keep, 1)]
+        in_use = self._current_paths() if older else []
+        for name in older:
             version = self._folder.child(name)
             if not any(path.startswith(version.path) for path in in_use):
                 version.remove()
                 self._written_here.remove(name)
 
     def _versions(self) -> list[str]:
-        return self._folder.names(VERSION_PREFIX)
+        return self._folder.matching(f"{VERSION_PREFIX}*")
 
-    def _current_paths(self) -> list[str]:
+    def _current_paths(self, partitions: Sequence[int] | None = None) -> list[str]:
         if not self._partition_by:
-            return [f"{self._folder.path}/{name}" for name in self._versions()[-1:]]
-        newest = {
-            partition: f"{self._folder.path}/{name}/{partition}"
-            for name in self._versions()
-            for partition in self._folder.child(name).names(f"{self._partition_by[0]}=")
-        }
-        return list(newest.values())
+            current = self._versions()[-1:]
+        else:
+            values = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
+            stored = self._folder.matching(f"{VERSION_PREFIX}*/{self._partition_by[0]}={values}")
+            current = {path.split("/")[1]: path for path in stored}.values()
+        return [f"{self._folder.path}/{path}" for path in current]
