@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, assert_same, frame, query, tuples
+from tests.support import add_rows, assert_same, frame, plan_of, query, settings, tuples
 from tickweave.anomalies import injection
 from tickweave.anomalies.injection import apply_scenario
 from tickweave.anomalies.scenarios import STANDARD_SCENARIO, Anomaly, for_every_symbol
@@ -17,6 +17,8 @@ from tickweave.anomalies.shapes import SHAPES, Shape
 from tickweave.jobs import injection as jobs
 from tickweave.jobs import injection_sql
 from tickweave.jobs.inputs import stored_series
+from tickweave.plans.scratch import materialize
+from tickweave.session import BROADCAST_ROWS_SETTING
 from tickweave.sources.tables import SCHEMAS, read_table
 
 PRICES = "100 102 100 80 105 125 120 110 200 160 150 100"
@@ -151,6 +153,15 @@ def test_one_anomaly_for_every_series(spark):
         injection.inject_gap(series_of(spark, "A"), 2, drop=0.1)
 
 
+def test_a_few_anomalies_do_not_shuffle_a_long_series(spark):
+    series = spark.range(20_000).select(F.lit("A").alias("symbol"), F.col("id").alias("idx"))
+    series = materialize(series.withColumns({"price": F.lit(2.0), "volume": F.lit(1.0)}))
+    with settings(spark, {BROADCAST_ROWS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        injected = injection.inject_gap(series, 15_000).series
+        assert "SortMergeJoin" not in plan_of(injected)
+    assert_same(injected.groupBy("price").count(), [(2, 15_000), (3, 5_000)])
+
+
 def test_strict_scenarios_refuse_invalid_specs(spark):
     series = series_of(spark, "A")
     with pytest.raises(ValueError, match="too_long"):

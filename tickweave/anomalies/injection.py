@@ -23,7 +23,7 @@ from tickweave.plans.intervals import link_intervals
 from tickweave.plans.lookups import sized_for_join
 from tickweave.plans.ordering import Ordering
 from tickweave.plans.scratch import materialize
-from tickweave.session import task_rows
+from tickweave.session import broadcast_rows, task_rows
 
 # Clusters of touching injections that begin within the same stretch are folded together.
 GROUP_STRETCH = 4096
@@ -40,9 +40,10 @@ class Injected(NamedTuple):
 
 
 class _Size(NamedTuple):
-    """How many specs were accepted, and how many overlay cells their series have."""
+    """The accepted specs in all and in the symbol with the most, and the overlay cells of their series."""
 
     specs: int
+    most_per_symbol: int
     cells: int
 
 
@@ -92,7 +93,7 @@ inject_closing_imbalance = partial(inject, "closing_imbalance")
 def _measure(injections: DataFrame) -> _Size:
     symbols = injections.groupBy("symbol").agg(F.count("*").alias("specs"), F.max("series_rows").alias("rows"))
     cells = floor_div("rows", OVERLAY_CELL) + 1
-    return _Size(*symbols.agg(F.zeroifnull(F.sum("specs")), F.zeroifnull(F.sum(cells))).first())
+    return _Size(*(value or 0 for value in symbols.agg(F.sum("specs"), F.max("specs"), F.sum(cells)).first()))
 
 
 def _passes(injections: DataFrame, spec_count: int, specs_per_fold: int) -> Iterator[DataFrame]:
@@ -114,23 +115,31 @@ def _passes(injections: DataFrame, spec_count: int, specs_per_fold: int) -> Iter
         yield queued.filter(F.col("turn").between(first, first + specs_per_fold - 1))
 
 
-def _overlay(series: DataFrame, segments: DataFrame, shapes: Shapes, size: _Size) -> DataFrame:
-    """Apply to each row the segment that holds it, found by an equi join on cells of a fixed width."""
+def _join_segments(series: DataFrame, segments: DataFrame, size: _Size) -> DataFrame:
+    """Give each row the columns of the segment that holds it, prefixed with an underscore.
+
+    If every symbol has just a few segments, they are broadcast and the series is not shuffled,
+    however long it is. Otherwise rows and segments meet in cells of a fixed width.
+    """
+    spark, idx = series.sparkSession, F.col("idx")
+    segments = segments.toDF(*[f"_{name}" for name in segments.columns])
+    holds = [F.col("symbol") == F.col("_symbol"), idx.between(F.col("_first_idx"), F.col("_last_idx"))]
+    is_sparse = len(EXTENTS) * size.most_per_symbol <= OVERLAY_CELL
+    if is_sparse and (len(EXTENTS) + 1) * size.specs <= broadcast_rows(spark):
+        return series.join(F.broadcast(segments), holds, "left")
+    first, last = (floor_div(end, OVERLAY_CELL) for end in ("_first_idx", "_last_idx"))
+    cells = explode_range(segments, "_cell", first, last, share_by="_symbol" if size.cells > task_rows(spark) else None)
     # Every row of `cells` begins either at a breakpoint of a spec or at the edge of a cell.
-    most_cells = len(EXTENTS) * size.specs + size.cells
-    first, last = (floor_div(end, OVERLAY_CELL) for end in ("first_idx", "last_idx"))
-    cells = explode_range(segments, "cell", first, last, share_out=size.cells > task_rows(series.sparkSession))
-    cells = sized_for_join(cells.toDF(*[f"_{name}" for name in cells.columns]), most_cells)
+    cells = sized_for_join(cells, len(EXTENTS) * size.specs + size.cells)
+    return series.join(cells, [*holds, floor_div(idx, OVERLAY_CELL) == F.col("_cell")], "left")
+
+
+def _overlay(series: DataFrame, segments: DataFrame, shapes: Shapes, size: _Size) -> DataFrame:
     idx, spec = F.col("idx"), F.col("_spec")
-    holds = [
-        F.col("symbol") == F.col("_symbol"),
-        floor_div(idx, OVERLAY_CELL) == F.col("_cell"),
-        idx.between(F.col("_first_idx"), F.col("_last_idx")),
-    ]
     unit = F.when(spec.isNull(), F.col("price")).otherwise(relative_price(shapes, spec, idx))
     changed = {
         "price": unit * F.coalesce("_scale", F.lit(1.0)),
         "volume": F.col("volume") * F.coalesce("_volume_factor", F.lit(1.0)),
         "label_count": F.col("label_count") + F.zeroifnull("_label_count"),
     }
-    return series.join(cells, holds, "left").withColumns(changed).select(*series.columns)
+    return _join_segments(series, segments, size).withColumns(changed).select(*series.columns)

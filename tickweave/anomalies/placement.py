@@ -13,8 +13,11 @@ from tickweave.anomalies.shapes import SHAPES
 from tickweave.anomalies.specs import check_specs, lay_out
 from tickweave.operators.labels import sort_labels
 from tickweave.operators.series import day_ranges, series_lengths
+from tickweave.plans.chunks import share_out
+from tickweave.plans.lookups import sized_for_join
 from tickweave.plans.ordering import first_per_key
 from tickweave.plans.scratch import materialize
+from tickweave.session import shuffle_partitions
 
 # Each wanted anomaly gets 30 attempts. Starts keep clear of a series' first 20 and last 60 rows.
 ATTEMPTS_PER_ANOMALY = 30
@@ -25,6 +28,7 @@ DEFAULT_COUNT = 8
 DEFAULT_MIN_GAP = 30
 DEFAULT_SEED = 42
 
+CLOSING_KIND = "closing_imbalance"
 PLACEMENT_COLUMNS = ("attempt_no", "kind", "drawn_start", "label_type", "start_idx", "end_idx")
 
 
@@ -61,7 +65,9 @@ def random_attempts(
         "kind": F.get(F.lit(list(kinds)), draw("kind", F.lit(len(kinds))).cast("int")),
         "drawn_start": LEAD_IN + draw("start", F.greatest(room, F.lit(1))),
     }
-    return series_lengths(series).filter(room > 0).withColumn("attempt_no", F.explode(numbers)).withColumns(draws)
+    # One small row per symbol is about to become hundreds, so the symbols are spread over all tasks first.
+    symbols = series_lengths(series).filter(room > 0).repartition(shuffle_partitions(series.sparkSession), "symbol")
+    return symbols.withColumn("attempt_no", F.explode(numbers)).withColumns(draws)
 
 
 def place(
@@ -75,8 +81,9 @@ def place(
     list of a symbol's attempts and never its rows.
     """
     in_range = F.col("drawn_start").between(LEAD_IN, F.col("series_rows") - LEAD_OUT - 1)
-    usable = attempts.filter(F.col("kind").isin(list(SHAPES)) & in_range)
-    laid_out = lay_out(check_specs(series, _with_position(series, usable)))
+    usable = materialize(attempts.filter(F.col("kind").isin(list(SHAPES)) & in_range))
+    total, closings = usable.agg(F.count("*"), F.count_if(F.col("kind") == CLOSING_KIND)).first()
+    laid_out = lay_out(check_specs(series, share_out(_with_position(series, usable, closings), total, "symbol")))
     passed_on = [name for name in attempts.columns if name not in ("symbol", *PLACEMENT_COLUMNS)]
     queue = F.col("_queue")
 
@@ -114,10 +121,11 @@ def inject_random(
     return inject_placed(series, place(series, random_attempts(series, count, kinds, seed), count, min_gap))
 
 
-def _with_position(series: DataFrame, attempts: DataFrame) -> DataFrame:
+def _with_position(series: DataFrame, attempts: DataFrame, closings: int) -> DataFrame:
     """Add `pos`: the drawn start, or for a closing imbalance the last position of that row's day."""
-    closes = F.col("kind") == "closing_imbalance"
+    closes = F.col("kind") == CLOSING_KIND
     days = series.select("symbol", F.col("idx").alias("drawn_start"), "day_no")
     ends = day_ranges(series).select("symbol", "day_no", F.col("day_end").alias("pos"))
-    moved = attempts.filter(closes).join(days, ["symbol", "drawn_start"]).join(ends, ["symbol", "day_no"])
+    dated = sized_for_join(attempts.filter(closes), closings).join(days, ["symbol", "drawn_start"])
+    moved = dated.join(ends, ["symbol", "day_no"])
     return attempts.filter(~closes).withColumn("pos", F.col("drawn_start")).unionByName(moved.drop("day_no"))

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tickweave.anomalies.shapes import Shapes, relative_price
 from tickweave.functions.evaluation import with_column_once
+from tickweave.plans.chunks import share_out
+from tickweave.plans.lookups import sized_for_join
 from tickweave.plans.ordering import Ordering, latest, running_product
 
 EXTENTS = ("start_idx", "price_stop", "volume_stop", "end_idx")
@@ -43,7 +45,8 @@ def segments_of(series: DataFrame, injections: DataFrame, shapes: Shapes, spec_c
     remainders = injections.groupBy("symbol").agg(
         (F.max("series_rows") + 1).alias("until"), *[F.lit(value).alias(name) for name, value in untouched.items()]
     )
-    pieces = _fold_groups(_gather(series, injections), shapes).unionByName(remainders, allowMissingColumns=True)
+    folded = _fold_groups(_gather(series, injections, spec_count), shapes)
+    pieces = folded.unionByName(remainders, allowMissingColumns=True)
     ordering = Ordering(injections.withColumn("until", F.col("start_idx")), ("until",), row_count=spec_count)
     chained = ordering.running(
         ordering.staged(pieces),
@@ -84,7 +87,7 @@ def _fold_groups(groups: DataFrame, shapes: Shapes) -> DataFrame:
     )
 
 
-def _gather(series: DataFrame, injections: DataFrame) -> DataFrame:
+def _gather(series: DataFrame, injections: DataFrame, spec_count: int) -> DataFrame:
     """One row per group: its `steps` in order of application, and two `reads` of the series per step."""
     spec = F.col("spec").withField("start", F.col("start_idx")).withField("stop", F.col("price_stop"))
     step = F.struct("spec_id", *EXTENTS, "volume_factor", "level", spec.alias("spec"))
@@ -100,8 +103,9 @@ def _gather(series: DataFrame, injections: DataFrame) -> DataFrame:
     )
     # A stop past the last row reads as 0, which means that there is nothing to rescale.
     price = F.when(F.col("at") == F.col("idx"), F.col("price")).otherwise(0.0).alias("price")
+    found = sized_for_join(wanted, 2 * spec_count).join(series.select("symbol", "idx", "price"), ["symbol", "idx"])
     return (
-        wanted.join(series.select("symbol", "idx", "price"), ["symbol", "idx"])
+        share_out(found, 2 * spec_count, "symbol", "group")
         .groupBy("symbol", "group")
         .agg(
             F.sort_array(F.collect_list("step")).alias("steps"),

@@ -81,8 +81,8 @@ def unusual_volumes(series: DataFrame, lookback: int = 60, surge: float = 4, dro
     volumes = series.filter(F.col("volume").isNotNull()).select("symbol", "idx", "volume")
     rows = Ordering(volumes).sliding(volumes, baseline, before=lookback).filter(F.col("baseline") > 0)
     finding = F.when(F.col("ratio") >= surge, "surge").when(F.col("ratio") <= drought, "drought")
-    judged = rows.withColumn("ratio", F.try_divide("volume", "baseline")).withColumn("finding", finding)
-    return judged.filter(F.col("finding").isNotNull())
+    compared = rows.withColumn("ratio", F.try_divide("volume", "baseline")).withColumn("finding", finding)
+    return compared.filter(F.col("finding").isNotNull())
 
 
 def weighted_volatility(series: DataFrame, decay: float = 0.94, threshold: float = 4) -> DataFrame:

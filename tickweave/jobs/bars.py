@@ -36,7 +36,7 @@ def continuous_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute volume-weighted prices per minute and for the day so far, to judge prints against."""
+    """Compute volume-weighted prices per minute and for the day so far, to compare prints with."""
     return market.vwap_by_minute(keyed_ticks(spark, data_dir))
 
 

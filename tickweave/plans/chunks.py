@@ -1,4 +1,4 @@
-"""Chunks of a fixed number of rows, for calculations that need densely numbered sequences."""
+"""Dividing work into pieces of a known size: chunks of positions, ranges and partitions."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from tickweave.functions.numbers import floor_div
 from tickweave.session import shuffle_partitions
 
 RANGE_PIECE = 2048
+COSTLY_ROWS_PER_TASK = 16_000
 
 
 def into_chunks(rows: DataFrame, position: str, size: int, before: int = 0, after: int = 0) -> DataFrame:
@@ -23,13 +24,23 @@ def into_chunks(rows: DataFrame, position: str, size: int, before: int = 0, afte
     return chunked.withColumn("slot", (at - F.col("chunk") * size).cast("int"))
 
 
-def explode_range(rows: DataFrame, name: str, first: Column, last: Column, share_out: bool = False) -> DataFrame:
+def explode_range(rows: DataFrame, name: str, first: Column, last: Column, share_by: str | None = None) -> DataFrame:
     """One row per integer from `first` to `last`, which must not be lower.
 
-    Ranges are expanded in two steps to keep the arrays short. With `share_out`, a shuffle between
-    the steps spreads a very long range over all tasks.
+    Ranges are expanded in two steps to keep the arrays short. If `share_by` names the key column, a
+    shuffle between the steps spreads a very long range over all tasks.
     """
     pieces = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(RANGE_PIECE))))
-    if share_out:
-        pieces = pieces.repartition(shuffle_partitions(rows.sparkSession), "symbol", name)
+    if share_by:
+        pieces = pieces.repartition(shuffle_partitions(rows.sparkSession), share_by, name)
     return pieces.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + (RANGE_PIECE - 1), last))))
+
+
+def share_out(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """The shuffle that a window or grouping on `keys` needs anyway, sized by the number of rows.
+
+    Adaptive execution merges partitions by their bytes, which leaves cores idle when rows are small
+    but costly to process.
+    """
+    wanted = 2 + row_count // COSTLY_ROWS_PER_TASK
+    return rows.repartition(min(wanted, shuffle_partitions(rows.sparkSession)), *keys)

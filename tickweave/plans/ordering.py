@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.evaluation import with_column_once
 from tickweave.functions.numbers import hash_fraction
+from tickweave.plans.chunks import share_out
 from tickweave.plans.lookups import join_null_safe
 from tickweave.plans.scratch import materialize
 from tickweave.session import shuffle_partitions, task_rows
@@ -176,22 +177,16 @@ class Ordering:
         It may look at most `before` rows back and `after` rows ahead, nested lags included.
         """
         if not self.is_cut:
-            return compute(self._shared_out(rows), self.window)
+            return compute(share_out(rows, self.row_count, *self.block_keys), self.window)
         blocked = self.blocked(rows)
         padded = blocked.withColumn("_borrowed", F.lit(False))
         for reach, inward in ((before, F.desc), (after, F.asc)):
             if reach:
                 lent = self._edge_copies(blocked, reach, [inward(name) for name in self.order])
                 padded = padded.unionByName(lent.withColumn("_borrowed", F.lit(True)))
-        computed = compute(self._shared_out(padded), self.window)
+        computed = compute(share_out(padded, self.row_count, *self.block_keys), self.window)
         return self._like(rows, computed.filter(~F.col("_borrowed")).drop("_borrowed"))
 
-    def _shared_out(self, rows: DataFrame) -> DataFrame:
-        """The shuffle that the window needs anyway, sized by rows: frames cost more than their bytes suggest."""
-        spark = rows.sparkSession
-        wanted = 2 + BLOCKS_PER_PARTITION * self.row_count // task_rows(spark)
-        return rows.repartition(min(wanted, shuffle_partitions(spark)), *self.block_keys)
-
     def _like(self, given: DataFrame, result: DataFrame) -> DataFrame:
         return result if self._block in given.columns else result.drop(self._block)
 
