@@ -66,7 +66,8 @@ def random_attempts(
         "drawn_start": LEAD_IN + draw("start", F.greatest(room, F.lit(1))),
     }
     # One small row per symbol is about to become hundreds, so the symbols are spread over all tasks first.
-    symbols = series_lengths(series).filter(room > 0).repartition(shuffle_partitions(series.sparkSession), "symbol")
+    partitions = shuffle_partitions(series.sparkSession)
+    symbols = series_lengths(series).filter(room > 0).repartition(partitions, "symbol", "series_rows")
     return symbols.withColumn("attempt_no", F.explode(numbers)).withColumns(draws)
 
 
