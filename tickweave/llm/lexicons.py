@@ -20,6 +20,7 @@ from tickweave.llm.frames import stored
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡«»¿–—‘’“”„…"
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 ALL_WORDS = "*"
+LEAST_EVIDENCE = 6.0
 COUNT_SCHEMA = "term string, marked long, others long, texts long"
 
 
@@ -56,7 +57,7 @@ def mine_terms(examples: DataFrame, most: int, least_ratio: float = 10.0) -> lis
 
     A term must occur in two of them at least, and `least_ratio` times as often per word as in the others.
     The evidence is the log-likelihood ratio of these two rates against a common one. A text's repeats of a
-    word count once. Terms that only spell out a stronger stem are left out.
+    word count once. Of a stem and the terms that it covers, only the strongest is kept.
     """
     per_batch = examples.select("label", "text").mapInArrow(_term_counts, COUNT_SCHEMA)
     sums = [F.sum(name).alias(name) for name in per_batch.columns[1:]]
@@ -64,18 +65,23 @@ def mine_terms(examples: DataFrame, most: int, least_ratio: float = 10.0) -> lis
     totals = counts.filter(F.col("term") == ALL_WORDS).first()
     if not totals or not totals.others:
         return []
-    share, marked, others = totals.marked / (totals.marked + totals.others), F.col("marked"), F.col("others") + 0.5
+    # One more use among the others is assumed, so that a rare term cannot look perfect by luck.
+    share, marked, others = totals.marked / (totals.marked + totals.others), F.col("marked"), F.col("others") + 1
     own_share = marked / (marked + others)
     evidence = marked * F.log(own_share / share) + others * F.log((1 - own_share) / (1 - share))
     telling = counts.filter(marked / share >= least_ratio * others / (1 - share)).withColumn("evidence", evidence)
     ranked = telling.select("term", "evidence").orderBy(F.desc("evidence"), F.desc(F.length("term")), "term")
     chosen: list[tuple[str, float]] = []
     for term, strength in ranked.take(most * len(STEM_LENGTHS)):
-        if not any(other.endswith("*") and term.startswith(other[:-1]) for other, _ in chosen):
+        if strength >= LEAST_EVIDENCE and not any(_covers(term, other) or _covers(other, term) for other, _ in chosen):
             chosen.append((term, strength))
     return chosen[:most]
 
 
+def _covers(stem: str, term: str) -> bool:
+    return stem.endswith("*") and term.startswith(stem[:-1])
+
+
 def _places(values: pa.Array, among: Sequence[str]) -> np.ndarray:
     return pc.index_in(values, pa.array(among, values.type)).fill_null(-1).to_numpy()
 
