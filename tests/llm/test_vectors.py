@@ -93,20 +93,34 @@ def test_near_duplicates_equal_all_pairs(spark, tile_rows):
     random = np.random.default_rng(3)
     vectors = list(directions(random.standard_normal((60, 24)))[0])
     vectors += [at_cosine(random, unit, cosine) for unit in vectors[:20] for cosine in (0.9299, 0.9301)]
-    vectors += [at_cosine(random, vectors[0], 0.965) for _ in range(80)] + [vectors[1]] * 100
+    vectors += [at_cosine(random, vectors[0], cosine) for cosine in [0.965, 0.983, 0.995, 0.999] * 50]
+    vectors += [vectors[-1]] * 9 + [vectors[1]] * 100
     for _ in range(12):
         vectors.append(at_cosine(random, vectors[-1], 0.94))
     labels = [None if number % 17 == 5 else int(number % 7 == 3) for number in range(len(vectors))]
-    rows = [(number, (vector * [1, 1, 1e-200][number % 3]).tolist(), labels[number]) for number, vector in enumerate(vectors)]
+    scaled = np.array(vectors) * np.resize([1, 1, 1e-200], (len(vectors), 1))
+    rows = list(zip(range(len(vectors)), scaled.tolist(), labels))
     rows += [*((1000 + number, vector, 0) for number, vector in enumerate(UNUSABLE * 2)), *rows[:3]]
 
     close = np.argwhere(np.array(vectors) @ np.array(vectors).T >= 0.93).tolist()
     links = [(a, b) for a, b in close if a != b and labels[a] is not None and labels[a] == labels[b]]
     groups = smallest_reachable([row[0] for row in rows], links)
     expected = [(own, sum(a == own for a, _ in links), groups[own], groups[own] == own) for own, _, _ in rows]
-    found = near_duplicate_vectors(table(spark, [*rows, (None, *rows[0][1:])], EMBEDDINGS), group_col="label", tile_rows=tile_rows)
+    embeddings = table(spark, [*rows, (None, *rows[0][1:])], EMBEDDINGS)
+    found = near_duplicate_vectors(embeddings, group_col="label", tile_rows=tile_rows)
     assert_same(found, [*expected, (None, 0, None, True)])
 
 
+def test_a_tight_crowd_is_linked_without_checking_its_pairs(spark, monkeypatch):
+    def checking_nothing(family, threshold, batches):
+        assert not any(batch.num_rows for batch in batches)
+        yield from ()
+
+    monkeypatch.setattr("tickweave.llm.stable_hashing._check_tiles", checking_nothing)
+    crowd = 1 + 0.05 * np.random.default_rng(4).standard_normal((3000, 24))
+    found = near_duplicate_vectors(table(spark, enumerate(crowd.tolist()), EMBEDDINGS))
+    assert_same(found, [(number, 2999, 0, number == 0) for number in range(3000)])
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicate_vectors(table(spark, [], EMBEDDINGS)).collect() == []

@@ -4,6 +4,10 @@ Unit vectors with a high cosine are close, so their Gaussian projections tend to
 intervals. Several quantised projections make a bucket, and several tables make up for bad luck.
 Vectors that share a bucket get an exact cosine check, tile by tile. A tile returns link counts and
 a spanning forest, never its pairs, and a pair counts only in the first table in which it meets.
+
+A crowd of near copies would still cost the square of its size. So the vectors within half the linking
+angle of a crowd's mean form a *ball*. They are all linked, by the triangle inequality, and only pairs
+that reach out of a ball are checked.
 """
 
 from __future__ import annotations
@@ -16,16 +20,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.llm.batches import run_bounds, whole_groups
 from tickweave.llm.components import connected_components, stars
 from tickweave.llm.frames import stored
-from tickweave.llm.vectors import as_matrix, directions, usable_vectors
+from tickweave.llm.vectors import as_lists, as_matrix, directions, usable_vectors
 
 WIDTH_PER_RADIUS = 5.0
 CHANCE_MATES = 0.1
+CROWD_ROWS = 16
 HASHED_AT_ONCE = 1024
 PAIRS_AT_ONCE = 1 << 18
 TILE = ("bucket", "low", "high")
@@ -85,13 +92,16 @@ def near_duplicate_vectors(
     group = F.col(group_col) if group_col else F.lit(0)
     vectors = usable_vectors(embeddings.filter(group.isNotNull()), id_col, vector_col, scope=F.xxhash64(group))
     # Exact copies, however many, go on as a single vector with a weight.
-    distinct = vectors.rows.groupBy("scope", "vector").agg(F.min("id").alias("node"), F.count("*").alias("weight"))
-    distinct = stored(distinct)
+    copies = vectors.rows.groupBy("scope", "vector")
+    distinct = stored(copies.agg(F.min("id").alias("node"), F.count("*").alias("weight")))
     largest = distinct.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     family = HashFamily.tuned(vectors.dimensions, largest, threshold, miss_rate, seed)
 
-    tiles = _tiles(distinct, family, tile_rows).repartition(*TILE).sortWithinPartitions(*TILE, "part")
-    found = stored(tiles.mapInArrow(partial(_check_tiles, family, threshold), "node long, links long, parent long"))
+    members = _bucket_members(distinct, family)
+    balls = _balls(distinct, members, vectors.dimensions, threshold)
+    tiles = _tiles(distinct, members, balls, tile_rows).repartition(*TILE).sortWithinPartitions(*TILE, "part")
+    checked = tiles.mapInArrow(partial(_check_tiles, family, threshold), "node long, links long, parent long")
+    found = stored(checked).union(balls)
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.filter("node != parent").select("node", "parent"))
     classes = stored(distinct.join(counts, "node", "left").join(components, "node", "left"))
@@ -109,17 +119,54 @@ def _collision_chance(ratio: float) -> float:
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) / ratio * math.expm1(-(ratio**2) / 2)
 
 
-def _tiles(distinct: DataFrame, family: HashFamily, tile_rows: int) -> DataFrame:
-    """Vectors that share a bucket with another. A large bucket is cut into parts, and a tile pairs two parts."""
+def _bucket_members(distinct: DataFrame, family: HashFamily) -> DataFrame:
+    """Each node's buckets that hold another node too. A crowded bucket names one of its nodes as `crowd`."""
     keys = stored(distinct.mapInArrow(partial(_bucket_rows, family), "node long, table int, bucket long"))
-    sizes = stored(keys.groupBy("bucket").count().filter("count > 1"))
-    entry = F.struct("bucket", "table", F.ceil(F.col("count") / tile_rows).alias("parts"))
-    shared = keys.join(sizes, "bucket").groupBy("node").agg(F.collect_list(entry).alias("entries"))
-    rows = distinct.join(shared, "node").select("node", "weight", "vector", F.inline("entries"))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    sizes = keys.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.xxhash64("node")).alias("crowd"))
+    crowd = F.when(F.col("size") > CROWD_ROWS, F.col("crowd")).alias("crowd")
+    return stored(keys.join(stored(sizes.filter("size > 1").select("bucket", crowd)), "bucket"))
+
+
+def _balls(distinct: DataFrame, members: DataFrame, dimensions: int, threshold: float) -> DataFrame:
+    """Each `node` in a ball, its `links` within that, and the smallest node there as `ball`."""
+
+    def units(vectors: pa.Array) -> np.ndarray:
+        return directions(as_matrix(vectors, dimensions))[0]
+
+    unit = F.arrow_udf(lambda vectors: as_lists(units(vectors)), "array<double>")("vector")
+    cosine = F.arrow_udf(lambda one, other: pa.array((units(one) * units(other)).sum(axis=1)), "double")
+    crowds = members.filter(F.col("crowd").isNotNull()).groupBy("node").agg(F.min("crowd").alias("crowd"))
+    crowds = stored(distinct.join(crowds, "node").select("node", "weight", "crowd", unit.alias("unit")))
+    means = crowds.groupBy("crowd").agg(vector_to_array(Summarizer.mean(array_to_vector("unit"))).alias("mean"))
+    is_inside = cosine("unit", "mean") > math.sqrt((1 + threshold) / 2) + 1e-12
+    inside = stored(crowds.join(stored(means), "crowd").filter(is_inside).select("node", "weight", "crowd"))
+    balls = stored(inside.groupBy("crowd").agg(F.sum("weight").alias("total"), F.min("node").alias("ball")))
+    return stored(inside.join(balls, "crowd").select("node", (F.col("total") - F.col("weight")).alias("links"), "ball"))
+
+
+def _tiles(distinct: DataFrame, members: DataFrame, balls: DataFrame, tile_rows: int) -> DataFrame:
+    """The vectors to check. A large bucket is cut into parts, and a tile pairs two parts.
+
+    The bucket's largest ball makes the inner parts, which are never paired with each other.
+    """
+    members = members.drop("crowd").join(balls.drop("links"), "node", "left")
+    members = stored(members.withColumn("ball", F.coalesce("ball", "node")))
+    size, largest = F.sum("count"), F.max("count")
+    layouts = members.groupBy("bucket", "ball").count().groupBy("bucket").agg(
+        F.max_by("ball", "count").alias("main"),
+        F.ceil((size - largest) / tile_rows).alias("outer"),
+        F.when(size > tile_rows, F.ceil(largest / tile_rows)).otherwise(0).alias("inner"),
+    )
+    outer, inner, spread = F.col("outer"), F.col("inner"), F.xxhash64("node")
+    is_inner = (F.col("ball") == F.col("main")) & (inner > 0)
+    part = F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)).alias("part")
+    entry = F.struct("bucket", "table", part, F.when(is_inner, outer).otherwise(outer + inner).alias("partners"))
+    entries = members.join(stored(layouts.filter(outer > 0)), "bucket").groupBy("node", "ball")
+    rows = distinct.join(entries.agg(F.collect_list(entry).alias("entries")), "node")
+    rows = rows.select("node", "ball", "weight", "vector", F.inline("entries"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tile = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
-    return rows.withColumns(tile).drop("parts", "other")
+    return rows.withColumns(tile).drop("partners", "other")
 
 
 def _bucket_rows(family: HashFamily, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,17 +199,18 @@ def _check_tiles(family: HashFamily, threshold: float, batches: Iterator[pa.Reco
 
 
 def _close_pairs(batch: pa.RecordBatch, units: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
-    """The pairs of rows that pass the cosine check, a bounded number at a time."""
-    part, held, count = batch["part"].to_numpy(), [], 0
-    low, high = batch["low"].to_numpy(), batch["high"].to_numpy()
+    """The pairs of rows from different balls that pass the cosine check, a bounded number at a time."""
+    part, low, high, ball = (batch[name].to_numpy() for name in ("part", "low", "high", "ball"))
+    held, count = [], 0
     for start, end in pairwise(run_bounds(batch["bucket"].to_numpy(), low, high).tolist()):
         if low[start] == high[start]:
             left_end, right_start = end, start
         else:
             left_end = right_start = start + np.searchsorted(part[start:end], high[start])
         one, other = np.nonzero(units[start:left_end] @ units[right_start:end].T >= threshold)
-        if (is_pair := one + start < other + right_start).any():
-            held.append(np.array([one[is_pair] + start, other[is_pair] + right_start]))
+        one, other = one + start, other + right_start
+        if (is_pair := (one < other) & (ball[one] != ball[other])).any():
+            held.append(np.array([one[is_pair], other[is_pair]]))
             count += held[-1].shape[1]
         if held and (count >= PAIRS_AT_ONCE or end == len(part)):
             yield np.hstack(held)
