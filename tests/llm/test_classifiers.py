@@ -37,11 +37,12 @@ def test_held_out_accuracy(spark, large_dir, job, label, folds, fold, threshold)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= threshold) for row in rows)
     for value in (0, 1):
-        assert np.mean([row.predicted == value for row in rows if row.held_out and truth.get(row.doc_id) == value]) > 0.9
+        graded = [row for row in rows if row.held_out and truth.get(row.doc_id) == value]
+        assert np.mean([row.predicted == value for row in graded]) > 0.9
 
 
-@pytest.mark.parametrize(("job", "label", "folds", "fold", "threshold"), JOBS)
-def test_held_out_labels_and_other_columns_change_no_score(spark, small_dir, tmp_path, job, label, folds, fold, threshold):
+@pytest.mark.parametrize(("job", "label", "folds", "fold"), [job[:4] for job in JOBS])
+def test_held_out_labels_and_other_columns_change_no_score(spark, small_dir, tmp_path, job, label, folds, fold):
     labels = stored(small_dir, "labels")
     for row in labels:
         row[label] ^= zlib.crc32(str(row["doc_id"]).encode()) % folds == fold
@@ -63,7 +64,8 @@ def test_the_greater_of_two_risks_is_minimised_where_they_meet():
 def test_the_class_prior_is_recovered_among_odd_rows(spark):
     draws = random.Random(0)
     rows = [(number, prose(draws, 80)) for number in range(700)]
-    rows += [(number, prose(draws, 80).replace(" ", draws.choice([" | ", "### ", " buy buy "]))) for number in range(700, 1000)]
+    clutter = draws.choices([" | ", "### ", " buy buy "], k=300)
+    rows += [(number, prose(draws, 80).replace(" ", filler)) for number, filler in enumerate(clutter, 700)]
     rows += [(1000, None), (1001, ""), (None, "no id"), (1002, prose(draws, 100_000)), *rows[:2]]
     trusted = frame(spark, zip([*range(250), 3, 3, None, 5000]), "doc_id long")
     scored, model = score_quality(table(spark, rows), trusted)

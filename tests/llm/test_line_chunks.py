@@ -53,10 +53,10 @@ def test_an_inserted_line_changes_only_nearby_chunks():
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_removal_equals_a_sequential_pass(spark, keep_first):
     footer = lines(1, 40)
-    rows = [(100 + number, f"{lines(100 + number, number % 7)}\n{footer}\n{lines(200 + number, 3)}") for number in range(30)]
-    rows += [(1, None), (2, ""), (3, "one line"), (4, "one line"), (5, "\n \n\n"), (6, "\n \n\n"), (7, lines(2, 30_000))]
+    rows = [(seed, f"{lines(seed, (seed - 100) % 7)}\n{footer}\n{lines(seed + 100, 3)}") for seed in range(100, 130)]
+    rows += [(1, None), (2, ""), (3, "one line"), (4, "one line"), (5, "\n \n\n"), (6, "\n \n\n")]
     rows += [(8, "é\r\n\r\nb\r\n"), (9, "é\r\n\r\nb\r\n"), (10, lines(3, 9)), (10, lines(3, 9)), (10, lines(4, 9))]
-    rows += [(11, lines(3, 9)), (12, "\n".join([lines(5, 20)] * 3))]
+    rows += [(11, lines(3, 9)), (12, "\n".join([lines(5, 20)] * 3)), (7, lines(2, 30_000))]
     docs = table(spark, rows)
     cleaned = remove_repeated_chunks(docs, keep_first=keep_first).toArrow()
     assert cleaned.column_names == [*docs.columns, "removed_spans"]

@@ -73,7 +73,8 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
 
 
 def test_running_totals_do_not_depend_on_the_buckets(spark):
-    rows = frame(spark, [(key, at // 7, at) for key in ("a", None) for at in range(50)], "key string, bucket int, at int")
+    values = [(key, at // 7, at) for key in ("a", None) for at in range(50)]
+    rows = frame(spark, values, "key string, bucket int, at int")
     totals = with_total_before(rows, "before", F.col("at"), "key", ["at"]).select("key", "at", "before")
     assert_same(totals, [(key, at, sum(range(at))) for key in ("a", None) for at in range(50)])
 

@@ -28,7 +28,8 @@ def test_every_decision_takes_effect(spark, small_dir, tmp_path):
         1006: "",
     }
     rows = stored(small_dir, "documents") + [{"doc_id": doc_id, "text": text} for doc_id, text in texts.items()]
-    documents = pa.Table.from_pylist([row | dict.fromkeys([*CLASHING, "removed_spans"], "extra") for row in rows + rows[:3]])
+    extras = dict.fromkeys([*CLASHING, "removed_spans"], "extra")
+    documents = pa.Table.from_pylist([row | extras for row in rows + rows[:3]])
     add_rows(tmp_path, "documents", documents)
     add_rows(tmp_path, "labels", pq.read_table(f"{small_dir}/labels.parquet"))
 

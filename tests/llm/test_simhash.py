@@ -28,7 +28,9 @@ def slow_groups(prints: dict[int, int], distance: int = 2) -> dict[int, int]:
     return smallest_reachable(prints, near)
 
 
-@pytest.mark.parametrize("text", ["", " \t\x0b", "One", "Two  WORDS", "É é x\x1cy z", "a b c d", "a b " * 40_000 + "c"], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " \t\x0b", "One", "Two  WORDS", "É é x\x1cy z", "a b c d", "a b " * 40_000 + "c"], ids=len
+)
 def test_fingerprints(text):
     assert fingerprint(text.encode()) == slow_fingerprint(text)
 

@@ -7,6 +7,7 @@ line is one chain.
 from __future__ import annotations
 
 import string
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ MIXER = np.uint32(0x9E3779B1)
 SPACE, MARK, LOWER, UPPER, DIGIT, BEYOND_HEX, BEYOND_ASCII = 0, 1, 2, 4, 8, 16, 32
 LENGTH_CLASSES = np.searchsorted([1, 2, 3, 5, 7, 11, 15, 19, 23, 31, 39], np.arange(41)).astype(np.uint32)
 CODE_MARKS = b"=:{}[];_"
-CODE_SHARES = (0.005, 0.03, 0.1)
+CODE_SHARES = (0.001, 0.006, 0.02)
 FILE_SIZES = (64, 512)
 
 
@@ -41,11 +42,18 @@ class Tokens(NamedTuple):
     features: np.ndarray
 
 
-def tokenise(data: np.ndarray, offsets: np.ndarray) -> Tokens:
-    """Split texts that each end in a line break, and describe every token.
+def file_kinds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One number for each text, from its size and from how much it looks like code."""
+    sizes = np.diff(offsets)
+    marks = sizes - [len(data[low:high].tobytes().translate(None, CODE_MARKS)) for low, high in pairwise(offsets)]
+    return (np.searchsorted(CODE_SHARES, marks / sizes) * 4 + np.searchsorted(FILE_SIZES, sizes)).astype(np.uint32)
+
+
+def tokenise(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> Tokens:
+    """Split texts that each end in a line break, or a stretch of them, and describe every token.
 
     The features are its shape (character classes, length and changes of class), the shapes and the first
-    letters of its neighbours, and the size of its file and how much that looks like code.
+    letters of its neighbours, and its text's entry of `file_kinds`.
     """
     classes = BYTE_CLASSES.take(data)
     is_word = classes > MARK
@@ -65,11 +73,7 @@ def tokenise(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     look = content | size_class << 6 | np.minimum(changes, 4).astype(np.uint32) << 10
     shape = np.where(content == MARK, data[start].astype(np.uint32) << 13, look) << 1 | is_glued
     word = _first_letters(data, start, end)
-
-    per_text = np.diff(np.searchsorted(start, offsets))
-    code_marks = np.diff(np.searchsorted(start[np.isin(data[start], list(CODE_MARKS))], offsets))
-    code_class = np.searchsorted(CODE_SHARES, code_marks / np.maximum(per_text, 1))
-    file = np.repeat((code_class * 4 + np.searchsorted(FILE_SIZES, np.diff(offsets))).astype(np.uint32), per_text)
+    file = np.repeat(kinds, np.diff(np.searchsorted(start, offsets)))
 
     shapes, words = [shape], [word]
     for _ in range(4):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.batches import flat_bytes, size_slices
+from tickweave.llm.batches import flat_bytes
 from tickweave.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf, fit_crf
 from tickweave.llm.frames import draw, text_of
 from tickweave.llm.secret_examples import planted_examples
-from tickweave.llm.secret_features import FEATURE_BITS, tokenise
+from tickweave.llm.secret_features import FEATURE_BITS, file_kinds, tokenise
 
 # Each fixed kind: its pattern, and the length that the pattern's last group must have.
 PATTERNS = {
@@ -36,12 +37,12 @@ def fit_secret_tagger(docs: DataFrame, sample_rows: int = 3000, seed: int = 42,
     What the fixed patterns find in an excerpt counts as secret, beside the planted credentials (see
     `secret_examples`). With no usable text the tagger learns from the planted examples alone.
     """
-    text = F.col("text")
-    drawn = draw(docs.select(F.make_valid_utf8(text_of(text_col)).alias("text")), sample_rows, "text")
+    text, key = F.make_valid_utf8(text_of(text_col)), F.xxhash64(text_of(text_col))
     # Most excerpts are short, since little is learned far from a secret.
-    length = F.when(F.pmod(F.hash(text), 16) == 0, EXCERPT_CHARACTERS).otherwise(EXCERPT_CHARACTERS // 8)
-    place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - length, F.lit(1))) + 1
-    excerpts = drawn.select(F.substring(text, place.cast("int"), length)).toArrow().column(0).to_pylist()
+    length = F.when(F.pmod(key, 16) == 0, EXCERPT_CHARACTERS).otherwise(EXCERPT_CHARACTERS // 8)
+    place = F.pmod(key, F.greatest(F.length(text) - length, F.lit(1))) + 1
+    candidates = docs.select(key.alias("key"), F.substring(text, place.cast("int"), length).alias("excerpt"))
+    excerpts = draw(candidates, sample_rows, "key").toArrow()["excerpt"].to_pylist()
     examples = planted_examples(excerpts, max(len(excerpts), LEAST_EXAMPLES), seed)
 
     data, offsets = flat_bytes(pa.array([f"{example}\n" for example, _ in examples]))
@@ -51,7 +52,7 @@ def fit_secret_tagger(docs: DataFrame, sample_rows: int = 3000, seed: int = 42,
         unplanted = [span for span in matched if not any(span[0] < end and start < span[1] for start, end in planted)]
         for start, end in planted + unplanted:
             is_secret[base + len(example[:start].encode()) : base + len(example[:end].encode())] = True
-    tokens = tokenise(data, offsets)
+    tokens = tokenise(data, offsets, file_kinds(data, offsets))
     tags = np.where(is_secret[tokens.start], np.where(is_secret[tokens.start - 1], INSIDE, BEGIN), OUTSIDE)
     return fit_crf(tokens.features, tags, tokens.is_first, 1 << FEATURE_BITS)
 
@@ -69,19 +70,31 @@ def find_secrets(docs: DataFrame, tagger: Crf, id_col: str = "doc_id", text_col:
     return docs.select(id_col, scan(terminated).alias("spans"))
 
 
-def tagged_spans(tagger: Crf, texts: pa.Array) -> list[tuple[int, int, int]]:
+def tagged_spans(tagger: Crf, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
     """The row, start and end, in code points, of each secret on the Viterbi path of texts that end in a line break."""
     data, offsets = flat_bytes(texts)
-    tokens = tokenise(data, offsets)
-    tags = tagger.viterbi(tagger.scores(tokens.features), tokens.is_first)
-    if not (is_secret := tags != OUTSIDE).any():
-        return []
-    continues = (tags == INSIDE) & np.roll(is_secret, 1) & ~tokens.is_first
-    start, end = tokens.start[is_secret & ~continues], tokens.end[is_secret & ~np.roll(continues, -1)]
-    row = np.searchsorted(offsets, start, "right") - 1
-    later_bytes = np.flatnonzero(data >> 6 == 0b10)
-    base, start, end = (at - np.searchsorted(later_bytes, at) for at in (offsets[row], start, end))
-    return list(zip(row.tolist(), (start - base).tolist(), (end - base).tolist()))
+    kinds, first_points, points_before = file_kinds(data, offsets), np.append(0, np.cumsum(pc.utf8_length(texts))), 0
+    for low, high in _blocks(data):
+        tokens = tokenise(data[low:high], offsets - low, kinds)
+        tags = tagger.viterbi(tagger.scores(tokens.features), tokens.is_first)
+        is_secret = tags != OUTSIDE
+        continues = (tags == INSIDE) & np.roll(is_secret, 1) & ~tokens.is_first
+        start, end = tokens.start[is_secret & ~continues], tokens.end[is_secret & ~np.roll(continues, -1)]
+        row = np.searchsorted(offsets, low + start, "right") - 1
+        later_bytes = np.flatnonzero(data[low:high] >> 6 == 0b10)
+        start, end = (points_before + at - np.searchsorted(later_bytes, at) - first_points[row] for at in (start, end))
+        points_before += high - low - len(later_bytes)
+        yield from zip(row.tolist(), start.tolist(), end.tolist())
+
+
+def _blocks(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of whole lines up to `TAGGED_BYTES`. A longer line becomes several chains, cut at spaces."""
+    low = 0
+    while low < len(data):
+        block = data[low : low + TAGGED_BYTES].tobytes()
+        length = block.rfind(b"\n") + 1 or block.rfind(b" ") + 1 or len(block)
+        yield low, low + length
+        low += length
 
 
 def _matches(text: str) -> list[tuple[str, re.Match]]:
@@ -99,9 +112,8 @@ def _scan(tagger: Crf, texts: pa.Array) -> pa.Array:
     may_match = pc.match_substring_regex(texts, "|".join(pattern for pattern, _ in PATTERNS.values()))
     for row in pc.indices_nonzero(may_match).to_pylist():
         spans[row] = [(kind, *match.span()) for kind, match in _matches(texts[row].as_py())]
-    for part in size_slices(texts, TAGGED_BYTES):
-        for row, start, end in tagged_spans(tagger, texts[part]):
-            spans[part.start + row].append((TAGGED, start, end))
+    for row, start, end in tagged_spans(tagger, texts):
+        spans[row].append((TAGGED, start, end))
     return pa.array(map(_in_order, spans), SPANS_TYPE)
 
 
