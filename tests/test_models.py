@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, assert_same, frame, query, tuples
+from tests.support import TINY_TASKS, add_rows, assert_same, frame, query, settings, tuples
 from tickweave.jobs import models
 from tickweave.jobs.detection_sql import NORMAL_RETURNS
 from tickweave.jobs.inputs import ground_truth, history
@@ -104,6 +104,23 @@ def test_garch_recovers_known_parameters_from_a_symbol_cut_into_chunks(spark):
     assert fit[1:3] == pytest.approx([0.08, 0.89], abs=0.01)
 
 
+def test_garch_gives_one_fit_for_any_chunk_size_however_slowly_variance_decays(spark):
+    moves = np.random.default_rng(7).normal(size=30_000) * np.exp(0.1 * np.sin(np.arange(30_000) / 4000)) / 1000
+    returns = frame(spark, [("A", *row) for row in enumerate(moves)], "symbol string, idx bigint, log_return double")
+    [(_, _, *whole)], [(_, _, *chunked)] = (tuples(fit_garch(returns, chunk_rows=rows)) for rows in (30_000, 700))
+    assert_good_garch_fit(moves, *chunked)
+    assert chunked == pytest.approx(whole, rel=1e-6) and whole[2] > 0.997
+
+
+def test_training_does_not_depend_on_partitions_or_tuning(spark, small_dir):
+    unusual = {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, {**TINY_TASKS, **unusual}):
+        tuned = tuples(models.transformer_detector(spark, small_dir))
+    usual = sorted(tuples(models.transformer_detector(spark, small_dir)))
+    assert [row[:3] for row in sorted(tuned)] == [row[:3] for row in usual]
+    assert [row[3] for row in sorted(tuned)] == pytest.approx([row[3] for row in usual], rel=1e-5)
+
+
 def test_the_forest_ranks_point_anomalies_first_and_is_repeatable(spark, data_dir, tmp_path):
     result = models.isolation_forest_scores(spark, data_dir, str(tmp_path))
     assert_same(result.drop("score"), truth_by_sql(data_dir, "point", models.POINT_TYPES))

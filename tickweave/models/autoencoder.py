@@ -47,7 +47,7 @@ class RecurrentAutoencoders:
         weights = training.fit(
             normal, ["inputs", "targets"], initial_weights(seed), gradient, epochs, 0.02, batch_size=64, min_steps=60
         )
-        edges = [F.percentile_approx(f"{cell}_error", 1 - false_alarms) for cell in GATES]
+        edges = [training.repeatable_quantile(f"{cell}_error", 1 - false_alarms) for cell in GATES]
         limits = cls({**weights, "limits": np.zeros(len(GATES))}).score(normal).agg(*edges).first()
         return cls({**weights, "limits": np.array([np.inf if limit is None else limit for limit in limits])})
 

@@ -1,15 +1,19 @@
 """GARCH(1,1) volatility models (Bollerslev, 1986), fitted per symbol by maximum likelihood.
 
 The search starts from the best point of a grid and continues by Fisher scoring. It needs only sums
-over the returns, so a long symbol is cut into chunks whose sums Spark adds up after each step. A
-chunk rebuilds its starting variance from the returns before it; what lies further back has decayed
-below double precision. A symbol that fits into one chunk runs the whole search in one go.
+over the returns, so a long symbol is cut into chunks whose sums Spark adds up after each step. The
+recursion is affine, so each chunk gets its exact starting state from one summary per earlier chunk.
+A symbol that fits into one chunk runs the same search in one go, with the same result.
 
-Internally squared returns are divided by their mean, and a model is a row (omega, alpha, beta).
+Internally squared returns are divided by their mean, and a model is a row (omega, alpha, beta). A
+state has a column per model: the variance, and its slopes by omega, alpha and beta.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,21 +21,21 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.plans.chunks import into_chunks
+from tickweave.functions.numbers import floor_div
 from tickweave.plans.lookups import join_per_key
 from tickweave.plans.ordering import Ordering
 from tickweave.plans.scratch import materialize
 from tickweave.session import shuffle_partitions
 
 LOWEST = np.array([1e-8, 0.0, 0.0])
-HIGHEST = np.array([np.inf, 0.9999, 0.997])
-HIGHEST_PERSISTENCE = 0.9999
-WARM_UP_ROWS = 1 << 14
+HIGHEST_PERSISTENCE = 1 - 1e-9
+HIGHEST = np.array([np.inf, HIGHEST_PERSISTENCE, HIGHEST_PERSISTENCE])
+FIRST_STATE = np.array([[1.0], [0.0], [0.0], [0.0]])
 CHUNK_ROWS = 1 << 16
 
 GRID = np.array([(20 - alpha - beta, alpha, beta) for beta in range(20) for alpha in range(20 - beta)]) / 20
 STEP_LENGTHS = np.array([0, 2, 1, 0.4, 0.1])
-SCORING_STEPS = 7
+SCORING_STEPS = 20
 SMALLEST_GAIN = 1e-3
 MODELS_AT_ONCE = 30
 
@@ -74,35 +78,64 @@ def _search_whole(squares: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def _search_in_chunks(squares: DataFrame, symbols: DataFrame, chunk_rows: int) -> DataFrame:
-    def chunk_sums(chunks: pd.DataFrame) -> pd.Series:
-        rows = chunks.itertuples(index=False)
-        return pd.Series([_sums(values, models.reshape(-1, 3), *edges).ravel() for values, models, *edges in rows])
-
-    def conclude(models: pd.Series, sums: pd.Series) -> pd.DataFrame:
-        pairs = [(each.reshape(-1, 3), totals.reshape(-1, SUMS)) for each, totals in zip(models, sums)]
-        return pd.DataFrame([(_next_models(*pair).ravel(), _best(*pair)) for pair in pairs], columns=["models", "best"])
+    def conclude(searches: pd.DataFrame) -> pd.DataFrame:
+        outcomes = []
+        for step, models, sums in searches.itertuples(index=False):
+            models, sums = models.reshape(-1, 3), sums.reshape(-1, SUMS)
+            outcomes.append((_next_models(models, sums).ravel(), _best(models, sums), _has_converged(step, sums)))
+        return pd.DataFrame(outcomes, columns=["models", "best", "is_done"])
 
     numbered = Ordering(squares).numbered(_scaled(squares, symbols), "position")
-    is_last = (F.col("slot") >= 0) & (F.col("position") == F.col("normal_returns") - 1)
-    chunks = materialize(
-        into_chunks(numbered, "position", chunk_rows, before=WARM_UP_ROWS)
-        .groupBy("symbol", (F.col("chunk") * chunk_rows).alias("first_position"))
-        .agg(_in_order(), F.count_if(F.col("slot") < 0).alias("warm_up"), F.bool_or(is_last).alias("is_last"))
+    is_last = F.bool_or(F.col("position") == F.col("normal_returns") - 1).alias("is_last")
+    chunk = (floor_div("position", chunk_rows) * chunk_rows).alias("chunk")
+    chunks = materialize(numbered.groupBy("symbol", chunk).agg(_in_order(), is_last))
+    outcome = F.pandas_udf(conclude, "models array<double>, best array<double>, is_done boolean")
+    searching, finished = symbols.select("symbol", F.lit(GRID.ravel()).alias("models")), []
+    while not searching.isEmpty():
+        summed = searching.hint("merge").join(_sum_chunks(chunks, searching), "symbol")
+        stepped = summed.select("symbol", outcome(F.struct(F.lit(len(finished)), "models", "sums")).alias("outcome"))
+        stepped = materialize(stepped.select("symbol", "outcome.*"))
+        searching = stepped.filter("not is_done").select("symbol", "models")
+        finished.append(stepped.filter("is_done").select("symbol", "best"))
+    return reduce(DataFrame.union, finished)
+
+
+def _sum_chunks(chunks: DataFrame, searching: DataFrame) -> DataFrame:
+    """The `sums` of each symbol's `models`: chunks are summarised, chained by their summaries, and then summed."""
+
+    def summarise(sequences: pd.Series, models: pd.Series) -> pd.Series:
+        return pd.Series([_summary(values, each.reshape(-1, 3)).ravel() for values, each in zip(sequences, models)])
+
+    def chain(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = FIRST_STATE
+        for frame in frames:
+            states = []
+            for chunk in frame.itertuples():
+                beta = chunk.models[2::3]
+                states.append(state if chunk.chunk else FIRST_STATE.repeat(len(beta), axis=1))
+                state = chunk.summary.reshape(4, -1) + beta**chunk.rows * states[-1]
+                state[3] += chunk.rows * beta ** (chunk.rows - 1) * states[-1][0]
+            yield frame[["symbol", "chunk", "models"]].assign(state=[each.ravel() for each in states])
+
+    def chunk_sums(frame: pd.DataFrame) -> pd.Series:
+        rows = frame.itertuples(index=False)
+        return pd.Series([_sums(x, each.reshape(-1, 3), at.reshape(4, -1), last).ravel() for x, each, at, last in rows])
+
+    summary = F.pandas_udf(summarise, "array<double>")("sequence", "models").alias("summary")
+    starts = (
+        join_per_key(chunks, searching, "chunk", how="inner", is_cheap=True)
+        .select("symbol", "chunk", "models", F.size("sequence").alias("rows"), summary)
+        .repartition("symbol")
+        .sortWithinPartitions("symbol", "chunk")
+        .mapInPandas(chain, "symbol string, chunk bigint, models array<double>, state array<double>")
+    )
+    sums = F.pandas_udf(chunk_sums, "array<double>")(F.struct("sequence", "models", "state", "is_last"))
+    return (
+        chunks.join(starts, ["symbol", "chunk"])
+        .select("symbol", array_to_vector(sums).alias("sums"))
+        .groupBy("symbol")
+        .agg(vector_to_array(Summarizer.sum(F.col("sums"))).alias("sums"))
     )
-    sums = F.pandas_udf(chunk_sums, "array<double>")(F.struct("sequence", "models", "warm_up", "is_last"))
-    outcome = F.pandas_udf(conclude, "models array<double>, best array<double>")("models", "sums")
-    grid = F.lit(GRID.ravel())
-    state, tasks = symbols.withColumn("models", grid), chunks.withColumn("models", grid)
-    for _ in range(SCORING_STEPS + 1):
-        totals = (
-            tasks.select("symbol", array_to_vector(sums).alias("sums"))
-            .groupBy("symbol")
-            .agg(vector_to_array(Summarizer.sum(F.col("sums"))).alias("sums"))
-        )
-        stepped = state.hint("merge").join(totals, "symbol").select("symbol", outcome.alias("outcome"))
-        state = materialize(stepped.select("symbol", "outcome.*"))
-        tasks = join_per_key(chunks, state, "first_position", is_cheap=True)
-    return state.select("symbol", "best")
 
 
 def _scaled(squares: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -115,33 +148,50 @@ def _in_order() -> Column:
 
 
 def _search(squares: np.ndarray) -> np.ndarray:
-    """The whole search for one sequence; it ends early once no step improves on the best model."""
-    models, sums = GRID, _sums(squares, GRID)
-    for step in range(SCORING_STEPS):
-        models = _next_models(models, sums)
-        sums = _sums(squares, models)
-        if step and sums[:, 0].max() - sums[0, 0] < SMALLEST_GAIN:
-            break
+    """The whole search for one sequence."""
+    step, models = 0, GRID
+    while not _has_converged(step, sums := _sums(squares, models, FIRST_STATE.repeat(len(models), axis=1))):
+        step, models = step + 1, _next_models(models, sums)
     return _best(models, sums)
 
 
-def _sums(squares: np.ndarray, models: np.ndarray, warm_up: int = 0, is_last: bool = True) -> np.ndarray:
-    """One row of `SUMS` per model. The grid only has to be ranked, so its slopes are left at 0."""
-    sums = np.zeros((len(models), SUMS))
-    later_rows, previous_squares = np.append(0, np.ones(len(squares))), np.append(0, squares)
+def _has_converged(step: int, sums: np.ndarray) -> bool:
+    """Whether no model improves on the first. Step 0 ranks the grid, and step 1 only finds the slopes."""
+    return step >= SCORING_STEPS or (step > 1 and bool(sums[:, 0].max() - sums[0, 0] < SMALLEST_GAIN))
+
+
+def _summary(squares: np.ndarray, models: np.ndarray) -> np.ndarray:
+    """The state after a chunk that starts from a state of zeros."""
+    return np.hstack([states[:, :, -1].copy() for states in _states(squares, models, np.zeros((4, len(models))))])
+
+
+def _sums(squares: np.ndarray, models: np.ndarray, start: np.ndarray, is_last: bool = True) -> np.ndarray:
+    """One row of `SUMS` per model."""
+    sums = []
+    for states in _states(squares, models, start):
+        variance, own = states[0, :, :-1], np.zeros((states.shape[1], SUMS))
+        surprise = squares / variance
+        own[:, 0] = -(np.log(variance) + surprise).sum(axis=1) / 2
+        own[:, 1] = is_last * states[0, :, -1]
+        if len(models) < len(GRID):
+            effects = states[1:, :, :-1] / variance
+            own[:, 2:5] = np.einsum("pmt,mt->mp", effects, surprise - 1) / 2
+            own[:, 5:] = np.einsum("pmt,qmt->mpq", effects, effects).reshape(-1, 9) / 2
+        sums.append(own)
+    return np.vstack(sums)
+
+
+def _states(squares: np.ndarray, models: np.ndarray, start: np.ndarray) -> Iterator[np.ndarray]:
+    """The state before each return and after the last, a few models at a time. The grid needs no slopes."""
     for first in range(0, len(models), MODELS_AT_ONCE):
         omega, alpha, beta = models[first : first + MODELS_AT_ONCE].T[:, :, None]
-        variance = _decay(np.where(later_rows, omega, 1) + alpha * previous_squares, beta)
-        own_variance, own_sums = variance[:, warm_up:-1], sums[first : first + MODELS_AT_ONCE]
-        surprise = squares[warm_up:] / own_variance
-        own_sums[:, 0] = -(np.log(own_variance) + surprise).sum(axis=1) / 2
-        own_sums[:, 1] = is_last * variance[:, -1]
+        states = np.zeros((4, len(beta), len(squares) + 1))
+        states[:, :, 0], states[0, :, 1:] = start[:, first : first + MODELS_AT_ONCE], omega + alpha * squares
+        _decay(states[0], beta)
         if len(models) < len(GRID):
-            causes = np.broadcast_arrays(later_rows, previous_squares, later_rows * np.roll(variance, 1, axis=1))
-            effects = _decay(np.stack(causes), beta)[:, :, warm_up:-1] / own_variance
-            own_sums[:, 2:5] = np.einsum("pmt,mt->mp", effects, surprise - 1) / 2
-            own_sums[:, 5:] = np.einsum("pmt,qmt->mpq", effects, effects).reshape(-1, 9) / 2
-    return sums
+            states[1, :, 1:], states[2, :, 1:], states[3, :, 1:] = 1, squares, states[0, :, :-1]
+            _decay(states[1:], beta)
+        yield states
 
 
 def _decay(values: np.ndarray, beta: np.ndarray) -> np.ndarray:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tickweave.functions.numbers import hash_fraction
 from tickweave.models.training import Weights, as_matrix, load_weights, save_weights
 
-# The method's usual subsample, and the depth at which a balanced tree has isolated all of it.
-ROWS_PER_TREE = 256
+# The depth at which a balanced tree has isolated all of the method's usual subsample of 256 rows.
 DEPTH = 8
 LEAVES = 1 << DEPTH
 
@@ -28,12 +27,14 @@ class IsolationForest:
     trees: Weights
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], trees: int = 100, seed: int = 42) -> IsolationForest:
-        """Grow the trees in parallel, each on its own subsample of rows with `symbol` and `idx`.
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], trees: int = 100, seed: int = 42, rows_per_tree: int = 256
+    ) -> IsolationForest:
+        """Grow the trees in parallel, each on about `rows_per_tree` of the rows, which have `symbol` and `idx`.
 
         Rows are drawn by hash, so the same input and seed give the same forest however it is split.
         """
-        draws_per_row = trees * ROWS_PER_TREE / max(rows.count(), ROWS_PER_TREE)
+        draws_per_row = trees * rows_per_tree / max(rows.count(), rows_per_tree)
         tickets = math.ceil(draws_per_row)
         ticket = (F.lit(seed), "symbol", "idx", "_ticket")
         grow = F.pandas_udf(_grow_trees, "feature array<double>, threshold array<double>, length array<double>")

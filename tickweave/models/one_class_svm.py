@@ -19,7 +19,6 @@ from tickweave.models import training
 from tickweave.models.features import POINT_FEATURES
 from tickweave.models.training import Weights
 
-LANDMARKS = 64
 KERNEL_WIDTH = 2.5
 
 
@@ -30,16 +29,19 @@ class OneClassSvm:
     weights: Weights
 
     @classmethod
-    def fit(cls, normal: DataFrame, outside: float = 0.05, epochs: int = 3) -> OneClassSvm:
-        """Learn the boundary that leaves the share `outside` of the given rows beyond it."""
-        kernel = _choose_kernel(normal)
+    def fit(cls, normal: DataFrame, outside: float = 0.05, epochs: int = 3, landmarks: int = 64) -> OneClassSvm:
+        """Learn the boundary that leaves the share `outside` of the given rows beyond it.
+
+        All rows are trained on; `landmarks` of them, drawn by hash, span the kernel.
+        """
+        kernel = _choose_kernel(normal, landmarks)
         start = {"direction": _embed(kernel, kernel["landmarks"]).mean(axis=0), "offset": np.zeros(1)}
         examples = normal.select("symbol", "idx", F.array(*POINT_FEATURES).alias("point"))
         gradient = partial(hinge_gradient, kernel, outside)
         plane = training.fit(examples, ["point"], start, gradient, epochs, rate=0.01, batch_size=512, min_steps=100)
         # For a given direction the best offset is a quantile, which is more exact than descent.
         centred = cls({**kernel, **plane, "offset": np.zeros(1)})
-        edge = centred.score(normal).agg(F.percentile_approx("score", 1 - outside)).first()[0]
+        edge = centred.score(normal).agg(training.repeatable_quantile("score", 1 - outside)).first()[0]
         return cls({**centred.weights, "offset": np.array([-(edge or 0.0)])})
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -72,11 +74,11 @@ def hinge_gradient(kernel: Weights, outside: float, plane: Weights, points: np.n
     return loss, {"direction": direction - pull @ embedded, "offset": np.array([pull.sum() - 1])}
 
 
-def _choose_kernel(normal: DataFrame) -> Weights:
+def _choose_kernel(normal: DataFrame, count: int) -> Weights:
     total, *deviations = normal.agg(F.count("*"), *map(F.stddev_pop, POINT_FEATURES)).first()
     draw = hash_fraction("symbol", "idx")
-    drawn = normal.filter(draw <= 4 * LANDMARKS / max(total, 1)).orderBy(draw).select(*POINT_FEATURES)
-    landmarks = np.array(drawn.take(LANDMARKS) or [[0.0] * len(POINT_FEATURES)])
+    drawn = normal.filter(draw <= 4 * count / max(total, 1)).orderBy(draw).select(*POINT_FEATURES)
+    landmarks = np.array(drawn.take(count) or [[0.0] * len(POINT_FEATURES)])
     widths = KERNEL_WIDTH * np.array([np.float32(deviation or 1.0) for deviation in deviations], dtype=float)
     strengths, axes = np.linalg.eigh(_similarity(landmarks, landmarks, widths))
     kept = strengths > 1e-3

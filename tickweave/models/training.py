@@ -1,7 +1,8 @@
 """Data-parallel gradient descent by periodic averaging (McDonald, Hall and Mann, 2010).
 
-In each epoch every partition improves its own copy of the weights on its own examples, and Spark
-averages the copies. Only the weights, a few thousand numbers, ever leave the executors.
+In each epoch every shard improves its own copy of the weights on its own examples, and Spark
+averages the copies. Only the weights, a few thousand numbers, ever leave the executors. Shards and
+the order within them follow from the examples alone, so every cluster trains the same model.
 """
 
 from __future__ import annotations
@@ -13,10 +14,9 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.session import task_rows
 from tickweave.sources.folders import Folder
 
 Weights = dict[str, np.ndarray]
@@ -25,7 +25,10 @@ Gradient = Callable[..., tuple[float, Weights]]
 # The moment decays and the stabiliser of Adam (Kingma and Ba, 2015).
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.99, 1e-8
 
-MIN_BATCHES_PER_PARTITION = 8
+# Few examples make up to FEW_SHARDS shards of some batches each, and many make shards of SHARD_ROWS.
+FEW_SHARDS = 8
+MIN_BATCHES_PER_SHARD = 8
+SHARD_ROWS = 50_000
 WEIGHTS_SCHEMA = "name string, shape array<int>, values array<double>"
 
 
@@ -41,22 +44,22 @@ def fit(
 ) -> Weights:
     """Minimise the loss of `gradient(weights, *matrices) -> (loss, gradients)` over all examples.
 
-    `columns` are fixed-length arrays that become the matrices of a mini-batch. A partition with
-    too few examples for `min_steps` updates goes over them several times.
+    `columns` are fixed-length arrays that become the matrices of a mini-batch. In each epoch a shard
+    makes the fewest whole passes over its examples that give `min_steps` updates.
     """
-    spark = examples.sparkSession
     total = examples.count()
     if total == 0:
         return weights
-    busy = min(spark.sparkContext.defaultParallelism, 2 + total // (MIN_BATCHES_PER_PARTITION * batch_size))
+    count = max(min(FEW_SHARDS, 2 + total // (MIN_BATCHES_PER_SHARD * batch_size)), math.ceil(total / SHARD_ROWS))
     shuffled = F.xxhash64(*examples.columns)
-    shards = examples.repartition(max(busy, total // task_rows(spark)), shuffled).sortWithinPartitions(shuffled)
+    shards = examples.repartitionById(count, F.pmod(shuffled, F.lit(count)).cast("int")).sortWithinPartitions(shuffled)
     shards = shards.select(*columns).persist()
     try:
         for epoch in range(epochs):
             descend = _local_descent(weights, gradient, rate * (1 - epoch / epochs), batch_size, min_steps, epoch)
             copies = shards.mapInPandas(descend, "at int, value double, examples bigint")
-            mean = F.sum(F.col("value") * F.col("examples")) / F.sum("examples")
+            # Unlike a sum of doubles, one of decimals does not depend on which copy arrives first.
+            mean = F.sum((F.col("value") * F.col("examples") / total).cast("decimal(28, 18)"))
             averaged = sorted(copies.groupBy("at").agg(mean.cast("float")).collect())
             weights = _unflatten(np.array([value for _, value in averaged]), weights)
     finally:
@@ -64,6 +67,11 @@ def fit(
     return weights
 
 
+def repeatable_quantile(value: str, share: float) -> Column:
+    """A quantile to about four digits that, unlike a sketch, does not depend on how the rows are split."""
+    return F.sinh(F.percentile(F.rint(F.asinh(value) * 1e4), share) / 1e4)
+
+
 def as_matrix(column: pd.Series) -> np.ndarray:
     """A column of equally long arrays as one row each."""
     return np.stack(column.to_numpy())
@@ -93,23 +101,21 @@ def _local_descent(
     start: Weights, gradient: Gradient, rate: float, batch_size: int, min_steps: int, seed: int
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def descend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        flat = _flatten(start, start)
+        if not (parts := list(frames)):
+            return
+        shard, flat = pd.concat(parts), _flatten(start, start)
         weights, generator = _unflatten(flat, start), np.random.default_rng(seed)
-        mean, square, steps, seen = np.zeros_like(flat), np.zeros_like(flat), 0, 0
-        for frame in frames:
-            matrices = [as_matrix(frame[name]) for name in frame.columns]
-            repeats = max(1, math.ceil((min_steps - steps) * batch_size / len(frame)))
-            order = np.concatenate([generator.permutation(len(frame)) for _ in range(repeats)])
-            for batch in np.array_split(order, math.ceil(len(order) / batch_size)):
-                slope = _flatten(gradient(weights, *[matrix[batch] for matrix in matrices])[1], start)
-                steps += 1
-                mean += (1 - MEAN_DECAY) * (slope - mean)
-                square += (1 - SQUARE_DECAY) * (slope**2 - square)
-                spread = np.sqrt(square / (1 - SQUARE_DECAY**steps)) + EPSILON
-                flat -= rate * mean / (1 - MEAN_DECAY**steps) / spread
-            seen += len(frame)
-        if seen:
-            yield pd.DataFrame({"at": np.arange(len(flat), dtype=np.int32), "value": flat, "examples": seen})
+        mean, square = np.zeros_like(flat), np.zeros_like(flat)
+        matrices = [as_matrix(shard[name]) for name in shard.columns]
+        passes = max(1, math.ceil(min_steps * batch_size / len(shard)))
+        order = np.concatenate([generator.permutation(len(shard)) for _ in range(passes)])
+        for steps, batch in enumerate(np.array_split(order, math.ceil(len(order) / batch_size)), 1):
+            slope = _flatten(gradient(weights, *[matrix[batch] for matrix in matrices])[1], start)
+            mean += (1 - MEAN_DECAY) * (slope - mean)
+            square += (1 - SQUARE_DECAY) * (slope**2 - square)
+            spread = np.sqrt(square / (1 - SQUARE_DECAY**steps)) + EPSILON
+            flat -= rate * mean / (1 - MEAN_DECAY**steps) / spread
+        yield pd.DataFrame({"at": np.arange(len(flat), dtype=np.int32), "value": flat, "examples": len(shard)})
 
     return descend
 
