@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import csv
+import io
 import random
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, assert_same, frame, plan_of, query, settings, tuples
+from tests.support import TINY_TASKS, add_rows, assert_same, frame, plan_of, query, settings, tuples
 from tickweave.anomalies import injection
 from tickweave.anomalies.injection import apply_scenario
 from tickweave.anomalies.scenarios import STANDARD_SCENARIO, Anomaly, for_every_symbol
+from tickweave.anomalies.segments import segments_of
 from tickweave.anomalies.shapes import SHAPES, Shape
 from tickweave.jobs import injection as jobs
 from tickweave.jobs import injection_sql
@@ -210,6 +213,42 @@ def test_piles_of_specs_equal_applying_them_one_at_a_time(spark, tmp_path, specs
     assert_same(injected.series.drop("label_count"), query(tmp_path, injection_sql.SCENARIO_TRAINING_SET))
 
 
+def test_a_long_halt_does_not_gather_the_short_specs_under_it(spark, monkeypatch):
+    chance, prices, largest_groups = random.Random(6), 100 + np.sin(np.arange(60_000)), []
+    series = materialize(frame(spark, [("A", idx, price, 1.0) for idx, price in enumerate(prices)], "training_series"))
+    specs = [("A", chance.choice(["gap", "liquidity_halt"]), chance.randrange(60_000), 9, 0.001) for _ in range(3000)]
+    specs[1500] = ("A", "liquidity_halt", 5000, 50_000, None)
+    for _, kind, pos, duration, pct in specs:
+        if kind == "gap":
+            prices[pos:] *= 1 + pct
+        else:
+            prices[pos : pos + duration] = prices[pos]
+
+    def watched(rows, injections, *others):
+        assert rows.count() <= 2 * len(specs)
+        largest_groups.append(max(count for _, count in injections.groupBy("group").count().collect()))
+        return segments_of(rows, injections, *others)
+
+    monkeypatch.setattr(injection, "segments_of", watched)
+    scenario = frame(spark, [(number, *spec) for number, spec in enumerate(specs)], "injection_specs")
+    injected = apply_scenario(series, scenario, specs_per_fold=1000).series
+    assert_same(injected.select("idx", "price"), enumerate(prices.tolist()))
+    assert len(largest_groups) == 3 and max(largest_groups) < 300
+
+
+def test_the_export_has_the_same_files_under_the_plans_for_small_and_large_data(spark, awkward_dir, tmp_path):
+    def layout(name, tuning):
+        with settings(spark, tuning):
+            jobs.scenario_training_set(spark, awkward_dir, f"{tmp_path}/{name}")
+        files = [io.StringIO(path.read_bytes().decode()) for path in sorted(tmp_path.glob(f"{name}/series/*.csv"))]
+        return [[(row["Symbol"], int(row[""])) for row in csv.DictReader(file)] for file in files]
+
+    small = layout("small", {})
+    assert small == layout("large", TINY_TASKS) and all(rows == sorted(rows) for rows in small)
+    symbols = [symbol for rows in small for symbol in dict(rows)]
+    assert len(symbols) == len(set(symbols))
+
+
 def test_the_standard_scenario_on_ten_full_days(spark, tmp_path):
     add_rows(tmp_path, "price_series", [(idx, "A", idx // 23_400, 150 + idx % 7 / 100, 1.0) for idx in range(234_000)])
     result = jobs.standard_scenario_training_set(spark, tmp_path, f"{tmp_path}/out")
@@ -229,7 +268,6 @@ def test_a_training_set_is_exported_with_labels_and_rejections(spark, awkward_di
                 exported.append((row["Symbol"], int(row[""]), float(row["Price"]), volume))
     expected = result.select("symbol", "idx", "price", "volume")
     assert sorted(exported) == sorted((*row[:3], "" if row[3] is None else row[3]) for row in tuples(expected))
-    labels = f"SELECT * EXCLUDE (label_no) FROM ({injection_sql.SCENARIO_LABELS})"
     rejected = f"SELECT * FROM ({injection_sql.VALIDATE_SPECS}) WHERE status <> 'ok'"
-    assert_same(spark.read.parquet(f"{tmp_path}/labels"), query(awkward_dir, labels))
+    assert_same(spark.read.parquet(f"{tmp_path}/labels"), query(awkward_dir, injection_sql.SCENARIO_LABELS))
     assert_same(spark.read.parquet(f"{tmp_path}/rejected"), query(awkward_dir, rejected))

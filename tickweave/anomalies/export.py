@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 
 from tickweave.anomalies.injection import Injected
 from tickweave.anomalies.placement import Scattered
+from tickweave.operators.labels import number_labels
 from tickweave.plans.scratch import materialize, store
 from tickweave.sources.series_csv import write_series_csv
 
 
 def store_ground_truth(injected: Injected, output: str) -> None:
-    """Store the labels in `labels`, in order of application, and the skipped specs in `rejected`."""
-    injected.labels.sortWithinPartitions("symbol", "spec_id").write.parquet(f"{output}/labels")
+    """Store the numbered labels in `labels`, in order of application, and the skipped specs in `rejected`."""
+    labels = number_labels(injected.labels, "spec_id")
+    labels.sortWithinPartitions("symbol", "spec_id").write.parquet(f"{output}/labels")
     injected.rejected.write.parquet(f"{output}/rejected")
 
 

@@ -14,19 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.anomalies.scenarios import Anomaly, for_every_symbol
-from tickweave.anomalies.segments import EXTENTS, segments_of
+from tickweave.anomalies.segments import EXTENTS, segments_of, stack_segments
 from tickweave.anomalies.shapes import SHAPES, Shapes, only, relative_price
 from tickweave.anomalies.specs import OK, STATUS_COLUMNS, check_specs, labels_of, lay_out
 from tickweave.functions.numbers import floor_div
 from tickweave.plans.chunks import explode_range
 from tickweave.plans.intervals import link_intervals
-from tickweave.plans.lookups import sized_for_join
-from tickweave.plans.ordering import Ordering
+from tickweave.plans.lookups import join_per_key, sized_for_join
+from tickweave.plans.ordering import Ordering, running_sum
 from tickweave.plans.scratch import materialize
 from tickweave.session import broadcast_rows, task_rows
 
 # Clusters of touching injections that begin within the same stretch are folded together.
 GROUP_STRETCH = 4096
+GROUP = ("symbol", "group")
 SPECS_PER_FOLD = 100_000
 OVERLAY_CELL = 128
 
@@ -57,21 +58,36 @@ def apply_scenario(
     """Apply each symbol's specs in `spec_id` order, each to the result of the earlier ones.
 
     Specs may overlap. Invalid ones are skipped and reported, or raise an error if `strict`. At most
-    `specs_per_fold` specs are ever folded together: where more than that run into each other, they
-    are applied in several passes, with the same result.
+    `specs_per_fold` specs are ever folded together, which bounds a task and changes no result.
     """
     planned = materialize(lay_out(check_specs(series, specs, shapes), shapes))
     rejected = planned.filter(F.col("status") != OK).select(*STATUS_COLUMNS)
     if strict and (example := rejected.first()):
         raise ValueError(f"The scenario has invalid specs, such as {example.asDict()}.")
+    injected = apply_laid_out(series, planned.filter(F.col("status") == OK), shapes, specs_per_fold)
+    return Injected(injected, labels_of(planned), rejected)
+
+
+def apply_laid_out(
+    series: DataFrame, injections: DataFrame, shapes: Shapes = SHAPES, specs_per_fold: int = SPECS_PER_FOLD
+) -> DataFrame:
+    """The series with stored, valid specs from `lay_out` applied.
+
+    Where too many specs run into each other, they take several passes. Those work on the prices at the
+    specs' ends alone and stack their segments, so the series itself is always rewritten just once.
+    """
     if "label_count" not in series.columns:
         series = series.withColumn("label_count", F.lit(0).cast("bigint"))
-    accepted = planned.filter(F.col("status") == OK)
-    size = _measure(accepted)
-    for number, injections in enumerate(_passes(accepted, size.specs, specs_per_fold)):
-        series = materialize(series) if number else series
-        series = _overlay(series, segments_of(series, injections, shapes, size.specs), shapes, size)
-    return Injected(series, labels_of(planned), rejected)
+    size = _measure(injections)
+    clipped = injections.withColumns({name: F.least(name, "series_rows") for name in EXTENTS})
+    first, *later = _passes(clipped.withColumn("reach", F.greatest(*EXTENTS)), size.specs, specs_per_fold)
+    prices = materialize(_rows_read_by(series, clipped, size)) if later else series
+    segments = segments_of(prices, first, shapes, size.specs)
+    for following in later:
+        segments = materialize(segments)
+        changed = _overlay(prices, segments, shapes, size)
+        segments = stack_segments(segments, segments_of(changed, following, shapes, size.specs))
+    return _overlay(series, segments, shapes, size)
 
 
 def inject(kind: str, series: DataFrame, pos: int, **parameters: float) -> Injected:
@@ -96,23 +112,48 @@ def _measure(injections: DataFrame) -> _Size:
     return _Size(*(value or 0 for value in symbols.agg(F.sum("specs"), F.max("specs"), F.sum(cells)).first()))
 
 
-def _passes(injections: DataFrame, spec_count: int, specs_per_fold: int) -> Iterator[DataFrame]:
-    """The injections with a `group` column, in as many passes as it takes to keep groups small."""
-    clipped = injections.withColumns({name: F.least(name, "series_rows") for name in EXTENTS})
-    footprints = clipped.withColumn("reach", F.greatest(*EXTENTS))
-    linked = link_intervals(footprints, "start_idx", "reach", "spec_id", spec_count)
+def _passes(injections: DataFrame, spec_count: int, fold: int, may_split: bool = True) -> Iterator[DataFrame]:
+    """The injections with a `group` column, in as many passes as it takes to keep groups within `fold`.
+
+    A large group is first split at its long specs, because the short ones that are applied between two of
+    them fall into separate groups again. What stays too large is applied `fold` specs at a time.
+    """
+    linked = link_intervals(injections, "start_idx", "reach", "spec_id", spec_count)
     grouped = linked.withColumn("group", floor_div("group_start", GROUP_STRETCH))
-    if spec_count <= specs_per_fold:
+    if spec_count <= fold:
         yield grouped
         return
     grouped = materialize(grouped)
-    largest = grouped.groupBy("symbol", "group").count().agg(F.max("count")).first()[0]
-    if largest <= specs_per_fold:
+    largest = grouped.groupBy(*GROUP).count().agg(F.max("count")).first()[0]
+    if largest <= fold:
         yield grouped
-        return
-    queued = materialize(Ordering(grouped, ("spec_id",), keys=("symbol", "group")).numbered(grouped, "turn"))
-    for first in range(0, largest, specs_per_fold):
-        yield queued.filter(F.col("turn").between(first, first + specs_per_fold - 1))
+    elif may_split:
+        staged = _with_stages(grouped, spec_count, fold // 4)
+        for stage, count in sorted(staged.groupBy("stage").count().collect()):
+            yield from _passes(staged.filter(F.col("stage") == stage).select(*injections.columns), count, fold, False)
+    else:
+        queued = materialize(Ordering(grouped, ("spec_id",), GROUP, spec_count).numbered(grouped, "turn"))
+        for first in range(0, largest, fold):
+            yield queued.filter(F.col("turn").between(first, first + fold - 1))
+
+
+def _with_stages(grouped: DataFrame, spec_count: int, least_run: int) -> DataFrame:
+    """Add a rising `stage`, with one of its own for every `least_run` or more short specs in a row."""
+    ordering = Ordering(grouped, ("spec_id",), GROUP, spec_count)
+    is_long = F.col("reach") - F.col("start_idx") > GROUP_STRETCH
+    in_runs = materialize(ordering.running(grouped, run=running_sum(is_long.cast("int"))))
+    runs = materialize(in_runs.groupBy(*GROUP, "run").agg((F.count_if(~is_long) >= least_run).alias("is_apart")))
+    # A run that is set apart ends a stage. It also begins one, unless it is the first and follows no long spec.
+    ends, begins = F.col("is_apart").cast("int"), (F.col("is_apart") & (F.col("run") > 0)).cast("int")
+    runs = Ordering(runs, ("run",), GROUP).running(runs, earlier=running_sum(begins + ends).before())
+    stage = F.zeroifnull("earlier") + F.when(is_long, 0).otherwise(begins)
+    return materialize(join_per_key(in_runs, runs, "spec_id", [*GROUP, "run"]).withColumn("stage", stage))
+
+
+def _rows_read_by(series: DataFrame, injections: DataFrame, size: _Size) -> DataFrame:
+    ends = [F.least(end, F.col("series_rows") - 1) for end in ("start_idx", "price_stop")]
+    wanted = sized_for_join(injections.select("symbol", F.explode(F.array(*ends)).alias("idx")), 2 * size.specs)
+    return series.select("symbol", "idx", "price", "volume", "label_count").join(wanted, ["symbol", "idx"], "left_semi")
 
 
 def _join_segments(series: DataFrame, segments: DataFrame, size: _Size) -> DataFrame:

@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.anomalies.injection import apply_scenario
+from tickweave.anomalies.injection import apply_laid_out
 from tickweave.anomalies.shapes import SHAPES
-from tickweave.anomalies.specs import check_specs, lay_out
+from tickweave.anomalies.specs import OK, check_specs, lay_out
 from tickweave.operators.labels import sort_labels
 from tickweave.operators.series import day_ranges, series_lengths
 from tickweave.plans.chunks import share_out
@@ -30,6 +30,7 @@ DEFAULT_SEED = 42
 
 CLOSING_KIND = "closing_imbalance"
 PLACEMENT_COLUMNS = ("attempt_no", "kind", "drawn_start", "label_type", "start_idx", "end_idx")
+SPEC_COLUMNS = ("pos", "series_rows", "spec", "status", "price_stop", "volume_stop", "volume_factor", "level")
 
 
 class Scattered(NamedTuple):
@@ -42,7 +43,7 @@ class Scattered(NamedTuple):
 def recorded_attempts(series: DataFrame, candidates: DataFrame, count: int = DEFAULT_COUNT) -> DataFrame:
     """Each symbol's candidates as attempts in `candidate_id` order, as far as the budget goes."""
     attempts = first_per_key(candidates, "candidate_id", ATTEMPTS_PER_ANOMALY * count, "attempt_no")
-    return attempts.withColumnRenamed("start_idx", "drawn_start").join(series_lengths(series), "symbol")
+    return materialize(attempts.withColumnRenamed("start_idx", "drawn_start").join(series_lengths(series), "symbol"))
 
 
 def random_attempts(
@@ -51,7 +52,7 @@ def random_attempts(
     """Uniform draws of a kind and a start for every series that is long enough.
 
     Draws are hashes of the seed, the symbol and the attempt, so partitioning and retries of
-    tasks do not change them.
+    tasks do not change them. They are cheaper to repeat than to store; only the lengths are stored.
     """
     if not kinds or set(kinds) - SHAPES.keys():
         raise ValueError(f"Choose kinds from {', '.join(SHAPES)}; got {list(kinds)}.")
@@ -67,25 +68,25 @@ def random_attempts(
     }
     # One small row per symbol is about to become hundreds, so the symbols are spread over all tasks first.
     partitions = shuffle_partitions(series.sparkSession)
-    symbols = series_lengths(series).filter(room > 0).repartition(partitions, "symbol", "series_rows")
+    symbols = materialize(series_lengths(series).filter(room > 0).repartition(partitions, "symbol", "series_rows"))
     return symbols.withColumn("attempt_no", F.explode(numbers)).withColumns(draws)
 
 
 def place(
     series: DataFrame, attempts: DataFrame, count: int = DEFAULT_COUNT, min_gap: int = DEFAULT_MIN_GAP
 ) -> DataFrame:
-    """Accept each symbol's attempts in order until there are `count`, with the labels they will get.
+    """Accept each symbol's attempts in order until there are `count`, laid out as specs with their labels.
 
     An attempt fails if its start, padded by `min_gap`, meets an accepted label padded likewise. A
     closing imbalance moves to the end of the `day_no` of its start. Only the drawn start is
     tested, so labels can still overlap. The choice is sequential, but it folds only the bounded
-    list of a symbol's attempts and never its rows.
+    list of a symbol's attempts and never its rows. The attempts are read more than once.
     """
     in_range = F.col("drawn_start").between(LEAD_IN, F.col("series_rows") - LEAD_OUT - 1)
-    usable = materialize(attempts.filter(F.col("kind").isin(list(SHAPES)) & in_range))
+    usable = attempts.filter(F.col("kind").isin(list(SHAPES)) & in_range)
     total, closings = usable.agg(F.count("*"), F.count_if(F.col("kind") == CLOSING_KIND)).first()
     laid_out = lay_out(check_specs(series, share_out(_with_position(series, usable, closings), total, "symbol")))
-    passed_on = [name for name in attempts.columns if name not in ("symbol", *PLACEMENT_COLUMNS)]
+    passed_on = [name for name in laid_out.columns if name not in ("symbol", *PLACEMENT_COLUMNS)]
     queue = F.col("_queue")
 
     def consider(accepted: Column, attempt: Column) -> Column:
@@ -98,7 +99,7 @@ def place(
 
     return (
         laid_out.groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct(*PLACEMENT_COLUMNS, "pos", *passed_on))).alias("_queue"))
+        .agg(F.sort_array(F.collect_list(F.struct(*PLACEMENT_COLUMNS, *passed_on))).alias("_queue"))
         .select("symbol", F.inline(F.aggregate(queue, F.slice(queue, 1, 0), consider)))
     )
 
@@ -106,9 +107,8 @@ def place(
 def inject_placed(series: DataFrame, placements: DataFrame) -> Scattered:
     """Apply the result of `place` in attempt order, with default parameters."""
     placements = materialize(placements)
-    specs = placements.select("symbol", F.col("attempt_no").alias("spec_id"), "kind", "pos", "series_rows")
-    labels = sort_labels(placements.drop("pos", "series_rows"), "attempt_no")
-    return Scattered(apply_scenario(series, specs).series, labels)
+    specs = placements.filter(F.col("status") == OK).withColumnRenamed("attempt_no", "spec_id")
+    return Scattered(apply_laid_out(series, specs), sort_labels(placements.drop(*SPEC_COLUMNS), "attempt_no"))
 
 
 def inject_random(

@@ -21,6 +21,7 @@ from tickweave.functions.evaluation import with_column_once
 from tickweave.plans.chunks import share_out
 from tickweave.plans.lookups import sized_for_join
 from tickweave.plans.ordering import Ordering, latest, running_product
+from tickweave.plans.scratch import materialize
 
 EXTENTS = ("start_idx", "price_stop", "volume_stop", "end_idx")
 PIECE_FIELDS = {
@@ -65,6 +66,31 @@ def segments_of(series: DataFrame, injections: DataFrame, shapes: Shapes, spec_c
     return segments.filter(F.col("last_idx") >= 0)
 
 
+def stack_segments(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The segments that do at once what two sets of segments do one after the other."""
+    below, above = (
+        side.select("symbol", "first_idx", F.struct(*side.columns[2:]).alias(name))
+        for name, side in (("below", earlier), ("above", later))
+    )
+    edges = materialize(below.join(above, ["symbol", "first_idx"], "full"))
+    below, above = F.col("_below"), F.col("_above")
+    in_force = {"_below": latest(F.col("below")), "_above": latest(F.col("above"))}
+    paired = Ordering(edges, ("first_idx",)).running(edges, **in_force)
+
+    def product(one: Column, other: Column) -> Column:
+        return F.coalesce(one * other, one, other)
+
+    return paired.select(
+        "symbol",
+        "first_idx",
+        F.least(below.last_idx, above.last_idx).alias("last_idx"),
+        F.coalesce(above.spec, below.spec).alias("spec"),
+        product(above.scale, F.when(above.spec.isNull(), below.scale)).alias("scale"),
+        product(above.volume_factor, below.volume_factor).alias("volume_factor"),
+        (F.zeroifnull(below.label_count) + F.zeroifnull(above.label_count)).alias("label_count"),
+    )
+
+
 def _fold_groups(groups: DataFrame, shapes: Shapes) -> DataFrame:
     """Each group's pieces. Python finds who wrote what a step reads, and Spark evaluates that shape there."""
     steps = F.col("steps")

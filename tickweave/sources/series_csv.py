@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.functions.numbers import floor_div
+from tickweave.session import shuffle_partitions
+
 # The header of an exported series. The row index comes first and has no name.
 EXPORT_HEADER = {"idx": "", "price": "Price", "volume": "Volume", "symbol": "Symbol"}
-EXPORT_ROWS_PER_FILE = 2_000_000
+ROWS_PER_STRETCH = 1_000_000
 
 # Standard CSV quoting, with white space left as it is.
 CSV_DIALECT = {
@@ -19,12 +22,18 @@ CSV_DIALECT = {
 }
 
 
-def write_series_csv(series: DataFrame, path: str) -> None:
-    """Export series to a new folder of CSV files, each with a header and in series order."""
+def write_series_csv(series: DataFrame, path: str, files: int | None = None) -> None:
+    """Export series to a new folder of at most `files` CSV files, by default one per shuffle partition.
+
+    Each file has a header and is in series order. A symbol is cut only after every `ROWS_PER_STRETCH`
+    positions, and a hash of the stretch picks its file, so the layout follows from the rows alone.
+    """
+    stretch = floor_div("idx", ROWS_PER_STRETCH)
     (
-        series.sortWithinPartitions("symbol", "idx")
+        series.repartition(files or shuffle_partitions(series.sparkSession), "symbol", stretch)
+        .sortWithinPartitions("symbol", "idx")
         .select(*[F.col(column).alias(name) for column, name in EXPORT_HEADER.items()])
-        .write.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=EXPORT_ROWS_PER_FILE)
+        .write.options(**CSV_DIALECT, emptyValue="")
         .csv(path)
     )
 
