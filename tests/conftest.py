@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import TINY_TASKS, settings
+from tests.support import TINY_TASKS, add_rows, settings
 from tickweave.session import build_session
 
 
@@ -52,3 +52,12 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture
+def extreme_dir(spark: SparkSession, tmp_path: Path) -> str:
+    """Series with extreme numbers and symbols, at positions that can still be told as times."""
+    values = [(None, 0.0), (5e-324, 1.7976931348623157e308), (0.1 + 0.2, None), (-2e23, 1e-7)]
+    rows = [(symbol, 2**33 * n, *pair) for symbol in ("", 'q"\\\n}', "架 ") for n, pair in enumerate(values)]
+    add_rows(tmp_path, "training_series", rows)
+    return str(tmp_path)

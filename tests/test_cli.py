@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import add_rows, assert_same, at, tuples
+from tests.support import add_rows, assert_same, at, record, tuples
 from tickweave.cli import main
+from tickweave.jobs.models import stream_model_scores
+from tickweave.operators.replay import decode_replay
+from tickweave.sources import sinks
+from tickweave.sources.topics import FolderTopic
 from tickweave.sources.versioned import VersionedTable
 
 
@@ -24,7 +29,7 @@ def flat_series(spark, tmp_path):
 def test_the_live_flow_in_one_command_and_in_two(spark, run, tmp_path):
     trades = [{"s": "A", "p": 3, "v": 1}, {"s": "B", "p": 9, "v": 1}, {"s": "A", "p": 2, "v": 1}]
     text = json.dumps({"type": "trade", "data": trades})
-    add_rows(tmp_path, "feed_frames", [(1, at(1), text), (2, at(59), text), (3, at(61), text)])
+    add_rows(tmp_path, "feed_frames", [(2**50 + second, at(second), text) for second in (59, 1, 61)])
     (tmp_path / "watchlist.txt").write_text("Alpha, A\n")
     source, bars = "--frames ~/feed_frames.parquet --watchlist ~/watchlist.txt", "--width 1+minute --lateness 1+second"
     run(f"live {source} {bars} --topic ~/topic1 --sink ~/bars1 --checkpoint ~/both")
@@ -45,6 +50,67 @@ def test_replaying_a_file_and_logging_the_topic(spark, run, tmp_path):
     assert_same(spark.read.parquet(f"{tmp_path}/log").select("locator", "key_text", "field_values"), expected)
 
 
+def test_a_partitioned_feed_keeps_its_order_across_restarts(spark, run, tmp_path):
+    deliveries = [{2: [("A", None), ("", 7)], 1: [("A", 1), ("B", 5)]}, {3: [("A", 3), ("B", 6), ("A", 4)]}]
+    for delivery in deliveries:
+        data = {number: [{"s": symbol, "p": price} for symbol, price in own] for number, own in delivery.items()}
+        add_rows(tmp_path, "feed_frames", [(n, at(-n), json.dumps({"type": "trade", "data": data[n]})) for n in data])
+        run("deliver --frames ~/feed_frames.parquet --topic ~/topic --partitions 4 --output ~/out --checkpoint ~/saved")
+    ticks = spark.read.parquet(f"{tmp_path}/out").drop("partition_no", "offset_no", "batch")
+    expected = [(1, 0, "A", 1, 0, None), (2, 0, "A", None, 1, 1), (3, 0, "A", 3, 2, None), (3, 2, "A", 4, 3, 3)]
+    assert_same(ticks, [*expected, (1, 1, "B", 5, 0, None), (3, 1, "B", 6, 1, 5), (2, 1, "", 7, None, None)])
+
+
+def test_a_broker_address_requests_the_connector(run, monkeypatch):
+    def refuse(settings):
+        raise ConnectionError(settings)
+
+    monkeypatch.setattr("tickweave.cli.build_session", refuse)
+    with pytest.raises(ConnectionError, match="spark.jars.packages.*spark-sql-kafka-0-10_2.13"):
+        run("log-topic --topic kafka://broker:9092/trades --checkpoint ~/checkpoint")
+
+
+def test_bars_go_to_the_console_by_default(run, tmp_path, monkeypatch):
+    started = []
+    monkeypatch.setattr(sinks, "start", lambda *given, start=sinks.start: started.append(start(*given)) or started[-1])
+    add_rows(tmp_path, "trade_records", [record(1, "A", '{"p":1}', 0), record(2, "A", '{"p":1}', 30)])
+    run("live-bars --topic ~/trade_records.parquet --checkpoint ~/checkpoint")
+    sink = started[0].lastProgress.sink
+    assert "Console" in sink.description and sink.numOutputRows == 1
+
+
+def test_watching_bars(spark, run, tmp_path):
+    add_rows(tmp_path, "trade_records", [record(second, "A", '{"p":2}', second) for second in range(4)])
+    run("watch-bars --topic ~/trade_records.parquet --output ~/out --checkpoint ~/saved --width 1+second "
+        "--lateness 1+second")
+    assert_same(spark.read.parquet(f"{tmp_path}/out").drop("batch"), [("A", at(1), 2, 0, None, False)])
+
+
+def test_incidents_without_labels(spark, run, tmp_path):
+    add_rows(tmp_path, "training_series", [("A", idx, 1.0, 1.0) for idx in range(10)])
+    run("incidents --history ~/training_series.parquet --output ~/out")
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [("A", 0, 10, 1, ["detect_halts"], [])]
+
+
+def test_two_files_under_one_ticker_are_both_scored(spark, run, awkward_dir, tmp_path):
+    add_rows(tmp_path, "training_series", pq.read_table(f"{awkward_dir}/training_series.parquet"))
+    (tmp_path / "prices.csv").write_text("Price,Volume\n" + "".join(f"{price},1\n" for price in range(100, 120)))
+    for _ in range(2):
+        run("replay --files ~/prices.csv --topic ~/replay_records.parquet --ticker A")
+        scores = stream_model_scores(spark, tmp_path, f"{tmp_path}/out")
+    assert_same(scores.select("offset_no"), zip(range(1, 40)))
+
+
+def test_an_export_is_replayed_under_its_own_symbols_and_in_order(spark, run, tmp_path):
+    add_rows(tmp_path, "price_series", [(idx, symbol, 0, 100.0, 1.0) for idx in range(12) for symbol in ("A", 'b,"')])
+    run("inject --series ~/price_series.parquet --output ~/out")
+    for command in ("replay", "replay-series"):
+        run(f"{command} --files ~/out/series --topic ~/{command} --start 2024-01-01T00:00 --delay 2")
+        ticks = decode_replay(FolderTopic(f"{tmp_path}/{command}").read(spark)).orderBy("symbol", "offset_no")
+        expected = [(symbol, idx, at(2 * idx)) for symbol in ("A", 'b,"') for idx in range(12)]
+        assert tuples(ticks.select("symbol", "idx", "record_ts")) == expected
+
+
 def test_injecting_the_standard_scenario(spark, run, flat_series, tmp_path):
     run("inject --series ~/price_series.parquet --output ~/out")
     assert_same(spark.read.parquet(f"{tmp_path}/out/labels").select("spec_id"), [(0,), (1,), (7,), (10,)])

@@ -30,6 +30,10 @@ PAYLOADS = {
     '{"p":1}{"p":2}': UNREADABLE,
     '{"p":1},{"p":2}': UNREADABLE,
     '{"p":1}]': UNREADABLE,
+    '{"p":1},null]': UNREADABLE,
+    '{"p":1}, null\n]{}': UNREADABLE,
+    '{"p":1},null,null]': UNREADABLE,
+    '{"x":{},"c":[1,null],"p":4}': (4.0, None, None, None, True),
     '{"p":1,}': UNREADABLE,
     '{"p":1,"s":"cut': UNREADABLE,
     "{'p':1}": UNREADABLE,
@@ -46,6 +50,7 @@ FRAMES = {
     "": "empty",
     " ": "malformed",
     '{"type":"trade","data":[]} x': "malformed",
+    '{"type":"trade","data":[]},null]': "malformed",
     '[{"type":"trade","data":[]}]': "malformed",
     '{"type":null,"data":[]}': "no_type",
     '{"type":"Trade","data":[]}': "other_type",
@@ -110,6 +115,14 @@ def test_keys_come_only_from_a_top_level_string(spark):
     assert_same(records.select("trade_no", "record_key"), enumerate(elements.values()))
 
 
+def test_numbers_beyond_the_range_of_a_double_stay_numbers(spark):
+    trades = ['{"s":"A 1\\"2","p":1e999,"x":[-1E+999,{"y":0.5}],"c":"Infinity","ok":true}', '{"s":"B","p":-3}']
+    text = f'{{"data":[{trades[0]}, 7, {trades[1]}],"type":"trade"}}'
+    records = sorted(tuples(frames_to_records(frame(spark, [(1, at(0), text)], "feed_frames"))))
+    assert [json.loads(value) for _, _, _, value, _ in records] == list(map(json.loads, trades))
+    assert [row[1:3] for row in records] == [(0, 'A 1"2'), (2, "B")]
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_ingestion_publishes_every_trade_whole(spark, request, tables):
     folder, expected = request.getfixturevalue(tables), {}

@@ -13,7 +13,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, assert_same, at, frame, settings, stored, tuples
+from tests.support import TINY_TASKS, add_rows, assert_same, at, frame, settings, stored, tuples
 from tickweave.functions.csv_text import csv_fields, csv_lines
 from tickweave.jobs import replay
 from tickweave.jobs.inputs import SERIES_START
@@ -76,11 +76,22 @@ def test_a_large_file_is_split_between_tasks_and_keeps_its_order(spark, tiny_tas
     (tmp_path / "large.csv").write_text("Volume,Price\r\n" + "".join(f'"1,0",{price}\r\n\r\n' for price in prices))
     (tmp_path / "small.csv").write_text('Note,Price,Volume\n"two\nlines",-1,2')
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        rows = typed_price_rows(read_price_lines(spark, str(tmp_path), "A", whole_file_bytes=1000))
+        rows = typed_price_rows(read_price_lines(spark, str(tmp_path), "A"))
         expected = [(row_no, "A", None, price, None) for row_no, price in enumerate(prices)]
         assert_same(rows.drop("file_id"), [*expected, (0, "A", None, -1, 2)])
 
 
+@pytest.mark.parametrize("split", [{}, {**TINY_TASKS, "spark.sql.files.maxPartitionBytes": "600"}], ids=len)
+def test_quoted_line_ends_are_read_alike_wherever_a_file_is_split(spark, tmp_path, split):
+    noise = "".join(random.Random(9).choices(['"', '"', ",", "\n", "\r\n", "a", "é"], k=5000))
+    text = f'Note,Price,Volume\n"two\n\nlines",10,1\n{noise}a'
+    (tmp_path / "prices.csv").write_bytes(text.encode())
+    with settings(spark, split):
+        rows = tuples(read_price_lines(spark, str(tmp_path)).select("row_no", "fields", "header"))
+    header, *lines = filter(None, csv.reader(io.StringIO(text, newline="")))
+    assert sorted(rows) == [(row_no, fields, header) for row_no, fields in enumerate(lines)]
+
+
 def test_replayed_records_hold_every_field_as_text(spark, files_dir):
     expected = {}
     for file, row_no, fields in lines_of(files_dir):
@@ -94,14 +105,6 @@ def test_replayed_records_hold_every_field_as_text(spark, files_dir):
     assert {row[:2]: (*row[2:4], json.loads(row[4]), list(row[5:])) for row in records} == expected
 
 
-@pytest.fixture
-def extreme_dir(spark, tmp_path):
-    values = [(None, 0.0), (5e-324, 1.7976931348623157e308), (0.1 + 0.2, None), (-2e23, 1e-7)]
-    rows = [(symbol, 2**33 * n, *pair) for symbol in ("", 'q"\\\n}', "架 ") for n, pair in enumerate(values)]
-    add_rows(tmp_path, "training_series", rows)
-    return str(tmp_path)
-
-
 @pytest.mark.parametrize("tables", ["data_dir", "extreme_dir"])
 def test_series_survive_the_trade_topic_exactly(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -117,7 +120,7 @@ def test_series_survive_the_trade_topic_exactly(spark, request, tables):
 def test_exported_csv_keeps_any_symbol_and_every_digit(spark, tmp_path):
     symbols = ["", " pad ", '"', '""', "a,b", "back\\slash", "\\", "l\nf", "cr\r\nlf", "c\rr", "\t", "#", "null", "﻿架"]
     rows = [(symbol, idx, 1e-7 / (idx + 3), None) for idx, symbol in enumerate(symbols)]
-    write_series_csv(frame(spark, rows, "training_series").coalesce(1), f"{tmp_path}/series")
+    write_series_csv(frame(spark, rows, "training_series"), f"{tmp_path}/series", files=1)
     assert next((tmp_path / "series").glob("*.csv")).read_text().startswith(",Price,Volume,Symbol\n")
     back = tuples(read_series_csv(spark, f"{tmp_path}/series"))
     typed = [(symbol, int(idx), float(price), volume or None) for idx, price, volume, symbol in back]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, at, frame, tuples
+from tests.support import add_rows, assert_same, at, frame, record, settings, tuples
 from tickweave.jobs.bars import backfill_ohlcv_bars
 from tickweave.operators.bar_table import BarTable
 from tickweave.sources.topics import FolderTopic, KafkaTopic, topic_at
@@ -20,6 +20,14 @@ def test_a_second_backfill_replaces_the_first(spark, small_dir, tmp_path):
     first = tuples(backfill_ohlcv_bars(spark, small_dir, str(tmp_path)))
     backfill_ohlcv_bars(spark, small_dir, str(tmp_path))
     assert_same(VersionedTable(spark, f"{tmp_path}/bars").read(), first)
+    assert_same(spark.read.parquet(f"{tmp_path}/bars").drop("version"), first)
+
+
+def test_a_retry_is_recognised_after_its_version_was_trimmed(spark, tmp_path):
+    table, deliveries = BarTable(spark, str(tmp_path)), [frame(spark, [(n, "A", at(n), n, 1)], TICKS) for n in range(4)]
+    assert [table.merge(deliveries[number], number) for number in (0, 1, 2, 3, 0)] == [True] * 4 + [False]
+    assert not BarTable(spark, str(tmp_path)).merge(deliveries[0], 0)
+    assert_same(table.read(), [("A", at(0), at(15), 0, 3, 0, 3, 4, 4, 0, 3)])
 
 
 def test_late_ticks_correct_stored_bars_and_touch_only_their_day(spark, tmp_path):
@@ -55,6 +63,40 @@ def test_trimming_spares_versions_of_earlier_runs(spark, tmp_path):
     assert [path.name.split("-")[1] for path in sorted(tmp_path.glob("version=*"))] == ["earlier", "c"]
 
 
+def keyed_records(spark, numbers):
+    rows = [(number, [None, "", "hot", "hot", f"S{number % 97}"][number % 5], "{}", at(-number)) for number in numbers]
+    return frame(spark, rows, "sent bigint, record_key string, record_value string, record_ts timestamp").repartition(5)
+
+
+def test_offsets_are_dense_and_keep_each_keys_order_across_publishers(spark, tiny_tasks, tmp_path):
+    for numbers in (range(400), (), range(400, 700)):
+        FolderTopic(str(tmp_path), ("sent",), partitions=4).publish(keyed_records(spark, numbers))
+    records = FolderTopic(str(tmp_path), ("sent",)).read(spark)
+    rows = sorted(tuples(records.select("sent", "record_key", "partition_no", "offset_no")))
+    assert [row[0] for row in rows] == list(range(700))
+    for partition in range(4):
+        offsets = [offset for _, _, number, offset in rows if number == partition]
+        assert offsets and offsets == list(range(len(offsets)))
+    assert len({row[1:3] for row in rows if row[1]}) == len({row[1] for row in rows if row[1]})
+    with pytest.raises(ValueError, match="has 4 partitions"):
+        FolderTopic(str(tmp_path), ("sent",)).publish(keyed_records(spark, [700]))
+
+
+def test_publishing_to_an_archive_continues_its_offsets(spark, tmp_path):
+    add_rows(tmp_path, "trade_records", [record(2**40, "A", "{}")])
+    topic = FolderTopic(f"{tmp_path}/trade_records.parquet")
+    topic.publish(keyed_records(spark, range(2)))
+    assert_same(topic.read(spark).select("offset_no"), zip(range(2**40, 2**40 + 3)))
+
+
+def test_each_key_goes_to_a_broker_from_one_task_and_in_order(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ordered = KafkaTopic("broker:9092", "trades", ("sent",)).in_sending_order(keyed_records(spark, range(500)))
+        rows = tuples(ordered.select("record_key", F.spark_partition_id(), "sent"))
+    hot = [row for row in rows if row[0] == "hot"]
+    assert hot == sorted(hot) and len({row[1] for row in hot}) == 1 < len({row[1] for row in rows if not row[0]})
+
+
 def test_topic_addresses():
     assert topic_at("/data/trades") == FolderTopic("/data/trades")
     topic = topic_at("kafka://one:9092,two:9092/trades")

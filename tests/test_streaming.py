@@ -60,6 +60,7 @@ def test_a_late_tick_counts_only_while_its_bar_is_open(spark, tmp_path):
         (live.stream_dedup_trades, "offset_no"),
         (live.stream_latest_prices, "record_value"),
         (live.stream_trading_sessions, "record_ts"),
+        (live.live_bar_anomalies, "record_ts"),
     ],
 )
 def test_restarts_do_not_change_the_result(spark, awkward_dir, tmp_path, job, order):
@@ -107,7 +108,12 @@ def test_a_copy_in_a_later_run_is_recognised(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "failing_step"),
-    [(live.stream_count_bars, "commit"), (live.stream_jump_alerts, "trim"), (live.stream_latest_prices, "trim")],
+    [
+        (live.stream_count_bars, "commit"),
+        (live.stream_jump_alerts, "trim"),
+        (live.stream_latest_prices, "trim"),
+        (live.live_bar_anomalies, "trim"),
+    ],
 )
 def test_a_batch_that_fails_halfway_is_repeated_harmlessly(
     spark, awkward_dir, tmp_path, monkeypatch, job, failing_step
@@ -121,6 +127,41 @@ def test_a_batch_that_fails_halfway_is_repeated_harmlessly(
     assert_same(job(spark, awkward_dir, str(tmp_path)), query(awkward_dir, getattr(live_sql, job.__name__.upper())))
 
 
+def test_a_batch_that_was_published_before_a_failure_is_not_published_again(spark, awkward_dir, tmp_path, monkeypatch):
+    def commit_and_fail(*arguments, commit=VersionedTable.commit):
+        commit(*arguments)
+        raise OSError("a failure made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(VersionedTable, "commit", commit_and_fail)
+        live.feed_to_trade_topic(spark, awkward_dir, str(tmp_path))
+    resumed = live.feed_to_trade_topic(spark, awkward_dir, str(tmp_path))
+    assert_same(resumed, live.feed_to_trade_topic(spark, awkward_dir))
+
+
+def test_replayed_ticks_of_an_open_bar_count_once_after_a_restart(spark, tmp_path):
+    for delivery in ([(0, 1, "10"), (1, 29, "11")], [(2, 5, "8"), (0, 1, "10"), (3, 60, "12")]):
+        rows = [record(offset, "A", json.dumps({"Price": text, "Volume": "1"}), at) for offset, at, text in delivery]
+        add_rows(tmp_path, "replay_records", rows)
+        result = replay.stream_replay_bars(spark, tmp_path, f"{tmp_path}/out")
+    assert_same(result, [("A", at(0), at(15), 10, 10, 8, 8, 2), ("A", at(15), at(30), 11, 11, 11, 11, 1)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "operator", "key"),
+    [
+        (live.stream_dedup_trades, "trade_records", 0, {"record_ts", "_digest"}),
+        (replay.stream_replay_bars, "replay_records", 1, {"window", "partition_no", "offset_no"}),
+    ],
+)
+def test_copies_are_remembered_on_disk_by_short_keys_and_then_forgotten(spark, tmp_path, job, table, operator, key):
+    add_rows(tmp_path, table, [trade(1, "A", 0, 1, 1), trade(2, "A", 9, 1, 1), trade(3, "A", 90_000, 1, 1)])
+    job(spark, tmp_path, f"{tmp_path}/out")
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+    state = spark.read.load(f"{tmp_path}/out/checkpoint", "statestore", operatorId=operator).select("key.*")
+    assert (set(state.columns), state.count()) == (key, 1)
+
+
 def test_the_topic_log_resumes(spark, awkward_dir, tmp_path):
     for piece in in_pieces(awkward_dir, "replay_records", "offset_no", pieces=2):
         add_rows(tmp_path, "replay_records", piece)

@@ -14,11 +14,12 @@ from tickweave.anomalies.export import export_scattered, export_training_set, st
 from tickweave.anomalies.injection import Injected, apply_scenario
 from tickweave.anomalies.scenarios import STANDARD_SCENARIO, for_every_symbol
 from tickweave.anomalies.shapes import SHAPES
+from tickweave.detection.incidents import find_incidents
 from tickweave.jobs.catalog import all_jobs, stores_output
 from tickweave.operators.bars import BAR_WIDTH
 from tickweave.operators.frames import FRAME_TAGS
 from tickweave.operators.records import inspect_records
-from tickweave.operators.replay import FILE_TAGS, price_lines_to_records
+from tickweave.operators.replay import FILE_ORDER, FILE_TAGS, price_lines_to_records
 from tickweave.operators.series import index_rows
 from tickweave.operators.watchlist import watchlist_symbols
 from tickweave.plans.scratch import materialize
@@ -26,11 +27,13 @@ from tickweave.session import build_session
 from tickweave.sources.price_files import read_price_lines
 from tickweave.sources.sinks import CONSOLE, append_stream
 from tickweave.sources.tables import SCHEMAS, stream_parquet
-from tickweave.sources.topics import topic_at
+from tickweave.sources.topics import connector_settings, topic_at
 from tickweave.sources.versioned import VersionedTable
 from tickweave.sources.watchlist_file import read_watchlist_lines
+from tickweave.streaming.bar_alerts import start_bar_anomalies
+from tickweave.streaming.delivery import run_delivery
 from tickweave.streaming.live import run_live_flow, start_ingestion, start_live_bars
-from tickweave.streaming.replay import run_replay_flow
+from tickweave.streaming.replay import replay_export, run_replay_flow
 from tickweave.streaming.windows import LATENESS
 
 
@@ -44,6 +47,7 @@ OPTIONS = {
     "--frames": {"required": True, "help": "Parquet file or growing folder of captured feed frames"},
     "--watchlist": {"help": "text file of lines 'name, symbol' (default: all symbols)"},
     "--topic": {"required": True, "help": "kafka://host:port/name, or a folder that stands in for a topic"},
+    "--partitions": {"type": int, "default": 1, "help": "partitions of a folder topic (default: %(default)s)"},
     "--sink": {"default": CONSOLE, "help": "a Parquet folder, or 'console' (default)"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--width": {"default": BAR_WIDTH, "help": "length of a bar (default: %(default)s)"},
@@ -51,6 +55,8 @@ OPTIONS = {
     "--frame-order": {"action": "store_true", "help": "order ticks by the tags that 'ingest' adds, not by offset"},
     "--follow": {"action": "store_true", "help": "keep running after the backlog is done"},
     "--series": {"required": True, "help": "Parquet table of row_id, symbol, day_no, price and volume"},
+    "--history": {"required": True, "help": "Parquet table of symbol, idx, price and volume"},
+    "--labels": {"help": "Parquet table of symbol, label_type, start_idx and end_idx (default: none)"},
     "--scenario": {"help": "Parquet table of specs (default: the standard sixteen anomalies)"},
     "--strict": {"action": "store_true", "help": "fail on an invalid spec instead of skipping it"},
     "--output": {"required": True, "help": "folder for the results"},
@@ -59,7 +65,7 @@ OPTIONS = {
     "--min-gap": {"type": int, "default": placement.DEFAULT_MIN_GAP, "help": "padding in rows (default: %(default)s)"},
     "--seed": {"type": int, "default": placement.DEFAULT_SEED, "help": "seed of the draws (default: %(default)s)"},
     "--files": {"required": True, "help": "CSV file, folder or pattern"},
-    "--ticker": {"help": "key and ticker field of the records"},
+    "--ticker": {"help": "key and ticker field of the records (default: each line's Symbol, if it has one)"},
     "--start": {"type": utc_time, "help": "time of the first row (default: now)"},
     "--delay": {"type": float, "default": 1, "help": "seconds between the times of two rows (default: %(default)s)"},
     "--data": {"required": True, "help": "folder of input tables"},
@@ -69,7 +75,7 @@ OPTIONS = {
 
 def ingest(spark: SparkSession, given: Namespace) -> None:
     """Publish the trades in feed frames to a topic."""
-    topic = topic_at(given.topic, FRAME_TAGS)
+    topic = topic_at(given.topic, FRAME_TAGS, given.partitions)
     query = start_ingestion(_frames(spark, given), topic, given.checkpoint, _watchlist(spark, given), given.follow)
     query.awaitTermination()
 
@@ -83,10 +89,29 @@ def live_bars(spark: SparkSession, given: Namespace) -> None:
 
 def live(spark: SparkSession, given: Namespace) -> None:
     """Run 'ingest' and 'live-bars' together."""
-    frames, watchlist, topic = _frames(spark, given), _watchlist(spark, given), topic_at(given.topic, FRAME_TAGS)
+    frames, watchlist = _frames(spark, given), _watchlist(spark, given)
+    topic = topic_at(given.topic, FRAME_TAGS, given.partitions)
     run_live_flow(frames, watchlist, topic, given.sink, given.checkpoint, given.width, given.lateness, given.follow)
 
 
+def deliver(spark: SparkSession, given: Namespace) -> None:
+    """Carry feed frames through a partitioned topic to a table of ticks numbered in feed order."""
+    topic = topic_at(given.topic, FRAME_TAGS, given.partitions)
+    run_delivery(_frames(spark, given), topic, given.output, given.checkpoint, given.follow)
+
+
+def watch_bars(spark: SparkSession, given: Namespace) -> None:
+    """Turn a trade topic into finished bars, and flag those that move abnormally."""
+    records, bars = topic_at(given.topic).read_stream(spark), (given.width, given.lateness)
+    start_bar_anomalies(records, given.output, given.checkpoint, *bars, follow=given.follow).awaitTermination()
+
+
+def incidents(spark: SparkSession, given: Namespace) -> None:
+    """Run the shape and volume detectors over recorded series, and store their merged findings."""
+    labels = spark.read.parquet(given.labels) if given.labels else None
+    find_incidents(spark.read.parquet(given.history), labels).write.parquet(given.output)
+
+
 def inject(spark: SparkSession, given: Namespace) -> None:
     """Write a scenario of anomalies into series, and export them with their labels."""
     export_training_set(_injected(spark, given), given.output)
@@ -101,7 +126,14 @@ def inject_random(spark: SparkSession, given: Namespace) -> None:
 def replay(spark: SparkSession, given: Namespace) -> None:
     """Publish the rows of price CSVs to a topic."""
     lines = read_price_lines(spark, given.files, given.ticker, given.start)
-    topic_at(given.topic, FILE_TAGS).publish(price_lines_to_records(lines, given.delay))
+    records = price_lines_to_records(lines, given.delay, own_symbols=given.ticker is None)
+    topic_at(given.topic, FILE_TAGS, given.partitions).publish(records, FILE_ORDER)
+
+
+def replay_series(spark: SparkSession, given: Namespace) -> None:
+    """Publish an export of 'inject' to a topic. This is quicker than 'replay', as the columns are known."""
+    topic = topic_at(given.topic, partitions=given.partitions)
+    replay_export(spark, given.files, topic, given.start or datetime.now(UTC), given.delay)
 
 
 def replay_scenario(spark: SparkSession, given: Namespace) -> None:
@@ -121,16 +153,20 @@ def run(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made job on a folder of input tables, and store what it returns in the table 'result'."""
     job = all_jobs()[given.job]
     result = job(spark, given.data, given.output) if stores_output(job) else job(spark, given.data)
-    VersionedTable(spark, f"{given.output}/result").commit(result, given.job)
+    VersionedTable(spark, f"{given.output}/result").replace(result, given.job)
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
-    ingest: "--frames --watchlist --topic --checkpoint --follow",
+    ingest: "--frames --watchlist --topic --partitions --checkpoint --follow",
     live_bars: "--topic --sink --checkpoint --width --lateness --frame-order --follow",
-    live: "--frames --watchlist --topic --sink --checkpoint --width --lateness --follow",
+    live: "--frames --watchlist --topic --partitions --sink --checkpoint --width --lateness --follow",
+    deliver: "--frames --topic --partitions --output --checkpoint --follow",
+    watch_bars: "--topic --output --checkpoint --width --lateness --follow",
+    incidents: "--history --labels --output",
     inject: "--series --scenario --output --strict",
     inject_random: "--series --output --count --kinds --min-gap --seed",
-    replay: "--files --topic --ticker --start --delay",
+    replay: "--files --topic --partitions --ticker --start --delay",
+    replay_series: "--files --topic --partitions --start --delay",
     replay_scenario: "--series --scenario --topic --output --start --delay --strict",
     log_topic: "--topic --sink --checkpoint --follow",
     run: "job --data --output",
@@ -148,7 +184,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for option in options.split():
             command.add_argument(option, **OPTIONS[option])
     given = parser.parse_args(arguments)
-    given.action(build_session(), given)
+    given.action(build_session(settings=connector_settings(getattr(given, "topic", ""))), given)
 
 
 def _frames(spark: SparkSession, given: Namespace) -> DataFrame:

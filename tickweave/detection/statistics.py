@@ -6,6 +6,7 @@ They take series with `symbol`, `idx`, `price` and `volume`. Holes in `idx` are
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,14 +26,15 @@ FORGOTTEN_WEIGHT = 1e-60
 SPANS_PER_CHUNK = 32
 
 
-def score_returns(series: DataFrame, lookback: int = 60, threshold: float = 4) -> DataFrame:
+def score_returns(series: DataFrame, lookback: int = 60, threshold: float = 4, keep: Sequence[str] = ()) -> DataFrame:
     """The `zscore` of each return against the `lookback` returns before it, and whether it is `flagged`.
 
     Spark recomputes a sliding frame for every row. Here the rows are cut into tiles of `lookback`,
     so that each frame is the end of one tile plus the start of the next. Both parts are running
     aggregates, and their moments merge without loss of precision (Chan, Golub and LeVeque, 1979).
+    The columns in `keep` are passed through.
     """
-    priced = positive_prices(series).select("symbol", "idx", "price")
+    priced = positive_prices(series).select(*dict.fromkeys(["symbol", "idx", "price", *keep]))
     ordering, move = Ordering(priced), F.col("log_return")
 
     def moments(frame: WindowSpec) -> Column:
@@ -56,7 +58,7 @@ def score_returns(series: DataFrame, lookback: int = 60, threshold: float = 4) -
     known = (older["rows"] + newer["rows"] == lookback) & (deviation >= SMALLEST_DEVIATION)
     rows = ordering.sliding(priced, history, before=lookback + 1).filter(move.isNotNull())
     zscore = F.when(known, F.try_divide(move - mean, deviation))
-    scored = rows.select("symbol", "idx", "log_return", zscore.alias("zscore"))
+    scored = rows.select("symbol", "idx", *keep, "log_return", zscore.alias("zscore"))
     size = F.abs("zscore")
     return scored.withColumns(
         {

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 LINE = rf"({FIELD}(?:,{FIELD})*+)\r?+(?:\n|\z)"
+OPEN_LINE = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 
 
 def csv_lines(text: Column) -> Column:
@@ -25,6 +26,11 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(line, ","))
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a line that is cut off after this text has a quoted field still open."""
+    return text.contains('"') & text.rlike(OPEN_LINE)
+
+
 def field_position(header: Column, name: Column | str) -> Column:
     """Where `name` last occurs in the header, from 0; null if it does not."""
     return F.size(header) - F.nullif(F.array_position(F.reverse(header), name), F.lit(0))

@@ -77,11 +77,19 @@ def _ends_at_first_brace(text: Column) -> Column:
 
 
 def _when_whole(text: Column, data_type: str, result: Callable[[Column], Column]) -> Column:
-    """Parse the text as the first element of `[text,null]`, so that trailing junk is an error."""
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STRICT)
+    """Parse the text as the first element of `[text,null]`, so that trailing junk is an error.
+
+    Junk such as `,null]` could close that array itself. A text that may hold it must also give three
+    elements when one more null is added.
+    """
+
+    def padded(nulls: int) -> Column:
+        return F.from_json(F.concat(F.lit("["), text, F.lit(",null" * nulls + "]")), f"array<{data_type}>", STRICT)
+
+    is_sealed = ~text.rlike(r"null\s*]") | (F.size(padded(2)) == 3)
     return F.when(
-        F.is_valid_utf8(text),
-        bind(pair, lambda both: F.when((F.size(both) == 2) & both[1].isNull(), result(both[0]))),
+        F.is_valid_utf8(text) & is_sealed,
+        bind(padded(1), lambda both: F.when((F.size(both) == 2) & both[1].isNull(), result(both[0]))),
     )
 
 

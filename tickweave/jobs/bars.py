@@ -13,10 +13,10 @@ from tickweave.sources.versioned import VersionedTable
 
 
 def backfill_ohlcv_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild all 15-second bars, late ticks included, as a new version of the table `bars`."""
+    """Rebuild all 15-second bars, late ticks included, and replace those in the table `bars`."""
     table = VersionedTable(spark, f"{output or new_folder(spark, 'backfill')}/bars")
     rebuilt = bars.time_bars(trade_ticks(spark, data_dir), extra=[bars.tick_count()])
-    table.commit(rebuilt, "backfill")
+    table.replace(rebuilt, "backfill")
     return table.read(rebuilt.schema)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.detection import evaluation, patterns, statistics
+from tickweave.detection import evaluation, incidents, patterns, statistics
 from tickweave.jobs.inputs import ground_truth, history
+from tickweave.plans.scratch import new_folder, store
 
 ZSCORE_THRESHOLDS = (2, 3, 4, 6, 8, 12)
 
@@ -51,6 +52,12 @@ def detect_flash_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.find_flash_moves(history(spark, data_dir))
 
 
+def anomaly_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge what the shape and volume detectors find into `incidents`, each with the labels that confirm it."""
+    found = incidents.find_incidents(history(spark, data_dir), ground_truth(spark, data_dir))
+    return store(found, f"{output or new_folder(spark, 'incidents')}/incidents")
+
+
 def detector_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare precision and recall of the z-score detector across thresholds."""
     scored = return_zscores(spark, data_dir)

@@ -96,6 +96,34 @@ SELECT *, price / from_price - 1 AS price_change, (to_price - price) / (from_pri
 FROM turns WHERE abs(price_change) > 0.1 AND recovery > 0.5
 """
 
+ANOMALY_INCIDENTS = f"""
+WITH findings(symbol, start_idx, end_idx, detector) AS (
+    SELECT symbol, start_idx, end_idx, 'detect_halts' FROM ({DETECT_HALTS})
+    UNION ALL SELECT symbol, start_idx, end_idx, 'detect_oscillations' FROM ({DETECT_OSCILLATIONS})
+    UNION ALL SELECT symbol, start_idx, end_idx, 'detect_ramps' FROM ({DETECT_RAMPS})
+    UNION ALL SELECT symbol, idx, idx + 1, 'detect_flash_moves' FROM ({DETECT_FLASH_MOVES})
+    UNION ALL SELECT symbol, idx, idx + 1, 'detect_gaps_and_fat_fingers' FROM ({DETECT_GAPS_AND_FAT_FINGERS})
+    UNION ALL SELECT symbol, idx, idx + 1, 'volume_anomalies' FROM ({VOLUME_ANOMALIES})
+),
+swept AS (
+    SELECT *, start_idx > max(end_idx) OVER (
+        PARTITION BY symbol ORDER BY start_idx, detector ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS opens
+    FROM findings
+),
+incidents AS (
+    SELECT symbol, min(start_idx) AS start_idx, max(end_idx) AS end_idx, count(*) AS findings,
+           list_sort(list(DISTINCT detector)) AS detectors
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY symbol ORDER BY start_idx) AS incident FROM swept)
+    GROUP BY symbol, incident
+)
+SELECT *, (
+    SELECT coalesce(list_sort(list(DISTINCT label_type)), []) FROM anomaly_labels l
+    WHERE l.symbol = i.symbol AND l.start_idx < i.end_idx AND i.start_idx < greatest(l.end_idx, l.start_idx + 1)
+) AS label_types
+FROM incidents i
+"""
+
 DETECTOR_THRESHOLD_SWEEP = f"""
 WITH graded AS (
     SELECT abs(zscore) AS score, EXISTS (SELECT 1 FROM anomaly_labels l WHERE {COVERS}) AS anomalous

@@ -18,7 +18,7 @@ from tickweave.sources.sinks import drain
 from tickweave.sources.tables import table_path
 from tickweave.sources.topics import FolderTopic
 from tickweave.sources.versioned import VersionedTable
-from tickweave.streaming import carry, live, windows
+from tickweave.streaming import bar_alerts, carry, live, windows
 
 
 def feed_to_trade_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_dedup_trades(spark: SparkSession, data_dir: str, output: str | None =
     """Append each trade to `ticks` once, however often the producer sent it."""
     output = output or new_folder(spark, "unique-trades")
     ticks = windows.unique_trades(stream_table(spark, data_dir, "trade_records"))
-    return drain(ticks, f"{output}/ticks", f"{output}/checkpoint")
+    return drain(ticks, f"{output}/ticks", f"{output}/checkpoint", windows.STATE_ON_DISK)
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,5 +92,13 @@ def stream_jump_alerts(spark: SparkSession, data_dir: str, output: str | None =
     return carry.read_appended(spark, sink, carry.ALERT_SCHEMA)
 
 
+def live_bar_anomalies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append each finished bar to `bars`, flagged if its return is extreme against the 60 before it."""
+    output = output or new_folder(spark, "bar-anomalies")
+    records, sink = stream_table(spark, data_dir, "trade_records"), f"{output}/bars"
+    bar_alerts.start_bar_anomalies(records, sink, f"{output}/checkpoint").awaitTermination()
+    return carry.read_appended(spark, sink, bar_alerts.JUDGED_BAR_SCHEMA)
+
+
 def _tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_ticks(stream_table(spark, data_dir, "trade_records"))

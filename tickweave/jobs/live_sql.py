@@ -66,3 +66,18 @@ SELECT offset_no, symbol, record_ts, price, lag(price) OVER (PARTITION BY symbol
        price / previous_price - 1 AS price_change
 FROM ticks WHERE symbol <> '' AND price > 0 QUALIFY abs(price_change) > 0.03
 """
+
+LIVE_BAR_ANOMALIES = f"""
+WITH returns AS (
+    SELECT *, ln(close / lag(close) OVER (PARTITION BY symbol ORDER BY window_start)) AS log_return
+    FROM ({LIVE_OHLCV_BARS}) WHERE symbol <> '' AND close > 0
+),
+scored AS (
+    SELECT *, CASE WHEN count(log_return) OVER past = 60 AND stddev_samp(log_return) OVER past >= 1e-9
+                   THEN (log_return - avg(log_return) OVER past) / stddev_samp(log_return) OVER past END AS z
+    FROM returns WINDOW past AS (PARTITION BY symbol ORDER BY window_start ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING)
+)
+SELECT symbol, window_start, close, log_return, if(abs(z) < 1e-4, 0, z) AS zscore,
+       coalesce(abs(z) > 4, false) AS flagged
+FROM scored WHERE log_return IS NOT NULL
+"""

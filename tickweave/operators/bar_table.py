@@ -22,7 +22,7 @@ class BarTable:
     """Bars partitioned by UTC day. A merge reads and rewrites only the days that it touches.
 
     Each bar keeps the offsets of its open and close, so a late tick can correct it without the
-    earlier ticks being read again.
+    earlier ticks being read again. Each version lists all deliveries so far, so no retry counts twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, width: str = BAR_WIDTH) -> None:
@@ -31,8 +31,8 @@ class BarTable:
 
     def merge(self, ticks: DataFrame, delivery: int) -> bool:
         """Merge one numbered delivery of ticks. A repeated delivery does nothing and gives False."""
-        label = f"delivery.{delivery}"
-        if self._table.has(label):
+        applied = self._table.notes().get("deliveries", [])
+        if delivery in applied:
             return False
         offsets = [F.min("offset_no").alias("first_offset"), F.max("offset_no").alias("last_offset")]
         origin = {
@@ -53,7 +53,7 @@ class BarTable:
                 *[F.max(name).alias(name) for name in ("last_delivery", "last_offset")],
             )
         )
-        self._table.commit(merged, label)
+        self._table.commit(merged, f"delivery.{delivery}", {"deliveries": [*applied, delivery]})
         self._table.trim()
         return True
 

@@ -64,7 +64,14 @@ def time_bars(
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One bar per symbol and epoch-aligned, half-open window that holds a tick; batch or stream."""
-    bars = ticks.groupBy("symbol", F.window(time, width)).agg(*ohlcv(*order_by), *extra)
+    return window_bars(ticks, F.window(time, width), order_by, extra)
+
+
+def window_bars(
+    ticks: DataFrame, window: Column, order_by: Sequence[str] = ("offset_no",), extra: Sequence[Column] = ()
+) -> DataFrame:
+    """One bar per symbol and value of a time window, which is a column named `window`."""
+    bars = ticks.groupBy("symbol", window).agg(*ohlcv(*order_by), *extra)
     return bars.select(
         "symbol",
         F.col("window.start").alias("window_start"),
@@ -127,7 +134,7 @@ def gapless_minute_bars(ticks: DataFrame) -> DataFrame:
         _last_close=latest(F.col("close")).before(),
         _first=running_min(now),
     )
-    filled = explode_range(linked, "_minute", F.coalesce(F.col("_last_traded") + 1, now), now)
+    filled = explode_range(linked, "_minute", F.coalesce(F.col("_last_traded") + 1, now), now, share_by="symbol")
     has_ticks = F.col("_minute") == now
     return filled.select(
         "symbol",

@@ -18,10 +18,11 @@ from tickweave.functions.json_text import parse_value, string_field
 
 FRAME_TYPE = "struct<type: string, data: array<string>>"
 FRAME_TAGS = ("frame_id", "trade_no")
-OFFSETS_PER_FRAME = 1 << 20
 
 # How a JSON string that begins with a brace can be spelt.
 BRACE_STRING_OPENINGS = ('"{', r'"\u007b', r'"\u007B')
+# In well-formed JSON: everything up to the next number outside a string, and that number.
+NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 
 
 def classify_frames(frames: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
         .when(frame["data"].isNull(), "no_data")
         .otherwise("trade")
     )
-    outcome = F.struct(status.alias("status"), _without_brace_strings(frame["data"], text).alias("elements"))
+    outcome = F.struct(status.alias("status"), _faithful(frame["data"], text).alias("elements"))
     parsed = frames.withColumn("_frame", parse_value(text, FRAME_TYPE))
     return with_column_once(parsed, "_frame", outcome).select(*frames.columns, "_frame.*")
 
@@ -65,26 +66,26 @@ def explode_trades(trade_frames: DataFrame) -> DataFrame:
 
 
 def frames_to_records(frames: DataFrame) -> DataFrame:
-    """The topic records for raw frames.
-
-    `offset_no` packs the two tags into one rising number for topics that have no broker to assign
-    offsets. It is null where they do not fit; ordering by the tags themselves always works.
-    """
-    packed = F.try_multiply("frame_id", F.lit(OFFSETS_PER_FRAME)) + F.col("trade_no")
-    offset = F.when(F.col("trade_no") < OFFSETS_PER_FRAME, packed)
-    return explode_trades(filter_trade_frames(frames)).withColumn("offset_no", offset)
+    """The topic records for raw frames. The columns `FRAME_TAGS` give their order."""
+    return explode_trades(filter_trade_frames(frames))
 
 
-def _without_brace_strings(elements: Column, text: Column) -> Column:
-    """Blank out string elements that begin with a brace, as without their quotes they look like objects.
+def _faithful(elements: Column, text: Column) -> Column:
+    """Undo the two ways in which parsing to text distorts elements, by parsing the rare suspect again.
 
-    The rare frame that may have one is parsed again with those braces taken out.
+    A string that begins with a brace looks like an object without its quotes, and is blanked out. A number
+    beyond the range of a double becomes the string "Infinity", so numbers pass as marked strings instead.
     """
-    suspect = reduce(operator.or_, map(text.contains, BRACE_STRING_OPENINGS))
+    has_brace_string = reduce(operator.or_, map(text.contains, BRACE_STRING_OPENINGS))
+    suspect = has_brace_string | F.array_join(elements, "").contains('Infinity"')
     defused = F.regexp_replace(text, "|".join(map(re.escape, BRACE_STRING_OPENINGS)), '"_')
-    checked = F.zip_with(
-        elements, parse_value(defused, FRAME_TYPE)["data"], lambda element, twin: F.when(is_trade(twin), element)
-    )
+    mark = F.sha2(text, 256)
+    marked = F.regexp_replace(text, F.lit(NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+
+    def restored(element: Column, twin: Column) -> Column:
+        return F.when(is_trade(twin), F.regexp_replace(element, F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), "$1"))
+
+    checked = F.zip_with(*(parse_value(variant, FRAME_TYPE)["data"] for variant in (marked, defused)), restored)
     return F.when(suspect, checked).otherwise(elements)
 
 

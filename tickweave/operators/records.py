@@ -17,6 +17,9 @@ TRADE_FIELDS = {"s": "string", "p": "double", "t": "bigint", "v": "double"}
 
 TICK_COLUMNS = ("offset_no", "symbol", "price", "volume", "unix_timestamp", "ticker", "record_ts")
 
+# Series are published side by side: the first row of each, then the second, and so on.
+SERIES_ORDER = ("idx", "symbol")
+
 
 def key_text() -> Column:
     """A record's key as text, with the empty key as null."""
@@ -84,7 +87,7 @@ def series_to_records(series: DataFrame, start: datetime, step_seconds: float =
         F.col("volume").alias("v"),
     )
     records = encode_records(stamp_ticks(series, start, step_seconds), "symbol", trade)
-    return records.select("idx", F.col("idx").alias("offset_no"), "record_key", "record_value", "record_ts")
+    return records.select(*SERIES_ORDER, "record_key", "record_value", "record_ts")
 
 
 def inspect_records(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tickweave.functions.evaluation import with_column_once
 from tickweave.functions.json_text import string_field, with_fields
 from tickweave.functions.numbers import parse_decimal, parse_integer
 from tickweave.functions.times import iso_text
-from tickweave.operators.records import encode_records, key_text, stamp_ticks
+from tickweave.operators.records import SERIES_ORDER, encode_records, key_text, stamp_ticks
 from tickweave.plans.ordering import Ordering, latest, running_sum
 from tickweave.sources.series_csv import EXPORT_HEADER
 
@@ -23,6 +23,7 @@ from tickweave.sources.series_csv import EXPORT_HEADER
 TEXT_FIELDS = {"index_text": "", "price_text": "Price", "volume_text": "Volume"}
 STAMP_FIELDS = ("ticker", "timestamp")
 FILE_TAGS = ("file_id", "row_no")
+FILE_ORDER = ("record_ts", *FILE_TAGS)
 
 ROW_INDEX_TEXT = r"\A[0-9]{1,18}\z"
 UNQUOTED_NUMBER = r'"\s*:\s*[-0-9]'
@@ -34,18 +35,25 @@ def typed_price_rows(lines: DataFrame) -> DataFrame:
     return lines.withColumns(texts).select("file_id", "row_no", "ticker", *_typed_fields())
 
 
-def price_lines_to_records(lines: DataFrame, step_seconds: float = 1) -> DataFrame:
-    """One record per line, `step_seconds` apart, holding every field that the file's header names."""
+def price_lines_to_records(lines: DataFrame, step_seconds: float = 1, own_symbols: bool = False) -> DataFrame:
+    """One record per line, `step_seconds` apart, holding every field that the file's header names.
+
+    With `own_symbols`, a line that names a symbol, as those of an export do, goes out under that symbol
+    and at the time of its own row index.
+    """
     names = F.array_except("header", F.lit(list(STAMP_FIELDS)))
-    rows = stamp_ticks(lines, F.col("replay_start"), step_seconds, position="row_no")
-    return _to_records(rows, F.map_from_arrays(names, F.transform(names, _field)), "row_no", *FILE_TAGS)
+    symbol = F.when(F.lit(own_symbols), _field(EXPORT_HEADER["symbol"]))
+    index = F.when(symbol.isNotNull(), parse_integer(_field(EXPORT_HEADER["idx"])))
+    placed = lines.withColumns({"ticker": F.coalesce(symbol, "ticker"), "idx": F.coalesce(index, "row_no")})
+    rows = stamp_ticks(placed, F.col("replay_start"), step_seconds)
+    return _to_records(rows, F.map_from_arrays(names, F.transform(names, _field)), *FILE_TAGS)
 
 
 def exported_rows_to_records(exported: DataFrame, start: datetime, step_seconds: float = 1) -> DataFrame:
     """One record per row of `read_series_csv`. Each series begins at `start`, under its symbol."""
     fields = F.create_map(*[part for column, name in EXPORT_HEADER.items() for part in (F.lit(name), column)])
-    rows = exported.withColumns({"ticker": F.col("symbol"), "_position": F.col("idx").cast("bigint")})
-    return _to_records(stamp_ticks(rows, start, step_seconds, position="_position"), fields, "_position")
+    rows = exported.withColumns({"_fields": fields, "ticker": F.col("symbol"), "idx": F.col("idx").cast("bigint")})
+    return _to_records(stamp_ticks(rows, start, step_seconds), F.col("_fields"), *SERIES_ORDER)
 
 
 def decode_replay(records: DataFrame) -> DataFrame:
@@ -112,7 +120,7 @@ def _typed_fields() -> list[Column]:
     ]
 
 
-def _to_records(rows: DataFrame, fields: Column, offset: str, *keep: str) -> DataFrame:
+def _to_records(rows: DataFrame, fields: Column, *keep: str) -> DataFrame:
     stamps = F.map_from_arrays(F.lit(list(STAMP_FIELDS)), F.array("ticker", iso_text("record_ts")))
     records = encode_records(rows, "ticker", F.map_concat(fields, stamps))
-    return records.select(*keep, F.col(offset).alias("offset_no"), "record_key", "record_value", "record_ts")
+    return records.select(*keep, "record_key", "record_value", "record_ts")

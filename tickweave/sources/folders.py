@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,10 +32,9 @@ class Folder:
         """Whether anything is stored at this path."""
         return self._files.exists(self._location)
 
-    def file_bytes(self) -> int | None:
-        """The size of the single file at this path; None for a folder or if nothing is there."""
-        status = self._files.getFileStatus(self._location) if self.exists() else None
-        return status.getLen() if status and status.isFile() else None
+    def is_file(self) -> bool:
+        """Whether a single file is stored at this path."""
+        return self.exists() and self._files.getFileStatus(self._location).isFile()
 
     def create(self) -> None:
         """Make the folder unless it is there already."""
@@ -46,21 +46,36 @@ class Folder:
         levels = pattern.count("/") + 1
         return sorted("/".join(status.getPath().toString().split("/")[-levels:]) for status in found or ())
 
-    def write_once(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
-        """Store the rows as the child `name` unless it exists; tell whether they were written.
+    def write_once(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), texts: Mapping[str, str] | None = None
+    ) -> bool:
+        """Store the rows, and small text files beside them, as the child `name`; False if that exists.
 
         They go to a hidden sibling first, which is then renamed. As with Spark's own streaming
         checkpoints, this is atomic where the file system's rename is.
         """
-        target = self.child(name)
-        if target.exists():
+        if self.child(name).exists():
             return False
-        pending = self.child(f".pending-{uuid.uuid4().hex}")
-        rows.write.partitionBy(*partition_by).parquet(pending.path)
-        if not self._files.rename(pending._location, target._location):
-            raise OSError(f"Could not rename {pending.path} to {target.path}.")
+        pending = f".pending-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(self.child(pending).path)
+        for file, text in (texts or {}).items():
+            with closing(self._files.create(self.child(pending).child(file)._location)) as stream:
+                stream.write(text.encode())
+        self.rename(pending, name)
         return True
 
+    def read_text(self, name: str) -> str | None:
+        """The content of a small text file in this folder, if there is one."""
+        if not (file := self.child(name)).exists():
+            return None
+        with closing(self._files.open(file._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a child another name."""
+        if not self._files.rename(self.child(name)._location, self.child(new_name)._location):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
+
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller made in this run."""
         self._files.delete(self._location, True)

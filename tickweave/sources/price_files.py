@@ -11,13 +11,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.functions.csv_text import csv_fields, csv_lines
+from tickweave.functions.csv_text import csv_fields, csv_lines, ends_inside_quotes
 from tickweave.functions.evaluation import with_column_once
 from tickweave.plans.lookups import join_per_key
-from tickweave.plans.ordering import Ordering
+from tickweave.plans.ordering import Ordering, latest, running_sum
 from tickweave.plans.scratch import materialize
 
-WHOLE_FILE_BYTES = 32 << 20
+PLACE = ("split", "line_id")
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
@@ -32,35 +32,44 @@ def lines_of_files(files: DataFrame) -> DataFrame:
 
 
 def read_price_lines(
-    spark: SparkSession,
-    path: str,
-    ticker: str | None = None,
-    start: datetime | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, path: str, ticker: str | None = None, start: datetime | None = None
 ) -> DataFrame:
     """The data lines of the CSV files at `path`, to be replayed under `ticker` from `start` (default: now).
 
-    `file_id` is a hash of the file's path. A file above `whole_file_bytes` is split between tasks,
-    so it must not have line ends within quoted fields.
+    `file_id` is a hash of the file's path. Files of any size are split between tasks, and quoted
+    fields may hold line ends wherever the splits fall.
     """
-    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    small = spark.read.text(path, wholetext=True).filter(~is_large)
-    lines = lines_of_files(small.select(file_id, F.col("value").alias("csv_text")))
-    large = spark.read.text(path).filter(is_large & (F.col("value") != ""))
-    if not large.isEmpty():
-        place = {"split": F.col("_metadata.file_block_start"), "line_id": F.monotonically_increasing_id()}
-        lines = lines.unionByName(_number_lines(large.withColumns(place).select(file_id, *place, "value")))
+    raw = spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+        "value",
+    )
+    # Line ids depend on how the files were split, so they are fixed before being used twice.
+    lines = _whole_lines(materialize(raw)).withColumn("fields", csv_fields(F.regexp_replace("value", r"\r\z", "")))
+    headers = lines.filter(F.col("row_no") < 0).select("file_id", F.col("fields").alias("header"))
+    rows = join_per_key(lines.filter(F.col("row_no") >= 0).drop("value"), headers, "row_no", keys=("file_id",))
     replay = {"ticker": F.lit(ticker).cast("string"), "replay_start": F.lit(start or datetime.now(UTC))}
-    return lines.withColumns(replay)
+    return rows.withColumns(replay)
 
 
-def _number_lines(raw: DataFrame) -> DataFrame:
-    # Line ids depend on how the files were split, so they are fixed before being used twice.
-    raw, order = materialize(raw), ("split", "line_id")
-    first_lines = raw.groupBy("file_id").agg(F.min_by("value", F.struct(*order)).alias("header"))
-    headers = first_lines.withColumn("header", csv_fields(F.col("header")))
-    numbered = Ordering(raw, order, keys=("file_id",)).numbered(raw, "line_no").filter(F.col("line_no") > 0)
-    return join_per_key(numbered, headers, "line_no", keys=("file_id",)).select(
-        "file_id", "header", (F.col("line_no") - 1).alias("row_no"), csv_fields(F.col("value")).alias("fields")
-    )
+def _whole_lines(raw: DataFrame) -> DataFrame:
+    """Rejoin the pieces of lines that were cut inside quotes, and number the lines from -1 for the header.
+
+    A piece keeps the state of being inside quotes, flips it, or sets it whatever it was. So the state
+    before a piece follows from the last piece that set it and the number of flips since.
+    """
+    value, opens, stays_open = F.col("value"), F.col("_opens"), F.col("_stays_open")
+    effects = {"_opens": ends_inside_quotes(value), "_stays_open": ends_inside_quotes(F.concat(F.lit('"'), value))}
+    ordering = Ordering(raw, PLACE, keys=("file_id",))
+    flips = running_sum((opens & ~stays_open).cast("int")).before()
+    counted = ordering.staged(ordering.running(raw.withColumns(effects), _flips=flips))
+    setting = latest(F.when(opens == stays_open, opens.cast("int") + F.zeroifnull("_flips"))).before()
+    is_sequel = (F.zeroifnull("_setting") + F.zeroifnull("_flips")) % 2 == 1
+    pieces = ordering.running(ordering.blocked(counted), _setting=setting).filter(is_sequel | ~value.isin("", "\r"))
+    numbered = ordering.running(pieces, _lines=running_sum((~is_sequel).cast("int")))
+    details = [(F.col("_lines") - 2).alias("row_no"), (is_sequel | opens).alias("is_cut")]
+    pieces = materialize(numbered.select("file_id", *PLACE, "value", *details))
+    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct(*PLACE, "value")))["value"], "\n")
+    mended = pieces.filter("is_cut").groupBy("file_id", "row_no").agg(rejoined.alias("value"))
+    return pieces.filter("not is_cut").select(*mended.columns).union(mended)

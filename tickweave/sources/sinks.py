@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickweave.session import overridden
+
 CONSOLE = "console"
 
 
@@ -25,7 +29,9 @@ def append_stream(rows: DataFrame, sink: str, checkpoint: str, follow: bool = Fa
     return start(writer.format("parquet").option("path", sink), checkpoint, follow)
 
 
-def drain(rows: DataFrame, folder: str, checkpoint: str) -> DataFrame:
-    """Append a stream's backlog to a Parquet folder, and return everything in that folder."""
-    append_stream(rows, folder, checkpoint).awaitTermination()
+def drain(rows: DataFrame, folder: str, checkpoint: str, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Append a stream's backlog to a Parquet folder, under any `settings`, and return all in that folder."""
+    with overridden(rows.sparkSession, settings or {}):
+        query = append_stream(rows, folder, checkpoint)
+    query.awaitTermination()
     return rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(folder)

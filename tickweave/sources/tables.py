@@ -29,9 +29,6 @@ SCHEMAS = {
     "price_csv_files": "file_id bigint, ticker string, replay_start timestamp, csv_text string",
 }
 
-SMALL_FILE_BYTES = 8 << 20
-BYTES_PER_PARSING_TASK = 128 << 10
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -43,28 +40,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for a table whose rows are about to be parsed or encoded."""
-    return _spread(read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)).file_bytes())
-
-
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file or growing folder of payloads as a stream. By default a batch takes all new files."""
-    reader, file_bytes = spark.readStream.schema(schema), Folder(spark, path).file_bytes()
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_bytes is not None:
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet file or growing folder as a stream in which each batch takes all new files."""
+    if Folder(spark, path).is_file():
         # The file source wants a folder or a pattern, so a single file is given as a pattern.
         path = f"{escape_glob(path[:-1])}[{escape_glob(path[-1])}]"
-    return _spread(reader.parquet(path), file_bytes)
-
-
-def _spread(rows: DataFrame, file_bytes: int | None) -> DataFrame:
-    """Share out a lone small file, which Spark would leave to one task however slow its rows are to parse.
-
-    Anything larger is split by the scan itself and is not shuffled.
-    """
-    if file_bytes is None or not 2 * BYTES_PER_PARSING_TASK <= file_bytes <= SMALL_FILE_BYTES:
-        return rows
-    tasks = min(file_bytes // BYTES_PER_PARSING_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *rows.columns[:2])
+    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)

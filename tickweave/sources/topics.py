@@ -2,63 +2,101 @@
 
 Both kinds are read with the columns of `RECORD_SCHEMA`. Records to be published need `record_key`,
 `record_value` and `record_ts`. A topic can also carry tags: BIGINT columns that say where a record
-came from. Parallel producers do not keep order, so consumers use the tags to restore it.
+came from. The records of one key share a partition, where their offsets rise in the order that the
+publisher names, by default that of the tags.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyspark
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickweave.plans.ordering import Ordering
 from tickweave.sources.folders import Folder
-from tickweave.sources.sinks import append_stream, start
+from tickweave.sources.sinks import start
 from tickweave.sources.tables import RECORD_SCHEMA, stream_parquet
+from tickweave.sources.versioned import VersionedTable
 
 KAFKA_SCHEME = "kafka://"
+KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+STREAM_ID_PROPERTY = "sql.streaming.queryId"
 CREATE_TIME = 0
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic with one partition, kept as Parquet. Offsets are those that the publisher gives."""
+    """A topic kept as Parquet, for one publisher at a time.
+
+    Each batch appears at once as a new subfolder, together with a note of where every partition ends.
+    So offsets run from 0 without holes or repeats, across batches, publishers and restarts.
+    """
 
     path: str
     tags: Sequence[str] = ()
-    files_per_batch: int | None = None
+    partitions: int = 1
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records published so far."""
-        return spark.read.schema(self._schema).parquet(self.path)
+        return spark.read.schema(self._schema).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from the earliest one."""
-        return stream_parquet(spark, self.path, self._schema, self.files_per_batch)
+        return stream_parquet(spark, self.path, self._schema)
 
-    def publish(self, records: DataFrame) -> None:
-        """Add a batch of records."""
-        self._envelop(records).write.mode("append").parquet(self.path)
+    def publish(self, records: DataFrame, order_by: Sequence[str] = ()) -> None:
+        """Add a batch of records, in the order of some non-null columns."""
+        self._append(records, order_by, {})
 
     def publish_stream(self, records: DataFrame, checkpoint: str, follow: bool = False) -> StreamingQuery:
-        """Add each record of a stream exactly once. The stream must be the only publisher."""
+        """Add each record of a stream exactly once."""
+
+        def append(batch: DataFrame, number: int) -> None:
+            self._append(batch, (), {batch.sparkSession.sparkContext.getLocalProperty(STREAM_ID_PROPERTY): number})
+
         Folder(records.sparkSession, self.path).create()
-        return append_stream(self._envelop(records), self.path, checkpoint, follow)
+        return start(records.writeStream.foreachBatch(append), checkpoint, follow)
 
     @property
     def _schema(self) -> str:
         return ", ".join([RECORD_SCHEMA, *(f"{tag} bigint" for tag in self.tags)])
 
-    def _envelop(self, records: DataFrame) -> DataFrame:
-        offset = F.col("offset_no") if "offset_no" in records.columns else F.lit(None)
+    def _append(self, records: DataFrame, order_by: Sequence[str], progress: Mapping[str, int]) -> None:
+        """Commit a batch, unless `progress`, a stream's id and batch number, shows that this was done."""
+        log = VersionedTable(records.sparkSession, self.path)
+        notes = log.notes() or {"ends": self._ends_of_loose_files(records.sparkSession), "streams": {}}
+        if len(notes["ends"]) != self.partitions:
+            raise ValueError(f"The topic {self.path} has {len(notes['ends'])} partitions, not {self.partitions}.")
+        if any(notes["streams"].get(stream, -1) >= number for stream, number in progress.items()):
+            return
+        order_by = _order(self, order_by)
+        routed = records.withColumn("partition_no", F.pmod(_route(order_by), F.lit(self.partitions))).persist()
+        try:
+            added = dict(routed.groupBy("partition_no").count().collect())
+            numbered = Ordering(routed, order_by, ("partition_no",), sum(added.values())).numbered(routed, "_rank")
+            offset = F.get(F.lit(notes["ends"]), "partition_no") + F.col("_rank")
+            ends = [end + added.get(partition, 0) for partition, end in enumerate(notes["ends"])]
+            log.commit(self._envelop(numbered, offset), "batch", {"ends": ends, "streams": notes["streams"] | progress})
+        finally:
+            routed.unpersist()
+
+    def _ends_of_loose_files(self, spark: SparkSession) -> list[int]:
+        """Where the partitions end before the first batch: at 0, unless the folder began as an archive."""
+        is_archive = Folder(spark, self.path).matching("*.parquet")
+        last = dict(self.read(spark).groupBy("partition_no").max("offset_no").collect()) if is_archive else {}
+        return [last.get(partition, -1) + 1 for partition in range(self.partitions)]
+
+    def _envelop(self, records: DataFrame, offset: Column) -> DataFrame:
         return records.select(
-            offset.cast("bigint").alias("offset_no"),
+            offset.alias("offset_no"),
             F.col("record_key").cast("binary"),
             F.col("record_value").cast("binary"),
             F.lit(self.path.rstrip("/").rsplit("/", 1)[-1]).alias("topic"),
-            F.lit(0).alias("partition_no"),
+            "partition_no",
             "record_ts",
             F.lit(CREATE_TIME).alias("ts_type"),
             *[F.col(tag).cast("bigint") for tag in self.tags],
@@ -85,14 +123,19 @@ class KafkaTopic:
         """The records as a stream, from `starting_offsets`."""
         return self.from_kafka_rows(spark.readStream.format("kafka").options(**self.read_options).load())
 
-    def publish(self, records: DataFrame) -> None:
-        """Send a batch of records, each at least once."""
-        self.to_kafka_rows(records).write.format("kafka").options(**self.write_options).mode("append").save()
+    def publish(self, records: DataFrame, order_by: Sequence[str] = ()) -> None:
+        """Send a batch of records, each at least once, in the order of some non-null columns."""
+        rows = self.to_kafka_rows(self.in_sending_order(records, order_by))
+        rows.write.format("kafka").options(**self.write_options).mode("append").save()
 
     def publish_stream(self, records: DataFrame, checkpoint: str, follow: bool = False) -> StreamingQuery:
         """Send each record of a stream at least once."""
-        writer = self.to_kafka_rows(records).writeStream.format("kafka").options(**self.write_options)
-        return start(writer, checkpoint, follow)
+        return start(records.writeStream.foreachBatch(lambda batch, _: self.publish(batch)), checkpoint, follow)
+
+    def in_sending_order(self, records: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+        """The records with each key sorted in one task, since a broker keeps only one producer's order."""
+        order_by = _order(self, order_by)
+        return records.repartition(_route(order_by)).sortWithinPartitions(*order_by)
 
     @property
     def read_options(self) -> dict[str, str]:
@@ -139,16 +182,34 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def topic_at(address: str, tags: Sequence[str] = ()) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or in the folder that any other address names."""
+def topic_at(address: str, tags: Sequence[str] = (), partitions: int = 1) -> Topic:
+    """The topic at `kafka://host:port[,host:port]/name`, or in the folder that any other address names.
+
+    `partitions` matters only for publishing to a folder; a broker knows those of its own topics.
+    """
     if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic(address, tags)
+        return FolderTopic(address, tags, partitions)
     servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {KAFKA_SCHEME}host:port/topic, got {address!r}.")
     return KafkaTopic(servers, name, tags)
 
 
+def connector_settings(address: str) -> dict[str, str]:
+    """The settings with which a session must start to reach a topic."""
+    return {"spark.jars.packages": KAFKA_CONNECTOR} if address.startswith(KAFKA_SCHEME) else {}
+
+
+def _order(topic: Topic, order_by: Sequence[str]) -> Sequence[str]:
+    return order_by or topic.tags or ("record_ts",)
+
+
+def _route(order_by: Sequence[str]) -> Column:
+    """A number that is the same for all records of a key, and spreads the records that have none."""
+    key = F.col("record_key").cast("binary")
+    return F.when(F.length(key) > 0, F.hash(key)).otherwise(F.hash(*order_by))
+
+
 def _header_number(name: str) -> Column:
     header = F.get(F.filter("headers", lambda each: each.key == name), 0)
     return header.value.cast("string").try_cast("bigint")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 from tickweave.sources.folders import Folder
 
 VERSION_PREFIX = "version="
+NOTES_FILE = "_notes.json"
 
 
 class VersionedTable:
@@ -26,20 +28,34 @@ class VersionedTable:
         self._written_here: list[str] = []
 
     def has(self, label: str) -> bool:
-        """Whether the update with this label was committed, which makes retries recognisable."""
+        """Whether a version with this label is still there, which reveals the retry of a recent update."""
         return any(name.split("-", 1)[1] == label for name in self._versions())
 
-    def commit(self, rows: DataFrame, label: str) -> None:
-        """Make the rows the table's content, or that of the partitions they fall into."""
+    def notes(self) -> dict:
+        """What was noted with the newest version. Unlike labels, this outlives any trimming."""
+        versions = self._versions()
+        return json.loads(versions and self._folder.child(versions[-1]).read_text(NOTES_FILE) or "{}")
+
+    def commit(self, rows: DataFrame, label: str, notes: Mapping[str, object] | None = None) -> None:
+        """Make the rows the table's content, or that of the partitions they fall into, along with the notes."""
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"A version label must be usable in a folder name, unlike {label!r}.")
         versions = self._versions()
         number = int(versions[-1].removeprefix(VERSION_PREFIX).split("-")[0]) + 1 if versions else 0
         name = f"{VERSION_PREFIX}{number:012d}-{label}"
-        if not self._folder.write_once(name, rows, self._partition_by):
+        if not self._folder.write_once(name, rows, self._partition_by, notes and {NOTES_FILE: json.dumps(notes)}):
             raise RuntimeError(f"Another writer is updating {self._folder.path}.")
         self._written_here.append(name)
 
+    def replace(self, rows: DataFrame, label: str) -> None:
+        """Commit the whole content, and hide the earlier versions from plain Parquet readers.
+
+        They are kept under their old names with a dot in front.
+        """
+        self.commit(rows, label)
+        for name in self._versions()[:-1]:
+            self._folder.rename(name, f".{name}")
+
     def read(self, schema: StructType | str | None = None, partitions: Sequence[int] | None = None) -> DataFrame:
         """The current content, or that of some `partitions`. Where it may be empty, give its `schema`."""
         spark, paths = self._folder.spark, self._current_paths(partitions)

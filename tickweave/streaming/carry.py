@@ -8,7 +8,7 @@ kept in a versioned table. Batches must arrive in offset order, as they do from
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickweave.functions.numbers import floor_div
 from tickweave.functions.prices import ROWS_PER_BAR
-from tickweave.operators.bars import OHLCV, merged_ohlcv
+from tickweave.operators.bars import OHLCV, merged_ohlcv, order_key
 from tickweave.plans.lookups import join_per_key
 from tickweave.plans.ordering import Ordering, latest, running_sum
 from tickweave.sources.folders import Folder
@@ -56,6 +56,8 @@ def start_with_carry(
 
     def process(batch: DataFrame, number: int) -> None:
         if carries.has(str(number)):
+            # A stateful step before this one saves its state only if the batch is read.
+            batch.write.format("noop").mode("append").save()
             return
         with ExitStack() as cleanup:
 
@@ -84,20 +86,21 @@ def start_with_history(
     checkpoint: str,
     follow: bool = False,
     has_copies: bool = False,
+    order_by: Sequence[str] = ("offset_no",),
 ) -> StreamingQuery:
-    """Append `compute(rows)` for each batch, preceded by each symbol's last `history` ticks.
+    """Append `compute(rows)` for each batch, preceded by each symbol's last `history` ticks by `order_by`.
 
-    The column `is_new` tells the batch's rows from the history. If the stream `has_copies`, an
-    offset that was seen before, in this batch or an earlier one, is left out.
+    The column `is_new` tells the batch's rows from the history. If the stream `has_copies`, a place in
+    that order that was seen before, in this batch or an earlier one, is left out.
     """
 
     def step(batch: DataFrame, carry: DataFrame, cache: Cache) -> tuple[DataFrame, DataFrame]:
         if has_copies:
-            seen = carry.groupBy("symbol").agg(F.max("offset_no").alias("_seen"))
-            checked = join_per_key(batch.distinct(), seen, "offset_no", is_cheap=True)
-            batch = checked.filter(F.col("_seen").isNull() | (F.col("offset_no") > F.col("_seen"))).drop("_seen")
+            seen = carry.groupBy("symbol").agg(F.max(order_key(order_by)).alias("_seen"))
+            checked = join_per_key(batch.distinct(), seen, order_by[0], is_cheap=True)
+            batch = checked.filter(F.col("_seen").isNull() | (order_key(order_by) > F.col("_seen"))).drop("_seen")
         rows = cache(batch.withColumn("is_new", F.lit(True)).unionByName(carry.withColumn("is_new", F.lit(False))))
-        age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("offset_no")))
+        age = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, order_by)))
         recent = rows.withColumn("_age", age).filter(F.col("_age") <= history)
         return compute(rows), recent.select(*ticks.columns)
 

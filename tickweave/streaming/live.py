@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,16 +51,24 @@ def run_live_flow(
     lateness: str = LATENESS,
     follow: bool = False,
 ) -> None:
-    """Run both stages until they have caught up or, with `follow`, until one of them stops."""
-    ingestion = start_ingestion(frames, topic, f"{checkpoint}/ingestion", watchlist, follow)
+    """Publish a stream of frames to a topic, and append the finished bars of that topic."""
+    run_stages(
+        start_ingestion(frames, topic, f"{checkpoint}/ingestion", watchlist, follow),
+        lambda: start_live_bars(frames.sparkSession, topic, sink, f"{checkpoint}/bars", width, lateness, follow),
+        follow,
+    )
+
+
+def run_stages(producer: StreamingQuery, start_consumer: Callable[[], StreamingQuery], follow: bool) -> None:
+    """Run both ends of a topic until they have caught up or, with `follow`, until one of them stops."""
     try:
         if not follow:
-            ingestion.awaitTermination()
-        bars = start_live_bars(frames.sparkSession, topic, sink, f"{checkpoint}/bars", width, lateness, follow)
+            producer.awaitTermination()
+        consumer = start_consumer()
         try:
-            while not bars.awaitTermination(1) and not (follow and ingestion.awaitTermination(1)):
+            while not consumer.awaitTermination(1) and not (follow and producer.awaitTermination(1)):
                 pass
         finally:
-            bars.stop()
+            consumer.stop()
     finally:
-        ingestion.stop()
+        producer.stop()

@@ -4,22 +4,28 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.operators.records import SERIES_ORDER
 from tickweave.operators.replay import decode_replay, exported_rows_to_records
 from tickweave.sources.series_csv import read_series_csv, write_series_csv
 from tickweave.sources.sinks import drain
 from tickweave.sources.topics import Topic
 
 
+def replay_export(spark: SparkSession, path: str, topic: Topic, start: datetime, step_seconds: float = 1) -> None:
+    """Add the rows of an existing export to a topic, each under its own symbol and every series in order."""
+    topic.publish(exported_rows_to_records(read_series_csv(spark, path), start, step_seconds), SERIES_ORDER)
+
+
 def run_replay_flow(
     series: DataFrame, topic: Topic, output: str, start: datetime, step_seconds: float = 1
 ) -> DataFrame:
     """Export the series to `series` under `output`, publish it, and consume it into `ticks` there."""
     spark = series.sparkSession
     write_series_csv(series, f"{output}/series")
-    topic.publish(exported_rows_to_records(read_series_csv(spark, f"{output}/series"), start, step_seconds))
+    replay_export(spark, f"{output}/series", topic, start, step_seconds)
     consumed = decode_replay(topic.read_stream(spark))
     ticks = consumed.select(F.col("ticker").alias("symbol"), "idx", "price", "volume", "record_ts")
     return drain(ticks, f"{output}/ticks", f"{output}/checkpoint")

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickweave.operators.bars import BAR_WIDTH, time_bars
+from tickweave.operators.bars import BAR_WIDTH, time_bars, window_bars
 from tickweave.operators.records import TICK_COLUMNS, parse_trades
 from tickweave.operators.replay import decode_replay
+from tickweave.session import overridden
 from tickweave.sources.sinks import append_stream
 
 LATENESS = "15 seconds"
 TOPIC_RETENTION = "24 hours"
 MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
+# Start the streams that remember every record with these settings, which keep their state off the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 BAR_SCHEMA = (
     "symbol string, window_start timestamp, window_end timestamp, "
     "open double, high double, low double, close double, volume double"
@@ -36,25 +44,26 @@ def stream_bars(
 
 
 def replay_bars(records: DataFrame, width: str = BAR_WIDTH, lateness: str = LATENESS) -> DataFrame:
-    """Finished bars of replayed rows, in which a record that was archived twice counts once."""
-    ticks = decode_replay(records).select("offset_no", "record_ts", "symbol", "price", "volume")
-    return time_bars(drop_copies(ticks, lateness), width)
-
+    """Finished bars of replayed rows, in which a record that was archived twice counts once.
 
-def unique_trades(records: DataFrame, retention: str = TOPIC_RETENTION) -> DataFrame:
-    """One tick per set of records with the same key, value and time, whatever their offsets."""
-    originals = drop_copies(records.select("record_key", "record_value", "record_ts"), retention)
-    return parse_trades(originals).select(*[name for name in TICK_COLUMNS if name != "offset_no"])
+    Offsets are remembered per window, so a record is late only once its bar is finished.
+    """
+    ticks = decode_replay(records).withWatermark("record_ts", lateness)
+    windowed = ticks.select(F.window("record_ts", width), "partition_no", "offset_no", "symbol", "price", "volume")
+    return window_bars(windowed.dropDuplicates(["window", "partition_no", "offset_no"]), F.col("window"))
 
 
-def drop_copies(rows: DataFrame, lateness: str) -> DataFrame:
-    """The stream's distinct rows, remembered until they are `lateness` behind in `record_ts`.
+def unique_trades(records: DataFrame, retention: str = TOPIC_RETENTION) -> DataFrame:
+    """One tick per set of records with the same key, value and time, whatever their offsets.
 
-    Streaming de-duplication has no step before its shuffle, so a flood of copies of one row would
-    all reach one task. Each Arrow batch is therefore thinned out first.
+    A set is remembered by its time and a SHA-256 digest until it is `retention` behind.
     """
-    thinned = rows.mapInArrow(_distinct_batches, rows.schema)
-    return thinned.withWatermark("record_ts", lateness).dropDuplicates()
+    parts = ("record_key", "record_value")
+    lengths = F.to_json(F.array(*map(F.octet_length, parts))).cast("binary")
+    digest = F.unhex(F.sha2(F.concat(lengths, *[F.coalesce(part, F.lit(b"")) for part in parts]), 256))
+    keyed = records.select(*parts, "record_ts", digest.alias("_digest")).withWatermark("record_ts", retention)
+    originals = keyed.dropDuplicates(["record_ts", "_digest"])
+    return parse_trades(originals).select(*[name for name in TICK_COLUMNS if name != "offset_no"])
 
 
 def start_sessions(
@@ -79,16 +88,5 @@ def start_sessions(
     )
     # Sessions are shuffled by symbol alone. This setting, which the query copies when it starts,
     # merges them beforehand, so that a hot symbol sends a few sessions instead of all its ticks.
-    settings = ticks.sparkSession.conf
-    previous = settings.get(MERGE_SESSIONS_EARLY)
-    settings.set(MERGE_SESSIONS_EARLY, True)
-    try:
+    with overridden(ticks.sparkSession, {MERGE_SESSIONS_EARLY: "true"}):
         return append_stream(sessions, sink, checkpoint, follow)
-    finally:
-        settings.set(MERGE_SESSIONS_EARLY, previous)
-
-
-def _distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-        yield from distinct.cast(batch.schema).to_batches()
