@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tickweave.plans.lookups import join_null_safe
 from tickweave.plans.scratch import materialize
+from tickweave.session import overridden
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -20,13 +21,8 @@ def stored(rows: DataFrame) -> DataFrame:
     Later steps read the table, so they survive lost executors. Adaptive execution can also split a
     hot key in a join of two stored tables, which it cannot do where one side is an aggregate.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with overridden(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
         return materialize(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def text_of(text_col: str) -> Column:
