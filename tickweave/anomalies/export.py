@@ -7,26 +7,33 @@ from pyspark.sql import DataFrame
 from tickweave.anomalies.injection import Injected
 from tickweave.anomalies.placement import Scattered
 from tickweave.operators.labels import number_labels
-from tickweave.plans.scratch import materialize, store
+from tickweave.plans.scratch import materialize, side_by_side, store
 from tickweave.sources.series_csv import write_series_csv
 
 
 def store_ground_truth(injected: Injected, output: str) -> None:
     """Store the numbered labels in `labels`, in order of application, and the skipped specs in `rejected`."""
-    labels = number_labels(injected.labels, "spec_id")
-    labels.sortWithinPartitions("symbol", "spec_id").write.parquet(f"{output}/labels")
-    injected.rejected.write.parquet(f"{output}/rejected")
+
+    def store_labels() -> None:
+        labels = number_labels(injected.labels, "spec_id")
+        labels.sortWithinPartitions("symbol", "spec_id").write.parquet(f"{output}/labels")
+
+    side_by_side(injected.series.sparkSession, store_labels, lambda: store(injected.rejected, f"{output}/rejected"))
 
 
 def export_training_set(injected: Injected, output: str) -> DataFrame:
     """Export the series as CSV to `series`, next to its ground truth, and return it."""
-    series = materialize(injected.series)
+    spark = injected.series.sparkSession
+    series, _ = side_by_side(spark, lambda: materialize(injected.series), lambda: store_ground_truth(injected, output))
     write_series_csv(series, f"{output}/series")
-    store_ground_truth(injected, output)
     return series
 
 
 def export_scattered(scattered: Scattered, output: str) -> DataFrame:
     """Export the series as CSV to `series` and its labels to `labels`, and return the labels."""
-    write_series_csv(scattered.series, f"{output}/series")
-    return store(scattered.labels, f"{output}/labels")
+    labels, _ = side_by_side(
+        scattered.series.sparkSession,
+        lambda: store(scattered.labels, f"{output}/labels"),
+        lambda: write_series_csv(scattered.series, f"{output}/series"),
+    )
+    return labels

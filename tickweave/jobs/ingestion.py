@@ -11,7 +11,7 @@ from tickweave.operators.frames import frames_to_records
 from tickweave.operators.records import TICK_COLUMNS, decode_ticks, parse_trades, with_symbol
 from tickweave.operators.watchlist import filter_watchlist, watchlist_activity, watchlist_symbols
 from tickweave.plans.scratch import materialize, new_folder, store
-from tickweave.sources.tables import read_table
+from tickweave.sources.tables import for_parsing, read_table
 
 
 def decode_trade_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def parse_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the records of subscribed symbols; the others are dropped before they are parsed."""
-    records = with_symbol(read_table(spark, data_dir, "trade_records"))
+    records = with_symbol(for_parsing(read_table(spark, data_dir, "trade_records")))
     return decode_ticks(filter_watchlist(records, parse_watchlist(spark, data_dir)))
 
 
@@ -39,7 +39,7 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_feed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each hour's frames by whether ingestion uses them or why it does not."""
-    return quality.frame_counts_by_hour(read_table(spark, data_dir, "feed_frames"))
+    return quality.frame_counts_by_hour(for_parsing(read_table(spark, data_dir, "feed_frames")))
 
 
 def validate_ticks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def validate_ticks(spark: SparkSession, data_dir: str, output: str | None = None
     output = output or new_folder(spark, "validated")
     is_ok = F.col("status") == "ok"
     raw = [F.when(~is_ok, F.col(name)).alias(name) for name in ("record_key", "record_value")]
-    checked = quality.check_trades(read_table(spark, data_dir, "trade_records"))
+    checked = quality.check_trades(for_parsing(read_table(spark, data_dir, "trade_records")))
     checked = materialize(checked.select(*TICK_COLUMNS, *raw, "status"))
     clean = store(checked.filter(is_ok).select(*TICK_COLUMNS), f"{output}/clean")
     bad = checked.filter(~is_ok).select("offset_no", "record_key", "record_value", "record_ts", "status")
@@ -58,7 +58,7 @@ def validate_ticks(spark: SparkSession, data_dir: str, output: str | None = None
 
 def reconcile_feed_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per symbol the trades that went missing or were doubled on the way to the topic."""
-    fed = parse_trades(frames_to_records(read_table(spark, data_dir, "feed_frames")))
+    fed = parse_trades(frames_to_records(for_parsing(read_table(spark, data_dir, "feed_frames"))))
     return quality.reconcile_ticks(fed, trade_ticks(spark, data_dir))
 
 

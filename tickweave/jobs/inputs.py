@@ -12,7 +12,7 @@ from tickweave.operators.records import decode_ticks, with_symbol
 from tickweave.operators.series import index_rows
 from tickweave.plans.ordering import Ordering
 from tickweave.plans.scratch import materialize
-from tickweave.sources.tables import SCHEMAS, read_table, stream_parquet, table_path
+from tickweave.sources.tables import SCHEMAS, for_parsing, read_table, stream_parquet, table_path
 
 SERIES_COLUMNS = ("symbol", "idx", "price", "volume")
 
@@ -27,7 +27,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def trade_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade topic, decoded."""
-    return decode_ticks(read_table(spark, data_dir, "trade_records"))
+    return decode_ticks(for_parsing(read_table(spark, data_dir, "trade_records")))
 
 
 def keyed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

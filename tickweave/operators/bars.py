@@ -7,6 +7,7 @@ symbol costs no more than a quiet one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,12 @@ def order_key(order_by: Sequence[str]) -> Column:
     return F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
 
 
+def with_time_order(ticks: DataFrame, time: str) -> DataFrame:
+    """Add `_order`, which sorts by a time and then by offset. Unlike a struct, it allows hash aggregation."""
+    micros = F.unix_micros(time).cast("decimal(18, 0)")
+    return ticks.withColumn("_order", micros * F.lit(Decimal(2**64)) + F.col("offset_no"))
+
+
 def ohlcv(*order_by: str) -> list[Column]:
     """The aggregates of a bar of ticks. Open and close may be null; the others skip nulls."""
     order = order_key(order_by)
@@ -84,7 +91,7 @@ def bars_by_trade_time(ticks: DataFrame, width: str = BAR_WIDTH, max_skew_second
     """Bars on the exchange's clock. Trade times too far from the record time are not believed."""
     believable = ticks.filter(millis_within(F.col("unix_timestamp"), "record_ts", max_skew_seconds))
     timed = believable.withColumn("trade_ts", F.timestamp_micros(F.try_multiply("unix_timestamp", F.lit(1000))))
-    return time_bars(timed, width, "trade_ts", ("unix_timestamp", "offset_no"), [tick_count()])
+    return time_bars(with_time_order(timed, "trade_ts"), width, "trade_ts", ("_order",), [tick_count()])
 
 
 def roll_up_bars(bars: DataFrame, widths: Sequence[int] = (MINUTE, 5 * MINUTE, HOUR)) -> DataFrame:
@@ -126,7 +133,8 @@ def gapless_minute_bars(ticks: DataFrame) -> DataFrame:
     generates the silent ones before it, so no calendar has to be joined to the symbols.
     """
     minute = floor_div(F.unix_seconds("record_ts"), MINUTE).alias("_traded")
-    traded = materialize(ticks.groupBy("symbol", minute).agg(*ohlcv("record_ts", "offset_no"), tick_count()))
+    minutes = with_time_order(ticks, "record_ts").groupBy("symbol", minute)
+    traded = materialize(minutes.agg(*ohlcv("_order"), tick_count()))
     now = F.col("_traded")
     linked = Ordering(traded, order=("_traded",)).running(
         traded,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.times import DAY, HOUR, MINUTE, floor_time
-from tickweave.operators.bars import ohlcv
+from tickweave.operators.bars import ohlcv, with_time_order
 
 
 def vwap_by_minute(ticks: DataFrame) -> DataFrame:
@@ -59,9 +59,9 @@ def volatility_by_hour(bars: DataFrame) -> DataFrame:
 def top_movers_by_hour(ticks: DataFrame, places: int = 10) -> DataFrame:
     """The `places` symbols with the largest relative move from open to close in each UTC hour."""
     moves = (
-        ticks.filter(F.col("price") > 0)
+        with_time_order(ticks.filter(F.col("price") > 0), "record_ts")
         .groupBy(floor_time("record_ts", HOUR).alias("hour_start"), "symbol")
-        .agg(*ohlcv("record_ts", "offset_no"))
+        .agg(*ohlcv("_order"))
         .withColumn("price_change", F.col("close") / F.col("open") - 1)
     )
     by_size = Window.partitionBy("hour_start").orderBy(F.abs("price_change").desc(), "symbol")

@@ -12,6 +12,7 @@ TASK_ROWS_SETTING = "spark.tickweave.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 BROADCAST_ROWS_SETTING = "spark.tickweave.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+PARSE_TASKS_SETTING = "spark.tickweave.parseTasks"
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -70,6 +71,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def parse_tasks(spark: SparkSession) -> int:
+    """How many tasks payloads are dealt out to before parsing; 0 leaves them where they are read."""
+    return int(spark.conf.get(PARSE_TASKS_SETTING, "0"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickweave.session import parse_tasks
 from tickweave.sources.folders import Folder, escape_glob
 
 RECORD_SCHEMA = (
@@ -45,4 +46,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if Folder(spark, path).is_file():
         # The file source wants a folder or a pattern, so a single file is given as a pattern.
         path = f"{escape_glob(path[:-1])}[{escape_glob(path[-1])}]"
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    return for_parsing(spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True))
+
+
+def for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal rows out if the session asks for it, as suits a source with fewer partitions than there are cores."""
+    tasks = parse_tasks(rows.sparkSession)
+    return rows.repartition(tasks, *rows.columns[:2]) if tasks else rows

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickweave.plans.ordering import Ordering
 from tickweave.sources.folders import Folder
 from tickweave.sources.sinks import start
-from tickweave.sources.tables import RECORD_SCHEMA, stream_parquet
+from tickweave.sources.tables import RECORD_SCHEMA, for_parsing, stream_parquet
 from tickweave.sources.versioned import VersionedTable
 
 KAFKA_SCHEME = "kafka://"
@@ -121,7 +121,7 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream, from `starting_offsets`."""
-        return self.from_kafka_rows(spark.readStream.format("kafka").options(**self.read_options).load())
+        return for_parsing(self.from_kafka_rows(spark.readStream.format("kafka").options(**self.read_options).load()))
 
     def publish(self, records: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Send a batch of records, each at least once, in the order of some non-null columns."""
