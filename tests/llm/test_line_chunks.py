@@ -50,6 +50,10 @@ def test_an_inserted_line_changes_only_nearby_chunks():
     assert before[2:] == after[2 - len(before) :]
 
 
+def test_a_run_of_one_line_falls_into_equal_chunks():
+    assert chunk_bytes("\n".join(["Again."] * 20)) == [b"Again.\nAgain."] * 10
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_removal_equals_a_sequential_pass(spark, keep_first):
     footer = lines(1, 40)

@@ -81,8 +81,9 @@ def repeated_chunks(chunks: DataFrame, texts: DataFrame, keep_first: bool) -> Da
 def line_chunks(text: bytes, min_lines: int = 2, window: int = 2) -> list[Chunk]:
     """Cut a text into chunks of at least `min_lines` lines, not counting blank ones.
 
-    A chunk starts at each line where the hash of the last `window` lines is below those of the
-    `min_lines - 1` lines on either side, which makes chunks `2 * min_lines - 1` lines long on average.
+    A chunk starts at each line where the hash of the last `window` lines is the least within
+    `min_lines - 1` lines on either side, which makes chunks `2 * min_lines - 1` lines long on average. A
+    line that is repeated many times in a row gives equal chunks of the least length.
     """
     starts, ends, hashes, at = [], [], [], 0
     for line in text.split(b"\n"):
@@ -98,13 +99,12 @@ def line_chunks(text: bytes, min_lines: int = 2, window: int = 2) -> list[Chunk]
     for entering, leaving in zip(hashes, [0] * window + hashes):
         value = (value * HASH_BASE + entering - leaving * oldest_factor) % HASH_MODULUS
         rolling.append(value)
-    cuts = [
-        line
-        for line in range(min_lines, len(hashes) - min_lines + 1)
-        if all(rolling[line - step] > rolling[line] < rolling[line + step] for step in range(1, min_lines))
-    ]
+    cuts = [0]
+    for line in range(min_lines, len(hashes) - min_lines + 1):
+        if line - cuts[-1] >= min_lines and rolling[line] == min(rolling[line - min_lines + 1 : line + min_lines]):
+            cuts.append(line)
     starts.append(len(text))
-    places = [(starts[first], ends[after - 1], starts[after]) for first, after in pairwise([0, *cuts, len(hashes)])]
+    places = [(starts[first], ends[after - 1], starts[after]) for first, after in pairwise([*cuts, len(hashes)])]
     return [Chunk(start, end, stop, xxhash.xxh3_64_intdigest(text[start:end]) >> 1) for start, end, stop in places]
 
 
