@@ -7,12 +7,14 @@ fingerprints of the parse, and then treats each bucket by what it holds:
 - one occurrence: nothing repeats, and no text is fetched;
 - only equal occurrences, by 128 bits of fingerprint: all of it repeats, and no text is fetched;
 - different occurrences: their bytes are fetched and put into corpus order;
-- too many for one task: its suffixes are shared out over all tasks by a fingerprint of their own.
+- too many for one task: its suffixes are dealt into finer buckets by more of their bytes, and those are
+  treated likewise. In the second such step the key is the whole string, so no bucket is left to sort.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -27,6 +29,7 @@ from tickweave.llm.prefix_free import Parser
 from tickweave.llm.spans import keyed_texts, merge_spans, with_cut, with_excerpts
 
 SPAN = "start int, end int"
+OCCURRENCE = f"{SPAN}, lead int, bucket long, context long, text binary"
 
 
 def remove_repeated_spans(
@@ -45,102 +48,95 @@ def remove_repeated_spans(
     """
     if min_bytes < 4:
         raise ValueError("min_bytes must be at least 4.")
-    parser = Parser(min_bytes)
     plain = docs.select(F.col(id_col).alias("id"), bytes_of(text_col).alias("text"))
-    texts = keyed_texts(plain, "id", F.col("text"))
-    parse_schema = schema_with(texts, "doc", f"{SPAN}, lead int, trigger long, context long")
-    parse = stored(texts.mapInArrow(partial(_parse, parser), parse_schema))
-
-    open_rows = parse.filter(F.col("trigger").isNotNull())
-    buckets = open_rows.groupBy("trigger").agg(
-        F.count("*").alias("size"), (F.min("context") == F.max("context")).alias("all_equal")
-    )
-    shared = stored(open_rows.drop("context").join(stored(buckets.filter("size > 1")), "trigger"))
-    mixed = stored(with_excerpts(shared.filter("not all_equal").drop("all_equal"), texts))
-
-    is_crowded = F.col("size") > bucket_rows
-    in_buckets = mixed.filter(~is_crowded).repartition("trigger").sortWithinPartitions("trigger")
-    found = [
-        parse.filter(F.col("trigger").isNull()),
-        shared.filter("all_equal"),
-        stored(in_buckets.mapInArrow(partial(_sort_buckets, parser), schema_with(texts, "doc", SPAN))),
-        stored(_repeats_by_suffix(mixed.filter(is_crowded), min_bytes)),
-    ]
+    found = _repeats(keyed_texts(plain, "id", F.col("text")), Parser(min_bytes), bucket_rows)
     spans = reduce(DataFrame.union, [part.select("doc", "start", "end") for part in found])
     cut = with_cut(plain, "cut", spans, "id", F.col("text"))
     n_bytes = F.length("text").cast("long").alias("n_bytes")
     return cut.select(F.col("id").alias(id_col), n_bytes, "cut.spans", "cut.kept")
 
 
+def _repeats(texts: DataFrame, parser: Parser, bucket_rows: int) -> Iterator[DataFrame]:
+    """Tables of spans that together cover all repeated strings."""
+    schema = schema_with(texts, "doc", OCCURRENCE)
+    settled, mixed = _triage(texts.mapInArrow(partial(_parse, parser), schema).drop("text"))
+    yield settled
+    mixed, is_crowded = stored(with_excerpts(mixed, texts)), F.col("size") > bucket_rows
+    for stride in (math.isqrt(parser.width), 1):
+        in_buckets = mixed.filter(~is_crowded).repartition("bucket").sortWithinPartitions("bucket")
+        yield stored(in_buckets.mapInArrow(partial(_sort_buckets, parser), schema_with(texts, "doc", SPAN)))
+        if mixed.filter(is_crowded).isEmpty():
+            return
+        settled, mixed = _triage(mixed.filter(is_crowded).mapInArrow(partial(_subdivide, parser, stride), schema))
+        yield settled
+
+
+def _triage(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans that fingerprints alone show to repeat, and the occurrences in buckets with different ones."""
+    occurrences = stored(occurrences)
+    open_rows = occurrences.filter(F.col("bucket").isNotNull())
+    buckets = open_rows.groupBy("bucket").agg(
+        F.count("*").alias("size"), (F.min("context") == F.max("context")).alias("all_equal")
+    )
+    shared = stored(open_rows.drop("context").join(stored(buckets.filter("size > 1")), "bucket"))
+    copies = occurrences.filter(F.col("bucket").isNull()).select("doc", "start", "end")
+    return copies.union(shared.filter("all_equal").select(*copies.columns)), shared.filter("not all_equal")
+
+
 def _parse(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches):
-        data, offsets = flat_bytes(batch["text"])
-        row, start, at, end = parser.occurrences(data, offsets)
-        trigger = _fingerprints(xxhash.xxh3_64_digest, data, at, at + parser.width)
-        context = _fingerprints(xxhash.xxh3_64_digest, data, start, end)
-        details = {"lead": (at - start).astype(np.int32), "trigger": trigger, "context": context}
-        yield from _settle_copies(batch, row, start - offsets[row], end - offsets[row], (trigger, context), details)
+        row, start, at, end = parser.occurrences(*flat_bytes(batch["text"]))
+        yield from _occurrence_rows(batch, row, (start, at, end), key=(at, at + parser.width))
+
+
+def _subdivide(parser: Parser, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut excerpts into runs of `stride` suffixes, counted from the trigger and keyed by the bytes they share."""
+    for batch in by_size(batches):
+        offsets, lead = flat_bytes(batch["text"])[1], batch["lead"].to_numpy()
+        first_run = (lead + parser.min_bytes - np.diff(offsets)) // stride
+        runs = lead // stride - first_run + 1
+        row = np.repeat(np.arange(len(runs)), runs)
+        at = offsets[row] + lead[row]
+        last = at - stride * ranges(first_run, runs)
+        first = last - stride + 1
+        places = np.maximum(first, offsets[row]), at, np.minimum(last + parser.min_bytes, offsets[row + 1])
+        yield from _occurrence_rows(batch, row, places, key=(last, first + parser.min_bytes))
 
 
 def _sort_buckets(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "trigger"):
+    for batch in whole_groups(batches, "bucket"):
         row, start, end = parser.repeats(batch["text"], batch["lead"].to_numpy())
         base = batch["start"].to_numpy()[row]
         yield pa.record_batch(_span_columns(batch, row, base + start, base + end))
 
 
-def _repeats_by_suffix(excerpts: DataFrame, min_bytes: int) -> DataFrame:
-    """The repeats in crowded buckets, found by grouping their suffixes instead of sorting them."""
-    schema = schema_with(excerpts, "doc", f"{SPAN}, high long, low long")
-    suffixes = stored(excerpts.select("doc", "start", "text").mapInArrow(partial(_suffixes, min_bytes), schema))
-    open_rows = suffixes.filter(F.col("high").isNotNull())
-    repeated = stored(open_rows.groupBy("high", "low").count().filter("count > 1"))
-    found = open_rows.join(repeated, ["high", "low"], "left_semi").unionByName(suffixes.filter(F.col("high").isNull()))
-    return found.select("doc", "start", "end")
-
-
-def _suffixes(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_size(batches):
-        data, offsets = flat_bytes(batch["text"])
-        counts = np.diff(offsets) - min_bytes + 1
-        row, at = np.repeat(np.arange(len(counts)), counts), ranges(offsets[:-1], counts)
-        high, low = _fingerprints(xxhash.xxh3_128_digest, data, at, at + min_bytes).reshape(-1, 2).T
-        start = ranges(batch["start"].to_numpy(), counts)
-        yield from _settle_copies(batch, row, start, start + min_bytes, (high, low), {"high": high, "low": low})
-
-
-def _settle_copies(
-    batch: pa.RecordBatch,
-    row: np.ndarray,
-    start: np.ndarray,
-    end: np.ndarray,
-    identity: tuple[np.ndarray, np.ndarray],
-    details: dict[str, np.ndarray],
+def _occurrence_rows(
+    batch: pa.RecordBatch, row: np.ndarray, places: tuple[np.ndarray, ...], key: tuple[np.ndarray, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """Combine equal spans before the shuffle.
+    """Fingerprint occurrences, given as start, trigger and end in a batch's bytes, and combine equal ones.
 
-    One span of each identity goes on with its details. Spans that have a copy in the batch are
-    repeats already, and are also returned as merged runs whose details are null.
+    One of each kind goes on, with its bytes if the batch holds excerpts. Those that have a copy in the
+    batch are repeats already, and are also returned as merged spans without a bucket.
     """
-    packed = pa.Array.from_buffers(pa.binary(16), len(row), [None, pa.py_buffer(np.column_stack(identity))])
-    kind = packed.dictionary_encode().indices.to_numpy()
-    copies = np.bincount(kind)
-    one = np.empty(len(copies), np.int64)
-    one[kind] = np.arange(len(kind))
-    chosen = {name: values[one] for name, values in details.items()}
-    yield pa.record_batch(_span_columns(batch, row[one], start[one], end[one]) | chosen)
-    is_copy = copies[kind] > 1
-    runs = merge_spans(row[is_copy], start[is_copy], end[is_copy])
-    nulls = {name: pa.nulls(len(runs[0]), pa.from_numpy_dtype(values.dtype)) for name, values in details.items()}
-    yield pa.record_batch(_span_columns(batch, *runs) | nulls)
+    (data, offsets), (start, at, end) = flat_bytes(batch["text"]), places
+    text, holds_excerpts = data.tobytes(), "start" in batch.schema.names
+    prints = np.column_stack([_fingerprints(text, *key, seed=0), _fingerprints(text, start, end, seed=1)])
+    kind = pa.Array.from_buffers(pa.binary(16), len(row), [None, pa.py_buffer(prints)]).dictionary_encode().indices
+    _, one, copies = np.unique(kind, return_index=True, return_counts=True)
+    details = {"lead": (at - start)[one].astype(np.int32), "bucket": prints[one, 0], "context": prints[one, 1]}
+    excerpts = [text[low:high] for low, high in zip(start[one], end[one])] if holds_excerpts else [None] * len(one)
+    shift = (batch["start"].to_numpy()[row] if holds_excerpts else 0) - offsets[row]
+    start, end, is_copy = start + shift, end + shift, copies[kind] > 1
+    chosen = _span_columns(batch, row[one], start[one], end[one]) | details | {"text": pa.array(excerpts, pa.binary())}
+    yield (going_on := pa.record_batch(chosen))
+    spans = _span_columns(batch, *merge_spans(row[is_copy], start[is_copy], end[is_copy]))
+    yield pa.record_batch({field.name: pa.nulls(len(spans["doc"]), field.type) for field in going_on.schema} | spans)
 
 
 def _span_columns(batch: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict:
     return {"doc": batch["doc"].take(row), "start": start.astype(np.int32), "end": end.astype(np.int32)}
 
 
-def _fingerprints(digest: Callable, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    text, digests = data.tobytes(), bytearray()
-    for low, high in zip(memoryview(start), memoryview(end)):
-        digests += digest(text[low:high])
-    return np.frombuffer(digests, np.int64)
+def _fingerprints(text: bytes, start: np.ndarray, end: np.ndarray, seed: int) -> np.ndarray:
+    digests = (xxhash.xxh3_64_intdigest(text[low:high], seed) for low, high in zip(start.data, end.data))
+    return np.fromiter(digests, np.uint64, len(start)).view(np.int64)
