@@ -15,6 +15,7 @@ import numpy as np
 from tickweave.llm.linear import sigmoid
 
 PASSES = 100
+ECHO_OVERLAP = 0.9
 SMOOTHING = 0.5
 
 
@@ -56,8 +57,7 @@ def fit_label_model(fired: np.ndarray, counts: np.ndarray, says: np.ndarray, kno
     a row's true label, or NaN where there is none, as there may be for all rows.
     """
     states = np.stack([1 - fired, fired], axis=2).reshape(len(fired), 2 * len(says)).astype(float)
-    # A firm start would take a pair of echoing voters for the label itself.
-    belief = np.where(fired @ (2 * says - 1) > 0, 0.7, 0.3)
+    belief = _majority(fired, counts, says)
     for _ in range(PASSES):
         belief = np.where(np.isnan(known), belief, known)
         joint = np.array([_pair_counts(states, counts * share) for share in (1 - belief, belief)])
@@ -67,6 +67,14 @@ def fit_label_model(fired: np.ndarray, counts: np.ndarray, says: np.ndarray, kno
     return model
 
 
+def _majority(fired: np.ndarray, counts: np.ndarray, says: np.ndarray) -> np.ndarray:
+    """A vote in which voters that nearly always fire together share one voice, lest they pass for the label."""
+    together = (fired.T * counts) @ fired
+    either = np.diag(together)[:, None] + np.diag(together) - together
+    voices = (2 * says - 1) / (together >= ECHO_OVERLAP * either).sum(axis=1)
+    return (fired @ voices > 1e-9).astype(float)
+
+
 def _pair_counts(states: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Weighted counts of each two voters' states, smoothed towards independent voters."""
     voters = states.shape[1] // 2
