@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickweave.llm.components import connected_components
 from tickweave.llm.frames import bytes_of, spare_name, stored
+from tickweave.session import shuffle_partitions
 
 BITS = 64
 SHINGLE_SEED = 42
@@ -72,6 +73,8 @@ def near_fingerprints(prints: DataFrame, max_distance: int, bucket_rows: int) ->
     segments = max_distance // 2 + 1
     bounds = [BITS * number // segments for number in range(segments + 1)]
     masks = [(1 << high) - (1 << low) - (1 << bit) for low, high in pairwise(bounds) for bit in range(low, high)]
+    # A small row is about to become one for each bit, so the rows are spread over all tasks first.
+    prints = prints.repartition(shuffle_partitions(prints.sparkSession), "node")
     masked = prints.select("node", F.posexplode(F.lit(_signed(masks))).alias("wildcard", "mask"))
     signatures = masked.select("node", "wildcard", F.col("node").bitwiseAND(F.col("mask")).alias("variant"))
     sizes = stored(signatures.groupBy(*SIGNATURE).count().filter("count > 1"))
