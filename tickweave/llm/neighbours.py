@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product: inverted lists, searched by an adaptive dimension scan.
 
-Every vector belongs to the list of its nearest centroid, and lists are packed or cut into shards of
-a bounded size. A query first visits the shard of its best list. The score it reaches there lets all
-other shards abandon most candidates early (see `dimension_scan`). Queries and index are both tables;
-only the centroids, the rotation and a fixed number of calibration queries are collected.
+Every vector belongs to the list of its nearest centroid. Lists are cut into pages and packed into
+shards of a bounded size. A query first visits the shard of its best list. The score it reaches there
+lets all other shards abandon most candidates early (see `dimension_scan`). Queries and index are both
+tables; only a sample for the centroids and a fixed number of calibration queries are collected.
 """
 
 from __future__ import annotations
@@ -28,9 +28,10 @@ from tickweave.session import shuffle_partitions
 SAMPLE_ROWS_PER_LIST = 8
 CLUSTERING_PASSES = 8
 ROWS_AT_ONCE = 256
+PAGE_ROWS = 256
 QUERIES_PER_LANE = 1024
 CALIBRATION_QUERIES = 256
-LIST_SCHEMA = "shard long, list long, ids binary, originals binary, lengths binary, blocks binary"
+LIST_SCHEMA = "shard long, list long, page long, ids binary, originals binary, lengths binary, blocks binary"
 FOUND_SCHEMA = "query_id long, vec_id long, score double, list long"
 
 
@@ -56,7 +57,7 @@ class Quantiser(NamedTuple):
 
 
 class ScanIndex(NamedTuple):
-    """A stored table of lists. List `n` lies in the `shards[n]` shards from `first_shard[n]` on."""
+    """A stored table of the lists' pages. List `n` lies in the `shards[n]` shards from `first_shard[n]` on."""
 
     lists: DataFrame
     quantiser: Quantiser
@@ -89,10 +90,12 @@ def build_index(
     for number, size in assigned.groupBy("list").count().collect():
         sizes[number] = size
     first_shard, shards = (np.cumsum(sizes) - sizes) // shard_rows, -(-sizes // shard_rows)
-    layout = pa.table({"list": np.arange(count), "first_shard": first_shard, "shards": shards})
+    pages = shards * -(-np.minimum(sizes, shard_rows) // PAGE_ROWS)
+    layout = pa.table({"list": np.arange(count), "first_shard": first_shard, "shards": shards, "pages": pages})
     placed = assigned.join(F.broadcast(embeddings.sparkSession.createDataFrame(layout)), "list", "left")
-    shard = F.col("first_shard") + F.pmod(F.xxhash64("id"), "shards")
-    parts = placed.select(shard.alias("shard"), "list", "id", "vector").groupBy("shard", "list")
+    page = F.pmod(F.xxhash64("id"), "pages")
+    shard = (F.col("first_shard") + page % F.col("shards")).alias("shard")
+    parts = placed.select(shard, "list", page.alias("page"), "id", "vector").groupBy("shard", "list", "page")
     lists = stored(parts.applyInArrow(lambda rows: _pack_list(quantiser, rows), LIST_SCHEMA))
     return ScanIndex(lists, quantiser, first_shard, shards)
 
@@ -150,7 +153,7 @@ def _spherical_k_means(units: np.ndarray, count: int) -> np.ndarray:
 
 def _pack_list(quantiser: Quantiser, rows: pa.Table) -> pa.Table:
     arrays = {name: pa.array([part.tobytes()]) for name, part in quantiser.side(rows)._asdict().items()}
-    return pa.table({"shard": rows["shard"][:1], "list": rows["list"][:1], **arrays})
+    return pa.table({name: rows[name][:1] for name in ("shard", "list", "page")} | arrays)
 
 
 def _unpack_list(row: dict) -> Side:
@@ -213,7 +216,7 @@ def _scan_shard(quantiser: Quantiser, k: int, shares: np.ndarray, routes: pa.Tab
     search = Search(quantiser.side(routes), routes["floor"].to_numpy(), k, shares)
     probed = routes["lists"].combine_chunks()
     asking, wanted = pc.list_parent_indices(probed).to_numpy(), probed.flatten().to_numpy()
-    for row in lists.sort_by("list").to_pylist():
+    for row in lists.sort_by([("list", "ascending"), ("page", "ascending")]).to_pylist():
         search.scan(row["list"], _unpack_list(row), asking[wanted == row["list"]])
     filled = np.nonzero(search.scores > -np.inf)
     columns = [search.queries.ids[filled[0]], search.ids[filled], search.scores[filled], search.lists[filled]]
