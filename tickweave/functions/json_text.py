@@ -39,9 +39,9 @@ def with_fields(rows: DataFrame, name: str, text: Column, fields: Mapping[str, s
     fields = {**fields, "_corrupt": "string"}
     schema = ", ".join(f"`{field}` {data_type}" for field, data_type in fields.items())
     quick = F.from_json(text, schema, {**STRICT, "columnNameOfCorruptRecord": "_corrupt"})
-    flawless = F.get(F.filter(F.array(quick), lambda parsed: parsed["_corrupt"].isNull()), 0)
-    trusted = F.when(_ends_at_first_brace(text) & F.is_valid_utf8(text), flawless)
-    return with_column_once(rows, name, F.coalesce(trusted, _parse_mixed(text, fields)))
+    parsed = rows.withColumn("_flat", F.when(_ends_at_first_brace(text) & F.is_valid_utf8(text), quick))
+    trusted = F.when(F.col("_flat")["_corrupt"].isNull(), F.col("_flat"))
+    return with_column_once(parsed, name, F.coalesce(trusted, _parse_mixed(text, fields))).drop("_flat")
 
 
 def string_field(text: Column, name: str) -> Column:
