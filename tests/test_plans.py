@@ -23,7 +23,7 @@ from tickweave.plans.ordering import (
     running_product,
     running_sum,
 )
-from tickweave.plans.scratch import materialize, shared_root
+from tickweave.plans.scratch import materialize, materialize_measured, shared_root
 from tickweave.session import BROADCAST_ROWS_SETTING, TASK_ROWS_SETTING
 
 INTERVALS = "symbol string, first_idx bigint, last_idx bigint"
@@ -74,6 +74,21 @@ def test_sliding_frames_reach_across_many_small_and_empty_blocks(rows, tiny_task
     assert_same(Ordering(rows).sliding(subset, neighbours, before, after), expected)
 
 
+def test_both_edges_of_a_sliding_frame_take_one_scan_and_are_cut_before_the_shuffle(rows, tiny_tasks):
+    def neighbours(some, window):
+        return some.withColumn("near", F.sum("value").over(window.rowsBetween(-3, 2)))
+
+    table = materialize(rows)
+    tree = plan_of(Ordering(table).sliding(table, neighbours, 3, 2)).split("\n\n")[0]
+    assert tree.count("Scan parquet") == 2 and tree.count("WindowGroupLimit") == 2
+
+
+@pytest.mark.parametrize(("wanted", "sizes"), [("id < 7", [7, 6]), ("id < 0", [0, 0]), ("false", [0, 0])])
+def test_sizes_are_taken_while_rows_are_stored(spark, wanted, sizes):
+    table, *found = materialize_measured(spark.range(10).filter(wanted).repartition(3), F.count("*"), F.max("id"))
+    assert found == sizes and table.count() == sizes[0]
+
+
 def test_a_hot_key_is_cut_evenly_however_its_positions_are_spread(spark):
     is_hot = F.col("id") % 3 == 0
     skewed = spark.range(60_000).select(

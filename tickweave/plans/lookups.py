@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import floor_div
-from tickweave.plans.scratch import materialize
+from tickweave.plans.scratch import materialize_measured
 from tickweave.session import broadcast_rows
 
 SALTS = 1 << 14
@@ -33,10 +33,10 @@ def join_per_key(
     The facts are counted and broadcast if they are few. Otherwise the join is salted by
     `spread_by`, an integer column that is unique within a key. Neighbouring values share a salt,
     and a fact is copied only to the salts that its key uses, so short keys cost nothing extra.
-    Facts are stored before they are counted, unless computing them twice `is_cheap`.
+    Facts are stored while they are counted, unless computing them twice `is_cheap`.
     """
-    facts = facts if is_cheap else materialize(facts)
-    if facts.count() <= broadcast_rows(rows.sparkSession):
+    facts, count = (facts, facts.count()) if is_cheap else materialize_measured(facts, F.count("*"))
+    if count <= broadcast_rows(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(facts), keys, how)
     salted = rows.withColumn("_salt", salt(spread_by))
     copies = join_null_safe(salted.select(*keys, "_salt").distinct(), facts, keys)

@@ -180,10 +180,8 @@ class Ordering:
             return compute(share_out(rows, self.row_count, *self.block_keys), self.window)
         blocked = self.blocked(rows)
         padded = blocked.withColumn("_borrowed", F.lit(False))
-        for reach, inward in ((before, F.desc), (after, F.asc)):
-            if reach:
-                lent = self._edge_copies(blocked, reach, [inward(name) for name in self.order])
-                padded = padded.unionByName(lent.withColumn("_borrowed", F.lit(True)))
+        if before or after:
+            padded = padded.unionByName(self._edge_copies(blocked, before, after).withColumn("_borrowed", F.lit(True)))
         computed = compute(share_out(padded, self.row_count, *self.block_keys), self.window)
         return self._like(rows, computed.filter(~F.col("_borrowed")).drop("_borrowed"))
 
@@ -214,14 +212,27 @@ class Ordering:
         hashes = rows.sparkSession.createDataFrame(pa.table({"_cut_key": self._cuts.field(0).unique()}))
         return rows.join(F.broadcast(hashes), self._key_hash == F.col("_cut_key"), "left_semi")
 
-    def _edge_copies(self, blocked: DataFrame, reach: int, inward: list[Column]) -> DataFrame:
-        """The `reach` rows at one edge of each block, copied into every block that sees them."""
-        depth = F.row_number().over(Window.partitionBy(*self.block_keys).orderBy(*inward))
-        edges = self._of_cut_keys(blocked).withColumn("_depth", depth).filter(F.col("_depth") <= reach)
-        outward = Window.partitionBy(*self.keys).orderBy(*inward).rowsBetween(-reach, -1)
-        takers = F.array_remove(F.collect_set(self._block).over(outward), F.col(self._block))
-        copies = edges.withColumn("_takers", takers).withColumn(self._block, F.explode("_takers"))
-        return copies.drop("_depth", "_takers")
+    def _edge_copies(self, blocked: DataFrame, before: int, after: int) -> DataFrame:
+        """Each block's last `before` and first `after` rows, copied into every block that sees them.
+
+        Both edges come from one scan, in which each row is ranked from either end of its block.
+        """
+        edge, depth = F.col("_edge"), F.col("_depth")
+        reaches = {name: reach for name, reach in (("last", before), ("first", after)) if reach}
+        direction = {"last": F.desc, "first": F.asc}
+        inward = [direction[name](F.when(edge == name, F.col(column))) for name in reaches for column in self.order]
+
+        def by_edge(value_for: Callable[[int], Column]) -> Column:
+            return F.coalesce(*[F.when(edge == name, value_for(reach)) for name, reach in reaches.items()])
+
+        rank = F.row_number().over(Window.partitionBy(*self.block_keys, edge).orderBy(*inward))
+        ends = self._of_cut_keys(blocked).withColumn("_edge", F.explode(F.lit(list(reaches))))
+        # Spark applies a constant limit on the rank before the shuffle.
+        edges = ends.withColumn("_depth", rank).filter((depth <= max(before, after)) & (depth <= by_edge(F.lit)))
+        outward = Window.partitionBy(*self.keys, edge).orderBy(*inward)
+        nearby = by_edge(lambda reach: F.collect_set(self._block).over(outward.rowsBetween(-reach, -1)))
+        copies = edges.withColumn("_takers", F.array_remove(nearby, F.col(self._block)))
+        return copies.withColumn(self._block, F.explode("_takers")).drop("_edge", "_depth", "_takers")
 
 
 def first_per_key(rows: DataFrame, order: str, count: int, name: str, key: str = "symbol") -> DataFrame:

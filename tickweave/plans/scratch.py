@@ -8,7 +8,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tickweave.sources.folders import Folder
 
@@ -46,6 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_measured(rows: DataFrame, *sizes: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """`materialize(rows)`, followed by integer aggregates taken during the write, with null as 0."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[size.alias(f"size_{n}") for n, size in enumerate(sizes)]))
+    return stored, *(size or 0 for size in observation.get.values())
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new Parquet table and return that table."""
     rows.write.parquet(path)
