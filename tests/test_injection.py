@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import TINY_TASKS, add_rows, assert_same, frame, plan_of, query, settings, tuples
 from tickweave.anomalies import injection
 from tickweave.anomalies.injection import apply_scenario
+from tickweave.anomalies.scales import ScaleTree
 from tickweave.anomalies.scenarios import STANDARD_SCENARIO, Anomaly, for_every_symbol
 from tickweave.anomalies.segments import segments_of
 from tickweave.anomalies.shapes import SHAPES, Shape
@@ -213,6 +214,19 @@ def test_piles_of_specs_equal_applying_them_one_at_a_time(spark, tmp_path, specs
     assert_same(injected.series.drop("label_count"), query(tmp_path, injection_sql.SCENARIO_TRAINING_SET))
 
 
+@pytest.mark.parametrize("size", [1, 3, 4, 5, 64, 203])
+def test_the_scale_tree_equals_a_plain_array(size):
+    chance, tree, plain = random.Random(size), ScaleTree(size, fan_out_bits=2), np.ones(size)
+    for _ in range(400):
+        first, after = sorted(chance.choices(range(size), k=2))
+        value, factor = chance.choice([1.0, -4.0, 0.25]), chance.choice([0.0, *[0.5, 2.0, -1.0] * 5])
+        tree.overwrite(first, after, value)
+        tree.multiply_from(after, factor)
+        plain[first:after] = value
+        plain[after:] *= factor
+        assert tree[first] == plain[first] and tree.to_array().tolist() == plain.tolist()
+
+
 def test_a_long_halt_does_not_gather_the_short_specs_under_it(spark, monkeypatch):
     chance, prices, largest_groups = random.Random(6), 100 + np.sin(np.arange(60_000)), []
     series = materialize(frame(spark, [("A", idx, price, 1.0) for idx, price in enumerate(prices)], "training_series"))

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, assert_same, frame, query, stored, tuples
+from tests.support import TINY_TASKS, add_rows, assert_same, frame, plan_of, query, settings, stored, tuples
+from tickweave.anomalies.outline import Outline
 from tickweave.anomalies.placement import PLACEMENT_COLUMNS, place, random_attempts
 from tickweave.anomalies.shapes import SHAPES
 from tickweave.jobs import injection_sql
@@ -24,6 +25,30 @@ def series(spark):
     return frame(spark, rows, "symbol string, idx bigint, day_no int")
 
 
+@pytest.fixture(scope="module")
+def outline(series):
+    return Outline(series)
+
+
+@pytest.mark.parametrize("tuning", [{}, TINY_TASKS])
+def test_day_ends_are_found_in_long_and_interrupted_days(spark, tuning):
+    days = {"A": [0] * 9000 + [1] * 10, "B": [0, 1, 0, 2, 2, None, 1, None]}
+    rows = [(symbol, idx, day) for symbol, numbers in days.items() for idx, day in enumerate(numbers)]
+    expected = [("A", 0, 8999), ("A", 4096, 8999), ("A", 8999, 8999), ("A", 9000, 9009), ("A", 9010, None)]
+    expected += [("B", idx, end) for idx, end in enumerate([2, 6, 2, 4, 4, 7, 6, 7])] + [("B", None, None)]
+    asked = frame(spark, [row[:2] for row in expected], "symbol string, at bigint")
+    with settings(spark, tuning):
+        found = Outline(frame(spark, rows, "symbol string, idx bigint, day_no int"))
+        assert_same(found.with_day_end(asked, F.col("at")), expected)
+        assert_same(found.lengths(), [("A", 9010), ("B", 8)])
+
+
+def test_random_attempts_are_placed_without_being_shuffled_and_without_the_series(outline):
+    tree = plan_of(place(outline, random_attempts(outline))).split("\n\n")[0]
+    assert "Exchange" not in tree.split("BroadcastHashJoin")[0]
+    assert tree.count("Scan") == tree.count("Scan parquet") == 2
+
+
 @pytest.mark.parametrize(("min_gap", "kept"), [(5, [90, 120]), (0, [90, 91, 105, 119, 120])])
 def test_the_gap_pads_both_candidate_and_label(spark, min_gap, kept):
     candidates = frame(spark, [(at, "A", "gap", at) for at in (90, 91, 105, 119, 120)], "candidate_starts")
@@ -31,10 +56,10 @@ def test_the_gap_pads_both_candidate_and_label(spark, min_gap, kept):
     assert_same(away_from_labels(candidates, labels, min_gap).select("start_idx"), [(at,) for at in kept])
 
 
-def test_draws_are_uniform_repeatable_and_independent(series):
-    draws = sorted(tuples(random_attempts(series)))
-    assert draws == sorted(tuples(random_attempts(series.repartition(7))))
-    assert draws != sorted(tuples(random_attempts(series, seed=1)))
+def test_draws_are_uniform_repeatable_and_independent(series, outline):
+    draws = sorted(tuples(random_attempts(outline)))
+    assert draws == sorted(tuples(random_attempts(Outline(series.repartition(7)))))
+    assert draws != sorted(tuples(random_attempts(outline, seed=1)))
     starts = defaultdict(list)
     for symbol, _, _, _, start in draws:
         starts[symbol].append(start)
@@ -50,20 +75,20 @@ def test_draws_are_uniform_repeatable_and_independent(series):
     ("count", "min_gap", "expected"),
     [(8, 30, {"just enough": 1, "long": 8, "twin": 8}), (3, 0, {"just enough": 3, "long": 3, "twin": 3}), (0, 30, {})],
 )
-def test_placement_stops_at_the_count_or_when_there_is_no_room(series, count, min_gap, expected):
-    placed = place(series, random_attempts(series, count, ["gap", "liquidity_halt"]), count, min_gap)
+def test_placement_stops_at_the_count_or_when_there_is_no_room(outline, count, min_gap, expected):
+    placed = place(outline, random_attempts(outline, count, ["gap", "liquidity_halt"]), count, min_gap)
     assert dict(tuples(placed.groupBy("symbol").count())) == expected
 
 
-def test_unknown_kinds_cannot_be_drawn(series):
+def test_unknown_kinds_cannot_be_drawn(outline):
     with pytest.raises(ValueError, match="Choose kinds"):
-        random_attempts(series, kinds=["gaps"])
+        random_attempts(outline, kinds=["gaps"])
 
 
 def test_a_random_training_set_equals_its_draws_replayed_in_sql(spark, data_dir, tmp_path):
     labels = random_training_set(spark, data_dir, f"{tmp_path}/out")
-    draws = random_attempts(clean_series(spark, data_dir)).select("attempt_no", "symbol", "kind", "drawn_start")
-    add_rows(tmp_path, "candidate_starts", tuples(draws))
+    draws = random_attempts(Outline(clean_series(spark, data_dir)))
+    add_rows(tmp_path, "candidate_starts", tuples(draws.select("attempt_no", "symbol", "kind", "drawn_start")))
     add_rows(tmp_path, "price_series", [tuple(row.values()) for row in stored(data_dir, "price_series")])
     assert_same(labels, query(tmp_path, injection_sql.PLACE_CANDIDATES).select(["symbol", *PLACEMENT_COLUMNS]))
     in_file_order = tuples(labels.select("symbol", "start_idx", "attempt_no"))

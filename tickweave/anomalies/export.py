@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tickweave.anomalies.injection import Injected
 from tickweave.anomalies.placement import Scattered
 from tickweave.operators.labels import number_labels
-from tickweave.plans.scratch import materialize, side_by_side, store
+from tickweave.plans.scratch import side_by_side, store
 from tickweave.sources.series_csv import write_series_csv
 
 
@@ -15,7 +15,7 @@ def store_ground_truth(injected: Injected, output: str) -> None:
     """Store the numbered labels in `labels`, in order of application, and the skipped specs in `rejected`."""
 
     def store_labels() -> None:
-        labels = number_labels(injected.labels, "spec_id")
+        labels = number_labels(injected.labels, "spec_id", injected.label_total)
         labels.sortWithinPartitions("symbol", "spec_id").write.parquet(f"{output}/labels")
 
     side_by_side(injected.series.sparkSession, store_labels, lambda: store(injected.rejected, f"{output}/rejected"))
@@ -23,10 +23,12 @@ def store_ground_truth(injected: Injected, output: str) -> None:
 
 def export_training_set(injected: Injected, output: str) -> DataFrame:
     """Export the series as CSV to `series`, next to its ground truth, and return it."""
-    spark = injected.series.sparkSession
-    series, _ = side_by_side(spark, lambda: materialize(injected.series), lambda: store_ground_truth(injected, output))
-    write_series_csv(series, f"{output}/series")
-    return series
+    side_by_side(
+        injected.series.sparkSession,
+        lambda: write_series_csv(injected.series, f"{output}/series"),
+        lambda: store_ground_truth(injected, output),
+    )
+    return injected.series
 
 
 def export_scattered(scattered: Scattered, output: str) -> DataFrame:

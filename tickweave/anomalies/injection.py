@@ -22,7 +22,7 @@ from tickweave.plans.chunks import explode_range
 from tickweave.plans.intervals import link_intervals
 from tickweave.plans.lookups import join_per_key, sized_for_join
 from tickweave.plans.ordering import Ordering, running_sum
-from tickweave.plans.scratch import materialize
+from tickweave.plans.scratch import materialize, materialize_measured
 from tickweave.session import broadcast_rows, task_rows
 
 # Clusters of touching injections that begin within the same stretch are folded together.
@@ -33,17 +33,23 @@ OVERLAY_CELL = 128
 
 
 class Injected(NamedTuple):
-    """The outcome of a scenario. `series` gains `label_count`, the number of labels on each row."""
+    """The outcome of a scenario, with its number of labels.
+
+    `series` gains `label_count`, the number of labels on each row. Reading it takes one join of the
+    original series with a stored table of changes.
+    """
 
     series: DataFrame
     labels: DataFrame
     rejected: DataFrame
+    label_total: int
 
 
-class _Size(NamedTuple):
-    """The accepted specs in all and in the symbol with the most, and the overlay cells of their series."""
+class _Segments(NamedTuple):
+    """Stored segments, their number in all and in the symbol with the most, and the overlay cells they touch."""
 
-    specs: int
+    rows: DataFrame
+    total: int
     most_per_symbol: int
     cells: int
 
@@ -60,34 +66,37 @@ def apply_scenario(
     Specs may overlap. Invalid ones are skipped and reported, or raise an error if `strict`. At most
     `specs_per_fold` specs are ever folded together, which bounds a task and changes no result.
     """
-    planned = materialize(lay_out(check_specs(series, specs, shapes), shapes))
-    rejected = planned.filter(F.col("status") != OK).select(*STATUS_COLUMNS)
+    is_valid = F.col("status") == OK
+    planned, accepted = materialize_measured(lay_out(check_specs(series, specs, shapes), shapes), F.count_if(is_valid))
+    rejected = planned.filter(~is_valid).select(*STATUS_COLUMNS)
     if strict and (example := rejected.first()):
         raise ValueError(f"The scenario has invalid specs, such as {example.asDict()}.")
-    injected = apply_laid_out(series, planned.filter(F.col("status") == OK), shapes, specs_per_fold)
-    return Injected(injected, labels_of(planned), rejected)
+    injected = apply_laid_out(series, planned.filter(is_valid), accepted, shapes, specs_per_fold)
+    return Injected(injected, labels_of(planned), rejected, accepted)
 
 
 def apply_laid_out(
-    series: DataFrame, injections: DataFrame, shapes: Shapes = SHAPES, specs_per_fold: int = SPECS_PER_FOLD
+    series: DataFrame,
+    injections: DataFrame,
+    spec_count: int,
+    shapes: Shapes = SHAPES,
+    specs_per_fold: int = SPECS_PER_FOLD,
 ) -> DataFrame:
-    """The series with stored, valid specs from `lay_out` applied.
+    """The series with `spec_count` stored, valid specs from `lay_out` applied.
 
     Where too many specs run into each other, they take several passes. Those work on the prices at the
     specs' ends alone and stack their segments, so the series itself is always rewritten just once.
     """
     if "label_count" not in series.columns:
         series = series.withColumn("label_count", F.lit(0).cast("bigint"))
-    size = _measure(injections)
     clipped = injections.withColumns({name: F.least(name, "series_rows") for name in EXTENTS})
-    first, *later = _passes(clipped.withColumn("reach", F.greatest(*EXTENTS)), size.specs, specs_per_fold)
-    prices = materialize(_rows_read_by(series, clipped, size)) if later else series
-    segments = segments_of(prices, first, shapes, size.specs)
+    first, *later = _passes(clipped.withColumn("reach", F.greatest(*EXTENTS)), spec_count, specs_per_fold)
+    prices = materialize(_rows_read_by(series, clipped, spec_count)) if later else series
+    segments = _stored(segments_of(prices, first, shapes, spec_count))
     for following in later:
-        segments = materialize(segments)
-        changed = _overlay(prices, segments, shapes, size)
-        segments = stack_segments(segments, segments_of(changed, following, shapes, size.specs))
-    return _overlay(series, segments, shapes, size)
+        changed = _overlay(prices, segments, shapes)
+        segments = _stored(stack_segments(segments.rows, segments_of(changed, following, shapes, spec_count)))
+    return _overlay(series, segments, shapes)
 
 
 def inject(kind: str, series: DataFrame, pos: int, **parameters: float) -> Injected:
@@ -106,10 +115,9 @@ inject_fat_finger = partial(inject, "fat_finger")
 inject_closing_imbalance = partial(inject, "closing_imbalance")
 
 
-def _measure(injections: DataFrame) -> _Size:
-    symbols = injections.groupBy("symbol").agg(F.count("*").alias("specs"), F.max("series_rows").alias("rows"))
-    cells = floor_div("rows", OVERLAY_CELL) + 1
-    return _Size(*(value or 0 for value in symbols.agg(F.sum("specs"), F.max("specs"), F.sum(cells)).first()))
+def _stored(segments: DataFrame) -> _Segments:
+    cells = floor_div("last_idx", OVERLAY_CELL) - floor_div("first_idx", OVERLAY_CELL) + 1
+    return _Segments(*materialize_measured(segments, F.count("*"), F.max("segment_no") + 1, F.sum(cells)))
 
 
 def _passes(injections: DataFrame, spec_count: int, fold: int, may_split: bool = True) -> Iterator[DataFrame]:
@@ -120,11 +128,9 @@ def _passes(injections: DataFrame, spec_count: int, fold: int, may_split: bool =
     """
     linked = link_intervals(injections, "start_idx", "reach", "spec_id", spec_count)
     grouped = linked.withColumn("group", floor_div("group_start", GROUP_STRETCH))
-    if spec_count <= fold:
-        yield grouped
-        return
-    grouped = materialize(grouped)
-    largest = grouped.groupBy(*GROUP).count().agg(F.max("count")).first()[0]
+    if spec_count > min(fold, task_rows(injections.sparkSession)):
+        grouped = materialize(grouped)
+    largest = spec_count if spec_count <= fold else grouped.groupBy(*GROUP).count().agg(F.max("count")).first()[0]
     if largest <= fold:
         yield grouped
     elif may_split:
@@ -150,32 +156,30 @@ def _with_stages(grouped: DataFrame, spec_count: int, least_run: int) -> DataFra
     return materialize(join_per_key(in_runs, runs, "spec_id", [*GROUP, "run"]).withColumn("stage", stage))
 
 
-def _rows_read_by(series: DataFrame, injections: DataFrame, size: _Size) -> DataFrame:
+def _rows_read_by(series: DataFrame, injections: DataFrame, spec_count: int) -> DataFrame:
     ends = [F.least(end, F.col("series_rows") - 1) for end in ("start_idx", "price_stop")]
-    wanted = sized_for_join(injections.select("symbol", F.explode(F.array(*ends)).alias("idx")), 2 * size.specs)
+    wanted = sized_for_join(injections.select("symbol", F.explode(F.array(*ends)).alias("idx")), 2 * spec_count)
     return series.select("symbol", "idx", "price", "volume", "label_count").join(wanted, ["symbol", "idx"], "left_semi")
 
 
-def _join_segments(series: DataFrame, segments: DataFrame, size: _Size) -> DataFrame:
+def _join_segments(series: DataFrame, segments: _Segments) -> DataFrame:
     """Give each row the columns of the segment that holds it, prefixed with an underscore.
 
     If every symbol has just a few segments, they are broadcast and the series is not shuffled,
     however long it is. Otherwise rows and segments meet in cells of a fixed width.
     """
     spark, idx = series.sparkSession, F.col("idx")
-    segments = segments.toDF(*[f"_{name}" for name in segments.columns])
+    rows = segments.rows.toDF(*[f"_{name}" for name in segments.rows.columns])
     holds = [F.col("symbol") == F.col("_symbol"), idx.between(F.col("_first_idx"), F.col("_last_idx"))]
-    is_sparse = len(EXTENTS) * size.most_per_symbol <= OVERLAY_CELL
-    if is_sparse and (len(EXTENTS) + 1) * size.specs <= broadcast_rows(spark):
-        return series.join(F.broadcast(segments), holds, "left")
+    if segments.most_per_symbol <= OVERLAY_CELL and segments.total <= broadcast_rows(spark):
+        return series.join(F.broadcast(rows), holds, "left")
     first, last = (floor_div(end, OVERLAY_CELL) for end in ("_first_idx", "_last_idx"))
-    cells = explode_range(segments, "_cell", first, last, share_by="_symbol" if size.cells > task_rows(spark) else None)
-    # Every row of `cells` begins either at a breakpoint of a spec or at the edge of a cell.
-    cells = sized_for_join(cells, len(EXTENTS) * size.specs + size.cells)
+    cells = explode_range(rows, "_cell", first, last, share_by="_symbol" if segments.cells > task_rows(spark) else None)
+    cells = sized_for_join(cells, segments.cells)
     return series.join(cells, [*holds, floor_div(idx, OVERLAY_CELL) == F.col("_cell")], "left")
 
 
-def _overlay(series: DataFrame, segments: DataFrame, shapes: Shapes, size: _Size) -> DataFrame:
+def _overlay(series: DataFrame, segments: _Segments, shapes: Shapes) -> DataFrame:
     idx, spec = F.col("idx"), F.col("_spec")
     unit = F.when(spec.isNull(), F.col("price")).otherwise(relative_price(shapes, spec, idx))
     changed = {
@@ -183,4 +187,4 @@ def _overlay(series: DataFrame, segments: DataFrame, shapes: Shapes, size: _Size
         "volume": F.col("volume") * F.coalesce("_volume_factor", F.lit(1.0)),
         "label_count": F.col("label_count") + F.zeroifnull("_label_count"),
     }
-    return _join_segments(series, segments, size).withColumns(changed).select(*series.columns)
+    return _join_segments(series, segments).withColumns(changed).select(*series.columns)

@@ -9,14 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.anomalies.injection import apply_laid_out
+from tickweave.anomalies.outline import Outline
 from tickweave.anomalies.shapes import SHAPES
 from tickweave.anomalies.specs import OK, check_specs, lay_out
 from tickweave.operators.labels import sort_labels
-from tickweave.operators.series import day_ranges, series_lengths
-from tickweave.plans.chunks import share_out
-from tickweave.plans.lookups import sized_for_join
 from tickweave.plans.ordering import first_per_key
-from tickweave.plans.scratch import materialize
+from tickweave.plans.scratch import materialize_measured
 from tickweave.session import shuffle_partitions
 
 # Each wanted anomaly gets 30 attempts. Starts keep clear of a series' first 20 and last 60 rows.
@@ -29,6 +27,7 @@ DEFAULT_MIN_GAP = 30
 DEFAULT_SEED = 42
 
 CLOSING_KIND = "closing_imbalance"
+SERIES_KEY = ("symbol", "series_rows")
 PLACEMENT_COLUMNS = ("attempt_no", "kind", "drawn_start", "label_type", "start_idx", "end_idx")
 SPEC_COLUMNS = ("pos", "series_rows", "spec", "status", "price_stop", "volume_stop", "volume_factor", "level")
 
@@ -40,19 +39,19 @@ class Scattered(NamedTuple):
     labels: DataFrame
 
 
-def recorded_attempts(series: DataFrame, candidates: DataFrame, count: int = DEFAULT_COUNT) -> DataFrame:
+def recorded_attempts(outline: Outline, candidates: DataFrame, count: int = DEFAULT_COUNT) -> DataFrame:
     """Each symbol's candidates as attempts in `candidate_id` order, as far as the budget goes."""
     attempts = first_per_key(candidates, "candidate_id", ATTEMPTS_PER_ANOMALY * count, "attempt_no")
-    return materialize(attempts.withColumnRenamed("start_idx", "drawn_start").join(series_lengths(series), "symbol"))
+    return _spread(attempts.withColumnRenamed("start_idx", "drawn_start").join(outline.lengths(), "symbol"))
 
 
 def random_attempts(
-    series: DataFrame, count: int = DEFAULT_COUNT, kinds: Sequence[str] = tuple(SHAPES), seed: int = DEFAULT_SEED
+    outline: Outline, count: int = DEFAULT_COUNT, kinds: Sequence[str] = tuple(SHAPES), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Uniform draws of a kind and a start for every series that is long enough.
 
     Draws are hashes of the seed, the symbol and the attempt, so partitioning and retries of
-    tasks do not change them. They are cheaper to repeat than to store; only the lengths are stored.
+    tasks do not change them.
     """
     if not kinds or set(kinds) - SHAPES.keys():
         raise ValueError(f"Choose kinds from {', '.join(SHAPES)}; got {list(kinds)}.")
@@ -66,27 +65,26 @@ def random_attempts(
         "kind": F.get(F.lit(list(kinds)), draw("kind", F.lit(len(kinds))).cast("int")),
         "drawn_start": LEAD_IN + draw("start", F.greatest(room, F.lit(1))),
     }
-    # One small row per symbol is about to become hundreds, so the symbols are spread over all tasks first.
-    partitions = shuffle_partitions(series.sparkSession)
-    symbols = materialize(series_lengths(series).filter(room > 0).repartition(partitions, "symbol", "series_rows"))
+    symbols = _spread(outline.lengths().filter(room > 0))
     return symbols.withColumn("attempt_no", F.explode(numbers)).withColumns(draws)
 
 
 def place(
-    series: DataFrame, attempts: DataFrame, count: int = DEFAULT_COUNT, min_gap: int = DEFAULT_MIN_GAP
+    outline: Outline, attempts: DataFrame, count: int = DEFAULT_COUNT, min_gap: int = DEFAULT_MIN_GAP
 ) -> DataFrame:
     """Accept each symbol's attempts in order until there are `count`, laid out as specs with their labels.
 
     An attempt fails if its start, padded by `min_gap`, meets an accepted label padded likewise. A
     closing imbalance moves to the end of the `day_no` of its start. Only the drawn start is
     tested, so labels can still overlap. The choice is sequential, but it folds only the bounded
-    list of a symbol's attempts and never its rows. The attempts are read more than once.
+    list of a symbol's attempts and never its rows.
     """
     in_range = F.col("drawn_start").between(LEAD_IN, F.col("series_rows") - LEAD_OUT - 1)
     usable = attempts.filter(F.col("kind").isin(list(SHAPES)) & in_range)
-    total, closings = usable.agg(F.count("*"), F.count_if(F.col("kind") == CLOSING_KIND)).first()
-    laid_out = lay_out(check_specs(series, share_out(_with_position(series, usable, closings), total, "symbol")))
-    passed_on = [name for name in laid_out.columns if name not in ("symbol", *PLACEMENT_COLUMNS)]
+    dated = outline.with_day_end(usable, F.when(F.col("kind") == CLOSING_KIND, F.col("drawn_start")))
+    specs = dated.withColumn("pos", F.coalesce("day_end", "drawn_start")).drop("day_end")
+    laid_out = lay_out(check_specs(outline.series, specs))
+    passed_on = [name for name in laid_out.columns if name not in (*SERIES_KEY, *PLACEMENT_COLUMNS)]
     queue = F.col("_queue")
 
     def consider(accepted: Column, attempt: Column) -> Column:
@@ -98,17 +96,18 @@ def place(
         return F.when(fails, accepted).otherwise(F.array_append(accepted, attempt))
 
     return (
-        laid_out.groupBy("symbol")
+        laid_out.groupBy(*SERIES_KEY)
         .agg(F.sort_array(F.collect_list(F.struct(*PLACEMENT_COLUMNS, *passed_on))).alias("_queue"))
-        .select("symbol", F.inline(F.aggregate(queue, F.slice(queue, 1, 0), consider)))
+        .select(*SERIES_KEY, F.inline(F.aggregate(queue, F.slice(queue, 1, 0), consider)))
     )
 
 
 def inject_placed(series: DataFrame, placements: DataFrame) -> Scattered:
     """Apply the result of `place` in attempt order, with default parameters."""
-    placements = materialize(placements)
-    specs = placements.filter(F.col("status") == OK).withColumnRenamed("attempt_no", "spec_id")
-    return Scattered(apply_laid_out(series, specs), sort_labels(placements.drop(*SPEC_COLUMNS), "attempt_no"))
+    is_valid = F.col("status") == OK
+    placements, accepted = materialize_measured(placements, F.count_if(is_valid))
+    injected = apply_laid_out(series, placements.filter(is_valid).withColumnRenamed("attempt_no", "spec_id"), accepted)
+    return Scattered(injected, sort_labels(placements.drop(*SPEC_COLUMNS), "attempt_no"))
 
 
 def inject_random(
@@ -119,14 +118,10 @@ def inject_random(
     seed: int = DEFAULT_SEED,
 ) -> Scattered:
     """Scatter up to `count` random anomalies over every series."""
-    return inject_placed(series, place(series, random_attempts(series, count, kinds, seed), count, min_gap))
+    outline = Outline(series)
+    return inject_placed(series, place(outline, random_attempts(outline, count, kinds, seed), count, min_gap))
 
 
-def _with_position(series: DataFrame, attempts: DataFrame, closings: int) -> DataFrame:
-    """Add `pos`: the drawn start, or for a closing imbalance the last position of that row's day."""
-    closes = F.col("kind") == CLOSING_KIND
-    days = series.select("symbol", F.col("idx").alias("drawn_start"), "day_no")
-    ends = day_ranges(series).select("symbol", "day_no", F.col("day_end").alias("pos"))
-    dated = sized_for_join(attempts.filter(closes), closings).join(days, ["symbol", "drawn_start"])
-    moved = dated.join(ends, ["symbol", "day_no"])
-    return attempts.filter(~closes).withColumn("pos", F.col("drawn_start")).unionByName(moved.drop("day_no"))
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal the series out to all tasks, as `place` groups them. Attempts cost far more than their bytes suggest."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *SERIES_KEY)

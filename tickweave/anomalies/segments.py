@@ -16,12 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickweave.anomalies.scales import ScaleTree
 from tickweave.anomalies.shapes import Shapes, relative_price
 from tickweave.functions.evaluation import with_column_once
 from tickweave.plans.chunks import share_out
 from tickweave.plans.lookups import sized_for_join
 from tickweave.plans.ordering import Ordering, latest, running_product
-from tickweave.plans.scratch import materialize
+from tickweave.plans.scratch import materialize_measured
 
 EXTENTS = ("start_idx", "price_stop", "volume_stop", "end_idx")
 PIECE_FIELDS = {
@@ -40,7 +41,8 @@ def segments_of(series: DataFrame, injections: DataFrame, shapes: Shapes, spec_c
 
     The injections are laid-out specs whose `group` column keeps touching ones together. A segment's
     prices are `scale` times the shape of its `spec`, or times the original prices if it has none.
-    Its volumes are multiplied by `volume_factor`, and `label_count` labels cover it.
+    Its volumes are multiplied by `volume_factor`, and `label_count` labels cover it. `segment_no` rises
+    within a symbol.
     """
     untouched = {"scale": 1.0, "volume_factor": 1.0, "label_count": 0, "tail_factor": 1.0}
     remainders = injections.groupBy("symbol").agg(
@@ -49,8 +51,9 @@ def segments_of(series: DataFrame, injections: DataFrame, shapes: Shapes, spec_c
     folded = _fold_groups(_gather(series, injections, spec_count), shapes)
     pieces = folded.unionByName(remainders, allowMissingColumns=True)
     ordering = Ordering(injections.withColumn("until", F.col("start_idx")), ("until",), row_count=spec_count)
-    chained = ordering.running(
+    chained = ordering.numbered(
         ordering.staged(pieces),
+        "segment_no",
         since=latest(F.col("until")).before(),
         inherited=running_product(F.col("tail_factor")).before(),
     )
@@ -62,6 +65,7 @@ def segments_of(series: DataFrame, injections: DataFrame, shapes: Shapes, spec_c
         (F.col("scale") * F.coalesce("inherited", F.lit(1.0))).alias("scale"),
         "volume_factor",
         "label_count",
+        "segment_no",
     )
     return segments.filter(F.col("last_idx") >= 0)
 
@@ -72,10 +76,10 @@ def stack_segments(earlier: DataFrame, later: DataFrame) -> DataFrame:
         side.select("symbol", "first_idx", F.struct(*side.columns[2:]).alias(name))
         for name, side in (("below", earlier), ("above", later))
     )
-    edges = materialize(below.join(above, ["symbol", "first_idx"], "full"))
+    edges, count = materialize_measured(below.join(above, ["symbol", "first_idx"], "full"), F.count("*"))
     below, above = F.col("_below"), F.col("_above")
     in_force = {"_below": latest(F.col("below")), "_above": latest(F.col("above"))}
-    paired = Ordering(edges, ("first_idx",)).running(edges, **in_force)
+    paired = Ordering(edges, ("first_idx",), row_count=count).numbered(edges, "segment_no", **in_force)
 
     def product(one: Column, other: Column) -> Column:
         return F.coalesce(one * other, one, other)
@@ -88,6 +92,7 @@ def stack_segments(earlier: DataFrame, later: DataFrame) -> DataFrame:
         product(above.scale, F.when(above.spec.isNull(), below.scale)).alias("scale"),
         product(above.volume_factor, below.volume_factor).alias("volume_factor"),
         (F.zeroifnull(below.label_count) + F.zeroifnull(above.label_count)).alias("label_count"),
+        "segment_no",
     )
 
 
@@ -167,18 +172,20 @@ def _fold(group) -> tuple[np.ndarray, ...]:
     if (group.spec_id[1:] == group.spec_id[:-1]).any():
         raise ValueError("Each spec of a symbol needs its own spec_id.")
     points, slots = np.unique([getattr(group, name) for name in EXTENTS], return_inverse=True)
-    scale, tail_factor, volume_factor = np.ones((3, len(points)))
+    scales = ScaleTree(len(points))
+    tail_factor, volume_factor = np.ones((2, len(points)))
     writer = np.full(len(points), NO_WRITER, dtype=np.int32)
     label_count = np.zeros(len(points), dtype=np.int64)
     units, levels = np.reshape(group.units, (-1, 2)), np.asarray(group.level, dtype=float)
     with np.errstate(all="ignore"):
         for step, (first, after, volume_after, label_after) in enumerate(slots.reshape(4, -1).T.tolist()):
-            base, resumed = scale[first] * units[step, 0], scale[after] * units[step, 1]
-            scale[first:after] = base
+            base, resumed = scales[first] * units[step, 0], scales[after] * units[step, 1]
+            scales.overwrite(first, after, base)
             writer[first:after] = step
             if resumed != 0 and not np.isnan(levels[step]):
-                scale[after:] *= base * levels[step] / resumed
+                scales.multiply_from(after, base * levels[step] / resumed)
             volume_factor[first:volume_after] *= group.volume_factor[step]
             label_count[first:label_after] += 1
+    scale = scales.to_array()
     tail_factor[-1], scale[-1] = scale[-1], 1.0
     return points, *(np.roll(values, 1) for values in (writer, scale, volume_factor, label_count)), tail_factor

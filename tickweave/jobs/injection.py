@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickweave.anomalies import placement, scenarios
 from tickweave.anomalies.export import export_scattered, export_training_set, store_ground_truth
 from tickweave.anomalies.injection import apply_scenario
+from tickweave.anomalies.outline import Outline
 from tickweave.anomalies.shapes import SHAPES, Shape, Shapes, only
 from tickweave.anomalies.specs import STATUS_COLUMNS, check_specs, labels_of, lay_out, overlap_groups
 from tickweave.jobs.inputs import SERIES_COLUMNS, priced_rows, stored_series, tick_series, whole_scenario
@@ -169,5 +170,5 @@ def _inject_kinds(spark: SparkSession, data_dir: str, shapes: Shapes, output: st
 
 
 def _placed(spark: SparkSession, data_dir: str, series: DataFrame) -> DataFrame:
-    candidates = read_table(spark, data_dir, "candidate_starts")
-    return placement.place(series, placement.recorded_attempts(series, candidates))
+    outline, candidates = Outline(series), read_table(spark, data_dir, "candidate_starts")
+    return placement.place(outline, placement.recorded_attempts(outline, candidates))

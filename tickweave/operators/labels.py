@@ -36,9 +36,9 @@ def shifted(position: str, by: int) -> Column:
     return F.coalesce(F.try_add(position, F.lit(by)), F.lit(LARGEST_POSITION if by > 0 else -LARGEST_POSITION))
 
 
-def number_labels(labels: DataFrame, tie_break: str) -> DataFrame:
+def number_labels(labels: DataFrame, tie_break: str, label_total: int | None = None) -> DataFrame:
     """Add `label_no`, each label's rank from 0 within its symbol, by start and then `tie_break`."""
-    return Ordering(labels, order=("start_idx", tie_break)).numbered(labels, "label_no")
+    return Ordering(labels, order=("start_idx", tie_break), row_count=label_total).numbered(labels, "label_no")
 
 
 def sort_labels(labels: DataFrame, tie_break: str) -> DataFrame:

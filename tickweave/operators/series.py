@@ -29,12 +29,16 @@ def series_lengths(series: DataFrame) -> DataFrame:
     """`series_rows` per symbol. If the rows have an `idx`, it must run from 0 without holes."""
     rows = F.count("*")
     if "idx" in series.columns:
-        is_dense = (F.min("idx") == 0) & (F.max("idx") == rows - 1)
-        complaint = F.format_string("The positions of symbol '%s' have holes or repeats; use index_rows.", "symbol")
-        rows = F.when(is_dense, rows).otherwise(F.raise_error(complaint))
+        rows = dense_length(F.min("idx"), F.max("idx"), rows)
     return series.groupBy("symbol").agg(rows.alias("series_rows"))
 
 
+def dense_length(first: Column, last: Column, rows: Column) -> Column:
+    """A symbol's number of rows, or an error unless its first and last position agree with that."""
+    complaint = F.format_string("The positions of symbol '%s' have holes or repeats; use index_rows.", "symbol")
+    return F.when((first == 0) & (last == rows - 1), rows).otherwise(F.raise_error(complaint))
+
+
 def day_ranges(series: DataFrame) -> DataFrame:
     """The first and last position, and the number of rows, of each symbol's `day_no`."""
     return series.groupBy("symbol", "day_no").agg(
