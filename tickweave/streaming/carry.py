@@ -3,7 +3,10 @@
 `applyInPandasWithState` would send all of a symbol's ticks in a batch through one Python task,
 which stalls on a backlog with a hot symbol. Here each micro-batch runs through the batch operators
 instead, which split long symbols. What the next batch needs to know, a few rows per symbol, is
-kept in a versioned table. Batches must arrive in offset order, as they do from a topic.
+kept in a versioned table.
+
+Batches count in the order of their arrival. Within a batch, ticks are ordered by `order_by`: their
+offset, or a topic's tags where its producer did not keep each symbol in order.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickweave.functions.numbers import floor_div
 from tickweave.functions.prices import ROWS_PER_BAR
-from tickweave.operators.bars import OHLCV, merged_ohlcv, order_key
+from tickweave.operators.bars import OHLCV, merged_ohlcv
 from tickweave.plans.lookups import join_per_key
 from tickweave.plans.ordering import Ordering, latest, running_sum
 from tickweave.sources.folders import Folder
@@ -27,6 +30,7 @@ from tickweave.sources.versioned import VersionedTable
 Cache = Callable[[DataFrame], DataFrame]
 Step = Callable[[DataFrame, DataFrame, Cache], tuple[DataFrame, DataFrame]]
 
+OFFSET_ORDER = ("offset_no",)
 ALERT_SCHEMA = (
     "offset_no bigint, symbol string, record_ts timestamp, price double, previous_price double, price_change double"
 )
@@ -86,67 +90,85 @@ def start_with_history(
     checkpoint: str,
     follow: bool = False,
     has_copies: bool = False,
-    order_by: Sequence[str] = ("offset_no",),
+    order_by: Sequence[str] = OFFSET_ORDER,
 ) -> StreamingQuery:
     """Append `compute(rows)` for each batch, preceded by each symbol's last `history` ticks by `order_by`.
 
-    The column `is_new` tells the batch's rows from the history. If the stream `has_copies`, a place in
-    that order that was seen before, in this batch or an earlier one, is left out.
+    The column `is_new` tells the batch's rows from the history. If the stream `has_copies`, an offset
+    that was seen before, in this batch or an earlier one, is left out.
     """
 
+    def last_ticks(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, order)))
+        return rows.withColumn("_age", age).filter(F.col("_age") <= count).select(*ticks.columns)
+
     def step(batch: DataFrame, carry: DataFrame, cache: Cache) -> tuple[DataFrame, DataFrame]:
         if has_copies:
-            seen = carry.groupBy("symbol").agg(F.max(order_key(order_by)).alias("_seen"))
-            checked = join_per_key(batch.distinct(), seen, order_by[0], is_cheap=True)
-            batch = checked.filter(F.col("_seen").isNull() | (order_key(order_by) > F.col("_seen"))).drop("_seen")
+            seen = carry.groupBy("symbol").agg(F.max("offset_no").alias("_seen"))
+            checked = join_per_key(batch.distinct(), seen, "offset_no", is_cheap=True)
+            batch = checked.filter(F.col("_seen").isNull() | (F.col("offset_no") > F.col("_seen"))).drop("_seen")
         rows = cache(batch.withColumn("is_new", F.lit(True)).unionByName(carry.withColumn("is_new", F.lit(False))))
-        age = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, order_by)))
-        recent = rows.withColumn("_age", age).filter(F.col("_age") <= history)
-        return compute(rows), recent.select(*ticks.columns)
+        recent = last_ticks(rows, order_by, history)
+        if has_copies and tuple(order_by) != OFFSET_ORDER:
+            recent = recent.union(last_ticks(rows, OFFSET_ORDER, 1)).distinct()
+        return compute(rows), recent
 
     return start_with_carry(ticks, step, ticks.schema.toDDL(), sink, checkpoint, follow)
 
 
 def start_jump_alerts(
-    ticks: DataFrame, sink: str, checkpoint: str, jump: float = 0.03, follow: bool = False
+    ticks: DataFrame,
+    sink: str,
+    checkpoint: str,
+    jump: float = 0.03,
+    follow: bool = False,
+    order_by: Sequence[str] = OFFSET_ORDER,
 ) -> StreamingQuery:
     """Append an alert for each trade more than `jump` away from its symbol's previous price."""
+    shown = ("offset_no", "symbol", "record_ts", "price")
 
     def alerts(rows: DataFrame) -> DataFrame:
-        linked = Ordering(rows, ("offset_no",)).running(rows, previous_price=latest(F.col("price")).before())
+        linked = Ordering(rows, order_by).running(rows, previous_price=latest(F.col("price")).before())
         changes = linked.withColumn("price_change", F.col("price") / F.col("previous_price") - 1)
-        return changes.filter(F.col("is_new") & (F.abs("price_change") > jump)).drop("is_new")
+        jumps = changes.filter(F.col("is_new") & (F.abs("price_change") > jump))
+        return jumps.select(*shown, "previous_price", "price_change")
 
     trades = ticks.filter((F.col("symbol") != "") & (F.col("price") > 0))
-    narrow = trades.select("offset_no", "symbol", "record_ts", "price")
-    return start_with_history(narrow, alerts, 1, sink, checkpoint, follow)
+    narrow = trades.select(*dict.fromkeys([*shown, *order_by]))
+    return start_with_history(narrow, alerts, 1, sink, checkpoint, follow, order_by=order_by)
 
 
 def start_count_bars(
-    ticks: DataFrame, sink: str, checkpoint: str, size: int = ROWS_PER_BAR, follow: bool = False
+    ticks: DataFrame,
+    sink: str,
+    checkpoint: str,
+    size: int = ROWS_PER_BAR,
+    follow: bool = False,
+    order_by: Sequence[str] = OFFSET_ORDER,
 ) -> StreamingQuery:
     """Append a bar for every `size` priced ticks of a symbol. The carry is each symbol's last bar."""
 
     def step(batch: DataFrame, carry: DataFrame, cache: Cache) -> tuple[DataFrame, DataFrame]:
-        # The carried bar stands for all earlier ticks in the running count.
-        earlier = carry.withColumn("_weight", F.col("bar_idx") * size + F.col("ticks")).drop("bar_idx")
+        # The carried bar comes first, and stands for all earlier ticks in the running count.
+        earlier = carry.withColumns({"_weight": F.col("bar_idx") * size + F.col("ticks"), "_grew": F.lit(False)})
         one_tick_bars = cache(batch).select(
             "symbol",
+            *order_by,
             *[F.col("offset_no").alias(name) for name in ("first_offset", "last_offset")],
             *[F.col("price").alias(name) for name in OHLCV[:4]],
             "volume",
             *[F.lit(1).cast("bigint").alias(name) for name in ("ticks", "_weight")],
             F.lit(True).alias("_grew"),
         )
-        pieces = one_tick_bars.unionByName(earlier, allowMissingColumns=True)
+        pieces = one_tick_bars.unionByName(earlier.drop("bar_idx"), allowMissingColumns=True).fillna(0, list(order_by))
         bars = cache(
-            Ordering(pieces, ("last_offset",))
+            Ordering(pieces, ("_grew", *order_by))
             .running(pieces, _seen=running_sum(F.col("_weight")))
             .groupBy("symbol", floor_div(F.col("_seen") - 1, size).alias("bar_idx"))
             .agg(
-                F.min("first_offset").alias("first_offset"),
-                F.max("last_offset").alias("last_offset"),
-                *merged_ohlcv("first_offset", "last_offset"),
+                F.min_by("first_offset", "_seen").alias("first_offset"),
+                F.max_by("last_offset", "_seen").alias("last_offset"),
+                *merged_ohlcv("_seen", "_seen"),
                 F.sum("ticks").alias("ticks"),
                 F.bool_or("_grew").alias("_grew"),
             )
@@ -155,7 +177,8 @@ def start_count_bars(
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bar_idx")))
         return finished, bars.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age", "_grew")
 
-    priced = ticks.dropna(subset=["symbol", "price"]).select("offset_no", "symbol", "price", "volume")
+    columns = dict.fromkeys(["offset_no", "symbol", "price", "volume", *order_by])
+    priced = ticks.dropna(subset=["symbol", "price"]).select(*columns)
     return start_with_carry(priced, step, f"{COUNT_BAR_SCHEMA}, ticks bigint", sink, checkpoint, follow)
 
 

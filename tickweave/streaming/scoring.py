@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,20 +11,27 @@ from pyspark.sql.streaming import StreamingQuery
 from tickweave.models.features import HISTORY_ROWS, tick_features
 from tickweave.models.isolation_forest import IsolationForest
 from tickweave.operators.replay import decode_replay
-from tickweave.streaming.carry import start_with_history
+from tickweave.streaming.carry import OFFSET_ORDER, start_with_history
 
 SCORE_SCHEMA = "offset_no bigint, symbol string, log_return double, score double"
 
 
 def start_scoring(
-    records: DataFrame, forest: IsolationForest, sink: str, checkpoint: str, follow: bool = False
+    records: DataFrame,
+    forest: IsolationForest,
+    sink: str,
+    checkpoint: str,
+    follow: bool = False,
+    order_by: Sequence[str] = OFFSET_ORDER,
 ) -> StreamingQuery:
     """Append the outlier score of each replayed price but a symbol's first; copies count once."""
 
     def scores(rows: DataFrame) -> DataFrame:
-        features = tick_features(rows, order_by=("offset_no",)).filter("is_new")
+        features = tick_features(rows, order_by).filter("is_new")
         return forest.score(features).select("offset_no", "symbol", "log_return", "score")
 
     ticks = decode_replay(records).filter(F.col("symbol").isNotNull() & (F.col("price") > 0))
-    narrow = ticks.select("offset_no", "symbol", "price", "volume")
-    return start_with_history(narrow, scores, HISTORY_ROWS, sink, checkpoint, follow, has_copies=True)
+    narrow = ticks.select(*dict.fromkeys(["offset_no", "symbol", "price", "volume", *order_by]))
+    return start_with_history(
+        narrow, scores, HISTORY_ROWS, sink, checkpoint, follow, has_copies=True, order_by=order_by
+    )
