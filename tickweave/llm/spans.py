@@ -29,9 +29,13 @@ def keyed_texts(docs: DataFrame, id_col: str, text: Column) -> DataFrame:
 
 
 def with_excerpts(spans: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each span's bytes as `text`. A document is read once, however many spans it has."""
+    """Add each span's bytes as `text`. A document is read once, however many spans it has.
+
+    Equal spans count once. Those of a repeated row come back at least twice, which tells that they
+    repeat, but at most twice from each task, however many copies there are.
+    """
     details = [name for name in spans.columns if name != "doc"]
-    wanted = spans.groupBy("doc").agg(F.collect_list(F.struct(*details)).alias("spans"))
+    wanted = spans.groupBy("doc").agg(F.collect_set(F.struct(*details)).alias("spans"))
     schema = StructType([*spans.select("doc", *details).schema, StructField("text", BinaryType())])
     return texts.join(wanted, "doc").sortWithinPartitions("doc").mapInArrow(_excerpts, schema.toNullable())
 
@@ -59,12 +63,11 @@ def _key(id_col: str, text: Column) -> Column:
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    previous = None
+    keys = [None, None]
     for batch in by_size(batches):
-        # Repeated input rows follow each other and carry the same spans; one of them is enough.
-        keys = batch["doc"].to_pylist()
-        batch = batch.filter(pa.array([key != other for key, other in zip(keys, [previous, *keys])]))
-        previous = keys[-1]
+        # Repeated input rows follow each other and carry the same spans; two of them are enough.
+        keys = keys[-2:] + batch["doc"].to_pylist()
+        batch = batch.filter(pa.array([key != earlier for key, earlier in zip(keys[2:], keys)]))
         texts = batch["text"].to_pylist()
         all_owners, all_spans = pc.list_parent_indices(batch["spans"]), batch["spans"].flatten()
         for first in range(0, len(all_spans), EXCERPTS_PER_BATCH):
