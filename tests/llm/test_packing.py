@@ -66,6 +66,19 @@ def test_the_encoder_gives_the_ids_of_whole_texts(monkeypatch, name, is_wordwise
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return Encoder(Tokenizer.from_file(tokenizer_file()).to_str())
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.characters(categories=["L"])) | st.text("aİΣ's.") | st.text(), min_size=1))
+def test_words_of_any_script_keep_their_own_ids(encoder, texts):
+    ids, offsets = encoder.encode(pa.array(texts))
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.floats(0, 10), min_size=1, max_size=30))
 def test_the_knapsack_equals_the_plain_recurrence(prices):

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 REMEMBERED_WORDS = 1_500_000
 WORDS_PER_CALL = 256
@@ -24,6 +25,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.is_wordwise = self._ids(PROBE) == [token for word in PROBE.split() for token in self._ids(word)]
+        self._ends_word = _word_ends(self.tokenizer)
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,15 +46,40 @@ class Encoder:
         place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entry = np.full(len(words), -1)
         entry[place[place >= 0]] = np.flatnonzero(place >= 0)
-        new = words.filter(pa.array(entry < 0))
-        entry[entry < 0] = len(self._words) + np.arange(len(new))
-        calls = [new.slice(first, WORDS_PER_CALL) for first in range(0, len(new), WORDS_PER_CALL)]
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
-        self._words = pa.concat_arrays([self._words, new])[:REMEMBERED_WORDS]
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        known, parts = [self._words], [self._word_ids]
+        for is_suited, encode in ((is_plain, self._encode_plain_words), (~is_plain, self._encode_words)):
+            chosen = np.flatnonzero(is_suited & (entry < 0))
+            entry[chosen] = sum(map(len, known)) + np.arange(len(chosen))
+            known.append(new := words.take(chosen))
+            parts += [encode(new.slice(first, WORDS_PER_CALL)) for first in range(0, len(new), WORDS_PER_CALL)]
+        word_ids = pa.concat_arrays(parts)
+        self._words = pa.concat_arrays(known)[:REMEMBERED_WORDS]
         self._word_ids = word_ids[:REMEMBERED_WORDS]
         return word_ids.take(entry)
 
+    def _encode_plain_words(self, words: pa.Array) -> pa.Array:
+        """Encode words of letters as one text, which is faster, and part the ids where tokens end a word.
+
+        Each word has at least one such token. So if the two numbers agree, each has exactly one.
+        """
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ").to_pylist()
+        ids = np.array(self.tokenizer.encode_batch_fast(text, add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_words(words)
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         encoding = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(encoding.ids, pa.uint32()))
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether it ends a word. None does unless the vocabulary has such a token for every byte."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet()):
+        ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends_word
